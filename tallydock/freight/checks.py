@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tallydock.freight.tables import (
 from tallydock.operators import constraints
 from tallydock.operators.cleaning import strip_text
 from tallydock.operators.constraints import ALLOWED_VALUES, NOT_NULL, RANGE, TOO_LARGE, TOO_LONG, Rule
-from tallydock.operators.joins import lookup, union_all
+from tallydock.operators.joins import flag_matching, lookup, union_all
 from tallydock.schema import LINE_NO, TableSpec
 from tallydock.sources.store import TableStore
 
@@ -88,28 +89,23 @@ def audit_export(export: DataFrame) -> DataFrame:
     """Every constraint of the schema, with the number of the export's records that violate it. Nothing cascades."""
     tables = normalize(export)
 
-    def entry(kind: str, column: str, violations: Column) -> Column:
-        labels = F.lit(kind).alias("constraint_type"), F.lit(column).alias("column_name")
-        return F.struct(*labels, violations.alias("violations"))
-
     def of_table(spec: TableSpec) -> DataFrame:
         rows = tables[spec.name]
         rules = constraints.row_rules(spec.fields, rows.schema, VALUE_RULES)
-        rules = [Rule(r.column, r.kind if r.kind == NOT_NULL else "check", r.broken) for r in rules]
+        rules = [rule if rule.kind == NOT_NULL else replace(rule, kind="check") for rule in rules]
         # Records are distinct by id already, so only a null can break the key.
         rules.append(Rule(spec.id, "primary_key", constraints.any_null(spec.key)))
-        counts = [rows.select(F.inline(F.array(*(entry(r.kind, r.column, F.count_if(r.broken)) for r in rules))))]
-
-        links = [("foreign_key", key) for key in spec.foreign_keys]
-        links += [("advisory", SHIPMENT_ORDER)] if spec is SHIPMENTS else []
-        tallies = [
-            (kind, key.columns[0], constraints.tally_foreign_key(rows, tables[key.parent], key.columns))
-            for kind, key in links
-        ]
+        for key in (*spec.foreign_keys, *([SHIPMENT_ORDER] if spec is SHIPMENTS else [])):
+            rows = flag_matching(rows, tables[key.parent], key.columns, f"has_{key.name}")
+            is_orphan = ~(F.col(f"has_{key.name}") | constraints.any_null(key.columns))
+            rules.append(Rule(key.columns[0], "advisory" if key is SHIPMENT_ORDER else "foreign_key", is_orphan))
         if name := spec.unique_name:
-            tallies.append(("unique", name, constraints.tally_key(rows.where(F.isnotnull(name)), [name])))
-        counts += [t.select(F.inline(F.array(entry(kind, column, F.col("violations"))))) for kind, column, t in tallies]
-        return union_all(counts).select(F.lit(spec.name).alias("table_name"), "*")
+            rows = lookup(rows, rows.groupBy(name).count(), [name])
+            rules.append(Rule(name, "unique", F.col("count") > 1))
+        counts = [F.struct(F.lit(rule.kind), F.lit(rule.column), F.count_if(rule.broken)) for rule in rules]
+        return rows.select(F.lit(spec.name), F.inline(F.array(*counts))).toDF(
+            "table_name", "constraint_type", "column_name", "violations"
+        )
 
     return union_all(map(of_table, TABLES))
 

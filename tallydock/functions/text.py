@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 _CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
+_VISIBLE_ENDS = r"(?s)\A[!-~].*+(?<=[!-~])"
 
 
 def strip(text: Column | str) -> Column:
-    """Remove white space from both ends. Blank text becomes empty, and null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from both ends. Blank text becomes empty, and null stays null.
+
+    Trimming by a set of characters is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_VISIBLE_ENDS), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column | str) -> Column:

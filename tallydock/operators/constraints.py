@@ -64,15 +64,22 @@ def row_rules(fields: Iterable[Field], source: StructType, kinds: Sequence[str]
 
 
 def broken_values(rows: DataFrame, rules: Sequence[Rule], row_id: str) -> DataFrame:
-    """One row per row and broken rule: ``row_id``, ``column_name``, ``rule_name`` and the ``bad_value`` as text."""
+    """One row per row and broken rule: ``row_id``, ``column_name``, ``rule_name`` and the ``bad_value`` as text.
 
-    def finding(rule: Rule) -> Column:
-        described = f"'{rule.column}' AS column_name, '{rule.kind}' AS rule_name, string({rule.column}) AS bad_value"
-        return F.when(rule.broken, F.expr(f"struct({described})"))
+    Each row yields just the numbers of the rules that it breaks, so a sound row costs no more than the tests.
+    """
+    numbers = F.concat_ws(" ", *(F.when(rule.broken, str(number)) for number, rule in enumerate(rules, 1)))
+    broken = rows.withColumn("_rule", F.explode(F.split(numbers, " "))).where(F.col("_rule") != "")
 
-    offending = rows.where(any_of(rule.broken for rule in rules))
-    findings = offending.select(row_id, F.inline(F.array(*map(finding, rules))))
-    return findings.where(F.isnotnull("rule_name"))
+    def pick(options: Iterable[str]) -> str:
+        return f"elt(int(_rule), {', '.join(options)})"
+
+    return broken.selectExpr(
+        row_id,
+        f"{pick(repr(rule.column) for rule in rules)} AS column_name",
+        f"{pick(repr(rule.kind) for rule in rules)} AS rule_name",
+        f"{pick(f'string({rule.column})' for rule in rules)} AS bad_value",
+    )
 
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:

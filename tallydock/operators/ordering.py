@@ -13,14 +13,15 @@ from tallydock.runtime import materialize
 Order = Sequence[Column | str]
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str, count: str | None = None) -> DataFrame:
     """The row with the lowest ``order`` for each key, taken whole with its nulls. Null keys form one group.
 
     ``order`` must be present and distinct within a key. Each task keeps only its own best row per key before
-    the shuffle, so a hot key costs no more than any other.
+    the shuffle, so a hot key costs no more than any other. ``count`` names an extra column for the key's rows.
     """
-    others = [F.min_by(name, order).alias(name) for name in rows.columns if name not in {*key, order}]
-    return rows.groupBy(*key).agg(F.min(order).alias(order), *others).select(*rows.columns)
+    others = [F.expr(f"min_by({name}, {order}) AS {name}") for name in rows.columns if name not in {*key, order}]
+    firsts = rows.groupBy(*key).agg(F.min(order).alias(order), F.count("*").alias("_rows"), *others)
+    return firsts.select(*rows.columns, *([F.col("_rows").alias(count)] if count else []))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int, rank: str) -> DataFrame:

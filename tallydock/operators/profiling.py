@@ -23,6 +23,16 @@ def _row_per_column(names: Sequence[str], measures: Callable[[str], str], label:
     return F.expr(f"inline(array({entries}))")
 
 
+def _with_zeros(counts: DataFrame, names: Sequence[str], label: str = "column_name") -> DataFrame:
+    """Add a row of zeros for each name that ``counts`` lacks because there was nothing to count."""
+    every_name = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(label))
+    return every_name.join(counts, label, "left").fillna(0)
+
+
+def _fingerprint(name: str) -> str:
+    return f"nvl2({name}, xxhash64({name}), NULL)"
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
     return union_all(
@@ -79,22 +89,30 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def column_quality(rows: DataFrame) -> DataFrame:
-    """Per column: its null, blank and padded values, and the nulls that remain once duplicate rows are dropped."""
-    columns, texts = data_columns(rows), text_columns(rows)
-    distinct = count_copies(rows).withColumns({f"{name}_stripped": text.strip(name) for name in texts})
+    """Per column: its null, blank and padded values, and the nulls that remain once duplicate rows are dropped.
 
-    def flaw(name: str) -> str:
-        of_text = f"WHEN {name}_stripped = '' THEN 'blank' WHEN {name}_stripped != {name} THEN 'padded'"
-        return f"CASE WHEN {name} IS NULL THEN 'null' {of_text if name in texts else ''} END AS {name}"
+    Each row is reduced to a pattern of one letter per column. Rows share few patterns, so only those are unpacked.
+    """
+    columns, texts = data_columns(rows), text_columns(rows)
 
-    def counts(name: str) -> str:
-        return f"""
-            zeroifnull(sum(copies) FILTER (WHERE {name} = 'null')) AS nulls_raw,
-            zeroifnull(sum(copies) FILTER (WHERE {name} = 'blank')) AS blank_values,
-            zeroifnull(sum(copies) FILTER (WHERE {name} = 'padded')) AS padded_values,
-            count_if({name} = 'null') AS nulls_distinct"""
+    def letter(name: str) -> str:
+        of_text = f"WHEN {name}_stripped = '' THEN 'b' WHEN {name}_stripped != {name} THEN 'p'"
+        return f"CASE WHEN {name} IS NULL THEN 'n' {of_text if name in texts else ''} ELSE '-' END"
 
-    return distinct.selectExpr("copies", *map(flaw, columns)).select(_row_per_column(columns, counts))
+    patterns = (
+        count_copies(rows)
+        .withColumns({f"{name}_stripped": text.strip(name) for name in texts})
+        .groupBy(F.expr(f"concat({', '.join(map(letter, columns))}) AS pattern"))
+        .agg(F.sum("copies").alias("all_rows"), F.count("*").alias("distinct_rows"))
+    )
+    cells = patterns.select("*", _row_per_column(columns, lambda name: f"substr(pattern, {columns.index(name) + 1}, 1) AS flaw"))
+    counts = cells.groupBy("column_name").agg(
+        F.expr("sum(all_rows) FILTER (WHERE flaw = 'n') AS nulls_raw"),
+        F.expr("sum(all_rows) FILTER (WHERE flaw = 'b') AS blank_values"),
+        F.expr("sum(all_rows) FILTER (WHERE flaw = 'p') AS padded_values"),
+        F.expr("sum(distinct_rows) FILTER (WHERE flaw = 'n') AS nulls_distinct"),
+    )
+    return _with_zeros(counts, columns)
 
 
 def first_values(rows: DataFrame, column: str, size: int = 20) -> DataFrame:
@@ -113,20 +131,20 @@ def label_distribution(rows: DataFrame, label: str, count: str) -> DataFrame:
 def dependencies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """For each id column and every other column, how many ids occur with more than one non-null value.
 
-    An id has several values exactly when its least and greatest differ, which needs constant space per id.
+    An id has several values exactly when its least and greatest differ, which needs constant space per id. Text
+    takes part as a 64-bit hash, which spares a sort of all rows. Hashes are compared only within one id, so each
+    conflict has a chance of 2^-64 of being missed, however large the table.
     """
     columns = data_columns(rows)
-    keyed = rows.select(_row_per_column(ids, lambda name: f"{name} AS key_value", "key_column"), *columns)
+    hashed = rows.withColumns({name: F.expr(_fingerprint(name)) for name in text_columns(rows)})
+    keyed = hashed.select(F.posexplode(F.array(*ids)).alias("key_index", "key_value"), *columns)
     varies = [F.expr(f"min({name}) != max({name}) AS {name}") for name in columns]
-    per_key = keyed.where(F.isnotnull("key_value")).groupBy("key_column", "key_value").agg(*varies)
-    totals = per_key.groupBy("key_column").agg(
+    per_key = keyed.where(F.isnotnull("key_value")).groupBy("key_index", "key_value").agg(*varies)
+    totals = per_key.groupBy(F.get(F.lit(list(ids)), "key_index").alias("key_column")).agg(
         F.count("*").alias("key_count"), *(F.expr(f"count_if({name}) AS {name}") for name in columns)
     )
-    every_id = rows.sparkSession.range(1).select(F.explode(F.lit(list(ids))).alias("key_column"))
-    pairs = every_id.join(totals, "key_column", "left").select(
-        "key_column",
-        _row_per_column(columns, lambda name: f"zeroifnull({name}) AS conflicting_keys"),
-        F.zeroifnull("key_count").alias("key_count"),
+    pairs = _with_zeros(totals, ids, "key_column").select(
+        "key_column", "key_count", _row_per_column(columns, lambda name: f"{name} AS conflicting_keys")
     )
     return pairs.where(F.col("key_column") != F.col("column_name")).selectExpr(
         "key_column", "column_name", "key_count", "conflicting_keys", "conflicting_keys = 0 AS dependency_holds"
@@ -140,7 +158,7 @@ def conflicts(rows: DataFrame, record_id: str) -> DataFrame:
     """
     columns = [name for name in data_columns(rows) if name != record_id]
     rows = rows.where(F.isnotnull(record_id)).withColumnRenamed(record_id, "record_id")
-    kept = first_per_key(rows, ["record_id"], LINE_NO)
+    kept = first_per_key(rows, ["record_id"], LINE_NO, count="row_count").where("row_count > 1")
     kept = kept.withColumnsRenamed({name: f"kept_{name}" for name in [LINE_NO, *columns]})
     later = lookup(rows, kept, ["record_id"], "inner").where(F.col(LINE_NO) > F.col("kept_line_no"))
     cell = _row_per_column(columns, lambda name: f"string({name}) AS value, {name} <=> kept_{name} AS agrees")
@@ -158,13 +176,12 @@ def approx_cardinalities(rows: DataFrame, standard_error: float = 0.01) -> DataF
     The estimate depends only on the set of values, not on their order or partitioning.
     """
     columns = data_columns(rows)
-    cells = rows.select(_row_per_column(columns, lambda name: f"nvl2({name}, xxhash64({name}), NULL) AS fingerprint"))
+    cells = rows.select(_row_per_column(columns, lambda name: f"{_fingerprint(name)} AS fingerprint"))
     counts = cells.groupBy("column_name").agg(
         F.count("fingerprint").alias("non_null_values"),
         F.approx_count_distinct("fingerprint", standard_error).alias("approx_distinct"),
     )
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(columns)).alias("column_name"))
-    return every_column.join(counts, "column_name", "left").fillna(0)
+    return _with_zeros(counts, columns)
 
 
 def heavy_keys(rows: DataFrame, ids: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType, StructType
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from tallydock.operators.joins import lookup
 from tallydock.runtime import default_settings, materialize, persisted
@@ -111,9 +111,12 @@ def _describe_splits(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     in_file = Window.partitionBy("path").orderBy("split_start")
     in_folder = Window.orderBy(FILE_NAME, *_SPLIT)
 
-    def offset(window: Window) -> Column:
+    def offset(window: WindowSpec) -> Column:
         return F.sum("line_count").over(window) - F.col("line_count") - F.col("first_position") + 1
 
+    def slot(name: Column) -> Column:
+        return (F.array_position("header", name) - 1).cast("int")
+
     placed = splits.withColumn(FILE_NAME, _file_name("path")).select(
         *_SPLIT,
         FILE_NAME,
@@ -121,8 +124,12 @@ def _describe_splits(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         offset(in_file).alias("file_offset"),
         F.first("first_line").over(in_file).alias("line_text"),
     )
-    slots = F.transform(F.lit(layout.schema.names), lambda name: (F.array_position("fields", name) - 1).cast("int"))
-    return _with_fields(placed).withColumns({"width": F.array_size("fields"), "slots": slots}).drop("line_text", "fields")
+    return (
+        _with_fields(placed, width="header_width")
+        .withColumn("header", F.transform("fields", _unquote))
+        .withColumn("slots", F.transform(F.lit(layout.schema.names), slot))
+        .drop("line_text", "fields", "header")
+    )
 
 
 def _file_name(path: str) -> Column:
@@ -133,54 +140,50 @@ def _file_name(path: str) -> Column:
     return F.when(of_parts != "", unescape(unescape(of_parts))).otherwise(unescape(F.substring_index(path, "/", -1)))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the unquoted fields of ``line_text``; null if its quoting is broken."""
+def _with_fields(lines: DataFrame, width: str) -> DataFrame:
+    """Add the ``fields`` of ``line_text``, still quoted, and their number, which is null if the quoting is broken."""
+    split = lines.withColumn("fields", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD), 1))
+    return split.withColumn(width, F.when(F.array_join("fields", ",") == F.col("line_text"), F.array_size("fields")))
 
-    def unquote(value: Column) -> Column:
-        inner = F.substring(value, F.lit(2), F.length(value) - 2)
-        return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
 
-    split = lines.withColumn("raw", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD), 1))
-    is_whole_line = F.array_join("raw", ",") == F.col("line_text")
-    return split.withColumn("fields", F.when(is_whole_line, F.transform("raw", unquote))).drop("raw")
+def _unquote(value: Column) -> Column:
+    inner = F.substring(value, F.lit(2), F.length(value) - 2)
+    return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
 
 
-def _convert(text: str, data_type: DataType, date_format: str | None) -> Column:
-    """A text column as ``data_type``; null where it is not a valid value of that type."""
+def _convert(text: Column, data_type: DataType, date_format: str | None) -> Column:
+    """Text as ``data_type``; null where it is not a valid value of that type."""
     if isinstance(data_type, DateType) and date_format:
         return F.try_to_date(F.trim(text), date_format)
     for kind, pattern in ((IntegralType, _WHOLE_NUMBER), (NumericType, _NUMBER), (DateType, _ISO_DATE)):
         if isinstance(data_type, kind):
             return F.regexp_extract(text, pattern, 1).try_cast(data_type.simpleString())
-    return F.col(text).try_cast(data_type.simpleString())
+    return text.try_cast(data_type.simpleString())
 
 
 def _parse(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    names = layout.schema.names
-    typed = {f.name: f.dataType for f in layout.schema if not isinstance(f.dataType, StringType)}
-    text_of = {name: f"{name}_text" if name in typed else name for name in names}
-
-    def bound(index: int, name: str) -> Column:
-        value = F.expr(f"get(present, slots[{index}])")
-        if name in layout.defaults:
-            return F.when(F.expr(f"slots[{index}] < 0"), layout.defaults[name]).otherwise(value)
-        return value
-
-    present = F.transform("fields", lambda value: F.when(~value.isin(list(layout.missing_tokens)), value))
-    failures = [F.when(F.isnotnull(text_of[name]) & F.isnull(name), name) for name in sorted(typed)]
+    missing = [spelling for token in layout.missing_tokens for spelling in (token, f'"{token}"')]
+
+    def bind(slot: Column, default: Column) -> Column:
+        value = F.get("fields", slot)
+        return F.when(slot < 0, default).when(~value.isin(missing), _unquote(value))
+
+    defaults = F.array(*(F.lit(layout.defaults.get(name)).cast("string") for name in layout.schema.names))
+    texts = {name: F.get("texts", index) for index, name in enumerate(layout.schema.names)}
+    typed = sorted(column.name for column in layout.schema if not isinstance(column.dataType, StringType))
+    failures = F.array(*(F.when(F.isnotnull(texts[name]) & F.isnull(name), name) for name in typed))
     status = (
         F.when(F.col("file_line") == 1, "header")
         .when(F.col("line_text") == "", "empty")
-        .when(~F.coalesce(F.array_size("present") == F.col("width"), F.lit(False)), "malformed")
+        .when(F.expr("(width = header_width) IS NOT TRUE"), "malformed")
         .when(F.col("bad_columns") != "", "bad_value")
         .otherwise("parsed")
     )
     judged = (
-        _with_fields(lines)
-        .withColumns({"present": present, "file_line": F.col("position") + F.col("file_offset")})
-        .withColumns({text_of[name]: bound(index, name) for index, name in enumerate(names)})
-        .withColumns({name: _convert(text_of[name], kind, layout.date_format) for name, kind in typed.items()})
-        .withColumn("bad_columns", F.concat_ws(",", *failures))
+        _with_fields(lines, width="width")
+        .withColumns({"texts": F.zip_with("slots", defaults, bind), "file_line": F.expr("position + file_offset")})
+        .withColumns({f.name: _convert(texts[f.name], f.dataType, layout.date_format) for f in layout.schema})
+        .withColumn("bad_columns", F.array_join(F.array_compact(failures), ","))
         .withColumn("status", status)
     )
     return judged.select(
@@ -190,7 +193,7 @@ def _parse(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         "status",
         F.when(ParsedLines.is_rejected(), F.col("line_text")).alias("line_text"),
         F.when(F.col("status") == "bad_value", F.col("bad_columns")).alias("bad_columns"),
-        *names,
+        *layout.schema.names,
     )
 
 

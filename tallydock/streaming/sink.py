@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydock.runtime import default_settings
@@ -49,6 +50,16 @@ class LiveTable:
         return table.plus(store.stage(self.name, self.combine(rows))).noting(writes=writes)
 
 
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand a batch over from its stream's session, where state turns off adaptive execution and so skew handling."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def start(
     name: str,
     stream: DataFrame,
@@ -70,7 +81,7 @@ def start(
             # The rows are published already, but stateful operators still have to see them.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(*(version.noting(**{marker: number}) for version in step(batch)))
+            store.commit(*(version.noting(**{marker: number}) for version in step(_in_session(batch, store.spark))))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
