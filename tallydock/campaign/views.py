@@ -8,6 +8,7 @@ from tallydock.campaign import attribution, funnel
 
 SUMMARY = "vw_offer_summary"
 LEADERBOARD = "vw_top_offers"
+PREVIEW = "vw_top_offers_preview"
 INFLUENCE = "vw_informational_offer_influence"
 
 # The ranking sorts one row per offer in the catalogue, however many events there are.
@@ -19,9 +20,10 @@ _LEADERBOARD_QUERY = f"""
 
 
 def publish_funnel(offers: DataFrame, events: DataFrame) -> None:
-    """Publish the offer summary, and the leaderboard as a view on it."""
+    """Publish the offer summary, the leaderboard as a view on it, and the leaderboard's first ten places."""
     funnel.summary(offers, events).createOrReplaceTempView(SUMMARY)
     offers.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LEADERBOARD} AS {_LEADERBOARD_QUERY}")
+    preview(offers.sparkSession).createOrReplaceTempView(PREVIEW)
 
 
 def publish_influence(offers: DataFrame, events: DataFrame) -> None:

@@ -26,8 +26,9 @@ def activity_counts(customers: DataFrame, events: DataFrame) -> DataFrame:
 
 def _with_points(counts: DataFrame) -> DataFrame:
     """Add ``point``: ln(1 + count) for each count, scaled to mean 0 and variance 1; 0 for a constant count."""
-    moments = counts.agg(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in COUNTS)).first()
-    scaled = [(F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(COUNTS, moments)]
+    logs = [F.log1p(name) for name in COUNTS]
+    moments = counts.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
+    scaled = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, moments)]
     return counts.withColumn("point", F.array(*scaled))
 
 

@@ -3,8 +3,9 @@
 Spark's FP-growth has no size limit, so a few large baskets that overlap make it enumerate astronomically many
 sets. Here sets grow one item at a time, and three things keep large baskets affordable without capping them:
 
-* A set needs more baskets than the ``min_support - 1`` largest, so those never propose sets. They only add to the
-  counts, through a bit mask per item.
+* An item is set aside in up to ``min_support - 1`` of its largest baskets. A frequent set occurs in more baskets
+  than that, so its smallest one still proposes it, and the baskets set aside are only probed to complete its
+  count. A large basket thus combines just the items that it shares with several still larger ones.
 * Two sets are combined only if both are frequent and differ in their last item. Items are ordered rarest first,
   so the items that go with everything come last and start few combinations.
 * The combinations of a large basket are divided among many tasks.
@@ -12,37 +13,37 @@ sets. Here sets grow one item at a time, and three things keep large baskets aff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import lookup, union_all
+from tallydock.operators.ordering import top_per_group
 from tallydock.runtime import materialize, spread
 
-_MASK_BITS = 62
+_SET = ["prefix", "item"]
 
 
-def _single_items(contents: DataFrame, min_support: int, items_per_task: int) -> DataFrame:
-    """The occurrences of frequent items outside the largest baskets, as sets with an empty prefix."""
+def _frequent_contents(contents: DataFrame, min_support: int) -> DataFrame:
+    """Each frequent item once per basket that has several, with the item's ``support`` and the basket's ``size``."""
     contents = contents.distinct()
     support = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-    contents = materialize(lookup(contents, support, ["item"], "inner"), "baskets")
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(min(min_support - 1, _MASK_BITS))]
-
-    bit = F.lit(0).cast("bigint")
-    for position, basket in enumerate(largest):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-    is_largest = F.col("basket").isin(largest)
-    masks = contents.where(is_largest).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-    others = lookup(contents.where(~is_largest), sizes.where("size > 1"), ["basket"], "inner")
-    return lookup(others, masks, ["item"]).select(
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    return lookup(lookup(contents, support, ["item"], "inner"), sizes, ["basket"], "inner")
+
+
+def _single_items(contents: DataFrame, large: DataFrame, min_support: int, large_size: int) -> DataFrame:
+    """The occurrences that propose sets, as sets with an empty prefix, each with the baskets set ``aside`` for it."""
+    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_support - 1, "place")
+    aside = largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))
+    singles = lookup(contents, aside, ["item"]).selectExpr(
         "basket",
-        F.ceil(F.col("size") / items_per_task).alias("shards"),
-        F.slice(F.array("item"), 1, 0).alias("prefix"),
+        f"ceil(size / {large_size}) AS shards",
+        "slice(array(item), 1, 0) AS prefix",
         "item",
         "support",
-        F.zeroifnull("mask").alias("mask"),
+        "coalesce(aside, array()) AS aside",
     )
+    return singles.where("NOT array_contains(aside, basket)")
 
 
 def _combine(sets: DataFrame) -> DataFrame:
@@ -54,12 +55,12 @@ def _combine(sets: DataFrame) -> DataFrame:
         "explode(sequence(0, shards - 1)) AS shard",
         "item AS next_item",
         "support AS next_support",
-        "mask AS next_mask",
+        "aside AS next_aside",
     )
     keys = ["basket", "prefix", "shard"]
     return (
         spread(rarer, *keys)
-        .join(commoner, keys)
+        .join(commoner.hint("merge"), keys)
         .where("support < next_support OR (support = next_support AND item < next_item)")
         .selectExpr(
             "basket",
@@ -67,25 +68,44 @@ def _combine(sets: DataFrame) -> DataFrame:
             "concat(prefix, array(item)) AS prefix",
             "next_item AS item",
             "next_support AS support",
-            "mask & next_mask AS mask",
+            "array_union(aside, next_aside) AS aside",
         )
     )
 
 
-def frequent_itemsets(contents: DataFrame, min_support: int, max_size: int, items_per_task: int = 256) -> DataFrame:
+def _count_frequent(sets: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
+    """The frequent sets with their ``basket_count``: their occurrences, plus the baskets set aside that hold them."""
+    proposed = sets.groupBy(*_SET, "aside").count().where(F.col("count") + F.array_size("aside") >= min_support)
+    probes = proposed.withColumn("basket", F.explode_outer("aside")).withColumn("member", F.explode(_members()))
+    probed = lookup(probes, large.selectExpr("basket", "item AS member", "true AS is_held"), ["basket", "member"])
+    return (
+        probed.groupBy(*_SET, "count", "basket")
+        .agg(F.bool_and(F.isnotnull("is_held")).alias("holds_all"))
+        .groupBy(*_SET)
+        .agg((F.max("count") + F.count_if("holds_all")).alias("basket_count"))
+        .where(F.col("basket_count") >= min_support)
+    )
+
+
+def _members() -> Column:
+    return F.concat("prefix", F.array("item"))
+
+
+def frequent_itemsets(contents: DataFrame, min_support: int, max_size: int, large_size: int = 256) -> DataFrame:
     """All sets of 2 to ``max_size`` items that occur together in at least ``min_support`` baskets.
 
     ``contents`` has the non-null columns ``basket`` and ``item``; repeats count once. The result has the sorted
-    ``items`` and their exact ``basket_count``. ``items_per_task`` affects only how the work is divided.
+    ``items`` and their exact ``basket_count``. Baskets above ``large_size`` are large, which affects only speed.
     """
     if min_support < 1 or max_size < 2:
         raise ValueError("min_support must be at least 1 and max_size at least 2")
-    sets = _single_items(contents, min_support, items_per_task)
+    contents = materialize(_frequent_contents(contents, min_support), "baskets")
+    large = contents.where(F.col("size") > large_size)
+    sets = _single_items(contents, large, min_support, large_size)
     found = []
     for _ in range(max_size - 1):
         larger = _combine(materialize(sets, "occurrences"))
-        counts = larger.groupBy("prefix", "item").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("basket_count"))
-        frequent = materialize(counts.where(F.col("basket_count") >= min_support), "itemsets")
-        found.append(frequent.selectExpr("sort_array(concat(prefix, array(item))) AS items", "basket_count"))
-        sets = lookup(larger, frequent, ["prefix", "item"], "left_semi")
+        frequent = materialize(_count_frequent(larger, large, min_support), "itemsets")
+        found.append(frequent.select(F.sort_array(_members()).alias("items"), "basket_count"))
+        sets = lookup(larger, frequent, _SET, "left_semi")
     return union_all(found)

@@ -22,7 +22,7 @@ def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All offers ranked by completion rate, published as ``vw_top_offers``; ``views.preview`` gives the first ten."""
+    """All offers ranked by completion rate, published as ``vw_top_offers`` with a preview of the first ten."""
     views.publish_funnel(*_offers_and_events(spark, data_dir))
     return spark.table(views.LEADERBOARD)
 

@@ -110,10 +110,10 @@ def time_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_day_and_hour(once(read_events(spark, data_dir), "time_hours"))
 
 
-def time_interval(spark: SparkSession, data_dir: str, campaign_start: str = "2026-01-01") -> DataFrame:
-    """Each event's calendar time: the start of the campaign plus the event's elapsed duration."""
-    occurred_at = F.lit(campaign_start).cast("timestamp_ntz") + as_interval("time_hours")
-    return once(read_events(spark, data_dir), "time_hours").withColumn("occurred_at", occurred_at)
+def time_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's time as the duration since the campaign began, in seconds, without writing anything."""
+    seconds = as_interval("time_hours").cast("bigint")
+    return once(read_events(spark, data_dir), "time_hours").withColumn("interval_seconds", seconds)
 
 
 def time_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- uses: export_columns
 -- Every CSV data line with its typed values, and the reason if it is rejected.
 WITH split AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
@@ -10,21 +11,13 @@ WITH split AS (
     SELECT d.*, h.fields AS header, coalesce(len(d.fields) <> len(h.fields), true) AS is_malformed
     FROM split d JOIN split h ON h.file_name = d.file_name AND h.is_header
     WHERE NOT d.is_header AND d.line_text <> ''
-), wanted AS (
-    SELECT unnest([
-        'order_item_id', 'order_id', 'order_date', 'order_status', 'customer_id', 'customer_name', 'email',
-        'customer_city', 'customer_region', 'customer_country', 'warehouse_id', 'warehouse_name', 'warehouse_city',
-        'warehouse_region', 'product_id', 'product_name', 'category', 'unit_price', 'quantity', 'line_total',
-        'shipment_id', 'carrier_id', 'carrier_name', 'service_level', 'ship_date', 'expected_delivery_date',
-        'actual_delivery_date', 'delivery_status', 'shipping_cost'
-    ]) AS name
 ), cells AS (
     SELECT line_no, name, CASE
         WHEN name = 'customer_country' AND NOT list_contains(header, name) THEN 'Ghana'
         WHEN fields[list_position(header, name)] NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
             THEN fields[list_position(header, name)]
     END AS raw
-    FROM data_lines, wanted
+    FROM data_lines, export_columns AS wanted (name)
 ), converted AS (
     SELECT *, CASE
         WHEN suffix(name, '_id') OR name = 'quantity' THEN

@@ -1,2 +1,2 @@
--- uses: distinct_events
-SELECT event_id, time_hours, TIMESTAMP '2026-01-01' + to_hours(time_hours) AS occurred_at FROM distinct_events
+-- uses: event_time_features
+SELECT event_id, time_hours, interval_seconds FROM event_time_features

@@ -61,7 +61,7 @@ def summarize_offers(events: DataFrame, offers: DataFrame, store: TableStore, in
         with persisted(counts):
             return [store.stage(OFFER_SUMMARY, funnel.summarize_counts(offers.select("offer_id", "offer_type"), counts))]
 
-    counts = funnel.funnel_counts(events.join(offers, "offer_id", "left_semi"), "offer_id")
+    counts = funnel.funnel_counts(events, "offer_id")
     return sink.start("offer_summary", counts, store, step, interval, output_mode="complete")
 
 

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
+from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallydock.freight.tables import EXPORT_SCHEMA
 from tallydock.plans.registry import expected_sql
+from tallydock.sources.store import TableStore, TableVersion
 
 
 def open_duckdb(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -34,10 +45,86 @@ def assert_same_rows(found: DataFrame | Iterable[Iterable], expected: DataFrame
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The result has the columns and rows of the SQL that states it."""
-    expected = open_duckdb(data_dir).execute(expected_sql(name))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    """The result has the columns and rows of the SQL that states it; doubles may differ by rounding error."""
+    query = open_duckdb(data_dir).execute(expected_sql(name))
+    assert result.columns == [column[0] for column in query.description]
+    found, expected = result.collect(), query.fetchall()
+    if "double" not in dict(result.dtypes).values():
+        assert_same_rows(found, expected)
+        return
+    close = [tuple(pytest.approx(v, abs=1e-6) if isinstance(v, float) else v for v in row) for row in sorted(expected)]
+    assert sorted(map(tuple, found)) == close
+
+
+def export_line(line_no: int, **changes: object) -> dict:
+    """A made-up export row that breaks no rule, with its own item, order and shipment unless changed."""
+    return {
+        "line_no": line_no,
+        "order_item_id": line_no,
+        "order_id": line_no,
+        "order_date": date(2025, 3, 1),
+        "order_status": "Completed",
+        "customer_id": 1,
+        "customer_name": "Test Customer",
+        "email": "customer@mail.example",
+        "customer_city": "Acre-End",
+        "customer_region": "North",
+        "customer_country": "Ghana",
+        "warehouse_id": 1,
+        "warehouse_name": "Main Hub",
+        "warehouse_city": "Acre-End",
+        "warehouse_region": "North",
+        "product_id": 1,
+        "product_name": "Tape",
+        "category": "Packaging",
+        "unit_price": Decimal("2.50"),
+        "quantity": 4,
+        "line_total": Decimal("10.00"),
+        "shipment_id": line_no,
+        "carrier_id": 1,
+        "carrier_name": "Road Lines",
+        "service_level": "Standard",
+        "ship_date": date(2025, 3, 2),
+        "expected_delivery_date": date(2025, 3, 5),
+        "actual_delivery_date": date(2025, 3, 4),
+        "delivery_status": "Delivered",
+        "shipping_cost": Decimal("7.00"),
+        **changes,
+    }
+
+
+def export_of(spark: SparkSession, *lines: dict) -> DataFrame:
+    return frame(spark, lines, EXPORT_SCHEMA)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType | str) -> DataFrame:
+    """A small DataFrame that needs no Python workers to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def dying_at_commit(number: int) -> Iterator[None]:
+    """Expect the block to die just before its ``number``-th commit, with that commit's files already written."""
+    calls, commit = count(1), TableStore.commit
+
+    def commit_or_die(store: TableStore, *versions: TableVersion) -> None:
+        if next(calls) == number:
+            raise Stopped("Stopped before a commit")
+        commit(store, *versions)
+
+    with mock.patch.object(TableStore, "commit", commit_or_die), pytest.raises(Exception, match="Stopped before"):
+        yield
+
+
+def reopened(store: TableStore) -> TableStore:
+    """The store as another process would find it."""
+    return TableStore(store.spark, store.root)
 
 
 def final_plan(rows: DataFrame) -> str:
