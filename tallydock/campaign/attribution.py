@@ -104,7 +104,8 @@ def last_view(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Credit each purchase to the latest view, of any offer, that is still valid; ties go to the higher event id."""
     bought = purchases(events)
     hours = events.where(is_type(TRANSACTION)).select(*_CUSTOMER_HOUR).distinct()
-    valid = interval_join(disjoint_windows(views(offers, events)), hours, _CUSTOMER, "time_hours", longest_duration(offers))
+    windows = disjoint_windows(views(offers, events))
+    valid = interval_join(windows, hours, _CUSTOMER, "time_hours", longest_duration(offers))
     winners = valid.groupBy(*_CUSTOMER_HOUR).agg(F.max(F.struct("start", "view_event_id", "offer_id")).alias("winner"))
     return lookup(bought, winners, _CUSTOMER_HOUR).selectExpr(
         *bought.columns, "winner.view_event_id", "winner.offer_id", "time_hours - winner.start AS hours_after_view"
@@ -141,9 +142,14 @@ def exposure(customers: DataFrame, offers: DataFrame, events: DataFrame) -> Data
             F.sum(F.when(~is_exposed, F.col("purchases"))).alias("other_transactions"),
         )
     )
-    everyone = customers.select("customer_id").distinct().join(totals, "customer_id", "left").fillna(0, totals.columns[1:])
-    other_hours = (CAMPAIGN_HOURS - F.col("exposed_hours")).alias("other_hours")
-    return everyone.select("customer_id", "exposed_hours", other_hours, "exposed_transactions", "other_transactions")
+    return (
+        customers.select("customer_id")
+        .distinct()
+        .join(totals, "customer_id", "left")
+        .fillna(0, totals.columns[1:])
+        .withColumn("other_hours", CAMPAIGN_HOURS - F.col("exposed_hours"))
+        .select("customer_id", "exposed_hours", "other_hours", "exposed_transactions", "other_transactions")
+    )
 
 
 def path_effects(events: DataFrame) -> DataFrame:
@@ -156,7 +162,8 @@ def path_effects(events: DataFrame) -> DataFrame:
     relevant = events.where(is_type(TRANSACTION) | (is_type(VIEWED) & F.isnotnull("offer_id")))
     state = F.when(is_type(VIEWED), F.col("offer_id").cast("string")).otherwise(converted)
     steps = once(relevant.dropna(subset=_CUSTOMER_HOUR).withColumn("state", state), *_CUSTOMER_HOUR, "state")
-    visits = with_neighbours(steps, "customer_id", ["time_hours", "event_id"], "state").where(F.col("state") != converted)
+    in_turn = with_neighbours(steps, "customer_id", ["time_hours", "event_id"], "state")
+    visits = in_turn.where(F.col("state") != converted)
 
     begins_journey = F.coalesce("previous", F.lit(converted)) == converted
     entering = F.struct(F.when(begins_journey, start).alias("source"), F.col("state").alias("target"))

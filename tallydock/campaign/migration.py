@@ -33,22 +33,23 @@ def migrate(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     customers, offers, events = (tables[spec.name].select(*spec.columns).distinct() for spec in TABLES)
     with persisted(judge_events(events, tables)) as judged:
         _require_primary_keys({CUSTOMERS.name: customers, OFFERS.name: offers, EVENTS.name: judged})
-        writes = [
+        staged = side_by_side(
+            spark,
             lambda: stage_clustered(store, EVENTS, features.with_time_features(accepted(judged))),
             lambda: stage_clustered(store, CUSTOMERS, features.with_demographics(customers)),
             lambda: stage_clustered(store, OFFERS, offers),
             lambda: store.stage(QUARANTINE, refused(judged).hint("rebalance")),
-        ]
-        store.commit(*side_by_side(spark, *writes))
+        )
+    store.commit(*staged)
 
     views.publish_funnel(store.read(OFFERS.name), store.read(EVENTS.name))
     views.publish_influence(store.read(OFFERS.name), store.read(EVENTS.name))
-    checks = [
+    measures, buckets, best_offers = side_by_side(
+        spark,
         lambda: store.publish(VERIFICATION, _measures(store, customers)),
         lambda: [row.asDict() for row in features.label_counts(store.read(CUSTOMERS.name)).collect()],
         lambda: [row.asDict() for row in views.preview(spark, views.SUMMARY).collect()],
-    ]
-    measures, buckets, best_offers = side_by_side(spark, *checks)
+    )
     store.report("migration", {"buckets": buckets, "best_offers": best_offers})
     return measures
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -17,6 +18,7 @@ from tallydock.freight import checks, ingest, load, warehouse
 from tallydock.freight.export import STANDARD_RULES
 from tallydock.freight.tables import EXPORT_LAYOUT, EXPORT_SCHEMA, read_stored
 from tallydock.operators.cleaning import TextRules
+from tallydock.operators.constraints import IntegrityError
 from tallydock.plans.registry import jobs
 from tallydock.session import build_session
 from tallydock.sources.csv import read_csv
@@ -24,7 +26,7 @@ from tallydock.sources.store import TableStore
 from tallydock.streaming import campaign, freight
 from tallydock.streaming.source import line_stream, parquet_stream
 
-_OPTION_TYPES: dict[str, Callable[[str], object]] = {"int": int, "str": str, "str | None": str, "date": date.fromisoformat}
+_OPTION_TYPES = {"int": int, "str": str, "str | None": str, "date": date.fromisoformat}
 _STREAMS = ("csv", "entities", "shipments", "events", "offer-summary", "offer-influence", "activity")
 
 
@@ -33,11 +35,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     filled = STANDARD_RULES.filled if args.fill is None else dict(pair.split("=", 1) for pair in args.fill)
     rules = TextRules(tuple(args.title_case), filled)
     layout = replace(EXPORT_LAYOUT, date_format=args.date_format)
-    if args.mode == "strict":
+    if args.mode == "per-file":
         load.load_files_strictly(read_csv(spark, args.input, layout), store, rules)
         load.batch_outcomes(store).show(100, truncate=False)
         return 0 if store.read(load.BATCHES).where("NOT accepted").isEmpty() else 1
-    ingest.load_csv(args.input, store, rules, layout, args.mode, args.namespace, args.load_id)
+    ingest.load_csv(args.input, store, rules, layout, args.mode, args.namespace, args.load_id, args.strict)
     warehouse.partition_totals(store).orderBy("table_name", "partition_name").show(100, truncate=False)
     return 0
 
@@ -96,7 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     loading.set_defaults(handler=_load)
     loading.add_argument("input", help="folder of CSV files")
     loading.add_argument("target", help="folder of the warehouse")
-    loading.add_argument("--mode", choices=[*ingest.MODES, "strict"], default="replace")
+    loading.add_argument(
+        "--mode",
+        choices=[*ingest.MODES, "per-file"],
+        default="replace",
+        help="how the export meets the warehouse; per-file loads each file on its own, all or nothing",
+    )
+    loading.add_argument("--strict", action="store_true", help="fail on a bad line or record, changing no table")
     loading.add_argument("--title-case", nargs="*", default=STANDARD_RULES.title_cased, metavar="COLUMN")
     loading.add_argument("--fill", nargs="*", metavar="COLUMN=VALUE", help="values for missing text")
     loading.add_argument("--date-format", help="a Spark date pattern such as dd/MM/yyyy; ISO by default")
@@ -135,4 +143,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
-    return args.handler(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        return args.handler(SparkSession.getActiveSession() or build_session(), args)
+    except IntegrityError as refusal:
+        print(refusal, file=sys.stderr)
+        return 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.freight.export import entity, normalize, records
@@ -164,7 +164,9 @@ def contradictions(orders: DataFrame, order_items: DataFrame, shipments: DataFra
         return found.where(F.isnotnull("check_name"))
 
     first_dates = orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
-    of_items = failures(order_items, "order_item_id", "order_date", wrong_line_total="line_total != quantity * unit_price")
+    of_items = failures(
+        order_items, "order_item_id", "order_date", wrong_line_total="line_total != quantity * unit_price"
+    )
     of_shipments = failures(
         lookup(shipments, first_dates, ["order_id"]),
         "shipment_id",

@@ -78,7 +78,7 @@ def preview(export: DataFrame, size: int = 5, hubs: int = 15) -> DataFrame:
 
     def head(name: str, rows: DataFrame, id_column: str, order: str, count: int) -> DataFrame:
         listed = sorted_head(rows, [F.col(order).asc_nulls_last()], count)
-        return listed.select(F.lit(name).alias("table_name"), "list_position", F.col(id_column).alias("record_id"), LINE_NO)
+        return listed.selectExpr(f"'{name}' AS table_name", "list_position", f"{id_column} AS record_id", LINE_NO)
 
     heads = [head("order_export", export, ORDER_ITEMS.id, LINE_NO, size)]
     for spec in TABLES:

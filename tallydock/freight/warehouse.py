@@ -29,6 +29,19 @@ def partitions_of(store: TableStore, spec: TableSpec) -> YearPartitions:
     return YearPartitions(tuple(years)) if years else INITIAL_PARTITIONS
 
 
+def create_tables(store: TableStore) -> None:
+    """Publish, without rows, those of the seven typed tables and their year partitions that the store lacks."""
+
+    def empty(spec: TableSpec) -> TableVersion:
+        if spec.partition_date is None:
+            return TableVersion(spec.name, spec.schema)
+        partitioned = TableVersion(spec.name, spec.schema.add(PARTITION, "string"))
+        return partitioned.noting(years=list(INITIAL_PARTITIONS.years))
+
+    if lacking := [spec for spec in TABLES if spec.name not in store]:
+        store.commit(*map(empty, lacking))
+
+
 def stage_rows(
     store: TableStore,
     spec: TableSpec,
@@ -63,6 +76,11 @@ def open_warehouse(spark: SparkSession, data_dir: str, target: str | None, *spec
     return store
 
 
+def is_loaded(store: TableStore) -> bool:
+    """Whether orders or shipments have been loaded into the store."""
+    return any(store.version(spec.name).folders for spec in TABLES if spec.partition_date and spec.name in store)
+
+
 def count_rows(store: TableStore, versions: Iterable[TableVersion]) -> dict[str, int]:
     """The number of rows that can be read back from each version."""
     return dict(row_counts({version.name: store.scan(version) for version in versions}).collect())

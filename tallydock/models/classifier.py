@@ -41,7 +41,8 @@ class Classifier:
             FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=2**14),
             LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4),
         ]
-        model = Pipeline(stages=stages).fit(materialize(weighted.unionByName(prior, allowMissingColumns=True), "examples"))
+        training = materialize(weighted.unionByName(prior, allowMissingColumns=True), "examples")
+        model = Pipeline(stages=stages).fit(training)
         folder = f"{store.root}/_models/{self.name}/{uuid.uuid4().hex}"
         model.save(folder)
         return folder

@@ -43,7 +43,8 @@ def _behaviour_before(events: DataFrame) -> DataFrame:
 
 def receipt_features(customers: DataFrame, offers: DataFrame, events: DataFrame) -> DataFrame:
     """Each receipt of a rewarded offer, with its label, its window and the inputs of the model."""
-    sent = lookup(receipts(offers, events), offers.where(F.col("offer_type").isin(*REWARDED_OFFERS)), ["offer_id"], "inner")
+    rewarded = offers.where(F.col("offer_type").isin(*REWARDED_OFFERS))
+    sent = lookup(receipts(rewarded, events), rewarded, ["offer_id"], "inner")
     sent = lookup(sent, with_demographics(customers.distinct()), ["customer_id"])
     return lookup(sent, _behaviour_before(events), ["customer_id", "received_at"]).selectExpr(
         "event_id",

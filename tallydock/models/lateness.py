@@ -26,7 +26,9 @@ _FEATURES = {
 LATE_DELIVERY = Classifier("late_delivery", list(_FEATURES), "was_late", "late_probability")
 
 
-def dispatch_features(shipments: DataFrame, orders: DataFrame, warehouses: DataFrame, customers: DataFrame) -> DataFrame:
+def dispatch_features(
+    shipments: DataFrame, orders: DataFrame, warehouses: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Each shipment's key, its label if it has arrived, and the inputs of the model."""
     features = [F.expr(sql).alias(name) for name, sql in _FEATURES.items()]
     lanes = with_lanes(shipments, orders, warehouses, customers)
@@ -34,7 +36,12 @@ def dispatch_features(shipments: DataFrame, orders: DataFrame, warehouses: DataF
 
 
 def predict_lateness(
-    shipments: DataFrame, orders: DataFrame, warehouses: DataFrame, customers: DataFrame, store: TableStore, cutoff: date
+    shipments: DataFrame,
+    orders: DataFrame,
+    warehouses: DataFrame,
+    customers: DataFrame,
+    store: TableStore,
+    cutoff: date,
 ) -> DataFrame:
     """Learn from the shipments sent and delivered before ``cutoff``, and score all those sent from then on."""
     past = shipments.where((F.col("ship_date") < cutoff) & (F.col("actual_delivery_date") < cutoff))

@@ -59,12 +59,13 @@ class Recommender:
             .count()
         )
         strongest = top_per_group(together, ["product_id"], [F.desc("count"), "related_id"], neighbours, "place")
-        related = strongest.join(buyers, "product_id").selectExpr("product_id", "related_id", "count / buyers AS score")
-        steps = [
+        weighted = strongest.join(buyers, "product_id").withColumn("score", F.col("count") / F.col("buyers"))
+        popularity, related = side_by_side(
+            history.sparkSession,
             lambda: number_rows(buyers.selectExpr("-buyers AS rarity", "product_id"), "rank"),
-            lambda: materialize(related, "related"),
-        ]
-        return cls(history, *side_by_side(history.sparkSession, *steps))
+            lambda: materialize(weighted, "related"),
+        )
+        return cls(history, popularity, related)
 
     def _popular(self, size: int) -> DataFrame:
         """For each customer, enough of the most popular products that ``size`` of them must be new to them."""

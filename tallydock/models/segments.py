@@ -28,7 +28,7 @@ def _with_points(counts: DataFrame) -> DataFrame:
     """Add ``point``: ln(1 + count) for each count, scaled to mean 0 and variance 1; 0 for a constant count."""
     logs = [F.log1p(name) for name in COUNTS]
     moments = counts.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
-    scaled = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, moments)]
+    scaled = [(log - mean) / unit if varies else F.lit(0.0) for log, (mean, unit, varies) in zip(logs, moments)]
     return counts.withColumn("point", F.array(*scaled))
 
 
@@ -49,9 +49,8 @@ def _fit_centres(points: DataFrame, segments: int, restarts: int) -> Centres:
         return sorted(few) or [[0.0] * len(COUNTS)]
 
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    models = concurrently(
-        points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(vectors), range(restarts)
-    )
+    attempts = [KMeans(k=segments, seed=seed, weightCol="count", tol=0.01) for seed in range(restarts)]
+    models = concurrently(points.sparkSession, lambda attempt: attempt.fit(vectors), attempts)
     centres = [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
     while True:
         placed = points.select("point", F.inline(F.array(_nearest(centres))))

@@ -55,7 +55,8 @@ def observed_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame,
     days = materialize(_customer_days(offers, events), "days")
     sent = dict(days.where("got_offer").groupBy("day").count().collect())
     waves = [d for d, n in sent.items() if n >= _WAVE_SHARE * max(sent.values()) and d + horizon_days <= _CAMPAIGN_DAYS]
-    open_waves = F.filter(F.lit(waves).cast("array<int>"), lambda wave: (F.col("day") - wave).between(0, horizon_days - 1))
+    all_waves = F.lit(waves).cast("array<int>")
+    open_waves = F.filter(all_waves, lambda wave: (F.col("day") - wave).between(0, horizon_days - 1))
     per_wave = (
         days.withColumn("wave", F.explode_outer(open_waves))
         .groupBy("customer_id", "wave")
@@ -103,12 +104,13 @@ def predict_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame, h
     def score(half: bool) -> DataFrame:
         examples = rows.where((F.col("half") != half) & F.isnotnull("observed_uplift")).select(*prior.columns)
         regression = LinearRegression(
-            labelCol="observed_uplift", weightCol="weight", predictionCol="predicted_uplift", regParam=0.05, solver="normal"
+            labelCol="observed_uplift", weightCol="weight", predictionCol="predicted_uplift", regParam=0.05
         )
         return regression.fit(examples.unionByName(prior)).transform(rows.where(F.col("half") == half))
 
     scored = union_all(concurrently(customers.sparkSession, score, [False, True]))
-    return scored.select("customer_id", "waves_with_offer", "waves_without_offer", "observed_uplift", "predicted_uplift")
+    waves = ["waves_with_offer", "waves_without_offer"]
+    return scored.select("customer_id", *waves, "observed_uplift", "predicted_uplift")
 
 
 def evaluate(scores: DataFrame) -> dict[str, float | None]:

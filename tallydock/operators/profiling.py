@@ -105,7 +105,8 @@ def column_quality(rows: DataFrame) -> DataFrame:
         .groupBy(F.expr(f"concat({', '.join(map(letter, columns))}) AS pattern"))
         .agg(F.sum("copies").alias("all_rows"), F.count("*").alias("distinct_rows"))
     )
-    cells = patterns.select("*", _row_per_column(columns, lambda name: f"substr(pattern, {columns.index(name) + 1}, 1) AS flaw"))
+    flaws = _row_per_column(columns, lambda name: f"substr(pattern, {columns.index(name) + 1}, 1) AS flaw")
+    cells = patterns.select("*", flaws)
     counts = cells.groupBy("column_name").agg(
         F.expr("sum(all_rows) FILTER (WHERE flaw = 'n') AS nulls_raw"),
         F.expr("sum(all_rows) FILTER (WHERE flaw = 'b') AS blank_values"),

@@ -73,7 +73,8 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     buckets = signatures.groupBy("signature").agg(
         F.count_if("is_own").alias("owners"), (F.min("id") < F.max("id")).alias("is_shared")
     )
-    shared = materialize(lookup(signatures, buckets.where("owners > 0 AND is_shared"), ["signature"], "inner"), "shared")
+    shared = lookup(signatures, buckets.where("owners > 0 AND is_shared"), ["signature"], "inner")
+    shared = materialize(shared, "signatures")
 
     sparse = shared.where(F.col("owners") <= crowd)
     owners = sparse.where("is_own").select("signature", F.col("id").alias("other_id"))
@@ -83,7 +84,7 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     by_deletions = deletions.join(deletions.withColumnRenamed("id", "other_id"), "signature")
 
     pairs = by_segments.unionByName(by_deletions).where("id != other_id")
-    return pairs.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")).distinct()
+    return pairs.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id").distinct()
 
 
 def pairs_within_two_edits(records: DataFrame, crowd: int = 64) -> DataFrame:
@@ -101,8 +102,9 @@ def pairs_within_two_edits(records: DataFrame, crowd: int = 64) -> DataFrame:
         .where("distance >= 0")
         .unionByName(texts.selectExpr("id", "id AS other_id", "0 AS distance"))
     )
-    holders = lookup(records.withColumnRenamed("id", "holder"), texts, ["group", "text"], "inner").select("id", "holder")
-    pairs = lookup(lookup(close, holders, ["id"], "inner"), holders.toDF("other_id", "other_holder"), ["other_id"], "inner")
+    holders = lookup(records.withColumnRenamed("id", "holder"), texts, ["group", "text"], "inner")
+    pairs = lookup(close, holders.select("id", "holder"), ["id"], "inner")
+    pairs = lookup(pairs, holders.selectExpr("id AS other_id", "holder AS other_holder"), ["other_id"], "inner")
     return pairs.where("distance > 0 OR holder < other_holder").select(
         F.least("holder", "other_holder").alias("id"),
         F.greatest("holder", "other_holder").alias("other_id"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallydock.campaign import attribution, funnel, views
 from tallydock.campaign.tables import EVENTS, OFFERS, read_campaign, read_events
@@ -88,8 +87,8 @@ def offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_offer_reach(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each offer's estimated daily and cumulative audience, from stored sketches that can be combined."""
-    audiences = open_store(spark, target).publish("daily_audiences", funnel.daily_audiences(read_events(spark, data_dir)))
-    return funnel.audience_growth(audiences)
+    audiences = funnel.daily_audiences(read_events(spark, data_dir))
+    return funnel.audience_growth(open_store(spark, target).publish("daily_audiences", audiences))
 
 
 def offer_receipt_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,8 +171,10 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store events and customers so that lookups read little data, and answer seven typical ones from the files."""
     store, tables = open_store(spark, target), read_campaign(spark, data_dir, EVENTS, CUSTOMERS)
-    store.commit(*concurrently(spark, lambda s: stage_clustered(store, s, tables[s.name].distinct()), (EVENTS, CUSTOMERS)))
-    customer, offer = store.read(EVENTS.name).agg(F.min("customer_id"), F.min("offer_id")).first()
+    staged = concurrently(spark, lambda s: stage_clustered(store, s, tables[s.name].distinct()), (EVENTS, CUSTOMERS))
+    store.commit(*staged)
+    written = {name: store.read(name) for name in tables}
+    customer, offer = written[EVENTS.name].agg(F.min("customer_id"), F.min("offer_id")).first()
     lookups = {
         "customer": (EVENTS, F.col("customer_id") == customer),
         "offer": (EVENTS, F.col("offer_id") == offer),
@@ -183,6 +185,6 @@ def clustered_layout(spark: SparkSession, data_dir: str, target: str | None = No
         "age": (CUSTOMERS, F.col("age").between(25, 34)),
     }
     return union_all(
-        store.read(spec.name).where(condition).select(F.lit(name).alias("lookup_name"), F.col(spec.id).alias("record_id"))
+        written[spec.name].where(condition).select(F.lit(name), spec.id).toDF("lookup_name", "record_id")
         for name, (spec, condition) in lookups.items()
     )

@@ -43,8 +43,8 @@ def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export line's customer and email, with the placeholder wherever the email is missing."""
-    emails = read_export(spark, data_dir).select(LINE_NO, "customer_id", "email", F.isnull("email").alias("was_missing"))
-    return cleaning.fill_missing(emails, STANDARD_RULES.filled)
+    emails = read_export(spark, data_dir).select(LINE_NO, "customer_id", "email")
+    return cleaning.fill_missing(emails.withColumn("was_missing", F.isnull("email")), STANDARD_RULES.filled)
 
 
 def entity_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products, hubs and carriers that hold about 1% or more of the export's rows."""
-    return profiling.heavy_keys(read_export(spark, data_dir), ["customer_id", "product_id", "warehouse_id", "carrier_id"])
+    ids = ["customer_id", "product_id", "warehouse_id", "carrier_id"]
+    return profiling.heavy_keys(read_export(spark, data_dir), ids)
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

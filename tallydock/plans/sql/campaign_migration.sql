@@ -6,7 +6,8 @@ FROM (
          (SELECT count(*) AS events FROM distinct_events),
          (SELECT count(*) AS quarantined_events FROM stream_event_intake WHERE outcome <> 'accepted'),
          (
-             SELECT count(*) AS customers, count(income_bucket) AS with_income_bucket, count(age_group) AS with_age_group
+             SELECT count(*) AS customers, count(income_bucket) AS with_income_bucket,
+                    count(age_group) AS with_age_group
              FROM customer_demographic_features
          ),
          (SELECT count(*) AS offers, coalesce(sum(COLUMNS('^total_')), 0) FROM offer_summary),

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT carrier_id, unnest(generate_series(DATE '2024-01-01', DATE '2026-06-30', INTERVAL 1 DAY))::DATE AS report_date
+    SELECT carrier_id,
+           unnest(generate_series(DATE '2024-01-01', DATE '2026-06-30', INTERVAL 1 DAY))::DATE AS report_date
     FROM (SELECT DISTINCT carrier_id FROM stored_shipments)
 ), counted AS (
     FROM stored_shipments

@@ -2,7 +2,8 @@
 SELECT table_name,
        count(*) FILTER (is_stored) AS stored_rows,
        count(*) FILTER (reason = 'invalid') AS invalid_rows,
-       count(*) FILTER (reason = 'duplicate_name' OR is_stored AND (is_accepted OR reason <> 'invalid')) AS duplicate_rows,
+       count(*) FILTER (reason = 'duplicate_name' OR is_stored AND (is_accepted OR reason <> 'invalid'))
+           AS duplicate_rows,
        count(*) FILTER (reason LIKE 'no_%' AND NOT is_stored) AS orphan_rows,
        count(*) FILTER (is_accepted AND NOT is_stored) AS appended_rows,
        count(*) FILTER (is_accepted OR is_stored) AS final_rows

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more distinct stages than the default cache of 100 generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts, and a class loader per session slows the compilation of those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -112,6 +113,9 @@ def table_ddl(spec: TableSpec, database: Database, namespace: str) -> list[str]:
     """
     table = f"{namespace}.{spec.name}"
     parts = [*(_column_ddl(column, database) for column in spec.fields), f"PRIMARY KEY ({', '.join(spec.key)})"]
+    # Derby ignores trailing spaces when it compares, so it would refuse names that are in fact distinct.
+    if spec.unique_name and not database.is_derby:
+        parts.append(f"UNIQUE ({spec.unique_name})")
     composite = [key for key in spec.foreign_keys if len(key.columns) > 1]
     indexes = [f"CREATE INDEX {spec.name}_{key.name} ON {table} ({', '.join(key.columns)})" for key in composite]
     return [f"CREATE TABLE {table} ({', '.join(parts)})", *indexes]
@@ -130,9 +134,30 @@ def create_tables(spark: SparkSession, database: Database, namespace: str, specs
                     statement.execute(ddl)
 
 
-def _reader(spark: SparkSession, database: Database, query: str) -> DataFrameReader:
-    options = {"fetchsize": 10_000, **database.options, "url": database.url, "dbtable": f"({query}) AS result_rows"}
-    return spark.read.format("jdbc").options(**options)
+def _scalar(spark: SparkSession, database: Database, query: str) -> int:
+    with _connection(spark, database) as connection:
+        result = connection.createStatement().executeQuery(query)
+        result.next()
+        return result.getLong(1)
+
+
+def count_rows(spark: SparkSession, database: Database, table: str) -> int:
+    return _scalar(spark, database, f"SELECT COUNT(*) FROM {table}")
+
+
+def _ranges(spark: SparkSession, database: Database, table: str, column: str) -> list[str]:
+    """Conditions, one per connection, that every value meets exactly once and that cut ``table`` evenly.
+
+    The cuts are quantiles, since ids come in clusters and ranges of equal width would leave one task most rows.
+    """
+    size, parts = count_rows(spark, database, table), database.max_connections
+    in_order = f"SELECT {column} FROM {table} ORDER BY {column}"
+    offsets = {size * part // parts for part in range(parts)} - {0}
+    cuts = sorted({_scalar(spark, database, f"{in_order} OFFSET {n} ROWS FETCH FIRST 1 ROW ONLY") for n in offsets})
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} IS NULL", f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
 
 def read_query(
@@ -140,21 +165,13 @@ def read_query(
 ) -> DataFrame:
     """Have the database evaluate ``query``, and read its result with the names and types of ``schema``.
 
-    ``split_by`` names a table and an integer column of it that the result has too. The result is then read
-    over several connections, one per range of that column. The outer ranges are open, so no row is missed.
+    ``split_by`` names a table and an integer key column of it that the result has too. The result is then read
+    over several connections, one per range of that column.
     """
-    reader = _reader(spark, database, query)
-    if split_by:
-        table, column = split_by
-        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        low, high = _reader(spark, database, bounds).load().collect()[0]
-        if low is not None:
-            reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=database.max_connections)
-    return reader.load().select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))
-
-
-def count_rows(spark: SparkSession, database: Database, table: str) -> int:
-    return _reader(spark, database, f"SELECT COUNT(*) AS row_count FROM {table}").load().collect()[0][0]
+    conditions = _ranges(spark, database, *split_by) if split_by else None
+    options = {"fetchsize": "10000", **database.options}
+    rows = spark.read.jdbc(database.url, f"({query}) AS result_rows", predicates=conditions, properties=options)
+    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))
 
 
 def append_rows(

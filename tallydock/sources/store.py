@@ -157,6 +157,19 @@ class TableStore:
         self.commit(self.stage(name, rows))
         return self.read(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no published table uses, for a retention job to remove.
+
+        That is safe while no job is writing, reading an older version or waiting to be resumed.
+        """
+        superseded = []
+        for table in self.versions:
+            for write in self._folder.names(table.name):
+                parts = [f"{write}/{part}" for part in self._folder.names(f"{table.name}/{write}")]
+                folders = parts if set(parts) & set(table.folders) else [write]
+                superseded += [f"{self.root}/{table.name}/{name}" for name in folders if name not in table.folders]
+        return superseded
+
     def report(self, name: str, findings: Mapping[str, Any]) -> None:
         """Log a job's findings and keep them beside its tables, one JSON file per run."""
         log.info("%s: %s", name, dict(findings))

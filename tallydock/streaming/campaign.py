@@ -19,7 +19,7 @@ from tallydock.campaign.tables import TRANSACTION, VIEWED, is_type
 from tallydock.functions.numbers import floor_to_multiple
 from tallydock.operators.admission import accepted, refused
 from tallydock.operators.joins import interval_join, matching
-from tallydock.runtime import concurrently, persisted
+from tallydock.runtime import persisted, side_by_side
 from tallydock.sources.store import TableStore, TableVersion
 from tallydock.streaming import sink
 from tallydock.streaming.sink import LiveTable
@@ -54,12 +54,15 @@ def admit_events(
     return sink.start("event_intake", new_events, store, step, interval)
 
 
-def summarize_offers(events: DataFrame, offers: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def summarize_offers(
+    events: DataFrame, offers: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table ``offer_summary``, one row per offer, equal to the batch report on the events so far."""
+    offers = offers.select("offer_id", "offer_type")
 
     def step(counts: DataFrame) -> list[TableVersion]:
         with persisted(counts):
-            return [store.stage(OFFER_SUMMARY, funnel.summarize_counts(offers.select("offer_id", "offer_type"), counts))]
+            return [store.stage(OFFER_SUMMARY, funnel.summarize_counts(offers, counts))]
 
     counts = funnel.funnel_counts(events, "offer_id")
     return sink.start("offer_summary", counts, store, step, interval, output_mode="complete")
@@ -88,7 +91,9 @@ def count_activity(
     return sink.start("activity_windows", counts, store, step, interval, output_mode="update")
 
 
-def detect_influence(events: DataFrame, offers: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def detect_influence(
+    events: DataFrame, offers: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Append each purchase inside the window of an informational offer, once per offer, as soon as both are known.
 
     Views and purchases are kept in tables sorted by time. Each batch joins its new purchases to all views, and
@@ -101,24 +106,31 @@ def detect_influence(events: DataFrame, offers: DataFrame, store: TableStore, in
         pairs = interval_join(attribution.disjoint_windows(views), purchases, ["customer_id"], "time_hours", longest)
         return pairs.selectExpr("offer_id", "event_id AS transaction_event_id", "customer_id", "time_hours")
 
+    def newly_influenced(batch: DataFrame, views: DataFrame, purchases: DataFrame) -> DataFrame:
+        if INFLUENCED.name not in store:
+            return influenced(views, purchases)
+        first, last = (hour or 0 for hour in batch.agg(F.min("time_hours"), F.max("time_hours")).first())
+
+        def earlier(table: LiveTable, time: str) -> DataFrame:
+            in_reach = table.read(store).where(F.col(time).between(first - longest, last + longest))
+            return matching(in_reach, batch, ["customer_id"])
+
+        return (
+            influenced(earlier(_SEEN_VIEWS, "start").unionByName(views), purchases)
+            .unionByName(influenced(views, earlier(_SEEN_PURCHASES, "time_hours")))
+            .subtract(earlier(INFLUENCED, "time_hours"))
+        )
+
     def step(batch: DataFrame) -> list[TableVersion]:
         with persisted(batch):
             views, purchases = attribution.views(offers, batch), attribution.purchases(batch)
-            found = influenced(views, purchases)
-            if INFLUENCED.name in store:
-                first, last = (hour or 0 for hour in batch.agg(F.min("time_hours"), F.max("time_hours")).first())
-
-                def earlier(table: LiveTable, time: str) -> DataFrame:
-                    in_reach = table.read(store).where(F.col(time).between(first - longest, last + longest))
-                    return matching(in_reach, batch, ["customer_id"])
-
-                found = (
-                    influenced(earlier(_SEEN_VIEWS, "start").unionByName(views), purchases)
-                    .unionByName(influenced(views, earlier(_SEEN_PURCHASES, "time_hours")))
-                    .subtract(earlier(INFLUENCED, "time_hours"))
-                )
-            writes = [(INFLUENCED, found, "time_hours"), (_SEEN_VIEWS, views, "start"), (_SEEN_PURCHASES, purchases, "time_hours")]
-            return concurrently(store.spark, lambda w: w[0].stage(store, w[1].sortWithinPartitions(w[2])), writes)
+            found = newly_influenced(batch, views, purchases)
+            return side_by_side(
+                store.spark,
+                lambda: INFLUENCED.stage(store, found.sortWithinPartitions("time_hours")),
+                lambda: _SEEN_VIEWS.stage(store, views.sortWithinPartitions("start")),
+                lambda: _SEEN_PURCHASES.stage(store, purchases.sortWithinPartitions("time_hours")),
+            )
 
     relevant = events.where(is_type(VIEWED, TRANSACTION)).dropna(subset=["customer_id", "time_hours"])
     return sink.start("offer_influence", relevant, store, step, interval)

@@ -59,7 +59,8 @@ def _sound(rng: Random, field: Field) -> object:
     if isinstance(field.data_type, DateType):
         return rng.choice([date(1, 1, 1), date(9999, 12, 31)]) if rare else rng.choice(DAYS)
     if isinstance(field.data_type, DecimalType):
-        return Decimal(10**field.data_type.precision - 1 if rare else rng.randrange(-9 if field.minimum is None else 0, 30)) / 100
+        lowest = -9 if field.minimum is None else 0
+        return Decimal(10**field.data_type.precision - 1 if rare else rng.randrange(lowest, 30)) / 100
     return INT_MAX if rare else rng.randint(1, 3)
 
 
@@ -81,7 +82,7 @@ def _export_row(rng: Random, damage: float) -> dict:
         if rng.random() < damage:
             broken = [None]
             if isinstance(field.data_type, StringType):
-                broken += [" 　", "x" * (field.max_length + 1), (value or "").lower()]
+                broken += [" \u3000", "x" * (field.max_length + 1), (value or "").lower()]
             elif isinstance(field.data_type, DecimalType):
                 broken += [Decimal("-0.01"), Decimal(10**8), Decimal(-(10**10))]
             elif field.name == "quantity":
@@ -103,7 +104,8 @@ def _csv_file(rng: Random, size: int, damage: float) -> list[str]:
     lines = [_csv_line(columns, quoting)]
     for _ in range(size):
         row = _export_row(rng, damage)
-        line = _csv_line([rng.choice(BAD_FIELDS) if rng.random() < damage else row.get(name) for name in columns], quoting)
+        values = [rng.choice(BAD_FIELDS) if rng.random() < damage else row.get(name) for name in columns]
+        line = _csv_line(values, quoting)
         mangled = ["", " ", lines[0], line + ",", line[:-9], '"' + line, line + '"', line.replace(",", ', "x"', 1)]
         lines.append(rng.choice(mangled) if rng.random() < 8 * damage else line)
     return lines
@@ -137,7 +139,8 @@ def _freight(rng: Random) -> dict[str, list[dict]]:
         for row in rng.sample(export, 40):
             row.update(rng.choice(rows))
     numbers = rng.sample(range(-100, 2**40), len(export))
-    return {"order_export": [{"line_no": n, **row} for n, row in zip(numbers, export)], "export_lines": _archive(rng), **stored}
+    numbered = [{"line_no": number, **row} for number, row in zip(numbers, export)]
+    return {"order_export": numbered, "export_lines": _archive(rng), **stored}
 
 
 def _campaign(rng: Random) -> dict[str, list[dict]]:
@@ -157,7 +160,8 @@ def _campaign(rng: Random) -> dict[str, list[dict]]:
         for n, kind in enumerate(kinds)
     ]
     types = [*campaign.EVENT_KINDS.values()] * 5 + [None, "Transaction", "offer viewed "]
-    times = [*range(-8, 50), *range(470, 500), *range(712, 724), None, None, INT_MAX, INT_MAX - 3, -INT_MAX - 1, 786_432]
+    times = [*range(-8, 50), *range(470, 500), *range(712, 724)]
+    times += [None, None, INT_MAX, INT_MAX - 3, -INT_MAX - 1, 786_432]
     events = [
         {
             "event_id": event_id,

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, bag, dying_at_commit, frame, open_du
 
 
 def test_a_purchase_counts_once_per_offer_and_both_ends_of_a_window_count(spark):
-    offers = frame(spark, [(n, "informational", 0, 0, hours) for n, hours in enumerate([24, 48, 24, 24])], OFFERS.schema)
+    durations = [24, 48, 24, 24]
+    offers = frame(spark, [(n, "informational", 0, 0, hours) for n, hours in enumerate(durations)], OFFERS.schema)
     seen = [(1, 0, VIEWED, 10), (1, 0, VIEWED, 20), (1, 1, VIEWED, 40), (3, 2, VIEWED, 719)]
     bought = [(1, None, TRANSACTION, hour) for hour in (9, 10, 30, 44, 45)] + [(2, None, TRANSACTION, 15)]
     events = frame(spark, [(n, *event) for n, event in enumerate(seen + bought)] * 2, EVENTS.schema)
@@ -66,7 +67,8 @@ def test_clustered_files_cover_separate_ranges_and_carry_bloom_filters(shuffling
     staged = stage_clustered(store, EVENTS, read_events(shuffling, folders["large"]))
     files = [file.removeprefix("file://") for file in store.scan(staged).inputFiles()]
     metadata = open_duckdb(folders["empty"]).sql(f"FROM parquet_metadata({files})")
-    ranges = sorted(metadata.filter("path_in_schema = 'event_type'").select("stats_min_value, stats_max_value").fetchall())
+    types = metadata.filter("path_in_schema = 'event_type'")
+    ranges = sorted(types.select("stats_min_value, stats_max_value").fetchall())
     assert len(ranges) > 4 and all(one[1] <= other[0] for one, other in pairwise(ranges))
     filters = metadata.filter("path_in_schema = 'customer_id'").select("bloom_filter_offset, dictionary_page_offset")
     assert all(bloom or dictionary for bloom, dictionary in filters.fetchall())
@@ -97,13 +99,17 @@ def journey_steps(folder: str) -> Counter:
 def conversion_chance(steps: Counter, removed: int | None) -> float:
     states = ["start", *{source for source, _ in steps} - {"start", removed}]
     leaving = {state: sum(count for (source, _), count in steps.items() if source == state) for state in states}
-    shares = np.array([[steps[source, target] / leaving[source] for target in [*states, "converted"]] for source in states])
+    targets = [*states, "converted"]
+    shares = np.array([[steps[source, target] / leaving[source] for target in targets] for source in states])
     return np.linalg.solve(np.eye(len(states)) - shares[:, :-1], shares[:, -1])[0]
 
 
-@pytest.mark.parametrize(("data", "max_matrix_states"), [("medium", 1_000), ("awkward", 1_000), ("awkward", 0), ("empty", 1_000)])
+@pytest.mark.parametrize(
+    ("data", "max_matrix_states"), [("medium", 1_000), ("awkward", 1_000), ("awkward", 0), ("empty", 1_000)]
+)
 def test_removal_effects_equal_solving_the_chain_without_each_offer(shuffling, folders, data, max_matrix_states):
-    with mock.patch.object(attribution, "removal_effects", partial(removal_effects, max_matrix_states=max_matrix_states)):
+    solver = partial(removal_effects, max_matrix_states=max_matrix_states)
+    with mock.patch.object(attribution, "removal_effects", solver):
         found = {row[0]: row[1:] for row in attribution.path_effects(read_events(shuffling, folders[data])).collect()}
     steps = journey_steps(folders[data])
     assert set(found) == {source for source, _ in steps} - {"start"}

@@ -31,6 +31,7 @@ def test_a_warehouse_is_loaded_upserted_validated_and_reported_on(spark, store,
     assert main(["load", csv_folder(tmp_path / "second", late), store.root, "--mode", "upsert"]) == 0
     assert spark.table("logistics.orders").count() == 2
     assert main(["validate", store.root, str(tmp_path / "gate")]) == 0
+    assert main(["load", csv_folder(tmp_path / "nothing"), store.root]) == 1
 
     output = str(tmp_path / "overdue")
     assert main(["run", "overdue_shipments", store.root, "--report-day", "2025-03-08", "--output", output]) == 0
@@ -39,7 +40,10 @@ def test_a_warehouse_is_loaded_upserted_validated_and_reported_on(spark, store,
 
 def test_failed_checks_give_a_failing_exit_code(folders, store, tmp_path):
     assert main(["validate", folders["awkward"], str(tmp_path / "gate")]) == 1
-    assert main(["load", csv_folder(tmp_path / "bad", export_line(1, quantity=0)), store.root, "--mode", "strict"]) == 1
+    bad = csv_folder(tmp_path / "bad", export_line(1), export_line(2, quantity="two"))
+    assert main(["load", bad, store.root, "--mode", "per-file"]) == 1
+    assert main(["load", bad, store.root, "--strict"]) == 1
+    assert "orders" not in reopened(store)
 
 
 def test_a_stream_works_off_a_folder(spark, folders, store, tmp_path):

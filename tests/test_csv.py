@@ -8,13 +8,13 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tallydock.plans.csv_exports import flat_export_rebuild
 from tallydock.sources.csv import CsvLayout, archive_parts, read_csv, write_parts
 from tests.support import assert_same_rows, frame
 
-SCHEMA = StructType().add("id", LongType()).add("price", DecimalType(6, 2)).add("day", DateType()).add("land", StringType())
+SCHEMA = StructType().add("id", "long").add("price", "decimal(6,2)").add("day", "date").add("land", "string")
 LAYOUT = CsvLayout(SCHEMA, defaults={"land": "Ghana"})
 HEADER = "id,price,day,land"
 
@@ -45,7 +45,7 @@ def test_fields_are_parsed_strictly(spark, tmp_path):
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    (tmp_path / "b+1 %.csv").write_bytes('﻿"notes","id"\r\nhello,2\r\n'.encode())
+    (tmp_path / "b+1 %.csv").write_bytes('\ufeff"notes","id"\r\nhello,2\r\n'.encode())
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"land,ID,id\n,9,1\n"))
     rows = read_csv(spark, str(tmp_path), LAYOUT).rows.select("file_name", "line_no", "id", "land")
     assert_same_rows(rows, [("a.csv.gz", 2, 1, None), ("b+1 %.csv", 4, 2, "Ghana")])

@@ -53,7 +53,8 @@ def test_cost_quantiles(spark, folder):
     for group, (size, *estimates) in found.items():
         assert size == len(groups[group]) and estimates == sorted(estimates)
         for share, cost in zip((0.5, 0.9, 0.99), estimates):
-            first, last, slack = bisect_left(groups[group], cost) + 1, bisect_right(groups[group], cost), 0.002 * size + 1
+            first, last = bisect_left(groups[group], cost) + 1, bisect_right(groups[group], cost)
+            slack = 0.002 * size + 1
             assert first <= last and first - slack <= share * size <= last + slack
 
 

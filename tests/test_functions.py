@@ -16,7 +16,7 @@ from tallydock.schema import generations
 from tests.support import frame
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-texts = st.text(WHITE_SPACE + "   aZzß'-.3~!éÉɔƆǆǅİıΣσŉª名🚚́​", max_size=10)
+texts = st.text(WHITE_SPACE + "   aZzß'-.3~!éÉɔƆǆǅİıΣσŉª名🚚\u0301\u200b", max_size=10)
 amounts = st.decimals(-(10**15), 10**15, places=2) | st.integers(-400, 400).map(Decimal)
 
 

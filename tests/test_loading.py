@@ -115,7 +115,18 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, loaded, job, changed):
     inserted = sum(counts.get("inserted", 0) for counts in outcomes.values())
     repeated = bag(load.quarantined(loaded))
     assert quarantine <= repeated
-    assert [row[-1] for row in (repeated - quarantine).elements()] == [changed] * inserted * (job is merge.append_export)
+    new_reasons = [row[-1] for row in (repeated - quarantine).elements()]
+    assert new_reasons == (["duplicate_key"] * inserted if job is merge.append_export else [])
+
+
+@pytest.mark.parametrize("job", [load.load_export, merge.append_export, merge.upsert_export])
+def test_one_bad_record_fails_a_strict_job_and_changes_nothing(spark, store, job):
+    job(export_of(spark, export_line(1)), store, strict=True)
+    before = contents(store)
+    assert [rows.total() for rows in before.values()] == [1] * 7
+    with pytest.raises(IntegrityError, match="1 in order_items as invalid"):
+        job(export_of(spark, export_line(2), export_line(3, quantity=0)), store, strict=True)
+    assert contents(store) == before
 
 
 def test_a_moved_shipment_leaves_its_partition_and_its_summary_group(spark, loaded):
@@ -142,14 +153,14 @@ def test_a_date_range_reads_only_its_partitions(loaded):
 
 
 def test_a_new_year_takes_its_rows_from_the_catch_all_and_keeps_later_ones(spark, loaded):
-    years = {spec.name: set(loaded.version(spec.name).in_partitions(["y2024", "y2025"]).folders) for spec in (ORDERS, SHIPMENTS)}
+    others = [loaded.version(spec.name).in_partitions(["y2024", "y2025"]) for spec in (ORDERS, SHIPMENTS)]
     with dying_at_commit(1):
         warehouse.add_year(loaded, 2027)
     warehouse.add_year(loaded, 2027)
     settled = loaded.versions
     warehouse.add_year(loaded, 2027)
     assert loaded.versions == settled
-    assert all(folders < set(loaded.version(name).folders) for name, folders in years.items())
+    assert all(set(old.folders) < set(loaded.version(old.name).folders) for old in others)
 
     store = reopened(loaded)
     merge.append_export(export_of(spark, export_line(5, order_date=date(2027, 12, 31))), store)
@@ -157,13 +168,17 @@ def test_a_new_year_takes_its_rows_from_the_catch_all_and_keeps_later_ones(spark
     assert_same_rows(placed, enumerate(["default", "y2024", "y2025", "y2027", "y2027"], 1))
 
 
-def test_a_strict_load_leaves_no_files_for_a_refused_batch(spark, folders, store, tmp_path):
-    verdicts = {row.file_name: row.accepted for row in warehouse_load_strict(spark, folders["medium"], store.root).collect()}
-    assert set(verdicts.values()) == {True, False}
-    written = {path.name.removeprefix("file_name=") for path in tmp_path.rglob("file_name=*")}
-    assert written == {name for name, accepted in verdicts.items() if accepted}
-    faults = [reopened(store).read(name).select("file_name").collect() for name in (load.VIOLATIONS, load.REJECTED_LINES)]
-    assert {row.file_name for rows in faults for row in rows} == set(verdicts) - written
+def test_loading_per_file_leaves_nothing_of_a_refused_file_and_spares_the_warehouse(spark, folders, loaded, tmp_path):
+    before = contents(loaded)
+    batches = warehouse_load_strict(spark, folders["medium"], loaded.root).collect()
+    sound, faulty = ({row.file_name for row in batches if row.accepted is verdict} for verdict in (True, False))
+    assert sound and faulty and contents(loaded) == before
+    assert {path.name.removeprefix("file_name=") for path in tmp_path.rglob("file_name=*")} == sound
+
+    store = reopened(loaded)
+    faults = store.read(load.VIOLATIONS).collect() + store.read(load.REJECTED_LINES).collect()
+    assert {row.file_name for row in faults} == faulty
+    assert checks.run_quality_gate(load.read_batch(store, min(sound)), store)
 
 
 def test_the_csv_job_reports_on_its_input_and_a_rerun_replaces_the_load(spark, folders, store):

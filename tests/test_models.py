@@ -96,7 +96,8 @@ def test_demand_forecast(spark, folders, data, store):
         error = sum((row.forecast_orders - row.actual_orders) ** 2 for row in rows)
         baseline = sum((means[row.warehouse_id] - row.actual_orders) ** 2 for row in rows)
         assert error <= 0.8 * baseline
-        assert store.last_report("demand_forecast") == pytest.approx({"forecast_error": error, "baseline_error": baseline})
+        expected = {"forecast_error": error, "baseline_error": baseline}
+        assert store.last_report("demand_forecast") == pytest.approx(expected)
 
 
 def test_demand_forecast_ignores_later_orders_and_gives_a_new_hub_none(spark, folders):
@@ -125,7 +126,8 @@ def test_recommendations(spark, folders, data, store):
         rows, size = offered[customer], min(10, len(buyers) - len(owned))
         assert [row.list_position for row in rows] == list(range(1, size + 1))
         assert len({row.product_id for row in rows if row.product_id in buyers} - owned) == size
-        assert [row.score for row in rows] == sorted((row.score for row in rows if math.isfinite(row.score)), reverse=True)
+        scores = [row.score for row in rows]
+        assert scores == sorted(filter(math.isfinite, scores), reverse=True)
     if data == "large":
         judged, popular = set(later) & set(history), sorted(buyers, key=lambda product: (-buyers[product], product))
         model = np.mean([any(row.product_id in later[c] for row in offered[c]) for c in judged])
@@ -139,10 +141,11 @@ def test_loyalty_segments(spark, folders, data, store):
     found = predictions.loyalty_segments(spark, folders[data], store.root)
     kinds = ("transaction", "offer viewed", "offer completed")
     counts = ", ".join(f"count(DISTINCT event_id) FILTER (event_type = '{kind}')" for kind in kinds)
-    activity = f"SELECT customer_id, {counts} FROM loyalty_customers LEFT JOIN campaign_events USING (customer_id) GROUP BY 1"
-    assert_same_rows(found.drop("segment"), query(folders[data], activity))
+    activity = f"SELECT customer_id, {counts} FROM loyalty_customers LEFT JOIN campaign_events USING (customer_id)"
+    assert_same_rows(found.drop("segment"), query(folders[data], f"{activity} GROUP BY customer_id"))
     rows = found.toPandas()
-    assert_same_rows(reopened(store).read("segments").select("segment", "customer_count"), Counter(rows.segment).items())
+    sizes = reopened(store).read("segments").select("segment", "customer_count")
+    assert_same_rows(sizes, Counter(rows.segment).items())
     assert (rows.groupby(list(segments.COUNTS)).segment.nunique() == 1).all()
     if data != "empty":
         assert set(rows.segment) == set(range(5))

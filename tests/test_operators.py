@@ -57,7 +57,8 @@ def test_interval_join_equals_a_plain_range_join(spark, how):
     windows = frame(spark, [*windows, (1, None, 3), (1, 3, None)], "key int, start int, end int")
     points = frame(spark, [(rng.choice([1, 2, None]), at) for at in [*starts[:50], None]], "key int, at int")
     inside = (windows.key == points.key) & points.at.between(windows.start, windows.end)
-    assert_same_rows(interval_join(windows, points, ["key"], "at", 7, how), windows.join(points, inside, how).drop(points.key))
+    expected = windows.join(points, inside, how).drop(points.key)
+    assert_same_rows(interval_join(windows, points, ["key"], "at", 7, how), expected)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -69,7 +70,8 @@ def test_the_first_row_of_a_key_is_kept_whole(spark, partitions):
 
 def test_rows_are_numbered_densely_across_blocks_and_copies(shuffling):
     rng = Random(1)
-    rows = [(5, "same")] * 700 + [(rng.choice([None, *range(9)]), rng.choice([None, "a", "B", "é"])) for _ in range(900)]
+    rows = [(5, "same")] * 700
+    rows += [(rng.choice([None, *range(9)]), rng.choice([None, "a", "B", "é"])) for _ in range(900)]
     in_order = sorted(rows, key=lambda row: [(value is None, value) for value in row])
     found = number_rows(frame(shuffling, rows, "a int, b string").repartition(5), "number")
     assert_same_rows(found, [(number, *row) for number, row in enumerate(in_order, 1)])
@@ -143,7 +145,7 @@ def test_itemsets_equal_a_count_of_all_subsets(spark, min_support, large_size):
 
 
 def test_giant_baskets_count_without_being_enumerated(spark):
-    giants = spark.range(200_000).selectExpr("explode(array(-1, -2 - id % 9)) AS basket", "id AS item")
+    giants = spark.range(200_000).selectExpr("explode(array(-1, -2 - id div 25000)) AS basket", "id AS item")
     singles = spark.range(200_000).selectExpr("explode(sequence(3 * id + 10, 3 * id + 12)) AS basket", "id AS item")
     triples = frame(spark, [(basket, item) for basket in range(3) for item in (7, 8, 9)], "basket bigint, item bigint")
     found = frequent_itemsets(giants.union(singles).union(triples), 5, 4)

@@ -52,6 +52,15 @@ def test_cutting_rows_out_spares_the_folders_without_them(spark, store):
     assert_same_rows(carried, [(2, "y2024")])
 
 
+def test_only_folders_that_no_table_uses_are_superseded(spark, store):
+    store.publish("rows", frame(spark, ROWS, SCHEMA))
+    store.publish("numbers", spark.range(1))
+    dropped, abandoned = store.version("rows").in_partitions(["y2024"]), store.stage("numbers", spark.range(2))
+    store.commit(store.version("rows").minus(dropped))
+    expected = [f"{store.root}/{version.name}/{version.folders[0]}" for version in (dropped, abandoned)]
+    assert store.superseded_folders() == expected
+
+
 def test_a_store_can_be_moved_and_its_path_may_hold_spaces(spark, tmp_path: Path):
     TableStore(spark, str(tmp_path / "old place")).publish("rows", frame(spark, ROWS, SCHEMA))
     moved = TableStore(spark, str((tmp_path / "old place").rename(tmp_path / "new place")))

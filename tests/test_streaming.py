@@ -33,14 +33,16 @@ def test_a_running_stream_picks_up_each_file_once(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     query = freight.ingest_csv(line_stream(spark, str(landing)), store, interval="100 milliseconds")
+    files = {"a.csv": "order_id,line_total\n1,2.50\nx,1\n", "b.csv": "line_total,order_id\n4,7\n4,7\n"}
     try:
-        for name, text in {"a.csv": "order_id,line_total\n1,2.50\nx,1\n", "b.csv": "line_total,order_id\n4,7\n4,7\n"}.items():
+        for name, text in files.items():
             (tmp_path / name).write_text(text)
             (tmp_path / name).rename(landing / name)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(freight.ingested_files(reopened(store)), [("a.csv", 1, 1, 1, 2.5, None), ("b.csv", 2, 0, 1, 8, None)])
+    totals = freight.ingested_files(reopened(store))
+    assert_same_rows(totals, [("a.csv", 1, 1, 1, 2.5, None), ("b.csv", 2, 0, 1, 8, None)])
 
 
 def test_a_live_table_keeps_few_folders_and_the_right_rows(spark, store):
