@@ -24,6 +24,9 @@ _PAIR = ["customer_id", "product_id"]
 # A longer history is handled as several shorter ones, each in a task of its own.
 _PRODUCTS_PER_SHARD = 50_000
 
+# Scores are added up in whole billionths, so that the order of addition cannot change a ranking.
+_POINTS = 10**9
+
 
 def first_purchases(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The day on which each customer first bought each product."""
@@ -59,7 +62,9 @@ class Recommender:
             .count()
         )
         strongest = top_per_group(together, ["product_id"], [F.desc("count"), "related_id"], neighbours, "place")
-        weighted = strongest.join(buyers, "product_id").withColumn("score", F.col("count") / F.col("buyers"))
+        weighted = strongest.join(buyers, "product_id").selectExpr(
+            "product_id", "related_id", f"ceil(count / buyers * {_POINTS}) AS points"
+        )
         popularity, related = side_by_side(
             history.sparkSession,
             lambda: number_rows(buyers.selectExpr("-buyers AS rarity", "product_id"), "rank"),
@@ -73,25 +78,25 @@ class Recommender:
         ranks = shards.repartition("customer_id", "shard").selectExpr(
             "customer_id", f"explode(sequence(shard, owned + {size}, shards)) AS rank"
         )
-        # Far below any score from related products, so popularity only fills gaps and breaks ties.
-        return lookup(ranks, self.popularity, ["rank"], "inner").selectExpr(*_PAIR, "1e-9 / rank AS score")
+        return lookup(ranks, self.popularity, ["rank"], "inner").selectExpr(*_PAIR, "0L AS points", "rank")
 
     def _best(self, votes: DataFrame, size: int) -> DataFrame:
         owned = self.history.select(*_PAIR, F.lit(True).alias("owned"))
         scored = (
             votes.unionByName(owned, allowMissingColumns=True)
             .groupBy(*_PAIR)
-            .agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
+            .agg((F.sum("points") / _POINTS).alias("score"), F.min("rank").alias("rank"), F.max("owned").alias("owned"))
             .where(F.isnull("owned"))
         )
-        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], size, "list_position")
+        order = [F.desc("score"), F.asc_nulls_last("rank"), "product_id"]
+        best = top_per_group(scored, ["customer_id"], order, size, "list_position")
         return best.select("customer_id", "list_position", "product_id", "score")
 
     def suggest(self, size: int = 10) -> DataFrame:
         """Each customer's ``size`` best products among those that they have not bought, or all if fewer."""
         votes = lookup(self.history, self.related, ["product_id"], "inner")
-        votes = votes.selectExpr("customer_id", "related_id AS product_id", "score")
-        return self._best(votes.unionByName(self._popular(size)), size)
+        votes = votes.selectExpr("customer_id", "related_id AS product_id", "points")
+        return self._best(votes.unionByName(self._popular(size), allowMissingColumns=True), size)
 
     def suggest_popular(self, size: int = 10) -> DataFrame:
         """The baseline: the products with the most buyers among those that each customer has not bought."""

@@ -51,14 +51,18 @@ def _fit_centres(points: DataFrame, segments: int, restarts: int) -> Centres:
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     attempts = [KMeans(k=segments, seed=seed, weightCol="count", tol=0.01) for seed in range(restarts)]
     models = concurrently(points.sparkSession, lambda attempt: attempt.fit(vectors), attempts)
-    centres = [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return fill_empty_clusters(points, [centre.tolist() for centre in best.clusterCenters()], segments)
+
+
+def fill_empty_clusters(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Drop centres that attract no point, as k-means can leave them, and start new ones at the farthest points."""
     while True:
         placed = points.select("point", F.inline(F.array(_nearest(centres))))
         outliers = placed.groupBy("segment").agg(F.max(F.struct("distance", "point")).alias("farthest")).collect()
         if len(outliers) == segments:
             return centres
-        # K-means can leave a cluster empty. The point farthest from any centre then starts a new one.
-        centres = [*(centres[row.segment] for row in outliers), max(row.farthest for row in outliers).point]
+        centres = [*(centres[row.segment] for row in sorted(outliers)), max(row.farthest for row in outliers).point]
 
 
 def segment_customers(counts: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:

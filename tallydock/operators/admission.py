@@ -1,8 +1,8 @@
 """Deciding which incoming records a table takes, and why it refuses the others.
 
 Each step fills the ``reason`` column of the records that have none yet, so the first reason that applies is the
-one reported. Records must be unique by the table's id. ``scope`` names columns that split the records into
-independent batches: keys, names and parents are then only looked for within the same batch.
+one reported. Records must be unique by id, and stored rows and parents by key. ``scope`` names columns that split
+the records into independent batches: keys, names and parents are then only looked for within the same batch.
 """
 
 from __future__ import annotations

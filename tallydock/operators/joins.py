@@ -45,9 +45,9 @@ def not_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, others.select(*on).distinct(), on, "left_anti")
 
 
-def flag_matching(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with a boolean column that says whether their key occurs in ``others``."""
-    found = lookup(rows, others.select(*on).distinct().withColumn(flag, F.lit(True)), on)
+def flag_matching(rows: DataFrame, parents: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with a boolean column that says whether their key occurs in ``parents``, where it is unique."""
+    found = lookup(rows, parents.select(*on).withColumn(flag, F.lit(True)), on)
     return found.withColumn(flag, F.isnotnull(flag))
 
 

@@ -2,70 +2,82 @@
 
 With Q the transition shares among non-final states, N = (I - Q)^-1 holds the expected visits. The chance of
 ever entering a state k is N[start, k] / N[k, k], so losing all who enter it costs that chance times the chance
-of success from k. One inverse thus answers the question for every state, exactly.
+of success from k. One inverse thus answers the question for every state.
+
+Only a bounded number of the most visited states, the core, is inverted as a dense matrix. Walks through the other
+states are summed with joins and folded into the core's transitions, so any number of states is solved exactly.
+Matrices are DataFrames of ``source``, ``target`` and ``share``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import lookup, matching
+from tallydock.operators.joins import lookup, matching, union_all
 from tallydock.runtime import materialize
 
 _NEGLIGIBLE = 1e-15
 
 
-def _visits_by_inverse(shares: DataFrame, start: str, goal: str) -> DataFrame:
-    """Solve a chain with few states as one small matrix. The transitions were counted by Spark."""
-    edges = shares.toArrow().to_pydict()
-    states = sorted(set(edges["source"]))
-    index = {state: position for position, state in enumerate(states)}
-    staying, winning = np.zeros((len(states), len(states))), np.zeros(len(states))
-    for source, target, share in zip(edges["source"], edges["target"], edges["share"]):
-        if target == goal:
-            winning[index[source]] = share
-        elif target in index:
-            staying[index[source], index[target]] = share
-    visits = np.linalg.inv(np.eye(len(states)) - staying)
-    columns = {
-        "state": pa.array(states, pa.string()),
-        "success": visits @ winning,
-        "from_start": visits[index[start]] if start in index else np.zeros(len(states)),
-        "from_itself": np.diag(visits).copy(),
-    }
-    return shares.sparkSession.createDataFrame(pa.table(columns))
-
-
-def _visits_by_squaring(shares: DataFrame, start: str, goal: str) -> DataFrame:
-    """Solve a chain of any size with joins, using N = (I + Q)(I + Q^2)(I + Q^4)... until the rest vanishes."""
-
-    def paths(left: DataFrame, right: DataFrame) -> DataFrame:
-        steps = lookup(left.toDF("source", "via", "first"), right.toDF("via", "target", "second"), ["via"], "inner")
-        return steps.selectExpr("source", "target", "first * second AS share")
-
-    def added_up(entries: DataFrame) -> DataFrame:
-        return materialize(entries.groupBy("source", "target").agg(F.sum("share").alias("share")), "matrix")
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The terms of a matrix product, not yet added up."""
+    steps = lookup(left.toDF("source", "via", "first"), right.toDF("via", "target", "second"), ["via"], "inner")
+    return steps.selectExpr("source", "target", "first * second AS share")
+
+
+def _sum(*terms: DataFrame) -> DataFrame:
+    return materialize(union_all(terms).groupBy("source", "target").agg(F.sum("share").alias("share")), "matrix")
+
 
+def _dense_visits(shares: DataFrame, states: Sequence[str]) -> DataFrame:
+    """N for a chain that stays within ``states``, which are few enough for one small matrix."""
+    edges, index = shares.where(F.col("target").isin(*states)).toArrow().to_pandas(), pd.Index(states)
+    matrix = np.eye(len(states))
+    matrix[index.get_indexer(edges.source), index.get_indexer(edges.target)] -= edges.share
+    visits = np.linalg.inv(matrix)
+    sources, targets = np.nonzero(visits)
+    entries = {"source": index[sources], "target": index[targets], "share": visits[sources, targets]}
+    return shares.sparkSession.createDataFrame(pa.table(entries))
+
+
+def _sparse_visits(shares: DataFrame) -> DataFrame:
+    """N among the sources of ``shares``, as (I + Q)(I + Q^2)(I + Q^4)... until the rest vanishes."""
     visits = shares.selectExpr("source", "source AS target", "1D AS share").distinct()
     power = matching(shares, visits, ["target"])
     while (power.agg(F.sum("share")).first()[0] or 0) > _NEGLIGIBLE:
-        visits = added_up(visits.unionByName(paths(visits, power)))
-        power = added_up(paths(power, power))
-
-    success = paths(visits, shares.where(F.col("target") == goal)).selectExpr("source AS state", "share AS success")
-    arrivals = visits.select(
-        F.col("target").alias("state"),
-        F.when(F.col("source") == start, F.col("share")).alias("from_start"),
-        F.when(F.col("source") == F.col("target"), F.col("share")).alias("from_itself"),
+        visits, power = _sum(visits, _product(visits, power)), _sum(_product(power, power))
+    return visits
+
+
+def _visits_around_core(shares: DataFrame, core: Sequence[str], start: str, goal: str) -> DataFrame:
+    """Terms that add up to the diagonal of N, its row for ``start`` and its column for ``goal``."""
+    leaves_core, enters_core = F.col("source").isin(*core), F.col("target").isin(*core)
+    from_core, from_rest = shares.where(leaves_core), shares.where(~leaves_core)
+    within_rest = _sparse_visits(from_rest)
+    exits = _sum(_product(within_rest, from_rest.where(enters_core)))
+    entries = _sum(_product(from_core, within_rest))
+    in_core = _dense_visits(_sum(from_core, _product(from_core, exits)), core)
+
+    loops = exits.toDF("state", "source", "out").join(entries.toDF("target", "state", "back"), "state")
+    returns = lookup(loops, in_core, ["source", "target"], "inner")
+    return union_all(
+        [
+            in_core,
+            _product(in_core.where(F.col("source") == start), entries),
+            _product(exits, in_core.where(F.col("target") == goal)),
+            within_rest.where("source = target"),
+            returns.selectExpr("state AS source", "state AS target", "out * share * back AS share"),
+        ]
     )
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("success", "from_start", "from_itself")]
-    return success.unionByName(arrivals, allowMissingColumns=True).groupBy("state").agg(*totals)
 
 
-def removal_effects(transitions: DataFrame, start: str, goal: str, max_matrix_states: int = 1_000) -> DataFrame:
+def removal_effects(transitions: DataFrame, start: str, goal: str, core_size: int = 1_000) -> DataFrame:
     """For every intermediate state, how much the chance of getting from ``start`` to ``goal`` depends on it.
 
     ``transitions`` has one row per observed step, with text columns ``source`` and ``target``, taken from paths
@@ -75,19 +87,25 @@ def removal_effects(transitions: DataFrame, start: str, goal: str, max_matrix_st
     counts = materialize(transitions.groupBy("source", "target").count(), "transitions")
     totals = counts.groupBy("source").agg(F.sum("count").alias("visits"))
     shares = lookup(counts, totals, ["source"], "inner").selectExpr("source", "target", "count / visits AS share")
-    solve = _visits_by_inverse if totals.count() <= max_matrix_states else _visits_by_squaring
-    states = solve(shares, start, goal)
-
-    base = F.lit(float(sum(row.success for row in states.where(F.col("state") == start).collect())))
+    busiest = [row.source for row in totals.orderBy(F.desc("visits"), "source").take(core_size + 1)]
+    core = sorted({start, goal, *busiest[:core_size]})
+    if len(busiest) <= core_size:
+        visits = _dense_visits(shares, core)
+    else:
+        visits = _sum(_visits_around_core(shares, core, start, goal))
+
+    is_success = F.col("target") == goal
+    base = F.lit(float(sum(row.share for row in visits.where(is_success & (F.col("source") == start)).collect())))
+    needed = {"success": is_success, "from_start": F.col("source") == start, "from_itself": F.expr("source = target")}
+    states = visits.groupBy(F.when(is_success, F.col("source")).otherwise(F.col("target")).alias("state")).agg(
+        *(F.sum(F.when(condition, F.col("share")).otherwise(0.0)).alias(name) for name, condition in needed.items())
+    )
     without = F.greatest(base - F.col("success") * F.col("from_start") / F.col("from_itself"), F.lit(0.0))
-    return (
-        states.where(F.col("state") != start)
-        .join(totals.withColumnRenamed("source", "state"), "state")
-        .select(
-            "state",
-            "visits",
-            base.alias("base_probability"),
-            without.alias("probability_without"),
-            (1 - F.try_divide(without, base)).alias("removal_effect"),
-        )
+    intermediate = totals.where(F.col("source") != start).withColumnRenamed("source", "state")
+    return intermediate.join(states, "state").select(
+        "state",
+        "visits",
+        base.alias("base_probability"),
+        without.alias("probability_without"),
+        (1 - F.try_divide(without, base)).alias("removal_effect"),
     )

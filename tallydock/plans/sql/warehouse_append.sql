@@ -1,11 +1,11 @@
--- uses: merged_records, table_names
-SELECT table_name,
-       count(*) FILTER (is_stored) AS stored_rows,
+-- uses: export_as_batch AS batch_lines, unstored_records AS checked_records, stored_records AS held_records
+-- uses: judged_records, table_row_counts
+SELECT table_name, row_count AS stored_rows,
        count(*) FILTER (reason = 'invalid') AS invalid_rows,
-       count(*) FILTER (reason = 'duplicate_name' OR is_stored AND (is_accepted OR reason <> 'invalid'))
-           AS duplicate_rows,
-       count(*) FILTER (reason LIKE 'no_%' AND NOT is_stored) AS orphan_rows,
-       count(*) FILTER (is_accepted AND NOT is_stored) AS appended_rows,
-       count(*) FILTER (is_accepted OR is_stored) AS final_rows
-FROM table_names LEFT JOIN merged_records USING (table_name)
-GROUP BY ALL
+       (SELECT count(*) FROM all_records r WHERE r.table_name = t.table_name)
+           - count(line_no) + count(*) FILTER (reason = 'duplicate_name') AS duplicate_rows,
+       count(*) FILTER (reason LIKE 'no_%') AS orphan_rows,
+       count(line_no) - count(reason) AS appended_rows,
+       stored_rows + appended_rows AS final_rows
+FROM table_row_counts t LEFT JOIN judged_records USING (table_name)
+GROUP BY table_name, row_count

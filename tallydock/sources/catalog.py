@@ -17,7 +17,8 @@ def _select(store: TableStore, version: TableVersion) -> str:
     if not version.folders:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_identifier(f.name)}" for f in fields)
         return f"SELECT {nulls} WHERE false"
-    files = f"{store.root}/{version.name}/{{{','.join(version.folders)}}}"
+    folders = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
+    files = f"{store.root}/{version.name}/{folders}"
     return f"SELECT {', '.join(_identifier(field.name) for field in fields)} FROM parquet.{_identifier(files)}"
 
 

@@ -223,7 +223,7 @@ def archive_parts(archive: DataFrame, lines_per_part: int = 500_000) -> DataFram
     offset, span = F.col(LINE_NO) - first, F.col("last_line_no") - first + 1
     own_part = F.call_function("div", offset * F.col("part_count").cast("int"), span)
     parts = F.when(offset == 0, F.sequence(F.lit(0), F.col("part_count") - 1)).otherwise(F.array(own_part))
-    cut = lookup(archive, files, [FILE_NAME], "inner").withColumn("part", F.explode(parts))
+    cut = lookup(archive, materialize(files, "files"), [FILE_NAME], "inner").withColumn("part", F.explode(parts))
     return cut.select(FILE_NAME, F.lpad(F.col("part").cast("string"), 10, "0").alias("part"), LINE_NO, "line_text")
 
 

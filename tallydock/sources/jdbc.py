@@ -184,6 +184,9 @@ def append_rows(
     """
     spark, table = rows.sparkSession, f"{namespace}.{spec.name}"
     options = {**database.options, "url": database.url, "dbtable": table, "batchsize": batch_size}
+    if database.url.startswith("jdbc:postgresql:"):
+        # Sends each batch as multi-row statements.
+        options.setdefault("reWriteBatchedInserts", "true")
     for attempt in range(1, attempts + 1):
         due = conform(rows, spec)
         if count_rows(spark, database, table):

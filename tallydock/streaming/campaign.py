@@ -111,14 +111,14 @@ def detect_influence(
             return influenced(views, purchases)
         first, last = (hour or 0 for hour in batch.agg(F.min("time_hours"), F.max("time_hours")).first())
 
-        def earlier(table: LiveTable, time: str) -> DataFrame:
+        def earlier(table: LiveTable, time: str, concerned: DataFrame) -> DataFrame:
             in_reach = table.read(store).where(F.col(time).between(first - longest, last + longest))
-            return matching(in_reach, batch, ["customer_id"])
+            return matching(in_reach, concerned, ["customer_id"])
 
         return (
-            influenced(earlier(_SEEN_VIEWS, "start").unionByName(views), purchases)
-            .unionByName(influenced(views, earlier(_SEEN_PURCHASES, "time_hours")))
-            .subtract(earlier(INFLUENCED, "time_hours"))
+            influenced(earlier(_SEEN_VIEWS, "start", purchases).unionByName(views), purchases)
+            .unionByName(influenced(views, earlier(_SEEN_PURCHASES, "time_hours", views)))
+            .subtract(earlier(INFLUENCED, "time_hours", batch))
         )
 
     def step(batch: DataFrame) -> list[TableVersion]:

@@ -38,7 +38,7 @@ def _combine_statuses(statuses: DataFrame) -> DataFrame:
 
 
 LANDED_ROWS = LiveTable("landed_rows")
-REJECTED_LINES = LiveTable("rejected_lines")
+REJECTED_LINES = LiveTable("landed_rejects")
 SHIPMENT_STATUS = LiveTable("shipment_status", _combine_statuses)
 ENTITIES = {
     spec.name: LiveTable(f"live_{spec.name}", partial(first_per_key, key=[spec.id], order=LINE_NO)) for spec in TABLES

@@ -105,10 +105,10 @@ def conversion_chance(steps: Counter, removed: int | None) -> float:
 
 
 @pytest.mark.parametrize(
-    ("data", "max_matrix_states"), [("medium", 1_000), ("awkward", 1_000), ("awkward", 0), ("empty", 1_000)]
+    ("data", "core_size"), [("medium", 1_000), ("awkward", 1_000), ("awkward", 6), ("awkward", 0), ("empty", 1_000)]
 )
-def test_removal_effects_equal_solving_the_chain_without_each_offer(shuffling, folders, data, max_matrix_states):
-    solver = partial(removal_effects, max_matrix_states=max_matrix_states)
+def test_removal_effects_equal_solving_the_chain_without_each_offer(shuffling, folders, data, core_size):
+    solver = partial(removal_effects, core_size=core_size)
     with mock.patch.object(attribution, "removal_effects", solver):
         found = {row[0]: row[1:] for row in attribution.path_effects(read_events(shuffling, folders[data])).collect()}
     steps = journey_steps(folders[data])

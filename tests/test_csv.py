@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql.types import StructType
 
 from tallydock.plans.csv_exports import flat_export_rebuild
@@ -63,12 +64,13 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), LAYOUT).rows.first().land == 'a",' * 100_000
 
 
-def test_line_numbers_survive_files_being_split_over_tasks(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_line_numbers_survive_files_being_split_over_tasks(shuffling, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tallydock.sources.csv._MAX_BROADCAST_SPLITS", broadcast_limit)
     for name, first in (("a.csv", 2), ("b.csv", 3_003)):
         (tmp_path / name).write_text("\n".join(["id", *map(str, range(first, first + 3_000))]))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    rows = read_csv(session, str(tmp_path), LAYOUT).rows
+    shuffling.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = read_csv(shuffling, str(tmp_path), LAYOUT).rows
     assert rows.count() == 6_000
     assert rows.where("id != line_no").isEmpty()
 

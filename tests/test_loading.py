@@ -119,6 +119,16 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, loaded, job, changed):
     assert new_reasons == (["duplicate_key"] * inserted if job is merge.append_export else [])
 
 
+@pytest.mark.parametrize(
+    ("job", "carriers"),
+    [(merge.append_export, [(1, "Road Lines"), (2, "Rail Lines")]), (merge.upsert_export, [(1, "Rail Lines")])],
+)
+def test_a_renamed_carrier_holds_its_new_name_only_if_the_rename_is_applied(spark, loaded, job, carriers):
+    names = {0: "Road Lines", 1: "Rail Lines", 2: "Rail Lines", 3: "Rail Lines"}
+    job(export_of(spark, *(export_line(10 + n, carrier_id=n, carrier_name=name) for n, name in names.items())), loaded)
+    assert_same_rows(loaded.read("carriers"), carriers)
+
+
 @pytest.mark.parametrize("job", [load.load_export, merge.append_export, merge.upsert_export])
 def test_one_bad_record_fails_a_strict_job_and_changes_nothing(spark, store, job):
     job(export_of(spark, export_line(1)), store, strict=True)

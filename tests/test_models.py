@@ -163,6 +163,11 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, distinct):
     assert {row.segment for row in segments.segment_customers(counts).collect()} == set(range(min(distinct, 5)))
 
 
+def test_centres_that_attract_nobody_are_replaced(spark):
+    points = frame(spark, [([0.0],), ([1.0],), ([5.0],), ([9.0],)], "point array<double>")
+    assert segments.fill_empty_clusters(points, [[0.5], [0.5], [-70.0]], 3) == [[0.5], [9.0], [5.0]]
+
+
 def test_uplift(spark, folders, data, store):
     rows = predictions.offer_uplift_model(spark, folders[data], store.root).toPandas()
     assert_same_rows(zip(rows.customer_id), query(folders[data], "SELECT DISTINCT customer_id FROM loyalty_customers"))
