@@ -4,9 +4,10 @@ Equal texts are collapsed first. Candidates among the distinct ones come from tw
 miss a pair:
 
 1. Cut the shorter text into five segments. Two edits touch at most two of them, so the other three reappear in
-   the longer text, slightly shifted. This gives under 60 signatures per text, whatever its length.
+   the longer text, slightly shifted. This gives at most 48 signatures per text, whatever its length.
 2. Texts made from one template can crowd a signature. Those alone are compared by every way of deleting up to
-   two characters, which costs more per text but brings together only texts within four edits of each other.
+   two characters where they may differ. That costs more per text, but brings together only texts within four
+   edits of each other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import lookup, matching
+from tallydock.operators.joins import lookup
 from tallydock.runtime import materialize, spread
 
 MAX_EDITS = 2
@@ -53,19 +54,25 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
             "id",
             f"xxhash64(group, size, i, j, {head}, {middle}, {tail}) AS signature",
             "gain_i = 0 AND gain_j = 0 AS is_own",
+            f"{cut('i')} + 1 AS first_masked",
+            f"{cut('j + 1')} + gain_i + gain_j AS last_masked",
         )
     )
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """A signature for each way of deleting the characters at ``i < j``; a position past the end deletes nothing."""
+    """A signature for each way of deleting up to two characters, at ``i < j``, from the masked stretch of a text.
+
+    Two extra positions stand for deleting nothing, and are moved past the end of the text.
+    """
     rest = "concat(substr(text, 1, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
-    return (
-        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, length(text) + 2)) AS j")
+    signatures = (
+        texts.selectExpr("*", "explode(sequence(first_masked, last_masked + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, last_masked + 2)) AS j")
+        .withColumns({at: F.expr(f"if({at} > last_masked, {at} + length(text), {at})") for at in ("i", "j")})
         .selectExpr("id", f"xxhash64(group, {rest}) AS signature")
-        .distinct()
     )
+    return signatures.repartition("signature").distinct()
 
 
 def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
@@ -80,7 +87,9 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     owners = sparse.where("is_own").select("signature", F.col("id").alias("other_id"))
     by_segments = lookup(sparse.select("id", "signature"), owners, ["signature"], "inner")
 
-    deletions = _deletion_signatures(spread(matching(texts, shared.where(F.col("owners") > crowd), ["id"])))
+    stretch = [F.min("first_masked").alias("first_masked"), F.max("last_masked").alias("last_masked")]
+    crowded = shared.where(F.col("owners") > crowd).groupBy("id").agg(*stretch)
+    deletions = _deletion_signatures(spread(texts.join(crowded, "id")))
     by_deletions = deletions.join(deletions.withColumnRenamed("id", "other_id"), "signature")
 
     pairs = by_segments.unionByName(by_deletions).where("id != other_id")

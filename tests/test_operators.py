@@ -122,7 +122,7 @@ def mistyped(rng: Random, text: str) -> str:
     return text
 
 
-@pytest.mark.parametrize("crowd", [0, 3, 10_000])
+@pytest.mark.parametrize("crowd", [0, 1, 3, 10_000])
 def test_every_pair_within_two_edits_is_found_by_either_filter(spark, crowd):
     rng = Random(4)
     originals = ["".join(rng.choices("abcdé🚚", k=size)) for size in [*range(1, 14), 22, 31]]
