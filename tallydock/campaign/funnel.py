@@ -18,7 +18,8 @@ TOTALS = [f"total_{step}" for step in FUNNEL]
 _SKETCH_PRECISION = 14
 
 
-def _funnel_events(events: DataFrame) -> DataFrame:
+def funnel_events(events: DataFrame) -> DataFrame:
+    """The events in which an offer was received, viewed or completed."""
     return events.where(is_type(*FUNNEL.values()) & F.isnotnull("offer_id"))
 
 
@@ -26,10 +27,15 @@ def _completion_rate() -> Column:
     return percentage("total_completed", "total_received").alias("completion_rate_pct")
 
 
-def funnel_counts(events: DataFrame, *keys: str) -> DataFrame:
-    """``total_received``, ``total_viewed`` and ``total_completed`` per ``keys``, of a table or of a stream."""
+def count_steps(distinct_events: DataFrame, *keys: str) -> DataFrame:
+    """``total_received``, ``total_viewed`` and ``total_completed`` per ``keys``, of events without repeats."""
     counts = [F.count_if(is_type(event_type)).alias(f"total_{step}") for step, event_type in FUNNEL.items()]
-    return once(_funnel_events(events), "event_type", *keys).groupBy(*keys).agg(*counts)
+    return distinct_events.groupBy(*keys).agg(*counts)
+
+
+def funnel_counts(events: DataFrame, *keys: str) -> DataFrame:
+    """``count_steps`` of events as they landed."""
+    return count_steps(once(funnel_events(events), *sorted({"event_type", *keys})), *keys)
 
 
 def summarize_counts(offers: DataFrame, counts: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def summary(offers: DataFrame, events: DataFrame) -> DataFrame:
 def reach(offers: DataFrame, events: DataFrame) -> DataFrame:
     """How many different customers received, viewed and completed each offer, and how many did all three."""
     steps = (
-        _funnel_events(events)
+        funnel_events(events)
         .where(F.isnotnull("customer_id"))
         .groupBy("offer_id", "customer_id")
         .agg(*(F.bool_or(is_type(event_type)).alias(step) for step, event_type in FUNNEL.items()))
@@ -87,7 +93,7 @@ def receipts(offers: DataFrame, events: DataFrame) -> DataFrame:
     and completion from every hour, so receipts are never paired with events.
     """
     hour = ["customer_id", "offer_id", "time_hours"]
-    timed = _funnel_events(events).dropna(subset=hour)
+    timed = funnel_events(events).dropna(subset=hour)
     steps = {"viewed_at": VIEWED, "completed_at": COMPLETED}
     hours = timed.groupBy(*hour).agg(
         F.bool_or(is_type(RECEIVED)).alias("has_receipt"),

@@ -6,7 +6,8 @@ are dropped by event id, which spreads the state evenly whatever the skew of cus
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,31 +28,42 @@ from tallydock.streaming.sink import LiveTable
 _WINDOW_KEY = ("window_start", "window_end", "event_type")
 
 
-def _latest_counts(windows: DataFrame) -> DataFrame:
-    """A window's count only grows, so its greatest is its latest."""
-    return windows.groupBy(*_WINDOW_KEY).agg(F.max("event_count").alias("event_count"))
+def _add_up(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in key))
 
 
 OFFER_SUMMARY = "offer_summary"
 ACCEPTED_EVENTS = LiveTable("accepted_events")
 ORPHAN_EVENTS = LiveTable("orphan_events")
-ACTIVITY_WINDOWS = LiveTable("activity_windows", _latest_counts)
+ACTIVITY_WINDOWS = LiveTable("activity_windows", partial(_add_up, key=_WINDOW_KEY))
 INFLUENCED = LiveTable("influenced_transactions")
+_OFFER_COUNTS = LiveTable("offer_counts", partial(_add_up, key=["offer_id"]))
 _SEEN_VIEWS = LiveTable("seen_views")
 _SEEN_PURCHASES = LiveTable("seen_purchases")
 
 
+def _first_arrivals(events: DataFrame) -> DataFrame:
+    """Each event only in the batch in which its id first arrives; for a query in update mode.
+
+    A stream's ``dropDuplicates`` would send all copies of an event to one task, whereas an aggregation merges
+    them before the shuffle. ``current_timestamp`` is fixed per batch, and the same again if it is replayed, so
+    an id is new exactly while it has been seen at a single time.
+    """
+    values = [F.first(name).alias(name) for name in events.columns if name != "event_id"]
+    seen = events.withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
+    return seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *values).where("is_new").drop("is_new")
+
+
 def admit_events(
     events: DataFrame, parents: Mapping[str, DataFrame], store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append each event once, with its day and hour, to the accepted events or, with a reason, to the orphans."""
 
     def step(batch: DataFrame) -> list[TableVersion]:
-        with persisted(judge_events(batch, parents)) as judged:
+        with persisted(judge_events(with_day_and_hour(batch, "int"), parents)) as judged:
             return [ACCEPTED_EVENTS.stage(store, accepted(judged)), ORPHAN_EVENTS.stage(store, refused(judged))]
 
-    new_events = with_day_and_hour(events.dropDuplicates(["event_id"]), "int")
-    return sink.start("event_intake", new_events, store, step, interval)
+    return sink.start("event_intake", _first_arrivals(events), store, step, interval, output_mode="update")
 
 
 def summarize_offers(
@@ -60,12 +72,13 @@ def summarize_offers(
     """Keep the table ``offer_summary``, one row per offer, equal to the batch report on the events so far."""
     offers = offers.select("offer_id", "offer_type")
 
-    def step(counts: DataFrame) -> list[TableVersion]:
-        with persisted(counts):
-            return [store.stage(OFFER_SUMMARY, funnel.summarize_counts(offers, counts))]
+    def step(batch: DataFrame) -> list[TableVersion]:
+        counts = _OFFER_COUNTS.stage(store, funnel.count_steps(batch, "offer_id"))
+        summary = funnel.summarize_counts(offers, _OFFER_COUNTS.combine(store.scan(counts)))
+        return [counts, store.stage(OFFER_SUMMARY, summary)]
 
-    counts = funnel.funnel_counts(events, "offer_id")
-    return sink.start("offer_summary", counts, store, step, interval, output_mode="complete")
+    steps = _first_arrivals(funnel.funnel_events(events).select("event_id", "offer_id", "event_type"))
+    return sink.start("offer_summary", steps, store, step, interval, output_mode="update")
 
 
 def count_activity(
@@ -74,21 +87,15 @@ def count_activity(
     """Keep event counts by type for the windows of ``length`` hours that start at every multiple of ``slide``."""
     if length % slide:
         raise ValueError("The window length must be a multiple of the slide")
-    latest = floor_to_multiple("time_hours", slide)
-    counts = (
-        events.where(F.isnotnull("time_hours"))
-        .select("event_id", "event_type", "time_hours")
-        .dropDuplicates(["event_id"])
-        .withColumn("window_start", F.explode(F.sequence(latest - length + slide, latest, F.lit(slide))))
-        .withColumn("window_end", F.col("window_start") + length)
-        .groupBy(*_WINDOW_KEY)
-        .agg(F.count("*").alias("event_count"))
-    )
-
-    def step(changed: DataFrame) -> list[TableVersion]:
-        return [ACTIVITY_WINDOWS.stage(store, changed)]
-
-    return sink.start("activity_windows", counts, store, step, interval, output_mode="update")
+
+    def step(batch: DataFrame) -> list[TableVersion]:
+        slides = batch.groupBy("event_type", floor_to_multiple("time_hours", slide).alias("latest")).count()
+        windows = slides.selectExpr("*", f"explode(sequence(latest - {length - slide}, latest, {slide})) AS start")
+        counts = windows.selectExpr("start", f"start + {length}", "event_type", "count")
+        return [ACTIVITY_WINDOWS.stage(store, counts.toDF(*_WINDOW_KEY, "event_count"))]
+
+    timed = _first_arrivals(events.where(F.isnotnull("time_hours")).select("event_id", "event_type", "time_hours"))
+    return sink.start("activity_windows", timed, store, step, interval, output_mode="update")
 
 
 def detect_influence(
