@@ -1,7 +1,7 @@
 """Streaming jobs on campaign events.
 
-Events and their repeats can be weeks late and must still count exactly once, so there are no watermarks. Repeats
-are dropped by event id, which spreads the state evenly whatever the skew of customers and offers.
+Events and their repeats can be weeks late and must still count exactly once, so there are no watermarks. The state
+has one entry per event, which spreads it evenly whatever the skew of customers and offers.
 """
 
 from __future__ import annotations
@@ -43,15 +43,14 @@ _SEEN_PURCHASES = LiveTable("seen_purchases")
 
 
 def _first_arrivals(events: DataFrame) -> DataFrame:
-    """Each event only in the batch in which its id first arrives; for a query in update mode.
+    """Each event only in the batch in which it first arrives; for a query in update mode.
 
     A stream's ``dropDuplicates`` would send all copies of an event to one task, whereas an aggregation merges
     them before the shuffle. ``current_timestamp`` is fixed per batch, and the same again if it is replayed, so
-    an id is new exactly while it has been seen at a single time.
+    an event is new exactly while it has been seen at a single time.
     """
-    values = [F.first(name).alias(name) for name in events.columns if name != "event_id"]
-    seen = events.withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
-    return seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *values).where("is_new").drop("is_new")
+    seen = events.withColumn("batch_time", F.current_timestamp()).groupBy(*events.columns)
+    return seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
 
 
 def admit_events(

@@ -14,10 +14,11 @@ from tallydock.sources.store import TableStore, TableVersion
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
-# Repeats may arrive however late, so the ids seen are never expired. RocksDB keeps them off the heap.
+# Repeats may arrive however late, so the events seen are never expired. RocksDB keeps them off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -18,19 +18,19 @@ from tallydock.sources.store import TableStore
 BATCH_BYTES = 32 * 1024**3
 
 _ARRIVAL = "arrival"
-_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": "36500d"}
+_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 Job = Callable[[DataFrame], StreamingQuery]
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def parquet_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that land under ``folder``, however old their timestamps."""
-    return spark.readStream.schema(schema).options(**_OPTIONS).parquet(folder)
+    return spark.readStream.schema(schema).options(**_OPTIONS, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
-def line_stream(spark: SparkSession, folder: str) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the text files that land under ``folder``, tagged for ``csv.parse_lines``."""
-    return csv.locate_lines(spark.readStream.options(**_OPTIONS).text(folder))
+    return csv.locate_lines(spark.readStream.options(**_OPTIONS, maxBytesPerTrigger=batch_bytes).text(folder))
 
 
 def replay_table(rows: DataFrame, job: Job, store: TableStore, arrivals: int = 3) -> None:

@@ -5,12 +5,13 @@ from unittest import mock
 
 import pytest
 
+from tallydock.campaign.tables import EVENTS, read_events
 from tallydock.operators.ordering import first_per_key
 from tallydock.plans.registry import jobs
 from tallydock.sources.store import TableStore
-from tallydock.streaming import freight
+from tallydock.streaming import campaign, freight
 from tallydock.streaming.sink import LiveTable
-from tallydock.streaming.source import line_stream
+from tallydock.streaming.source import line_stream, parquet_stream
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, dying_at_commit, frame, reopened
 
 
@@ -45,6 +46,14 @@ def test_a_running_stream_picks_up_each_file_once(spark, store, tmp_path):
     assert_same_rows(totals, [("a.csv", 1, 1, 1, 2.5, None), ("b.csv", 2, 0, 1, 8, None)])
 
 
+def test_many_small_batches_in_one_run_give_the_same_counts(spark, folders, store, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_events(spark, folders["awkward"]).repartition(10).write.parquet(landing)
+    campaign.count_activity(parquet_stream(spark, landing, EVENTS.schema, batch_bytes=1), store).awaitTermination()
+    assert store.version(campaign.ACTIVITY_WINDOWS.name).notes["writes"] == 10
+    assert_matches_sql(campaign.ACTIVITY_WINDOWS.read(store), "stream_activity_windows", folders["awkward"])
+
+
 def test_a_live_table_keeps_few_folders_and_the_right_rows(spark, store):
     table = LiveTable("lowest", partial(first_per_key, key=["key"], order="line"), fan_in=3)
     folder_counts = []
