@@ -79,6 +79,15 @@ def influence(offers: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def purchases_per_view(offers: DataFrame, events: DataFrame) -> DataFrame:
+    """For every view of the given offers, the purchases in its window and the hours until the first of them."""
+    viewed, busy_hours = views(offers, events), purchases(events).groupBy(*_CUSTOMER_HOUR).count()
+    covered = interval_join(viewed, busy_hours, _CUSTOMER, "time_hours", longest_duration(offers), "left")
+    return covered.groupBy("view_event_id", "offer_id", "customer_id").agg(
+        count_sum("count").alias("transactions"), F.expr("min(time_hours - start) AS hours_to_first")
+    )
+
+
 def view_purchase_pairs(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Every view of an informational offer with each purchase in its window, or once with nulls if there is none.
 

@@ -57,7 +57,7 @@ def missing_parents(tables: Mapping[str, DataFrame]) -> DataFrame:
     ).distinct()
 
 
-def judge_events(events: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def screen_events(events: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add a ``reason`` to the events that cannot be admitted: ``unknown_customer``, or else ``unknown_offer``."""
     known = {key.parent: parents[key.parent].select(*key.columns).distinct() for key in EVENTS.foreign_keys}
     return admission.refuse_orphans(events, EVENTS, known, reason="unknown_{}")

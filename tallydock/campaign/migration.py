@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.campaign import features, views
 from tallydock.campaign.funnel import TOTALS
-from tallydock.campaign.integrity import judge_events
+from tallydock.campaign.integrity import screen_events
 from tallydock.campaign.layout import stage_clustered
 from tallydock.campaign.tables import CUSTOMERS, EVENTS, OFFERS, TABLES
 from tallydock.functions.numbers import count_sum
@@ -31,14 +31,14 @@ def migrate(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """
     spark = store.spark
     customers, offers, events = (tables[spec.name].select(*spec.columns).distinct() for spec in TABLES)
-    with persisted(judge_events(events, tables)) as judged:
-        _require_primary_keys({CUSTOMERS.name: customers, OFFERS.name: offers, EVENTS.name: judged})
+    with persisted(screen_events(events, tables)) as screened:
+        _require_primary_keys({CUSTOMERS.name: customers, OFFERS.name: offers, EVENTS.name: screened})
         staged = side_by_side(
             spark,
-            lambda: stage_clustered(store, EVENTS, features.with_time_features(accepted(judged))),
+            lambda: stage_clustered(store, EVENTS, features.with_time_features(accepted(screened))),
             lambda: stage_clustered(store, CUSTOMERS, features.with_demographics(customers)),
             lambda: stage_clustered(store, OFFERS, offers),
-            lambda: store.stage(QUARANTINE, refused(judged).hint("rebalance")),
+            lambda: store.stage(QUARANTINE, refused(screened).hint("rebalance")),
         )
     store.commit(*staged)
 

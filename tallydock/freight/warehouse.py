@@ -29,8 +29,8 @@ def partitions_of(store: TableStore, spec: TableSpec) -> YearPartitions:
     return YearPartitions(tuple(years)) if years else INITIAL_PARTITIONS
 
 
-def create_tables(store: TableStore) -> None:
-    """Publish, without rows, those of the seven typed tables and their year partitions that the store lacks."""
+def create_tables(store: TableStore, specs: Sequence[TableSpec] = TABLES) -> None:
+    """Publish, without rows, those of the typed tables and their year partitions that the store lacks."""
 
     def empty(spec: TableSpec) -> TableVersion:
         if spec.partition_date is None:
@@ -38,7 +38,7 @@ def create_tables(store: TableStore) -> None:
         partitioned = TableVersion(spec.name, spec.schema.add(PARTITION, "string"))
         return partitioned.noting(years=list(INITIAL_PARTITIONS.years))
 
-    if lacking := [spec for spec in TABLES if spec.name not in store]:
+    if lacking := [spec for spec in specs if spec.name not in store]:
         store.commit(*map(empty, lacking))
 
 

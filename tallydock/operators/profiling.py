@@ -1,4 +1,4 @@
-"""Profiles of a flat table with a ``line_no`` column. Each reads the table once, however many columns it has."""
+"""Profiles of a flat table. Those that speak of first or earlier rows need a ``line_no`` column."""
 
 from __future__ import annotations
 
@@ -122,6 +122,12 @@ def first_values(rows: DataFrame, column: str, size: int = 20) -> DataFrame:
     return sorted_head(values, ["first_line_no"], size).select("list_position", *values.columns)
 
 
+def count_distinct_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, its ``row_count`` and the exact number of distinct non-null values in each of ``columns``."""
+    distinct = [F.count_distinct(name).alias(f"distinct_{name}") for name in columns]
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *distinct)
+
+
 def label_distribution(rows: DataFrame, label: str, count: str) -> DataFrame:
     """Rows per value of a column with a fixed set of labels, numbered in label order with null last."""
     groups = rows.groupBy(label).agg(F.count("*").alias(count))

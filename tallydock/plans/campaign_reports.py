@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydock.campaign import attribution, funnel, views
 from tallydock.campaign.tables import EVENTS, OFFERS, read_campaign, read_events
 from tallydock.operators.joins import left_join_many
+from tallydock.operators.profiling import count_distinct_values
 from tallydock.sources.store import open_store
 
 
@@ -65,6 +66,16 @@ def join_offer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.withColumnsRenamed({"start": "window_start", "end": "window_end"})
 
 
+def join_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every view of any offer, with the number of purchases in its window and the hours until the first."""
+    return attribution.purchases_per_view(*_offers_and_events(spark, data_dir))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type as spelled, its rows and its exact numbers of distinct events and customers."""
+    return count_distinct_values(read_events(spark, data_dir), ["event_type"], ["event_id", "customer_id"])
+
+
 def conditional_counts(spark: SparkSession, data_dir: str, key: str = "customer_id") -> DataFrame:
     """Offers received, viewed and completed per value of an event column, by default per customer."""
     return funnel.funnel_counts(read_events(spark, data_dir), key)

@@ -41,6 +41,12 @@ def csv_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -
     return rejects.drop("file_line")
 
 
+def column_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per file and country. A file without that column gets the default; an empty field stays null."""
+    rows = _parse_files(spark, data_dir).rows
+    return rows.groupBy(csv.FILE_NAME, *EXPORT_LAYOUT.defaults).count().withColumnRenamed("count", "row_count")
+
+
 def csv_to_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, rules: TextRules = STANDARD_RULES
 ) -> DataFrame:

@@ -92,5 +92,5 @@ def normalize_export(spark: SparkSession, data_dir: str, target: str | None = No
 def typed_table(spark: SparkSession, data_dir: str, table: str = "order_items") -> DataFrame:
     """The export's records that meet a table's row rules, in that table's declared columns and types."""
     spec = {spec.name: spec for spec in tables.TABLES}[table]
-    judged = admission.refuse_invalid(entity(read_export(spark, data_dir), spec), spec)
-    return cleaning.conform(admission.accepted(judged), spec)
+    screened = admission.refuse_invalid(entity(read_export(spark, data_dir), spec), spec)
+    return cleaning.conform(admission.accepted(screened), spec)

@@ -18,6 +18,7 @@ from tallydock.freight.tables import (
     read_stored,
 )
 from tallydock.operators.itemsets import frequent_itemsets
+from tallydock.operators.ordering import number_rows
 from tallydock.sources.store import open_store
 
 DELIVERY_VIEW = "vw_delivery_performance"
@@ -64,6 +65,12 @@ def order_fulfilment(spark: SparkSession, data_dir: str, target: str | None = No
     return open_store(spark, target).publish("order_fulfilment", report)
 
 
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dense number for each order, in date order, for tools that cannot use its id-and-date key."""
+    orders = read_stored(spark, data_dir, ORDERS)[ORDERS.name]
+    return number_rows(orders.select("order_date", "order_id"), "order_key")
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by year, hub region and product category, with subtotals."""
     return sales.revenue_with_subtotals(**read_stored(spark, data_dir, ORDER_ITEMS, ORDERS, WAREHOUSES, PRODUCTS))

@@ -84,6 +84,20 @@ def warehouse_append(spark: SparkSession, data_dir: str, target: str | None = No
     )
 
 
+def table_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append only the export's new hubs, carriers, products and customers, and list the ids read back as added."""
+    dimensions = [spec for spec in TABLES if not spec.foreign_keys]
+    store = warehouse.open_warehouse(spark, data_dir, target, *dimensions)
+    before = {spec.name: store.version(spec.name) for spec in dimensions}
+    merge.append_export(read_export(spark, data_dir), store, specs=dimensions)
+    return union_all(
+        store.scan(store.version(spec.name).minus(before[spec.name])).select(
+            F.lit(spec.name).alias("table_name"), F.col(spec.id).alias("record_id")
+        )
+        for spec in dimensions
+    )
+
+
 def warehouse_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the export into the warehouse, and count the records rejected, inserted, unchanged and updated."""
     store = warehouse.open_warehouse(spark, data_dir, target)

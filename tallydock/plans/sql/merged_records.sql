@@ -1,4 +1,4 @@
--- uses: export_as_batch AS batch_lines, stored_records AS held_records, judged_records
+-- uses: export_as_batch AS batch_lines, stored_records AS held_records, screened_records
 -- The export's records beside the stored rows with the same key.
 WITH incoming AS (
     SELECT table_name, record_id, key_date, amount, reason, CASE table_name
@@ -12,7 +12,7 @@ WITH incoming AS (
         ELSE [order_id::TEXT, carrier_id::TEXT, service_level, expected_delivery_date::TEXT, actual_delivery_date::TEXT,
               delivery_status, shipping_cost::TEXT]
     END AS content
-    FROM judged_records
+    FROM screened_records
 )
 SELECT coalesce(i.table_name, h.table_name) AS table_name, i.reason,
        h.table_name IS NOT NULL AS is_stored, i.table_name IS NOT NULL AND i.reason IS NULL AS is_accepted,

@@ -1,2 +1,2 @@
--- uses: export_as_batch AS batch_lines, no_records AS held_records, judged_records
-SELECT table_name, record_id, partition_name FROM judged_records WHERE reason IS NULL
+-- uses: export_as_batch AS batch_lines, no_records AS held_records, screened_records
+SELECT table_name, record_id, partition_name FROM screened_records WHERE reason IS NULL

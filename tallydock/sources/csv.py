@@ -179,14 +179,14 @@ def _parse(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .when(F.col("bad_columns") != "", "bad_value")
         .otherwise("parsed")
     )
-    judged = (
+    screened = (
         _with_fields(lines, width="width")
         .withColumns({"texts": F.zip_with("slots", defaults, bind), "file_line": F.expr("position + file_offset")})
         .withColumns({f.name: _convert(texts[f.name], f.dataType, layout.date_format) for f in layout.schema})
         .withColumn("bad_columns", F.array_join(F.array_compact(failures), ","))
         .withColumn("status", status)
     )
-    return judged.select(
+    return screened.select(
         FILE_NAME,
         (F.col("position") + F.col("folder_offset")).alias(LINE_NO),
         "file_line",

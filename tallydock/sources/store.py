@@ -144,7 +144,14 @@ class TableStore:
 
     def commit(self, *versions: TableVersion) -> None:
         """Publish staged versions, all or none. Fails if another writer has committed in the meantime."""
-        tables = {**self._tables, **{version.name: version for version in versions}}
+        self._record({**self._tables, **{version.name: version for version in versions}})
+
+    def promote(self, draft: TableStore) -> None:
+        """Publish all tables of a draft at once, and leave the draft empty for its next use."""
+        self.commit(*draft.versions)
+        draft._record({})
+
+    def _record(self, tables: dict[str, TableVersion]) -> None:
         content = {
             name: {"schema": table.schema.jsonValue(), "folders": table.folders, "notes": dict(table.notes)}
             for name, table in tables.items()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallydock.campaign import attribution, funnel
 from tallydock.campaign.features import with_day_and_hour
-from tallydock.campaign.integrity import judge_events
+from tallydock.campaign.integrity import screen_events
 from tallydock.campaign.tables import TRANSACTION, VIEWED, is_type
 from tallydock.functions.numbers import floor_to_multiple
 from tallydock.operators.admission import accepted, refused
@@ -59,8 +59,8 @@ def admit_events(
     """Append each event once, with its day and hour, to the accepted events or, with a reason, to the orphans."""
 
     def step(batch: DataFrame) -> list[TableVersion]:
-        with persisted(judge_events(with_day_and_hour(batch, "int"), parents)) as judged:
-            return [ACCEPTED_EVENTS.stage(store, accepted(judged)), ORPHAN_EVENTS.stage(store, refused(judged))]
+        with persisted(screen_events(with_day_and_hour(batch, "int"), parents)) as screened:
+            return [ACCEPTED_EVENTS.stage(store, accepted(screened)), ORPHAN_EVENTS.stage(store, refused(screened))]
 
     return sink.start("event_intake", _first_arrivals(events), store, step, interval, output_mode="update")
 

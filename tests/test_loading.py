@@ -86,6 +86,12 @@ def test_a_load_can_be_told_to_stop_after_a_table(export, store):
     assert load.load_export(export, reopened(store), load_id="a") == ["order_items", "shipments"]
 
 
+def test_the_id_of_a_finished_load_starts_a_new_one(spark, export, store):
+    load.load_export(export, store, load_id="nightly")
+    load.load_export(export_of(spark, export_line(8)), store, load_id="nightly")
+    assert [row.order_id for row in reopened(store).read("orders").collect()] == [8]
+
+
 def test_a_load_that_reads_back_too_few_rows_publishes_nothing(export, store):
     stage = warehouse.stage_rows
     with mock.patch.object(warehouse, "stage_rows", lambda target, spec, rows: stage(target, spec, rows.limit(2))):
@@ -154,6 +160,16 @@ def test_a_moved_shipment_leaves_its_partition_and_its_summary_group(spark, load
     assert_same_rows(loaded.read(delivery.MONTHLY_SUMMARY), delivery.monthly_summary(loaded.read("shipments")))
 
 
+def test_changing_a_row_again_does_not_rewrite_the_settled_ones(spark, store):
+    load.load_export(export_of(spark, export_line(1), export_line(2)), store)
+    merge.upsert_export(export_of(spark, export_line(2, quantity=5)), store)
+    before = store.version("order_items")
+    merge.upsert_export(export_of(spark, export_line(2, quantity=6)), store)
+    spared = before.only(store.version("order_items").folders)
+    assert [row.order_item_id for row in store.scan(spared).collect()] == [1]
+    assert_same_rows(store.read("order_items").select("order_item_id", "quantity"), [(1, 4), (2, 6)])
+
+
 def test_a_date_range_reads_only_its_partitions(loaded):
     def partitions_read(start, end):
         return {file.split("/")[-2] for file in warehouse.read_date_range(loaded, ORDERS, start, end).inputFiles()}

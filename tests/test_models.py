@@ -129,11 +129,11 @@ def test_recommendations(spark, folders, data, store):
         scores = [row.score for row in rows]
         assert scores == sorted(filter(math.isfinite, scores), reverse=True)
     if data == "large":
-        judged, popular = set(later) & set(history), sorted(buyers, key=lambda product: (-buyers[product], product))
-        model = np.mean([any(row.product_id in later[c] for row in offered[c]) for c in judged])
-        baseline = np.mean([bool(later[c] & set([p for p in popular if p not in history[c]][:10])) for c in judged])
+        returning, popular = set(later) & set(history), sorted(buyers, key=lambda product: (-buyers[product], product))
+        model = np.mean([any(row.product_id in later[c] for row in offered[c]) for c in returning])
+        baseline = np.mean([bool(later[c] & set([p for p in popular if p not in history[c]][:10])) for c in returning])
         assert model >= 1.1 * baseline
-        expected = {"customers": len(judged), "model_hit_rate": model, "baseline_hit_rate": baseline}
+        expected = {"customers": len(returning), "model_hit_rate": model, "baseline_hit_rate": baseline}
         assert store.last_report("recommendations") == pytest.approx(expected)
 
 

@@ -11,11 +11,11 @@ from tallydock.plans import campaign_reports, export_profiling, freight_checks,
 from tallydock.plans.registry import jobs
 
 READ_ONLY = {module.__name__ for module in (campaign_reports, export_profiling, freight_checks, freight_reports)}
-ITERATIVE = {"frequent_product_sets", "customer_duplicate_clusters", "offer_path_attribution"}
+SAVING_STEPS = {"frequent_product_sets", "customer_duplicate_clusters", "offer_path_attribution", "surrogate_key"}
 LAZY_JOBS = [
     name
     for name, job in jobs().items()
-    if job.__module__ in READ_ONLY and name not in ITERATIVE and "target" not in inspect.signature(job).parameters
+    if job.__module__ in READ_ONLY and name not in SAVING_STEPS and "target" not in inspect.signature(job).parameters
 ]
 
 
