@@ -80,7 +80,8 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     buckets = signatures.groupBy("signature").agg(
         F.count_if("is_own").alias("owners"), (F.min("id") < F.max("id")).alias("is_shared")
     )
-    shared = lookup(signatures, buckets.where("owners > 0 AND is_shared"), ["signature"], "inner")
+    # Spark's size estimates ignore how many signatures a text gives, so neither side may be broadcast.
+    shared = lookup(signatures, buckets.where("owners > 0 AND is_shared").hint("merge"), ["signature"], "inner")
     shared = materialize(shared, "signatures")
 
     sparse = shared.where(F.col("owners") <= crowd)
@@ -90,7 +91,7 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     stretch = [F.min("first_masked").alias("first_masked"), F.max("last_masked").alias("last_masked")]
     crowded = shared.where(F.col("owners") > crowd).groupBy("id").agg(*stretch)
     deletions = _deletion_signatures(spread(texts.join(crowded, "id")))
-    by_deletions = deletions.join(deletions.withColumnRenamed("id", "other_id"), "signature")
+    by_deletions = deletions.join(deletions.withColumnRenamed("id", "other_id").hint("merge"), "signature")
 
     pairs = by_segments.unionByName(by_deletions).where("id != other_id")
     return pairs.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id").distinct()

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.tallydock.jdbc."
 
 _DERBY_DROPPED = "08006"
+_DERBY_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,9 @@ def database_or_stand_in(spark: SparkSession, database: Database | None = None)
     java = spark.sparkContext._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tallydock_{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    with _connection(spark, Database(f"{url};create=true")) as connection:
+        # Derby gives a large insert the whole table, so the other writers must be allowed to wait their turn.
+        connection.createStatement().execute(_DERBY_WAIT_FOR_LOCKS)
     try:
         yield Database(url)
     finally:
