@@ -30,9 +30,15 @@ _OPTION_TYPES = {"int": int, "str": str, "str | None": str, "date": date.fromiso
 _STREAMS = ("csv", "entities", "shipments", "events", "offer-summary", "offer-influence", "activity")
 
 
+def _pairs(arguments: Sequence[str]) -> dict[str, str]:
+    if not all("=" in argument for argument in arguments):
+        raise SystemExit(f"Expected NAME=VALUE, but got {' '.join(arguments)}")
+    return dict(argument.split("=", 1) for argument in arguments)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     store = TableStore(spark, args.target)
-    filled = STANDARD_RULES.filled if args.fill is None else dict(pair.split("=", 1) for pair in args.fill)
+    filled = STANDARD_RULES.filled if args.fill is None else _pairs(args.fill)
     rules = TextRules(tuple(args.title_case), filled)
     layout = replace(EXPORT_LAYOUT, date_format=args.date_format)
     if args.mode == "per-file":
@@ -92,6 +98,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydock", description="Warehouse and campaign jobs on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     loading = commands.add_parser("load", help="load a folder of CSV exports into a warehouse")
@@ -143,8 +150,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=_pairs(args.conf))
     try:
-        return args.handler(SparkSession.getActiveSession() or build_session(), args)
+        return args.handler(spark, args)
     except IntegrityError as refusal:
         print(refusal, file=sys.stderr)
         return 1

@@ -54,6 +54,9 @@ def stage_rows(
     Each task sorts its own rows, by date and then id, so that Parquet statistics can skip row groups.
     """
     rows = conform(rows, spec, *scope)
+    if scope:
+        # Otherwise every task would write a sliver of every subfolder. A large one is still split.
+        rows = rows.hint("rebalance", *scope)
     if spec.partition_date is None:
         return store.stage(spec.name, rows.sortWithinPartitions(*scope, spec.id), scope)
     partitions = partitions or partitions_of(store, spec)

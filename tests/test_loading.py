@@ -207,6 +207,13 @@ def test_loading_per_file_leaves_nothing_of_a_refused_file_and_spares_the_wareho
     assert checks.run_quality_gate(load.read_batch(store, min(sound)), store)
 
 
+def test_a_small_file_is_not_scattered_over_many_parquet_files(spark, folders, store, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    accepted = warehouse_load_strict(session, folders["small"], store.root).where("accepted").count()
+    assert len(list(tmp_path.glob("store/batch_order_items/**/*.parquet"))) == accepted > 0
+
+
 def test_the_csv_job_reports_on_its_input_and_a_rerun_replaces_the_load(spark, folders, store):
     first = csv_to_warehouse(spark, folders["small"], store.root).collect()
     assert_same_rows(csv_to_warehouse(spark, folders["small"], store.root), first)
