@@ -132,13 +132,15 @@ class TableStore:
         added = self.stage(name, rows)
         return self.version(name).plus(added) if name in self else added
 
-    def cut_out(self, version: TableVersion, keys: DataFrame) -> tuple[TableVersion, DataFrame]:
+    def cut_out(self, version: TableVersion, keys: DataFrame, within: Column) -> tuple[TableVersion, DataFrame]:
         """Prepare to remove the rows that match ``keys``, rewriting as little as possible.
 
-        Returns the folders that hold no such row, and the other rows of the remaining folders.
+        ``within`` is a filter that all those rows are known to meet, and narrows the search for them. Returns
+        the folders that hold no such row, and the other rows of the remaining folders.
         """
         levels = [WRITE_ID, PARTITION] if PARTITION in version.schema.names else [WRITE_ID]
-        hits = matching(self.scan(version, WRITE_ID), keys, keys.columns).select(*levels).distinct().collect()
+        candidates = self.scan(version, WRITE_ID).where(within)
+        hits = matching(candidates, keys, keys.columns).select(*levels).distinct().collect()
         touched = version.only("/".join(f"{level}={hit[level]}" for level in levels) for hit in hits)
         return version.minus(touched), not_matching(self.scan(touched), keys, keys.columns)
 

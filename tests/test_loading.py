@@ -15,7 +15,7 @@ from tallydock.plans.csv_exports import csv_to_warehouse, warehouse_load_strict
 from tallydock.plans.export_cleaning import export_clean
 from tallydock.plans.export_profiling import export_profile
 from tallydock.plans.freight_reports import delivery_performance
-from tests.support import assert_same_rows, bag, dying_at_commit, export_line, export_of, reopened
+from tests.support import assert_same_rows, bag, dying_at_commit, export_line, export_of, final_plan, reopened
 
 
 @pytest.fixture
@@ -135,6 +135,11 @@ def test_a_renamed_carrier_holds_its_new_name_only_if_the_rename_is_applied(spar
     assert_same_rows(loaded.read("carriers"), carriers)
 
 
+@pytest.mark.parametrize("job", [merge.append_export, merge.upsert_export])
+def test_a_name_is_taken_even_if_the_export_does_not_mention_its_holder(spark, loaded, job):
+    assert job(export_of(spark, export_line(9, carrier_id=50)), loaded)["carriers"] == {"duplicate_name": 1}
+
+
 @pytest.mark.parametrize("job", [load.load_export, merge.append_export, merge.upsert_export])
 def test_one_bad_record_fails_a_strict_job_and_changes_nothing(spark, store, job):
     job(export_of(spark, export_line(1)), store, strict=True)
@@ -170,6 +175,13 @@ def test_changing_a_row_again_does_not_rewrite_the_settled_ones(spark, store):
     assert_same_rows(store.read("order_items").select("order_item_id", "quantity"), [(1, 4), (2, 6)])
 
 
+def test_an_exports_id_range_reaches_the_parquet_scan(spark, loaded):
+    ranges = merge.id_ranges(export_of(spark, export_line(3), export_line(9, order_item_id=None), export_line(7)))
+    concerned = loaded.read("order_items").where(ranges["order_items"])
+    assert "GreaterThanOrEqual(order_item_id,3)" in final_plan(concerned)
+    assert_same_rows(concerned.select("order_item_id"), [(3,), (4,)])
+
+
 def test_a_date_range_reads_only_its_partitions(loaded):
     def partitions_read(start, end):
         return {file.split("/")[-2] for file in warehouse.read_date_range(loaded, ORDERS, start, end).inputFiles()}

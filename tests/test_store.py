@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallydock import runtime
 from tallydock.sources import catalog
@@ -47,7 +48,7 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
 def test_cutting_rows_out_spares_the_folders_without_them(spark, store):
     store.publish("rows", frame(spark, ROWS, SCHEMA))
     table = store.stage_append("rows", frame(spark, [(4, "y2024")], SCHEMA))
-    untouched, carried = store.cut_out(table, frame(spark, zip([1, 99]), "id bigint"))
+    untouched, carried = store.cut_out(table, frame(spark, zip([1, 99]), "id bigint"), F.col("id") != 2)
     assert_same_rows(store.scan(untouched), [(3, "y2025"), (4, "y2024")])
     assert_same_rows(carried, [(2, "y2024")])
 
