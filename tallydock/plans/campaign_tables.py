@@ -42,9 +42,15 @@ DELETE_REQUESTS = {
 }
 
 
-def campaign_migration(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def campaign_migration(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """The whole campaign job: enforce keys, add features, publish tables and views, and verify the result."""
-    return migration.migrate(read_campaign(spark, data_dir), open_store(spark, target))
+    store = open_store(spark, target)
+    measures = migration.migrate(read_campaign(spark, data_dir), store)
+    if namespace:
+        migration.register(store, namespace)
+    return measures
 
 
 def campaign_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

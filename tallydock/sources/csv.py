@@ -5,7 +5,8 @@ files are read as splittable text and parsed by column expressions instead: each
 and a line that cannot be read is set aside with its reason rather than turned into nulls.
 
 A record is one line, quoted as in RFC 4180. A file too large to be written in one piece may come as parts, each
-with the header, in a folder called ``file_name=<name>``; the parts are taken in the order of their paths.
+with the header, in a folder called ``file_name=<name>``; files of one name in several subfolders count as parts
+too. Parts are taken in the order of their paths.
 """
 
 from __future__ import annotations

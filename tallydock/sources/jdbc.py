@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.tallydock.jdbc."
 
-_DERBY_DROPPED = "08006"
+# SQLSTATE codes.
+_DUPLICATE_KEY, _DERBY_DROPPED = "23505", "08006"
+
 _DERBY_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
 
 
@@ -73,7 +76,7 @@ def database_or_stand_in(spark: SparkSession, database: Database | None = None)
             java.sql.DriverManager.getConnection(f"{url};drop=true")
         except Py4JJavaError as outcome:
             # Derby reports even a successful drop as an exception.
-            if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
+            if _DERBY_DROPPED not in _sql_states(spark, outcome):
                 raise
 
 
@@ -90,6 +93,15 @@ def _connection(spark: SparkSession, database: Database) -> Iterator:
         connection.close()
 
 
+def _sql_states(spark: SparkSession, failure: Py4JJavaError) -> Iterator[str]:
+    """The SQLSTATE of each database error among the causes of a failure."""
+    cause = failure.java_exception
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            yield cause.getSQLState()
+        cause = cause.getCause()
+
+
 def _column_ddl(column: Field, database: Database) -> str:
     sql_type = column.data_type.simpleString().upper()
     if isinstance(column.data_type, StringType):
@@ -201,7 +213,7 @@ def append_rows(
         try:
             in_ranges.write.format("jdbc").options(**options).mode("append").save()
             return
-        except Py4JJavaError:
-            if attempt == attempts:
+        except Py4JJavaError as failure:
+            if attempt == attempts or _DUPLICATE_KEY not in _sql_states(spark, failure):
                 raise
             log.warning("Appending to %s failed on attempt %d; resuming with the missing rows", table, attempt)

@@ -72,7 +72,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str, journal: str = COMMITS) -> None:
         self.spark = spark
-        self._folder = Folder(spark, root)
+        self._folder = Folder(spark, str(root))
         self.root = self._folder.path
         self._journal = journal
         self._sequence = 0

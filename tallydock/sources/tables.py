@@ -19,7 +19,7 @@ def read_parquet(spark: SparkSession, data_dir: str, name: str, schema: StructTy
 
 def read_declared(spark: SparkSession, data_dir: str, specs: Mapping[str, TableSpec]) -> dict[str, DataFrame]:
     """Declared tables by name: as a job published them in ``data_dir``, or else from the files keyed in ``specs``."""
-    store = TableStore(spark, str(data_dir))
+    store = TableStore(spark, data_dir)
 
     def read(file_name: str, spec: TableSpec) -> DataFrame:
         if spec.name in store:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydock.runtime import default_settings
+from tallydock.sources.files import Folder
 from tallydock.sources.store import TableStore, TableVersion
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -75,7 +76,9 @@ def start(
     Progress is kept inside the store. Without an ``interval`` such as ``"1 minute"``, the query works off what
     has arrived and then ends; starting it again resumes it.
     """
-    marker = f"{name}_batch"
+    marker, checkpoints = f"{name}_batch", Folder(store.spark, f"{store.root}/_checkpoints")
+    if any(marker in version.notes for version in store.versions) and not checkpoints.exists(name):
+        raise RuntimeError(f"The checkpoint of {name} is gone, so its batches cannot be told apart; use a new target")
 
     def apply(batch: DataFrame, number: int) -> None:
         if any(version.notes.get(marker, -1) >= number for version in store.versions):
@@ -87,4 +90,4 @@ def start(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with default_settings(store.spark, _STATE_SETTINGS):
-        return writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
+        return writer.start(checkpointLocation=f"{checkpoints.path}/{name}")

@@ -15,6 +15,7 @@ from tallydock.campaign.layout import stage_clustered
 from tallydock.campaign.tables import CUSTOMERS, EVENTS, OFFERS, TABLES, TRANSACTION, VIEWED, read_campaign, read_events
 from tallydock.operators.constraints import IntegrityError
 from tallydock.operators.markov import removal_effects
+from tallydock.plans.campaign_tables import campaign_migration
 from tests.support import assert_same_rows, bag, dying_at_commit, frame, open_duckdb, reopened
 
 
@@ -44,6 +45,14 @@ def test_migrating_survives_a_stop_and_changes_nothing_the_second_time(spark, fo
     assert {spec.name: bag(store.read(spec.name)) for spec in TABLES} == first
 
 
+def test_a_namespace_makes_tables_and_reports_visible_to_other_sessions(spark, folders, store):
+    measures = dict(campaign_migration(spark, folders["small"], store.root, namespace="loyalty").collect())
+    other = spark.newSession()
+    assert other.table("loyalty.events").count() == measures["events"]
+    for view in (views.SUMMARY, views.LEADERBOARD, views.INFLUENCE):
+        assert_same_rows(other.table(f"loyalty.{view}"), spark.table(view))
+
+
 def test_two_records_under_one_id_stop_the_migration(spark, folders, store):
     customers = frame(spark, [(1, 30, 100), (1, 31, 100)], CUSTOMERS.schema)
     with pytest.raises(IntegrityError, match="customers"):

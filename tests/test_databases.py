@@ -5,6 +5,8 @@ from __future__ import annotations
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallydock.freight.database import NAMESPACE, publish
 from tallydock.freight.tables import ORDERS, TABLES, read_stored
@@ -40,6 +42,13 @@ def test_an_append_recovers_when_a_task_finds_its_rows_already_committed(spark,
     assert_same_rows(read_back(spark, database, ORDERS), orders)
 
 
+def test_any_other_failure_is_not_retried(spark, folders, database, caplog):
+    orders = read_stored(spark, folders["small"], ORDERS)[ORDERS.name]
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        publish(spark, {ORDERS.name: orders.limit(1).withColumn("order_status", F.lit("Lost"))}, database)
+    assert "resuming" not in caplog.text
+
+
 def test_the_connection_and_the_query_are_parameters(spark, folders, database):
     session = spark.newSession()
     session.conf.set("spark.tallydock.jdbc.url", database.url)

@@ -54,6 +54,12 @@ def test_many_small_batches_in_one_run_give_the_same_counts(spark, folders, stor
     assert_matches_sql(campaign.ACTIVITY_WINDOWS.read(store), "stream_activity_windows", folders["awkward"])
 
 
+def test_a_stream_refuses_to_continue_tables_without_their_checkpoint(spark, store, tmp_path):
+    store.commit(store.stage("activity_windows", spark.range(1)).noting(activity_windows_batch=4))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        campaign.count_activity(parquet_stream(spark, str(tmp_path), EVENTS.schema), store)
+
+
 def test_a_live_table_keeps_few_folders_and_the_right_rows(spark, store):
     table = LiveTable("lowest", partial(first_per_key, key=["key"], order="line"), fan_in=3)
     folder_counts = []
