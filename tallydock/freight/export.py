@@ -91,7 +91,9 @@ def discarded_values(export: DataFrame, rules: TextRules = STANDARD_RULES) -> Da
     """What keeping first lines throws away: each record and column on which later lines disagree after cleaning."""
 
     def of_table(spec: TableSpec) -> DataFrame:
-        versions = clean(export.select(*spec.columns, LINE_NO), rules)
+        lines = export.select(*spec.columns, LINE_NO)
+        # Other records repeat on many lines, which are worth merging first; an item has about one.
+        versions = rules.apply(lines) if spec is ORDER_ITEMS else clean(lines, rules)
         return profiling.conflicts(versions, spec.id).select(F.lit(spec.name).alias("table_name"), "*")
 
     return union_all(map(of_table, TABLES))

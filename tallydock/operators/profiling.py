@@ -183,12 +183,12 @@ def approx_cardinalities(rows: DataFrame, standard_error: float = 0.01) -> DataF
     The estimate depends only on the set of values, not on their order or partitioning.
     """
     columns = data_columns(rows)
-    cells = rows.select(_row_per_column(columns, lambda name: f"{_fingerprint(name)} AS fingerprint"))
-    counts = cells.groupBy("column_name").agg(
+    cells = rows.selectExpr(f"posexplode(array({', '.join(map(_fingerprint, columns))})) AS (position, fingerprint)")
+    counts = cells.groupBy("position").agg(
         F.count("fingerprint").alias("non_null_values"),
         F.approx_count_distinct("fingerprint", standard_error).alias("approx_distinct"),
     )
-    return _with_zeros(counts, columns)
+    return _with_zeros(counts.withColumn("column_name", F.get(F.lit(columns), "position")).drop("position"), columns)
 
 
 def heavy_keys(rows: DataFrame, ids: Sequence[str], share: float = 0.01) -> DataFrame:
