@@ -29,8 +29,7 @@ def longest_duration(offers: DataFrame) -> int:
     return offers.agg(F.max("duration")).first()[0] or 0
 
 
-def views(offers: DataFrame, events: DataFrame) -> DataFrame:
-    """Each view of the given offers, with the ``start`` and ``end`` of its window, either of which can be null."""
+def _view_rows(offers: DataFrame, events: DataFrame) -> DataFrame:
     viewed = lookup(events.where(is_type(VIEWED)), offers.select("offer_id", "duration"), ["offer_id"], "inner")
     return viewed.selectExpr(
         "event_id AS view_event_id",
@@ -38,7 +37,12 @@ def views(offers: DataFrame, events: DataFrame) -> DataFrame:
         "customer_id",
         "time_hours AS start",
         "bigint(time_hours) + duration AS end",
-    ).distinct()
+    )
+
+
+def views(offers: DataFrame, events: DataFrame) -> DataFrame:
+    """Each view of the given offers, with the ``start`` and ``end`` of its window, either of which can be null."""
+    return _view_rows(offers, events).distinct()
 
 
 def purchases(events: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def exposure(customers: DataFrame, offers: DataFrame, events: DataFrame) -> Data
     """
     last_hour = CAMPAIGN_HOURS - 1
     opened = (
-        views(informational(offers), events)
+        _view_rows(informational(offers), events)
         .dropna()
         .selectExpr("customer_id", "greatest(start, 0) AS time_hours", f"least(end, {last_hour}) AS end")
         .where("time_hours <= end")
