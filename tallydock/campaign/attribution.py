@@ -22,10 +22,12 @@ _CUSTOMER_HOUR = ["customer_id", "time_hours"]
 
 
 def informational(offers: DataFrame) -> DataFrame:
+    """The offers that only inform, and so can be measured only by the purchases that follow a view."""
     return offers.where(F.col("offer_type") == INFORMATIONAL)
 
 
 def longest_duration(offers: DataFrame) -> int:
+    """The longest validity among the offers, which sizes the time cells of an interval join."""
     return offers.agg(F.max("duration")).first()[0] or 0
 
 

@@ -65,6 +65,8 @@ def screen_events(events: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
 
 @dataclass(frozen=True)
 class DeleteOutcome:
+    """The rows that a request selected, those of them in use, those deleted and those left in the table."""
+
     matched_rows: int
     blocked_rows: int
     deleted_rows: int

@@ -25,6 +25,7 @@ def is_late() -> Column:
 
 
 def transit_days() -> Column:
+    """The days from dispatch to arrival; null until a shipment has arrived."""
     return F.datediff("actual_delivery_date", "ship_date")
 
 

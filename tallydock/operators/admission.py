@@ -24,10 +24,12 @@ NO_PARENT = "no_{}"
 
 
 def accepted(records: DataFrame) -> DataFrame:
+    """The records that no step has refused."""
     return records.where(F.isnull(REASON)).drop(REASON)
 
 
 def refused(records: DataFrame) -> DataFrame:
+    """The records that a step has refused, with their ``reason``."""
     return records.where(F.isnotnull(REASON))
 
 

@@ -25,7 +25,11 @@ SEGMENTS = 5
 
 
 def _maskings() -> list[tuple[int, int, int, int]]:
-    """Each choice of two edited segments, with the characters that each of them may have gained."""
+    """Each choice of two edited segments, with the characters that each of them may have gained.
+
+    Two edits in one segment are covered by choosing it with a neighbour, where only the total gain matters.
+    Segments that lie apart therefore hold one edit each.
+    """
     found = []
     for first, second in combinations(range(SEGMENTS), 2):
         if second == first + 1:

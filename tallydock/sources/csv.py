@@ -65,10 +65,12 @@ class ParsedLines:
 
     @property
     def rows(self) -> DataFrame:
+        """The typed rows of the lines that could be read."""
         return self.lines.where(F.col("status") == "parsed").select(FILE_NAME, LINE_NO, *self.layout.schema.names)
 
     @property
     def rejects(self) -> DataFrame:
+        """The lines that could not be read, unchanged, with the reason and the columns at fault."""
         rejected = self.lines.where(self.is_rejected())
         return rejected.select(FILE_NAME, "file_line", "line_text", F.col("status").alias("reason"), "bad_columns")
 

@@ -50,19 +50,24 @@ class TableVersion:
         return hashlib.sha256("\n".join(sorted(self.folders)).encode()).hexdigest()
 
     def noting(self, **notes: Any) -> TableVersion:
+        """This version with notes added or changed."""
         return replace(self, notes={**self.notes, **notes})
 
     def plus(self, other: TableVersion) -> TableVersion:
+        """The rows and notes of both versions."""
         return replace(self, folders=self.folders + other.folders).noting(**other.notes)
 
     def minus(self, other: TableVersion) -> TableVersion:
+        """This version without the folders of another."""
         return self.only(set(self.folders) - set(other.folders))
 
     def only(self, folders: Iterable[str]) -> TableVersion:
+        """This version reduced to some of its folders."""
         wanted = set(folders)
         return replace(self, folders=tuple(folder for folder in self.folders if folder in wanted))
 
     def in_partitions(self, names: Iterable[str]) -> TableVersion:
+        """This version reduced to the named partitions."""
         endings = tuple(f"/{PARTITION}={name}" for name in names)
         return self.only(folder for folder in self.folders if folder.endswith(endings))
 
@@ -91,6 +96,7 @@ class TableStore:
         return list(self._tables.values())
 
     def version(self, name: str) -> TableVersion:
+        """The published version of a table."""
         if name not in self:
             raise LookupError(f"No table {name} has been published in {self.root}")
         return self._tables[name]
@@ -185,6 +191,7 @@ class TableStore:
         self._folder.write_json(f"_reports/{name}/{time.time_ns()}.json", dict(findings))
 
     def last_report(self, name: str) -> dict[str, Any]:
+        """The findings that were most recently reported under a name."""
         return self._folder.read_json(f"_reports/{name}/{self._folder.names(f'_reports/{name}')[-1]}")
 
 

@@ -37,6 +37,7 @@ class LiveTable:
     fan_in: int = 8
 
     def read(self, store: TableStore) -> DataFrame:
+        """The current rows, with the writes of all batches combined."""
         return self.combine(store.read(self.name))
 
     def stage(self, store: TableStore, rows: DataFrame) -> TableVersion:
