@@ -46,12 +46,15 @@ class Folder:
             stream.close()
 
     def write_json(self, relative: str, content: Any) -> None:
-        """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+        self.write_bytes(relative, json.dumps(content, indent=1, default=str).encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
         parent = relative.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(bytearray(json.dumps(content, indent=1, default=str).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, relative)
