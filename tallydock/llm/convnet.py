@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy, after Kim, "Convolutional Neural Networks for Sentence Classification".
 
 A word's embedding is the sum of hashed rows for the word and for its first and last bytes, so that unseen forms of a
-known stem mean something. Filters of several widths slide over the whole text, each keeps its highest response, and a
-logistic layer turns those into a score. One bad phrase therefore counts the same in a text of any length.
+known stem mean something. Filters of several widths slide over the whole text and are max-pooled, and a logistic layer
+turns the result into a score. One bad phrase therefore counts the same in a text of any length. As in Kalchbrenner et
+al. (2014), pooling also keeps the next few peaks, which tells one ambiguous word from several.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ _SUFFIX_BYTES = 4
 _ROW_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _POSITIONS_PER_STEP = 1 << 14
 _WEIGHT_STEPS = 128
+_CERTAIN = 30.0
+_COMMON = 20
+_BLAME_ROUNDS = 4
+# Each row is credited with so many texts without the label, so that one seen once or twice proves little.
+_BLAMELESS_TEXTS = 10
 
 
 @dataclass(frozen=True)
@@ -30,10 +36,12 @@ class Training:
     bucket_bits: int = 20
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 6
+    filters_per_width: int = 4
+    peaks: int = 3
     steps: int = 400
     batch_texts: int = 64
     learning_rate: float = 0.02
+    embedding_rate: float = 0.01
     seed: int = 0
 
 
@@ -77,7 +85,11 @@ def _embedding_rows(words: pa.Array, bucket_bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ConvNet:
-    """``filters[tap, filter]`` weighs the word ``tap`` places on; a narrow filter has zeros for the later taps."""
+    """The parameters of a network.
+
+    ``filters[tap, filter]`` weighs the word ``tap`` places on, and is zero beyond a narrow filter's width.
+    ``weights[peak, filter]`` weighs a filter's highest response, its second highest, and so on.
+    """
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -88,13 +100,28 @@ class ConvNet:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each whole, non-null text has the label."""
         encoded = _Encoded.of(texts, len(self.embeddings).bit_length() - 1, len(self.filters))
-        highest = np.full((len(texts), len(self.weights)), -np.inf, np.float32)
-        for _, owners, starts, responses in self._responses(encoded, self._word_vectors(encoded)):
-            highest[owners] = np.maximum(highest[owners], np.maximum.reduceat(responses, starts, axis=1).T)
-        return self._chance(np.maximum(highest + self.filter_bias, 0))
+        peaks, _ = self._pool(encoded, self._word_vectors(encoded))
+        return self._chance(np.maximum(peaks + self.filter_bias, 0))
+
+    def gradients(self, encoded: _Encoded, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The gradient of the mean log loss: for the four dense parameters, and as embedding rows and their values."""
+        vectors = self._word_vectors(encoded)
+        peaks, positions = self._pool(encoded, vectors)
+        pooled = np.maximum(peaks + self.filter_bias, 0)
+        error = (self._chance(pooled) - labels) / len(labels)
+        by_peak = error[:, None, None] * self.weights * (pooled > 0)
+
+        # Only the words under a filter's peaks have any influence.
+        words = np.stack([encoded.words[positions + tap] for tap in range(len(self.filters))])
+        by_filter = np.einsum("npf,tnpfd->tfd", by_peak, vectors[words])
+        dense = [by_filter, by_peak.sum(axis=(0, 1)), np.tensordot(error, pooled, 1), error.sum()]
+        matters = (words < encoded.rows.shape[1]) & (pooled > 0)
+        distinct, by_word = _sum_by_key(words[matters], np.einsum("npf,tfd->tnpfd", by_peak, self.filters)[matters])
+        return dense, *_sum_by_key(encoded.rows[:, distinct].ravel(), np.tile(by_word, (len(encoded.rows), 1)))
 
     def _chance(self, pooled: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((pooled * self.weights).sum(axis=1, dtype=np.float64) + self.bias, -30, 30)))
+        odds = (pooled * self.weights).reshape(len(pooled), -1).sum(axis=1, dtype=np.float64) + self.bias
+        return 1 / (1 + np.exp(-np.clip(odds, -_CERTAIN, _CERTAIN)))
 
     def _word_vectors(self, encoded: _Encoded) -> np.ndarray:
         vectors = np.zeros((encoded.rows.shape[1] + 1, self.embeddings.shape[1]), np.float32)
@@ -102,49 +129,54 @@ class ConvNet:
             vectors[:-1] += self.embeddings.take(rows, axis=0)
         return vectors
 
-    def _responses(self, encoded: _Encoded, vectors: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-        """For each stretch of positions: its first, the texts in it, where they start, and each filter's responses."""
+    def _pool(self, encoded: _Encoded, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The highest distinct responses by text, peak and filter, and their positions, a stretch of text at a time."""
+        count = len(self.weights)
+        peaks = np.full((len(encoded.offsets) - 1, *self.weights.shape), -np.inf, np.float32)
+        positions = np.zeros(peaks.shape, np.int64)
         for first in range(0, encoded.offsets[-1], _POSITIONS_PER_STEP):
             size = min(_POSITIONS_PER_STEP, encoded.offsets[-1] - first)
             inputs = vectors.take(encoded.words[first : first + size + len(self.filters)], axis=0)
             responses = sum(weights @ inputs[tap : tap + size].T for tap, weights in enumerate(self.filters))
-            low, high = np.searchsorted(encoded.offsets, [first + 1, first + size])
-            yield first, slice(low - 1, high), np.maximum(encoded.offsets[low - 1 : high] - first, 0), responses
+            after, end = np.searchsorted(encoded.offsets, [first + 1, first + size])
+            texts = slice(after - 1, end)
+            found, at = _highest(responses, np.maximum(encoded.offsets[texts] - first, 0), count)
 
-    def gradients(self, encoded: _Encoded, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The gradient of the mean log loss: for the four dense parameters, and as rows and values of the embeddings."""
-        vectors = self._word_vectors(encoded)
-        highest = np.full((len(labels), len(self.weights)), -np.inf, np.float32)
-        where = np.zeros(highest.shape, np.int64)
-        for first, owners, starts, responses in self._responses(encoded, vectors):
-            for text, (start, own) in enumerate(zip(starts, np.split(responses, starts[1:], axis=1)), owners.start):
-                peaks = own.max(axis=1)
-                where[text] = np.where(peaks > highest[text], first + start + own.argmax(axis=1), where[text])
-                highest[text] = np.maximum(highest[text], peaks)
-        pooled = np.maximum(highest + self.filter_bias, 0)
-        error = (self._chance(pooled) - labels) / len(labels)
-        by_filter = error[:, None] * self.weights * (pooled > 0)
+            # The first of these texts may have begun in an earlier stretch.
+            found[(found[:, :, None] == peaks[texts, None]).any(axis=2)] = -np.inf
+            found, at = np.hstack([peaks[texts], found]), np.hstack([positions[texts], first + at])
+            best = np.argsort(-found, axis=1, kind="stable")[:, :count]
+            peaks[texts], positions[texts] = np.take_along_axis(found, best, 1), np.take_along_axis(at, best, 1)
+        return peaks, positions
+
+
+def _highest(responses: np.ndarray, starts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` highest distinct values of each row between ``starts``, and where they were. They are erased."""
+    peaks = np.zeros((len(starts), count, len(responses)), np.float32)
+    positions = np.zeros(peaks.shape, np.int64)
+    sizes = np.diff(starts, append=responses.shape[1])
+    for peak in range(count):
+        highest = np.maximum.reduceat(responses, starts, axis=1)
+        rows, at = np.divmod(np.flatnonzero(responses == np.repeat(highest, sizes, axis=1)), responses.shape[1])
+        peaks[:, peak], positions[np.searchsorted(starts, at, "right") - 1, peak, rows] = highest.T, at
+        responses[rows, at] = -np.inf
+    return peaks, positions
 
-        # Only the words under each filter's best position in each text have any influence.
-        words = encoded.words[where + np.arange(len(self.filters))[:, None, None]]
-        dense = [np.einsum("nf,tnfd->tfd", by_filter, vectors[words]), by_filter.sum(axis=0), error @ pooled, error.sum()]
-        is_word = words < encoded.rows.shape[1]
-        by_word = np.einsum("nf,tfd->tnfd", by_filter, self.filters)[is_word]
-        rows, place = np.unique(encoded.rows[:, words[is_word]].ravel(), return_inverse=True)
-        by_row = np.zeros((len(rows), vectors.shape[1]))
-        np.add.at(by_row, place, np.tile(by_word, (len(encoded.rows), 1)))
-        return dense, rows, by_row
+
+def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.stack([np.bincount(places, column) for column in values.T], axis=1)
 
 
 def train(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ConvNet:
-    """Fit a network to texts and their 0 or 1 labels. Without both labels it gives every text the share of ones."""
+    """Fit a network to texts and their 0 or 1 labels. Unless both occur, every text scores as the one that does, or 0."""
+    if not 0 < labels.sum() < len(labels):
+        nothing = [np.zeros(shape, np.float32) for shape in ((2, 1), (1, 1, 1), 1, (1, 1))]
+        return ConvNet(*nothing, np.array(_CERTAIN if labels.any() else -_CERTAIN))
+
     random = np.random.default_rng(training.seed)
     widths = np.repeat(training.widths, training.filters_per_width)
     in_use = (np.arange(widths.max())[:, None] < widths)[:, :, None]
-    if not 0 < labels.sum() < len(labels):
-        nothing = np.zeros(1, np.float32)
-        return ConvNet(np.zeros((2, 1)), np.zeros((1, 1, 1), np.float32), nothing, nothing, np.array(60 * labels.any() - 30))
-
     order = np.array_split(random.permutation(len(labels)), -(-len(labels) // training.batch_texts))
     batches = [(_Encoded.of(texts.take(own), training.bucket_bits, widths.max()), labels[own]) for own in order]
     net = _initial(batches, in_use, training, random)
@@ -155,40 +187,50 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
         gradients, rows, by_row = net.gradients(*batches[step % len(batches)])
         gradients[0] *= in_use
         # Adam for the dense parameters, and Adagrad for the few embedding rows that a batch touches.
-        rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
+        pace = min(1, 2 * (1 - step / training.steps))
         for parameter, gradient, mean, square in zip(dense, gradients, means, squares, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            parameter -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
+            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
+            parameter -= pace * training.learning_rate * direction
         row_squares[rows] += (by_row**2).sum(axis=1)
-        net.embeddings[rows] -= rate * by_row / np.sqrt(row_squares[rows])[:, None]
+        net.embeddings[rows] -= pace * training.embedding_rate * by_row / np.sqrt(row_squares[rows])[:, None]
 
     # On a coarse binary grid all sums are exact, so a text's score does not depend on the batch that it is in.
     for parameter in (net.embeddings, net.filters):
-        parameter[:] = np.round(parameter * _WEIGHT_STEPS) / _WEIGHT_STEPS
-    return ConvNet(net.embeddings.astype(np.float16), *dense)
+        np.round(parameter * _WEIGHT_STEPS, out=parameter)
+        parameter /= _WEIGHT_STEPS
+    return net
 
 
 def _initial(
     batches: list[tuple[_Encoded, np.ndarray]], in_use: np.ndarray, training: Training, random: np.random.Generator
 ) -> ConvNet:
-    """A network whose filters start out looking for words that are far more common under label 1.
+    """A network whose filters start out looking for the words that best explain the texts with label 1.
 
-    Max pooling passes gradients to few words, so from a random start it tends to memorise rare ones instead.
+    Max pooling passes gradients to few words, so from a random start it tends to memorise rare ones instead. Here each
+    such text shares one unit of blame among its embedding rows, in a few rounds that favour the rows which are seldom
+    without blame. That becomes the first dimension, and common rows get a little noise in the others.
     """
-    holders, totals = np.zeros((2, 1 << training.bucket_bits), np.float32), np.zeros(2)
+    holders, marked = np.zeros(1 << training.bucket_bits, np.float32), []
     for encoded, labels in batches:
         for words, label in zip(np.split(encoded.words, encoded.offsets[1:-1]), labels, strict=True):
-            holders[label, encoded.rows[:, np.unique(words)[:-1]]] += 1
-            totals[label] += 1
-    expected = holders[0] * totals[1] / totals[0]
-    evidence = np.log(np.maximum(holders[1] - np.sqrt(holders[1]), 1e-3) / (expected + 0.5))
-
-    embeddings = np.zeros((holders.shape[1], training.dimensions), np.float32)
-    embeddings[:, 0] = np.maximum(evidence - 1, 0) / 4
+            rows = encoded.rows[:, np.unique(words)[:-1]]
+            holders[rows] += 1
+            marked += [np.unique(rows)] if label else []
+    blame = np.full(len(holders), 0.01, np.float32)
+    for _ in range(_BLAME_ROUNDS):
+        shares = np.zeros_like(blame)
+        for rows in marked:
+            shares[rows] += 1 / (blame[rows].sum() + 0.01)
+        blame *= shares / (holders + _BLAMELESS_TEXTS)
+
+    embeddings = np.zeros((len(holders), training.dimensions), np.float32)
+    embeddings[holders >= _COMMON] = random.normal(0, 0.01, ((holders >= _COMMON).sum(), training.dimensions))
+    embeddings[:, 0] = 3 * np.sqrt(blame)
     filters = random.normal(0, 0.1, (*in_use.shape[:2], training.dimensions))
     filters[:, :, 0] += 1 / in_use.sum(axis=(0, 2))
-    count = in_use.shape[1]
-    weights = random.normal(2 / count, 0.5 / count, count).astype(np.float32)
-    bias = np.array(np.log(totals[1] / totals[0]) - 1)
-    return ConvNet(embeddings, (filters * in_use).astype(np.float32), np.full(count, 0.1, np.float32), weights, bias)
+    weights = random.normal(2, 0.5, (training.peaks, in_use.shape[1])) / (training.peaks * in_use.shape[1])
+    bias = np.log(len(marked) / sum((labels == 0).sum() for _, labels in batches)) - 1
+    dense = filters * in_use, np.full(in_use.shape[1], 0.1), weights
+    return ConvNet(embeddings, *(each.astype(np.float32) for each in dense), np.array(bias))
