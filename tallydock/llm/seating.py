@@ -73,10 +73,10 @@ class Prior:
             is_below = np.log(rates / customers) - np.logaddexp(0, -odds) + rest * np.logaddexp(0, odds) < 0
             low, high = np.where(is_below, odds, low), np.where(is_below, high, odds)
         mean = -rates * np.expm1(-self.discount * np.logaddexp(0, low)) / self.discount
-        chance = np.clip(customers / (1 + rest * np.exp(low)) / np.maximum(mean, 1e-30), mean / customers, 1)
+        chance = np.clip(customers / (1 + rest * np.exp(low)) / np.maximum(mean, 1e-30), 1e-6, 1)
         mean *= 1 - 1 / customers
-        trials = np.clip(np.ceil(mean / chance), 1, customers - 1).astype(np.int64)
-        return 1 + random.binomial(trials, np.minimum(mean / trials, 1))
+        trials = np.maximum(np.round(mean / chance), np.floor(mean) + 1).astype(np.int64)
+        return np.minimum(1 + random.binomial(trials, mean / trials), customers)
 
 
 @lru_cache(maxsize=4)
