@@ -1,13 +1,13 @@
-"""Shuffling token-level data as compressed column bundles instead of one Spark row per token.
+"""Shuffling token-level data as bundles of compressed arrays instead of one Spark row per token.
 
-A bundle is a row with the ``key`` of the task that should get it, its ``kind``, a ``sweep`` number, a ``total`` that
-Spark can add up without opening it, and a small Parquet file as its ``payload``. That takes about a fifth of the
-space of rows, and spares the JVM from handling each token.
+A bundle is a row with the ``key`` of the task that should get it, its ``kind``, a ``number`` that orders those of one
+kind, a ``total`` that Spark can add up without opening it, and a ``payload`` of numeric arrays. That takes a fraction
+of the space of rows, and spares the JVM from handling each token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
@@ -15,10 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import DataFrame
 
-BUNDLE_SCHEMA = "key long, kind long, sweep long, total double, payload binary"
+BUNDLE_SCHEMA = (
+    "key long, kind long, number long, total double, payload array<struct<dtype: string, planes: array<binary>>>"
+)
+
+_PAYLOAD = pa.list_(pa.struct([("dtype", pa.string()), ("planes", pa.list_(pa.binary()))]))
 
 
 class Bundle(NamedTuple):
@@ -26,63 +30,48 @@ class Bundle(NamedTuple):
 
     key: int
     kind: int
-    sweep: int
-    payload: pa.Buffer
-
-    def table(self, dictionaries: Sequence[str] = ()) -> pa.Table:
-        """The columns, of which those named in ``dictionaries`` stay dictionary-encoded."""
-        return pq.ParquetFile(pa.BufferReader(self.payload), read_dictionary=dictionaries).read(use_threads=False)
+    number: int
+    payload: list[dict]
 
     def arrays(self) -> list[np.ndarray]:
-        return [column.to_numpy() for column in self.table().columns]
-
-
-def bundle(
-    key: int, kind: int, columns: dict, sweep: int = 0, total: float = 0, ascending: str | None = None
-) -> pa.RecordBatch:
-    """One row of ``BUNDLE_SCHEMA``. The column named as ``ascending`` is stored as differences."""
-    table, payload = pa.table(columns), pa.BufferOutputStream()
-    deltas = {}
-    if ascending:
-        deltas[ascending] = "DELTA_BINARY_PACKED" if pa.types.is_integer(table[ascending].type) else "DELTA_BYTE_ARRAY"
-    pq.write_table(
-        table,
-        payload,
-        row_group_size=max(len(table), 1),
-        compression="zstd",
-        use_dictionary=[each.name for each in table.schema if each.name != ascending and not pa.types.is_floating(each.type)],
-        dictionary_pagesize_limit=1 << 28,
-        column_encoding=deltas or None,
-        write_statistics=False,
-        store_schema=False,
-    )
-    row = {"key": [int(key)], "kind": [int(kind)], "sweep": [sweep], "total": [float(total)]}
-    return pa.record_batch({**row, "payload": [payload.getvalue().to_pybytes()]})
-
-
-def rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each small non-negative key that occurs, with the positions at which it does."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    sizes = np.bincount(keys)
-    ends = np.cumsum(sizes)
-    for key in np.flatnonzero(sizes).tolist():
-        yield key, order[ends[key] - sizes[key] : ends[key]]
+        """The arrays that were sent."""
+        return [_unpack(**packed) for packed in self.payload]
 
 
 Receiver = Callable[[int, Iterator[Bundle]], Iterable[pa.RecordBatch]]
 
 
+def bundle(key: int, kind: int, *arrays: np.ndarray, number: int = 0, total: float = 0) -> pa.RecordBatch:
+    """One row of ``BUNDLE_SCHEMA``."""
+    row = {"key": [int(key)], "kind": [int(kind)], "number": [number], "total": [float(total)]}
+    return pa.record_batch({**row, "payload": pa.array([[_pack(values) for values in arrays]], _PAYLOAD)})
+
+
 def deliver(bundles: DataFrame, keys: int, receiver: Receiver, schema: str = BUNDLE_SCHEMA) -> DataFrame:
-    """Stream the bundles of each of so many ``keys``, ordered by kind and sweep, to ``receiver`` in a task of its own."""
-    routed = bundles.repartitionById(keys, bundles["key"].cast("int")).sortWithinPartitions("key", "kind", "sweep")
+    """Stream the bundles of each of so many ``keys``, by kind and number, to ``receiver`` in a task of its own."""
+    routed = bundles.repartitionById(keys, bundles["key"].cast("int")).sortWithinPartitions("key", "kind", "number")
     return routed.mapInArrow(partial(_receive, receiver), schema)
 
 
 def _receive(receiver: Receiver, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bundles = (
-        Bundle(key.as_py(), kind.as_py(), sweep.as_py(), payload.as_buffer())
-        for batch in batches
-        for key, kind, sweep, payload in zip(*batch.select(Bundle._fields).columns, strict=True)
-    )
-    for key, own in groupby(bundles, attrgetter("key")):
+    rows = (row for batch in batches for row in zip(*batch.select(Bundle._fields).columns, strict=True))
+    for key, own in groupby((Bundle(*(value.as_py() for value in row)) for row in rows), attrgetter("key")):
         yield from receiver(key, own)
+
+
+def _pack(values: np.ndarray) -> dict:
+    """Compress the first bytes of all values, then the second, and so on. High bytes that are all zero are left out."""
+    width = values.itemsize
+    if values.dtype.kind in "iu" and values.min(initial=0) >= 0:
+        width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    little_endian = np.ascontiguousarray(values, values.dtype.newbyteorder("<"))
+    planes = little_endian.view(np.uint8).reshape(-1, values.itemsize).T[:width]
+    return {"dtype": little_endian.dtype.str, "planes": [zstandard.compress(plane.copy(), 1) for plane in planes]}
+
+
+def _unpack(dtype: str, planes: list[bytes]) -> np.ndarray:
+    columns = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes]
+    values = np.zeros(len(columns[0]), dtype)
+    for place, column in enumerate(columns):
+        values.view(np.uint8)[place :: values.itemsize] = column
+    return values

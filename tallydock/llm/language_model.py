@@ -54,7 +54,8 @@ def fit_language_model(
 
     Tokens are the runs between ASCII white space with A-Z lower-cased, and one end per text, so a null or empty text is
     one token. Repeated rows count each time, and other columns are ignored. A model of an empty table knows only the
-    unknown word, and gives it the probability 1. There is one block for every ``block_bytes`` of text.
+    unknown word, and gives it the probability 1. Words are told apart by a 64-bit hash. There is one block for every
+    ``block_bytes`` of text.
     """
     if samples < 1 or burn_in < 0:
         raise ValueError("At least one seating must be kept")
@@ -100,8 +101,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of an add-one unigram model, for
     comparison, and ``n_known`` counts the tokens that occurred in training. All unknown words share one probability.
 
-    A null or empty text is scored as its end token. Rows with the same id, null included, are scored as the texts of
-    one document, and their figures add up. An empty table gives no rows, and other columns are ignored.
+    A null or empty text is scored as its end token. Rows with the same id are scored as the texts of one document,
+    and their figures add up. Rows with a null id are left out, an empty table gives no rows, and other columns are
+    ignored.
     """
     setup = model.setup
     # A block with a very common bigram gets several copies, and the tasks that ask it take turns.
@@ -119,10 +121,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         targets = F.when(F.col("key") == block, with_spares).otherwise(targets)
     served = served.unionByName(model.blocks).withColumn("key", F.explode(targets))
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_text())
     asked = texts.mapInArrow(partial(restaurants.emit_tokens, setup, spare_keys), BUNDLE_SCHEMA)
-    score_block = partial(restaurants.score_block, setup, model.totals)
-    parts = deliver(served.unionByName(asked), keys, score_block, restaurants.SCORE_SCHEMA)
+    answers = deliver(served.unionByName(asked), keys, partial(restaurants.score_block, setup, model.totals))
+    schema = ", ".join(map(" ".join, restaurants.SCORE_COLUMNS.items()))
+    parts = deliver(answers, setup.blocks, restaurants.add_up_scores, schema)
     scores = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 

@@ -1,7 +1,8 @@
 """The tasks of ``language_model``: counting, reseating and scoring one stripe of words or one block of bigrams.
 
-A word is known by its place in its stripe's sorted vocabulary. Within a block, a bigram is the *cell*
-``context place * words in the dish stripe + word place``.
+A word travels as its 64-bit hash, and a stripe is a range of hashes. There a word has a *place* in the sorted
+vocabulary, and within a block a bigram is the *cell* ``context place * words in the dish stripe + word place``.
+Everything is sent in hash order, so that all lookups run through memory from front to back.
 """
 
 from __future__ import annotations
@@ -10,28 +11,29 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntEnum, auto
-from itertools import chain
+from itertools import chain, groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from tallydock.llm.bundles import Bundle, bundle, rows_by_key
+from tallydock.llm.bundles import Bundle, bundle
 from tallydock.llm.seating import Prior
 from tallydock.llm.words import Words, hash_strings, text_batches
 
 # Stands before a text as its first context, and after it as its end. No word holds a space.
 BOUNDARY = " "
-SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+SCORE_COLUMNS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 _TEXT_BYTES = 16 << 20
-_PAYLOAD_BYTES = 4 << 20
-_PAIR = ("context", "word")
+_ENTRIES_PER_MERGE = 1 << 20
+_CONTEXT, _DISH = 0, 1
 
 
 class Kind(IntEnum):
-    """What a bundle holds. A task receives them in this order, so the model comes before the streams."""
+    """What a bundle holds. A task receives them in this order, so the model comes before the stream."""
 
     VOCABULARY = auto()
     DISH_VOCABULARY = auto()
@@ -50,6 +52,8 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class Setup:
+    """The number of stripes, the priors of the two levels, and the seed."""
+
     stripes: int
     contexts: Prior
     parent: Prior
@@ -75,7 +79,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class ParentDraw:
-    """What all stripes share in a sweep: the parent's rate for tables, and each word's share of its unassigned mass."""
+    """What all stripes share in a sweep: the parent's rate for tables, and a word's share of its unassigned mass."""
 
     rate: float
     share_of_rest: float
@@ -87,21 +91,62 @@ class ParentDraw:
 
 
 class _Tokens:
-    """The tokens of a batch of texts as numbers, with each text closed by the boundary."""
+    """The tokens of a batch of texts, each text closed by the boundary, as places in its sorted ``hashes``."""
 
     def __init__(self, texts: pa.Array, stripes: int) -> None:
         split = Words.from_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-        self.vocabulary = pa.concat_arrays([split.vocabulary, pa.array([BOUNDARY], split.vocabulary.type)])
-        self.words = np.insert(split.ids, split.offsets[1:], len(split.vocabulary))
-        self.contexts = np.roll(self.words, 1)
-        self.sizes = np.diff(split.offsets) + 1
-        self.stripe = (hash_strings(self.vocabulary) % np.uint64(stripes)).astype(np.int32)
+        hashes = np.append(hash_strings(split.vocabulary), hash_strings(pa.array([BOUNDARY])))
+        self.hashes, places = np.unique(hashes, return_inverse=True)
+        self.words = places.astype(np.int32).take(np.insert(split.ids, split.offsets[1:], len(split.vocabulary)))
+        self.stripe = (self.hashes >> np.uint64(32)).astype(np.int64) * stripes >> 32
+        self._sizes = np.diff(split.offsets) + 1
         self._stripes = stripes
 
-    def by_block(self, contexts: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, dict]]:
-        """For each block: the positions of its bigrams, and their words as columns."""
-        for block, own in rows_by_key(self.stripe[contexts] * self._stripes + self.stripe[words]):
-            yield block, own, {"context": self.vocabulary.take(contexts[own]), "word": self.vocabulary.take(words[own])}
+    def by_block(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block, the context, word and text of each of its tokens, sorted in that order."""
+        firsts = np.searchsorted(self.stripe, np.arange(self._stripes))
+        within = np.arange(len(self.hashes)) - firsts[self.stripe]
+        bits, text_bits = int(within.max()).bit_length(), len(self._sizes).bit_length()
+        # The block and those three numbers fit into one integer, which is far quicker to sort.
+        as_context = (self.stripe * self._stripes << bits | within) << bits + text_bits
+        as_word = (self.stripe << 2 * bits | within) << text_bits
+        keys = as_context.take(np.roll(self.words, 1)) + as_word.take(self.words)
+        keys += np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+        keys.sort()
+        for own in np.split(keys, _run_starts(keys >> 2 * bits + text_bits)[1:]):
+            block, mask = int(own[0]) >> 2 * bits + text_bits, (1 << bits) - 1
+            contexts = firsts[block // self._stripes] + (own >> bits + text_bits & mask)
+            words = firsts[block % self._stripes] + (own >> text_bits & mask)
+            yield block, contexts, words, own & (1 << text_bits) - 1
+
+    def spell(self, contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+        """Sorted bigrams as they are sent: distinct contexts, their run lengths, distinct words, and each one's word."""
+        starts, (distinct, choices) = _run_starts(contexts), _dictionary(words)
+        return [self.hashes[contexts[starts]], np.diff(starts, append=len(contexts)), self.hashes[distinct], choices]
+
+
+class _Block:
+    """What a block's task has received before its stream, which is still unread."""
+
+    def __init__(self, bundles: Iterator[Bundle]) -> None:
+        self._parts: dict[int, list[Bundle]] = defaultdict(list)
+        self.stream: Iterable[Bundle] = ()
+        for each in bundles:
+            if each.kind == Kind.STREAM:
+                self.stream = chain([each], bundles)
+                break
+            self._parts[each.kind].append(each)
+        self.contexts, self.context_counts = self.arrays(Kind.VOCABULARY, 2)
+        self.words, self.word_counts = self.arrays(Kind.DISH_VOCABULARY, 2)
+
+    def arrays(self, kind: Kind, count: int, sample: int = 0) -> list[np.ndarray]:
+        """The ``count`` arrays of a bundle. A stripe or block into which nothing fell has none, and they are empty."""
+        return self._parts[kind][sample].arrays() if self._parts[kind] else [np.zeros(0, np.int64)] * count
+
+    def places(self, spelled: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the context and the word of each spelled bigram, or -1 where unknown."""
+        contexts, runs, words, choices = spelled
+        return np.repeat(_find(contexts, self.contexts), runs), _find(words, self.words).take(choices)
 
 
 def emit_words(setup: Setup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,51 +154,47 @@ def emit_words(setup: Setup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in text_batches(batches, _TEXT_BYTES):
         tokens = _Tokens(batch["text"], setup.stripes)
         counts = np.bincount(tokens.words)
-        for stripe, own in rows_by_key(tokens.stripe):
-            own = own[counts[own] > 0]
-            yield bundle(stripe, Kind.STREAM, {"word": tokens.vocabulary.take(own), "count": counts[own]})
+        used = np.flatnonzero(counts)
+        for own in np.split(used, _run_starts(tokens.stripe[used])[1:]):
+            yield bundle(tokens.stripe[own[0]], Kind.STREAM, tokens.hashes[own], counts[own])
 
 
 def merge_words(stripe: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
-    """Add up a stripe's word counts as they arrive, and sort its vocabulary."""
-    merged = []
-    for table in _in_portions(bundles):
-        summed = pa.concat_tables([*merged, table]).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        merged = [pa.table([summed["word"], summed["count_sum"]], table.column_names)]
-    words, counts = merged[0].sort_by("word").columns
-    yield bundle(stripe, Kind.VOCABULARY, {"word": words, "count": counts}, total=len(words), ascending="word")
-    yield bundle(stripe, Kind.TOKEN_COUNT, {}, total=counts.to_numpy().sum())
+    """Add up a stripe's word counts."""
+    words, counts = _add_up(each.arrays() for each in bundles)
+    yield bundle(stripe, Kind.VOCABULARY, words, counts, total=len(words))
+    yield bundle(stripe, Kind.TOKEN_COUNT, total=counts.sum())
 
 
 def emit_bigrams(setup: Setup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send the bigram counts of each batch of texts to the blocks."""
     for batch in text_batches(batches, _TEXT_BYTES):
         tokens = _Tokens(batch["text"], setup.stripes)
-        pairs, counts = np.unique(tokens.contexts.astype(np.int64) << 32 | tokens.words, return_counts=True)
-        for block, own, columns in tokens.by_block((pairs >> 32).astype(np.int32), pairs.astype(np.int32)):
-            yield bundle(block, Kind.STREAM, {**columns, "count": counts[own]})
+        for block, contexts, words, _ in tokens.by_block():
+            starts = _run_starts(contexts << 32 | words)
+            counts = np.diff(starts, append=len(words))
+            yield bundle(block, Kind.STREAM, *tokens.spell(contexts[starts], words[starts]), counts)
 
 
-def merge_bigrams(setup: Setup, block: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
-    """Add up a block's bigram counts as they arrive, and seat each bigram at one table.
+def merge_bigrams(setup: Setup, key: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
+    """Add up a block's bigram counts, and seat each bigram at one table.
 
     A bigram that occurs once has no other seating, so these are kept apart and never take part in a sweep.
     """
-    parts, stream = _model_and_stream(bundles)
-    contexts, words = _vocabulary(parts[Kind.VOCABULARY])[0], _vocabulary(parts[Kind.DISH_VOCABULARY])[0]
-    cells = counts = np.zeros(0, np.int64)
-    for table in _in_portions(stream, _PAIR):
-        arrived = _places(table["context"], contexts) * len(words) + _places(table["word"], words)
-        order = np.argsort(arrived)
-        cells, counts = np.append(cells, arrived[order]), np.append(counts, table["count"].to_numpy()[order])
-        order = np.argsort(cells, kind="stable")
-        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-        cells, counts = cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+    block = _Block(bundles)
+
+    def counted(each: Bundle) -> list[np.ndarray]:
+        *spelled, counts = each.arrays()
+        contexts, words = block.places(spelled)
+        return [contexts * len(block.words) + words, counts]
+
+    cells, counts = _add_up(chain([[np.zeros(0, np.int64)] * 2], map(counted, block.stream)))
     single, repeated, counts = cells[counts == 1], cells[counts > 1], counts[counts > 1]
-    yield bundle(block, Kind.SINGLE, {"cell": single}, total=len(single), ascending="cell")
-    yield bundle(block, Kind.REPEATED, {"cell": repeated, "count": counts}, total=counts.sum(), ascending="cell")
-    yield from _margins(setup, block, Kind.SINGLE_MARGINS, (len(contexts), len(words)), single, None)
-    yield from _margins(setup, block, Kind.REPEATED_MARGINS, (len(contexts), len(words)), repeated, None)
+    yield bundle(key, Kind.SINGLE, np.diff(single, prepend=0), total=len(single))
+    yield bundle(key, Kind.REPEATED, np.diff(repeated, prepend=0), counts, total=counts.sum())
+    shape = len(block.contexts), len(block.words)
+    yield from _margins(setup, key, Kind.SINGLE_MARGINS, shape, single, None)
+    yield from _margins(setup, key, Kind.REPEATED_MARGINS, shape, repeated, None)
 
 
 def seat_parent(
@@ -163,23 +204,22 @@ def seat_parent(
 
     That is each context's appetite and each word's weight in the parent distribution, which is a Dirichlet draw.
     """
-    margins: dict[tuple[int, str], np.ndarray] = defaultdict(int)
+    margins: dict[tuple[int, int], np.ndarray] = defaultdict(int)
     for each in bundles:
-        table = each.table()
-        margins[each.kind, table.column_names[0]] += table.column(0).to_numpy()
-    movable_tables, movable_customers = (margins[Kind.REPEATED_MARGINS, side] for side in _PAIR)
-    context_tables = margins[Kind.SINGLE_MARGINS, "context"] + movable_tables
-    customers = margins[Kind.SINGLE_MARGINS, "word"] + movable_customers
+        margins[each.kind, each.number] += each.arrays()[0]
+    movable_tables, movable_customers = margins[Kind.REPEATED_MARGINS, _CONTEXT], margins[Kind.REPEATED_MARGINS, _DISH]
+    context_tables = margins[Kind.SINGLE_MARGINS, _CONTEXT] + movable_tables
+    customers = margins[Kind.SINGLE_MARGINS, _DISH] + movable_customers
 
     random = setup.random(Kind.PARENT_SEATING, sweep, stripe)
     tables = setup.parent.draw_tables(customers, np.full(len(customers), draw.rate), random)
     weights = random.gamma(customers - setup.parent.discount * tables) + draw.share_of_rest
     appetites = setup.contexts.appetites(context_tables, random)
-    yield bundle(stripe, Kind.CONTEXT_TABLES, {"tables": context_tables}, sweep, context_tables.sum())
-    yield bundle(stripe, Kind.PARENT_SEATING, {"customers": customers, "tables": tables}, sweep, tables.sum())
+    yield bundle(stripe, Kind.CONTEXT_TABLES, context_tables, number=sweep, total=context_tables.sum())
+    yield bundle(stripe, Kind.PARENT_SEATING, customers, tables, number=sweep, total=tables.sum())
     # Words outside repeated bigrams are not looked up by a sweep, and as zeros they take no space.
-    yield bundle(stripe, Kind.APPETITES, {"appetite": np.float32(appetites) * (movable_tables > 0)})
-    yield bundle(stripe, Kind.WEIGHTS, {"weight": np.float32(weights) * (movable_customers > 0)}, total=weights.sum())
+    yield bundle(stripe, Kind.APPETITES, appetites.astype(np.float32) * (movable_tables > 0))
+    yield bundle(stripe, Kind.WEIGHTS, weights.astype(np.float32) * (movable_customers > 0), total=weights.sum())
 
 
 def seat_contexts(
@@ -187,13 +227,14 @@ def seat_contexts(
 ) -> Iterator[pa.RecordBatch]:
     """Reseat the repeated bigrams of a block, and report the new table counts to its two stripes."""
     parts = {each.kind: each.arrays() for each in bundles}
-    if not {Kind.REPEATED, Kind.APPETITES, Kind.WEIGHTS} <= parts.keys():
+    if Kind.REPEATED not in parts:
         return
-    (cells, counts), (appetites,), (weights,) = parts[Kind.REPEATED], parts[Kind.APPETITES], parts[Kind.WEIGHTS]
+    (gaps, counts), (appetites,), (weights,) = parts[Kind.REPEATED], parts[Kind.APPETITES], parts[Kind.WEIGHTS]
+    cells = np.cumsum(gaps)
     contexts, words = np.divmod(cells, max(len(weights), 1))
     rates = appetites[contexts] * (weights[words].astype(np.float64) / total_weight)
     tables = setup.contexts.draw_tables(counts, rates, setup.random(Kind.TABLES, sweep, block))
-    yield bundle(block, Kind.TABLES, {"tables": tables}, sweep)
+    yield bundle(block, Kind.TABLES, tables, number=sweep)
     yield from _margins(setup, block, Kind.REPEATED_MARGINS, (len(appetites), len(weights)), cells, tables)
 
 
@@ -201,114 +242,109 @@ def emit_tokens(
     setup: Setup, spare_keys: Mapping[int, range], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each token, with its context and document, to its block or to one of that block's copies."""
-    for turn, batch in enumerate(text_batches(batches, _TEXT_BYTES), TaskContext.get().partitionId()):
-        tokens = _Tokens(batch["text"], setup.stripes)
-        owners = np.repeat(np.arange(len(batch), dtype=np.int32), tokens.sizes)
-        for block, own, columns in tokens.by_block(tokens.contexts, tokens.words):
-            keys = [block, *spare_keys.get(block, ())]
-            yield bundle(keys[turn % len(keys)], Kind.STREAM, {**columns, "doc_id": batch["doc_id"].take(owners[own])})
+    sender = TaskContext.get().partitionId()
+    for turn, batch in enumerate(text_batches(batches, _TEXT_BYTES), sender):
+        tokens, doc_ids = _Tokens(batch["text"], setup.stripes), batch["doc_id"].to_numpy()
+        for block, contexts, words, texts in tokens.by_block():
+            keys, (distinct, owners) = [block, *spare_keys.get(block, ())], _dictionary(texts)
+            arrays = *tokens.spell(contexts, words), doc_ids[distinct], owners
+            yield bundle(keys[turn % len(keys)], Kind.STREAM, *arrays, number=sender)
 
 
 def score_block(setup: Setup, totals: Totals, key: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
-    """Score the tokens that were sent to a block, and add them up by document."""
-    parts, stream = _model_and_stream(bundles)
-    predictor = _Predictor(setup, totals, parts)
-    for table in _in_portions(stream, _PAIR):
-        counts, chances = predictor.predict(table["context"], table["word"])
-        docs = table["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        owners = docs.indices.to_numpy()
-        yield pa.record_batch(
-            {
-                "doc_id": docs.dictionary,
-                "n_tokens": np.bincount(owners),
-                "n_known": np.bincount(owners, counts > 0).astype(np.int64),
-                "base_score": np.bincount(owners, np.log10((counts + 1) / (totals.tokens + totals.types + 1))),
-                "score": np.bincount(owners, np.log10(chances)),
-            }
-        )
+    """Score the tokens that were sent to a block. Their sums by document go to one task for each sender."""
+    block = _Block(bundles)
+    predictor = _Predictor(setup, totals, block)
+    base = np.log10((np.append(block.word_counts, 0) + 1) / (totals.tokens + totals.types + 1))
+    for each in block.stream:
+        *spelled, doc_ids, owners = each.arrays()
+        contexts, words = block.places(spelled)
+        counts = np.bincount(owners), np.bincount(owners[words >= 0], minlength=len(doc_ids))
+        scores = np.bincount(owners, base.take(words)), np.bincount(owners, np.log10(predictor.predict(contexts, words)))
+        yield bundle(each.number % setup.blocks, Kind.STREAM, doc_ids, *counts, *scores, number=each.number)
 
 
-class _Predictor:
-    """One block of the model. Each array ends with an entry for what is unknown, which the place -1 selects."""
+def add_up_scores(key: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
+    """One row per document of each sender, from the sums of all blocks."""
+    for _, own in groupby(bundles, attrgetter("number")):
+        yield pa.record_batch(_add_up(each.arrays() for each in own), list(SCORE_COLUMNS))
 
-    def __init__(self, setup: Setup, totals: Totals, parts: Mapping[int, list[Bundle]]) -> None:
-        prior, parent = setup.contexts, setup.parent
 
-        def columns(kind: Kind, width: int, sample: int = 0) -> list[np.ndarray]:
-            return parts[kind][sample].arrays() if parts[kind] else [np.zeros(0, np.int64)] * width
+class _Predictor:
+    """One block of the model. Each array ends with an entry for what is unknown, which the place -1 selects."""
 
+    def __init__(self, setup: Setup, totals: Totals, block: _Block) -> None:
+        prior, parent, samples = setup.contexts, setup.parent, len(totals.parent_sizes)
+        self._width = len(block.words)
         # Each token is the context of the next, and the boundary closes the circle, so the two counts are the same.
-        self._contexts, customers = _vocabulary(parts[Kind.VOCABULARY])
-        self._words, self._counts = _vocabulary(parts[Kind.DISH_VOCABULARY])
-        self._normalisers = prior.strength + customers
-        self._samples = []
-        repeated, counts = columns(Kind.REPEATED, 2)
+        self._normalisers = prior.strength + np.append(block.context_counts, 0)
+        self._new_table = np.zeros((len(block.contexts) + 1, samples))
+        self._parent = np.zeros((len(block.words) + 1, samples))
+        gaps, counts = block.arrays(Kind.REPEATED, 2)
         discounted = counts.astype(np.float64)
         for sample, (parent_customers, parent_tables) in enumerate(totals.parent_sizes):
-            seated, tables = (np.append(each, 0) for each in columns(Kind.PARENT_SEATING, 2, sample))
+            seated, tables = (np.append(each, 0) for each in block.arrays(Kind.PARENT_SEATING, 2, sample))
             weights = seated - parent.discount * tables + parent.new_table(parent_tables) / (totals.types + 1)
-            new_table = prior.new_table(np.append(columns(Kind.CONTEXT_TABLES, 1, sample)[0], 0))
-            self._samples.append((new_table, weights / (parent.strength + parent_customers)))
-            discounted -= prior.discount * columns(Kind.TABLES, 1, sample)[0] / len(totals.parent_sizes)
+            self._parent[:, sample] = weights / (parent.strength + parent_customers)
+            self._new_table[:, sample] = prior.new_table(np.append(*block.arrays(Kind.CONTEXT_TABLES, 1, sample), 0))
+            discounted -= prior.discount * block.arrays(Kind.TABLES, 1, sample)[0] / samples
 
-        single = np.append(columns(Kind.SINGLE, 1)[0], np.iinfo(np.int64).max)
+        single, repeated = np.cumsum(*block.arrays(Kind.SINGLE, 1)), np.cumsum(gaps)
         among = np.searchsorted(single, repeated)
         self._cells = np.insert(single, among, repeated)
-        self._discounted = np.insert(np.full(len(single), 1 - prior.discount), among, discounted)
+        self._discounted = np.append(np.insert(np.full(len(single), 1 - prior.discount), among, discounted), 0)
 
-    def predict(self, contexts: pa.ChunkedArray, words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's training count, and its predictive probability after its context, averaged over the seatings."""
-        contexts, words = _places(contexts, self._contexts), _places(words, self._words)
-        cells = np.where((contexts < 0) | (words < 0), -1, contexts * len(self._words) + words)
-        at = np.searchsorted(self._cells, cells)
-        joins = np.where(self._cells[at] == cells, self._discounted[at], 0)
-        opens = sum(new_table[contexts] * parent[words] for new_table, parent in self._samples) / len(self._samples)
-        return self._counts[words], (joins + opens) / self._normalisers[contexts]
+    def predict(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each word's predictive probability after its context, averaged over the seatings."""
+        cells = np.where((contexts < 0) | (words < 0), -1, contexts * self._width + words)
+        joins = self._discounted.take(_find(cells, self._cells))
+        opens = np.einsum("ij,ij->i", self._new_table.take(contexts, axis=0), self._parent.take(words, axis=0))
+        return (joins + opens / self._parent.shape[1]) / self._normalisers.take(contexts)
 
 
-def _model_and_stream(bundles: Iterator[Bundle]) -> tuple[dict[int, list[Bundle]], Iterable[Bundle]]:
-    """The bundles before the stream, by kind, and the stream itself, which is still unread."""
-    parts = defaultdict(list)
-    for each in bundles:
-        if each.kind == Kind.STREAM:
-            return parts, chain([each], bundles)
-        parts[each.kind].append(each)
-    return parts, ()
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1]))
+
+
+def _dictionary(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of numbers from a narrow range, and which of them each is. Unlike a sort, it is linear."""
+    lowest = numbers.min()
+    is_used = np.bincount(numbers - lowest) > 0
+    return lowest + np.flatnonzero(is_used), (np.cumsum(is_used) - 1).take(numbers - lowest)
 
 
-def _in_portions(stream: Iterable[Bundle], dictionaries: Sequence[str] = ()) -> Iterator[pa.Table]:
-    """The rows of a stream of any length, a bounded portion at a time."""
-    tables, size = [], 0
-    for each in stream:
-        tables.append(each.table(dictionaries))
-        size += max(each.payload.size, 4 * len(tables[-1]))
-        if size >= _PAYLOAD_BYTES:
-            yield pa.concat_tables(tables)
-            tables, size = [], 0
-    if tables:
-        yield pa.concat_tables(tables)
+def _find(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each value in the sorted array ``known``, or -1."""
+    if not len(known):
+        return np.full(len(values), -1)
+    places = np.searchsorted(known, values)
+    return np.where(known.take(places, mode="clip") == values, places, -1)
 
 
-def _vocabulary(found: Sequence[Bundle]) -> tuple[pa.Array, np.ndarray]:
-    """A stripe's words, and their counts followed by a 0. A stripe into which no word fell has no bundle."""
-    if not found:
-        return pa.array([], pa.string()), np.zeros(1, np.int64)
-    words, counts = found[0].table().columns
-    return words.combine_chunks(), np.append(counts.to_numpy(), 0)
+def _add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    """Sorted distinct keys and their sums, from a stream of keys and values. Memory follows the distinct keys."""
 
+    def merged(pending: list[list[np.ndarray]]) -> list[np.ndarray]:
+        keys, *values = map(np.concatenate, zip(*pending, strict=True))
+        pending.clear()
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys := keys[order])
+        return [keys[starts], *(np.add.reduceat(own[order], starts) for own in values)]
 
-def _places(words: pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
-    """The place of each dictionary-encoded word in ``vocabulary``, or -1."""
-    distinct = pa.chunked_array([chunk.dictionary for chunk in words.chunks], vocabulary.type)
-    places = pc.index_in(distinct, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-    by_chunk = np.split(places, np.cumsum([len(chunk) for chunk in distinct.chunks])[:-1])
-    return np.concatenate([own[chunk.indices.to_numpy()] for own, chunk in zip(by_chunk, words.chunks, strict=True)])
+    pending, waiting = [], 0
+    for part in parts:
+        pending.append(part)
+        waiting += len(part[0])
+        if waiting >= _ENTRIES_PER_MERGE:
+            pending, waiting = [merged(pending)], 0
+    return merged(pending)
 
 
 def _margins(
     setup: Setup, block: int, kind: Kind, shape: tuple[int, int], cells: np.ndarray, tables: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
-    """A block's tables, one per cell unless given, added up by context and by word for its two stripes."""
-    sides = zip(_PAIR, divmod(block, setup.stripes), np.divmod(cells, max(shape[1], 1)), shape, strict=True)
-    for side, stripe, places, size in sides:
-        yield bundle(stripe, kind, {side: np.bincount(places, tables, size).astype(np.int64)})
+    """A block's tables, one per cell unless given, added up by context and by dish for its two stripes."""
+    stripes, places = divmod(block, setup.stripes), np.divmod(cells, max(shape[_DISH], 1))
+    for side in (_CONTEXT, _DISH):
+        yield bundle(stripes[side], kind, np.bincount(places[side], tables, shape[side]).astype(np.int64), number=side)
