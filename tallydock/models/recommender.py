@@ -1,8 +1,12 @@
-"""Item-to-item product suggestions.
+"""Product suggestions from what customers of a like taste have bought.
 
-Two products are related when customers first bought them close together. A customer is offered the products most
-strongly related to their own, and then the most popular ones. Every step costs a fixed amount per product that a
-customer has bought: no history is paired with itself, and no customer is scored against the whole catalogue.
+Every customer starts with a random vector. Products take the mean of their buyers' vectors and customers that of their
+products, twice over, so that overlapping histories end up close together (Chen et al., "Fast and Accurate Network
+Embeddings via Very Sparse Random Projection", 2019). K-means groups the customers by those tastes, and a product's
+score is its smoothed number of buyers in the group.
+
+Every step costs a fixed amount per product that a customer has bought, and uses all of them: no history is paired with
+itself or cut, and no customer is scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -10,22 +14,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallydock.freight.sales import sales
 from tallydock.operators.joins import lookup, matching, union_all
 from tallydock.operators.ordering import number_rows, top_per_group
-from tallydock.runtime import materialize, side_by_side
+from tallydock.runtime import materialize, spread
 
 _PAIR = ["customer_id", "product_id"]
-
-# A longer history is handled as several shorter ones, each in a task of its own.
-_PRODUCTS_PER_SHARD = 50_000
-
-# Scores are added up in whole billionths, so that the order of addition cannot change a ranking.
-_POINTS = 10**9
+_AXES = [f"axis_{number}" for number in range(32)]
+_EVERYONE = -1
+_CUSTOMERS_PER_GROUP = 16
+# A group's shares are pulled towards everyone's as if it had so many more, average, members.
+_AVERAGE_MEMBERS = 5
+_RANKS_PER_ROW = 50_000
 
 
 def first_purchases(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -33,74 +38,88 @@ def first_purchases(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return sales(order_items, orders).groupBy(*_PAIR).agg(F.min("order_date").alias("first_day"))
 
 
-def _history_sizes(history: DataFrame) -> DataFrame:
-    sizes = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    return sizes.withColumn("shards", F.ceil(F.col("owned") / _PRODUCTS_PER_SHARD))
+def tastes(history: DataFrame, rounds: int = 2) -> DataFrame:
+    """Each customer's number of ``owned`` products, and a unit vector that is close to those of similar histories."""
+
+    def pooled(vectors: DataFrame, source: str, target: str) -> DataFrame:
+        # Whole billionths add up to the same in any order.
+        sums = [F.expr(f"sum(bigint({axis} * 1e9)) / 1e9 AS {axis}") for axis in _AXES]
+        summed = lookup(history, vectors, [source], "inner").groupBy(target).agg(F.count("*").alias("owned"), *sums)
+        length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}), 1e-9)"
+        return summed.withColumn("length", F.expr(length)).selectExpr(
+            target, "owned", *(f"{axis} / length AS {axis}" for axis in _AXES)
+        )
+
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    customers = customers.selectExpr("*", *(f"sign(xxhash64(customer_id, '{axis}')) AS {axis}" for axis in _AXES))
+    for _ in range(rounds):
+        # What all customers have in common would drown the differences, and a long history says less per product.
+        means = customers.selectExpr(*(f"zeroifnull(round(avg({axis}), 6))" for axis in _AXES)).first()
+        centred = [f"({axis} - {mean}) / sqrt(owned) AS {axis}" for axis, mean in zip(_AXES, means)]
+        products = pooled(customers.selectExpr("customer_id", *centred), *_PAIR)
+        customers = materialize(pooled(products, *reversed(_PAIR)), "tastes")
+    return customers
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A model fitted to ``history``: each product's rank by number of buyers, and its related products."""
+    """A model fitted to ``history``: each customer's ``taste_group``, and every group's ranking of its products."""
 
     history: DataFrame
-    popularity: DataFrame
-    related: DataFrame
+    customers: DataFrame
+    rankings: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, context: int = 4, neighbours: int = 10) -> Recommender:
-        """Relate each product to the ``neighbours`` most often bought within ``context`` purchases of it."""
-        buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-        sharded = lookup(history, _history_sizes(history), ["customer_id"], "inner")
-        in_turn = Window.partitionBy("customer_id", F.pmod(F.xxhash64("product_id"), "shards")).orderBy(
-            "first_day", F.xxhash64(*_PAIR)
-        )
-        nearby = F.array(*(F.lead("product_id", step).over(in_turn) for step in range(-context, context + 1) if step))
-        together = (
-            sharded.withColumn("nearby", nearby)
-            .select("product_id", F.explode(F.array_compact("nearby")).alias("related_id"))
-            .groupBy("product_id", "related_id")
-            .count()
-        )
-        strongest = top_per_group(together, ["product_id"], [F.desc("count"), "related_id"], neighbours, "place")
-        weighted = strongest.join(buyers, "product_id").selectExpr(
-            "product_id", "related_id", f"ceil(count / buyers * {_POINTS}) AS points"
-        )
-        popularity, related = side_by_side(
-            history.sparkSession,
-            lambda: number_rows(buyers.selectExpr("-buyers AS rarity", "product_id"), "rank"),
-            lambda: materialize(weighted, "related"),
-        )
-        return cls(history, popularity, related)
+    def fit(cls, history: DataFrame, groups: int = 256) -> Recommender:
+        """Learn up to ``groups`` taste groups; fewer where there are too few customers to fill them."""
+        customers = tastes(history)
+        total = customers.count()
+        if (groups := min(groups, total // _CUSTOMERS_PER_GROUP)) > 1:
+            points = customers.withColumn("features", array_to_vector(F.array(*_AXES)))
+            means = KMeans(k=groups, initMode="random", maxIter=10, seed=0, predictionCol="taste_group")
+            grouped = means.fit(spread(points, "customer_id").sortWithinPartitions("customer_id")).transform(points)
+        else:
+            grouped = customers.withColumn("taste_group", F.lit(0))
+        customers = materialize(grouped.select("customer_id", "owned", "taste_group"), "taste-groups")
+        return cls(history, customers, _rank_products(history, customers, total))
 
-    def _popular(self, size: int) -> DataFrame:
-        """For each customer, enough of the most popular products that ``size`` of them must be new to them."""
-        shards = _history_sizes(self.history).selectExpr("*", "explode(sequence(1, shards)) AS shard")
-        ranks = shards.repartition("customer_id", "shard").selectExpr(
-            "customer_id", f"explode(sequence(shard, owned + {size}, shards)) AS rank"
-        )
-        return lookup(ranks, self.popularity, ["rank"], "inner").selectExpr(*_PAIR, "0L AS points", "rank")
+    def suggest(self, size: int = 10) -> DataFrame:
+        """Each customer's ``size`` best products among those that they have not bought, or all if fewer."""
+        return self._best(size, f"array(taste_group, {_EVERYONE})")
 
-    def _best(self, votes: DataFrame, size: int) -> DataFrame:
-        owned = self.history.select(*_PAIR, F.lit(True).alias("owned"))
-        scored = (
-            votes.unionByName(owned, allowMissingColumns=True)
+    def suggest_popular(self, size: int = 10) -> DataFrame:
+        """The baseline: the products with the most buyers among those that each customer has not bought."""
+        return self._best(size, f"array({_EVERYONE})")
+
+    def _best(self, size: int, rankings: str) -> DataFrame:
+        """Of a ranking's first ``owned + size`` products at least ``size`` are new, so reading those is exact."""
+        stretches = self.customers.withColumn("ranking", F.explode(F.expr(rankings)))
+        stretches = stretches.selectExpr("*", f"explode(sequence(1, owned + {size}, {_RANKS_PER_ROW})) AS start")
+        ranks = spread(stretches, "customer_id", "start").selectExpr(
+            "customer_id", "ranking", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, owned + {size}))) AS rank"
+        )
+        new = (
+            lookup(ranks, self.rankings, ["ranking", "rank"], "inner")
+            .unionByName(self.history.select(*_PAIR, F.lit(True).alias("is_owned")), allowMissingColumns=True)
             .groupBy(*_PAIR)
-            .agg((F.sum("points") / _POINTS).alias("score"), F.min("rank").alias("rank"), F.max("owned").alias("owned"))
-            .where(F.isnull("owned"))
+            .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+            .where(F.isnull("is_owned"))
         )
-        order = [F.desc("score"), F.asc_nulls_last("rank"), "product_id"]
-        best = top_per_group(scored, ["customer_id"], order, size, "list_position")
+        best = top_per_group(new, ["customer_id"], [F.desc("score"), "product_id"], size, "list_position")
         return best.select("customer_id", "list_position", "product_id", "score")
 
-    def suggest(self, size: int = 10) -> DataFrame:
-        """Each customer's ``size`` best products among those that they have not bought, or all if fewer."""
-        votes = lookup(self.history, self.related, ["product_id"], "inner")
-        votes = votes.selectExpr("customer_id", "related_id AS product_id", "points")
-        return self._best(votes.unionByName(self._popular(size), allowMissingColumns=True), size)
 
-    def suggest_popular(self, size: int = 10) -> DataFrame:
-        """The baseline: the products with the most buyers among those that each customer has not bought."""
-        return self._best(self._popular(size), size)
+def _rank_products(history: DataFrame, customers: DataFrame, total: int) -> DataFrame:
+    """Each group's products in order of their smoothed number of buyers. Everyone's ranking scores all the others."""
+    overall = history.groupBy("product_id").agg((F.count("*") * _AVERAGE_MEMBERS / max(total, 1)).alias("expected"))
+    in_groups = lookup(history, customers, ["customer_id"], "inner").groupBy("taste_group", "product_id").count()
+    scored = lookup(in_groups, overall, ["product_id"], "inner").selectExpr(
+        "taste_group AS ranking", "-(count + expected) AS shortfall", "product_id"
+    )
+    numbered = number_rows(scored.union(overall.selectExpr(str(_EVERYONE), "-expected", "product_id")), "number")
+    firsts = numbered.groupBy("ranking").agg(F.min("number").alias("first"))
+    ranked = lookup(numbered, firsts, ["ranking"], "inner")
+    return ranked.selectExpr("ranking", "number - first + 1 AS rank", "product_id", "-shortfall AS score")
 
 
 def split_purchases(orders: DataFrame, order_items: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

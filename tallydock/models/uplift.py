@@ -1,98 +1,123 @@
 """Estimating how many extra purchases an offer causes for each customer.
 
-Offers go out in waves, and in each wave only some customers get one. Comparing a customer's purchases after the
-waves with and without an offer cancels how much that customer buys anyway. This difference is noisy, so it is
-regressed on what is known about the customer. The estimate is causal as far as the choice of who gets an offer
-in a wave does not depend on what they were about to buy.
+Every receipt exposes its customer from its hour through the offer's duration. Their purchases in exposed hours are
+compared with what their own unexposed hours would predict, which cancels how much that customer buys anyway. Hours
+are weighed by how readily unexposed customers bought in them, which cancels busy and quiet times. The difference is
+noisy, so it is regressed on what is known about the customer. The estimate is causal as far as the choice of who gets
+an offer does not depend on what they were about to buy.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallydock.campaign.features import with_demographics
-from tallydock.campaign.tables import CAMPAIGN_HOURS, RECEIVED, TRANSACTION, is_type, once
-from tallydock.functions.hours import HOURS_PER_DAY, day_number
+from tallydock.campaign.tables import CAMPAIGN_HOURS, RECEIVED, TRANSACTION, VIEWED, is_type, once
 from tallydock.functions.numbers import count_sum
-from tallydock.operators.joins import flag_matching, union_all
+from tallydock.operators.joins import lookup, matching, union_all
 from tallydock.runtime import concurrently, materialize
 
-_CAMPAIGN_DAYS = CAMPAIGN_HOURS // HOURS_PER_DAY
-
-# A day is a wave if it has at least this share of the recipients of the busiest day.
-_WAVE_SHARE = 0.2
-
 _FEATURES = (
     "zeroifnull(ln(income / 50000))",
     "double(income IS NULL)",
     "zeroifnull((age - 45D) / 20)",
     "double(age IS NULL)",
-    "log1p(quiet_purchases)",
+    "ln(habit)",
+    "least((views + 1) / (receipts + 2), 1) - 0.5",
 )
 
 
-def _customer_days(offers: DataFrame, events: DataFrame) -> DataFrame:
-    in_campaign = events.where(is_type(RECEIVED, TRANSACTION) & F.col("time_hours").between(0, CAMPAIGN_HOURS - 1))
-    distinct = once(in_campaign, "customer_id", "offer_id", "event_type", "time_hours")
-    return (
-        flag_matching(distinct, offers, ["offer_id"], "is_known")
-        .groupBy("customer_id", day_number("time_hours").alias("day"))
+def _customer_hours(offers: DataFrame, events: DataFrame) -> DataFrame:
+    """Per customer and campaign hour with an event: the counts, and the hours from ``opens`` to ``until`` newly exposed.
+
+    An offer whose duration is unknown is taken to last as long as the median one. Purchases are dealt by id to two
+    independent halves, so that the one which describes a customer's habit is not also the control for their uplift.
+    """
+    usual = offers.agg(F.median("duration").cast("int")).first()[0] or 0
+    relevant = events.where(is_type(RECEIVED, VIEWED, TRANSACTION) & (F.col("time_hours") < CAMPAIGN_HOURS))
+    distinct = once(relevant, "customer_id", "offer_id", "event_type", "time_hours")
+    valid_for = F.when(is_type(RECEIVED), F.greatest(F.coalesce("duration", F.lit(usual)), F.lit(0))).otherwise(0)
+    hours = (
+        lookup(distinct, offers.select("offer_id", "duration"), ["offer_id"])
+        .withColumn("end", F.least(F.col("time_hours").cast("bigint") + valid_for + 1, F.lit(CAMPAIGN_HOURS)))
+        .where("end > 0")
+        .groupBy("customer_id", F.greatest("time_hours", F.lit(0)).alias("hour"))
         .agg(
-            F.bool_or(is_type(RECEIVED) & F.col("is_known")).alias("got_offer"),
+            F.max(F.when(is_type(RECEIVED), F.col("end").cast("int"))).alias("end"),
+            F.count_if(is_type(RECEIVED)).alias("receipts"),
+            F.count_if(is_type(VIEWED)).alias("views"),
             F.count_if(is_type(TRANSACTION)).alias("purchases"),
+            F.count_if(is_type(TRANSACTION) & (F.xxhash64("event_id") > 0)).alias("first_half"),
         )
     )
+    so_far = Window.partitionBy("customer_id").orderBy("hour")
+    earlier_end = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.withColumn("opens", F.greatest("hour", earlier_end)).withColumn("until", F.greatest("opens", "end"))
+    return hours.withColumn("is_exposed", F.col("until") > F.col("hour"))
 
 
-def observed_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame, horizon_days: int) -> DataFrame:
-    """Per customer, mean purchases in the ``horizon_days`` from a wave with an offer, less those from one without.
+def _traffic(hours: DataFrame, customers: int) -> list[float]:
+    """Before each hour, the running total of the share of unexposed customers who bought in an hour.
 
-    It is null unless the customer saw waves of both kinds. ``quiet_purchases`` are those outside all horizons.
+    It counts buyers, so a very busy shared card weighs no more than anyone. An hour with few unexposed customers leans
+    on the mean of all hours.
     """
-    days = materialize(_customer_days(offers, events), "days")
-    sent = dict(days.where("got_offer").groupBy("day").count().collect())
-    waves = [d for d, n in sent.items() if n >= _WAVE_SHARE * max(sent.values()) and d + horizon_days <= _CAMPAIGN_DAYS]
-    all_waves = F.lit(waves).cast("array<int>")
-    open_waves = F.filter(all_waves, lambda wave: (F.col("day") - wave).between(0, horizon_days - 1))
-    per_wave = (
-        days.withColumn("wave", F.explode_outer(open_waves))
-        .groupBy("customer_id", "wave")
-        .agg(F.expr("bool_or(got_offer AND day = wave) AS got_offer"), F.sum("purchases").alias("purchases"))
-    )
-    arms = per_wave.groupBy("customer_id").agg(
-        F.count_if("got_offer").cast("int").alias("waves_with_offer"),
-        count_sum(F.when(F.col("got_offer"), F.col("purchases"))).alias("with_offer"),
-        count_sum(F.when(~F.col("got_offer") & F.isnotnull("wave"), F.col("purchases"))).alias("without_offer"),
-        count_sum(F.when(F.isnull("wave"), F.col("purchases"))).alias("quiet_purchases"),
+    bought = "int(purchases > 0 AND NOT is_exposed)"
+    changes = hours.selectExpr(f"stack(3, opens, 1, 0, until, -1, 0, hour, 0, {bought}) AS (hour, exposed, buyers)")
+    found = {hour: figures for hour, *figures in changes.groupBy("hour").sum("exposed", "buyers").collect()}
+    steps, buyers = zip(*(found.get(hour, (0, 0)) for hour in range(CAMPAIGN_HOURS)))
+    unexposed = [customers - exposed for exposed in accumulate(steps)]
+    mean = (sum(buyers) + 1) / (sum(unexposed) + 1)
+    return list(accumulate(((own + 10 * mean) / (among + 10) for own, among in zip(buyers, unexposed)), initial=0.0))
+
+
+def observed_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame) -> DataFrame:
+    """Per customer, the purchases per receipt beyond those expected without an offer, and that figure's ``weight``.
+
+    It is null unless the customer had both exposed and unexposed hours. The weight is its inverse variance.
+    """
+    customers = customers.distinct()
+    hours = materialize(matching(_customer_hours(offers, events), customers, ["customer_id"]), "hours")
+    traffic = _traffic(hours, customers.count())
+    running = F.from_json(F.lit(str(traffic)), "array<double>")
+    exposed = F.col("is_exposed")
+    arms = hours.groupBy("customer_id").agg(
+        F.sum("receipts").alias("receipts"),
+        F.sum("views").alias("views"),
+        F.sum(F.col("until") - F.col("opens")).alias("exposed_hours"),
+        F.sum(F.get(running, "until") - F.get(running, "opens")).alias("exposed_traffic"),
+        count_sum(F.when(exposed, F.col("purchases"))).alias("exposed_purchases"),
+        count_sum(F.when(~exposed, F.col("purchases"))).alias("unexposed_purchases"),
+        count_sum(F.when(~exposed, F.col("first_half"))).alias("first_half"),
     )
+    quiet = F.when(F.col("exposed_hours") < CAMPAIGN_HOURS, traffic[-1] - F.col("exposed_traffic"))
+    scale = F.try_divide(2 * F.col("exposed_traffic"), quiet)
+    surplus = F.col("exposed_purchases") - scale * (F.col("unexposed_purchases") - F.col("first_half"))
+    variance = F.col("habit") * F.col("exposed_traffic") * (1 + scale)
     return (
-        with_demographics(customers.distinct())
+        with_demographics(customers)
         .join(arms, "customer_id", "left")
         .fillna(0, arms.columns[1:])
-        .withColumn("waves_without_offer", len(waves) - F.col("waves_with_offer"))
-        .withColumn(
-            "observed_uplift",
-            F.try_divide("with_offer", "waves_with_offer") - F.try_divide("without_offer", "waves_without_offer"),
-        )
+        .withColumn("habit", (F.col("first_half") + 1) / (F.zeroifnull(quiet) / 2 + 1))
+        .withColumn("observed_uplift", F.try_divide(surplus, "receipts"))
+        .withColumn("weight", F.col("receipts") ** 2 / (variance + 1))
     )
 
 
-def predict_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame, horizon_days: int = 3) -> DataFrame:
-    """Every customer's ``predicted_uplift``: the extra purchases within ``horizon_days`` of being sent an offer.
+def predict_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame) -> DataFrame:
+    """Every customer's ``predicted_uplift``: the extra purchases while an offer that they are sent is valid.
 
     Customers are split in two, and each half is scored by the model of the other, so that no prediction has
-    seen its own outcome. Weights are inverse variances, which keeps a very busy shared card from dominating.
+    seen its own outcome. The weights keep a very busy shared card from dominating.
     """
-    precision = "try_divide(waves_with_offer * waves_without_offer, waves_with_offer + waves_without_offer)"
-    rows = materialize(observed_uplift(customers, offers, events, horizon_days), "uplift").withColumns(
-        {
-            "features": array_to_vector(F.array(*map(F.expr, _FEATURES))),
-            "weight": F.expr(precision) / (F.col("quiet_purchases") + 1),
-            "half": F.xxhash64("customer_id") > 0,
-        }
+    rows = materialize(observed_uplift(customers, offers, events), "uplift").withColumns(
+        {"features": array_to_vector(F.array(*map(F.expr, _FEATURES))), "half": F.xxhash64("customer_id") > 0}
     )
     # Two opposite observations of an average customer keep the fit defined when there is nothing to learn from.
     prior = customers.sparkSession.range(-1, 2, 2, 1).select(
@@ -109,17 +134,18 @@ def predict_uplift(customers: DataFrame, offers: DataFrame, events: DataFrame, h
         return regression.fit(examples.unionByName(prior)).transform(rows.where(F.col("half") == half))
 
     scored = union_all(concurrently(customers.sparkSession, score, [False, True]))
-    waves = ["waves_with_offer", "waves_without_offer"]
-    return scored.select("customer_id", *waves, "observed_uplift", "predicted_uplift")
+    evidence = ["receipts", "exposed_hours", "exposed_purchases", "unexposed_purchases", "observed_uplift", "weight"]
+    return scored.select("customer_id", *evidence, "predicted_uplift")
 
 
 def evaluate(scores: DataFrame) -> dict[str, float | None]:
-    """The uplift observed among all customers, and among those predicted to be above and below the mean."""
+    """The weighted uplift observed among all customers, and among those predicted to be above and below the mean."""
     mean = scores.agg(F.avg("predicted_uplift")).first()[0]
     is_above = F.col("predicted_uplift") > F.lit(mean)
-    observed = scores.agg(
-        F.avg("observed_uplift").alias("observed"),
-        F.avg(F.when(is_above, F.col("observed_uplift"))).alias("observed_above_mean"),
-        F.avg(F.when(~is_above, F.col("observed_uplift"))).alias("observed_below_mean"),
-    )
-    return {"predicted": mean, **observed.first().asDict()}
+
+    def observed(among: Column) -> Column:
+        weight = F.when(among & F.isnotnull("observed_uplift"), F.col("weight"))
+        return F.try_divide(F.sum(weight * F.col("observed_uplift")), F.sum(weight))
+
+    groups = {"observed": F.lit(True), "observed_above_mean": is_above, "observed_below_mean": ~is_above}
+    return {"predicted": mean, **scores.agg(*(observed(own).alias(name) for name, own in groups.items())).first().asDict()}

@@ -68,11 +68,9 @@ def loyalty_segments(spark: SparkSession, data_dir: str, target: str | None = No
     return segmented.drop("point")
 
 
-def offer_uplift_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, horizon_days: int = 3
-) -> DataFrame:
+def offer_uplift_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate per customer the extra purchases that an offer causes, so that offers go to those whom they change."""
     store = open_store(spark, target)
-    scores = store.publish("uplift", uplift.predict_uplift(**read_campaign(spark, data_dir), horizon_days=horizon_days))
+    scores = store.publish("uplift", uplift.predict_uplift(**read_campaign(spark, data_dir)))
     store.report("uplift", uplift.evaluate(scores))
     return scores

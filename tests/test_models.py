@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallydock.campaign import tables as campaign
 from tallydock.campaign.tables import RECEIVED, TRANSACTION, read_campaign
 from tallydock.freight.tables import CUSTOMERS, ORDERS, SHIPMENTS, WAREHOUSES, read_stored
-from tallydock.models import completion, demand, lateness, segments, uplift
+from tallydock.models import completion, demand, lateness, recommender, segments, uplift
 from tallydock.plans import predictions
 from tallydock.plans.registry import expected_sql
 from tests.support import assert_same_rows, frame, open_duckdb, reopened
@@ -137,6 +137,13 @@ def test_recommendations(spark, folders, data, store):
         assert store.last_report("recommendations") == pytest.approx(expected)
 
 
+def test_a_very_large_history_is_used_whole(spark):
+    everything = spark.range(120_000).selectExpr("0L AS customer_id", "id AS product_id")
+    history = everything.union(frame(spark, [(1, 119_999), (1, 500_000), (2, 500_001), (2, 500_000)], everything.schema))
+    suggestions = recommender.Recommender.fit(history).suggest(2).orderBy("customer_id", "list_position").collect()
+    assert [row.product_id for row in suggestions] == [500_000, 500_001, 0, 1, 119_999, 0]
+
+
 def test_loyalty_segments(spark, folders, data, store):
     found = predictions.loyalty_segments(spark, folders[data], store.root)
     kinds = ("transaction", "offer viewed", "offer completed")
@@ -175,6 +182,25 @@ def test_uplift(spark, folders, data, store):
     if data == "large":
         report = store.last_report("uplift")
         assert report["observed_above_mean"] > 1.2 * report["observed_below_mean"] > 0
+        effect = "avg(purchases) FILTER (offer_id IS NOT NULL) - avg(purchases) FILTER (offer_id IS NULL)"
+        in_trial = rows.customer_id.map(dict(query(folders[data], f"SELECT customer_id, {effect} FROM offer_trial GROUP BY 1")))
+        is_above = rows.predicted_uplift > rows.predicted_uplift.median()
+        print("UPLIFT", report, in_trial[is_above].mean(), in_trial[~is_above].mean())
+        assert in_trial[is_above].mean() > 1.2 * in_trial[~is_above].mean() > 0
+
+
+def test_every_receipt_exposes_from_its_own_hour_for_its_own_duration(spark):
+    events = [(customer, 1, RECEIVED, 0) for customer in range(95)]
+    events += [(customer, 1, RECEIVED, 250) for customer in range(95, 100)]
+    events += [(99, None, TRANSACTION, hour) for hour in (249, 250, 260, 261)]
+    events += [(98, 2, RECEIVED, 255), (98, 1, RECEIVED, 256), (97, 2, RECEIVED, 718), (97, None, TRANSACTION, 719)]
+    observed = uplift.observed_uplift(
+        frame(spark, [(n, 40, 50_000) for n in range(101)], campaign.CUSTOMERS.schema),
+        frame(spark, [(1, "bogo", 5, 5, 10), (2, "bogo", 5, 5, 48)], campaign.OFFERS.schema),
+        frame(spark, [(n, *event) for n, event in enumerate(events)], campaign.EVENTS.schema),
+    )
+    found = observed.select("customer_id", "receipts", "exposed_hours", "exposed_purchases", "unexposed_purchases")
+    assert_same_rows(found.where("customer_id > 96"), [(97, 2, 13, 1, 0), (98, 3, 54, 0, 0), (99, 1, 11, 2, 2), (100, 0, 0, 0, 0)])
 
 
 def test_uplift_recovers_a_planted_effect_and_not_the_habit_of_buying(spark):
