@@ -23,6 +23,7 @@ from tallydock.operators import constraints
 from tallydock.operators.cleaning import strip_text
 from tallydock.operators.constraints import ALLOWED_VALUES, NOT_NULL, RANGE, TOO_LARGE, TOO_LONG, Rule
 from tallydock.operators.joins import flag_matching, lookup, union_all
+from tallydock.runtime import concurrently, materialize
 from tallydock.schema import LINE_NO, TableSpec
 from tallydock.sources.store import TableStore
 
@@ -88,6 +89,9 @@ def items_dated_apart(export: DataFrame) -> DataFrame:
 def audit_export(export: DataFrame) -> DataFrame:
     """Every constraint of the schema, with the number of the export's records that violate it. Nothing cascades."""
     tables = normalize(export)
+    # A parent is needed for its own audit and for each reference to it, and is split off only once.
+    parents = sorted({key.parent for spec in TABLES for key in spec.foreign_keys})
+    tables |= zip(parents, concurrently(export.sparkSession, lambda name: materialize(tables[name], name), parents))
 
     def of_table(spec: TableSpec) -> DataFrame:
         rows = tables[spec.name]

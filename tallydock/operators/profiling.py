@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 
@@ -12,8 +14,9 @@ from pyspark.sql.window import Window
 from tallydock.functions import text
 from tallydock.functions.numbers import count_sum, percentage
 from tallydock.operators.cleaning import count_copies, data_columns, text_columns
-from tallydock.operators.joins import lookup, union_all
-from tallydock.operators.ordering import first_per_key, sorted_head
+from tallydock.operators.joins import matching, union_all
+from tallydock.operators.ordering import sorted_head, top_per_group
+from tallydock.runtime import materialize, side_by_side
 from tallydock.schema import LINE_NO
 
 
@@ -29,8 +32,15 @@ def _with_zeros(counts: DataFrame, names: Sequence[str], label: str = "column_na
     return every_name.join(counts, label, "left").fillna(0)
 
 
-def _fingerprint(name: str) -> str:
-    return f"nvl2({name}, xxhash64({name}), NULL)"
+def _fingerprint(name: str, seed: int = 0) -> str:
+    return f"nvl2({name}, xxhash64({name}, {seed}), NULL)"
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with the columns and rows of a table, but not with their order or partitioning."""
+    cells = [F.xxhash64(name) for name in rows.columns]
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28, 0)"))).first()
+    return hashlib.sha256(f"{rows.dtypes} {count} {total}".encode()).hexdigest()
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,46 +145,68 @@ def label_distribution(rows: DataFrame, label: str, count: str) -> DataFrame:
     return groups.select(label, position.alias("list_position"), count)
 
 
-def dependencies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """For each id column and every other column, how many ids occur with more than one non-null value.
+def _with_text_codes(rows: DataFrame) -> DataFrame:
+    """The data columns, saved, with each text replaced by a number that is equal exactly when the texts are.
 
-    An id has several values exactly when its least and greatest differ, which needs constant space per id. Text
-    takes part as a 64-bit hash, which spares a sort of all rows. Hashes are compared only within one id, so each
-    conflict has a chance of 2^-64 of being missed, however large the table.
+    The number is a hash. The distinct texts are checked for a collision, and another seed is taken if there is one.
     """
-    columns = data_columns(rows)
-    hashed = rows.withColumns({name: F.expr(_fingerprint(name)) for name in text_columns(rows)})
-    keyed = hashed.select(F.posexplode(F.array(*ids)).alias("key_index", "key_value"), *columns)
-    varies = [F.expr(f"min({name}) != max({name}) AS {name}") for name in columns]
-    per_key = keyed.where(F.isnotnull("key_value")).groupBy("key_index", "key_value").agg(*varies)
-    totals = per_key.groupBy(F.get(F.lit(list(ids)), "key_index").alias("key_column")).agg(
-        F.count("*").alias("key_count"), *(F.expr(f"count_if({name}) AS {name}") for name in columns)
-    )
-    pairs = _with_zeros(totals, ids, "key_column").select(
-        "key_column", "key_count", _row_per_column(columns, lambda name: f"{name} AS conflicting_keys")
-    )
-    return pairs.where(F.col("key_column") != F.col("column_name")).selectExpr(
-        "key_column", "column_name", "key_count", "conflicting_keys", "conflicting_keys = 0 AS dependency_holds"
-    )
+    texts = text_columns(rows)
+    values = rows.select(F.posexplode(F.array(*texts).cast("array<string>")).alias("position", "value")).distinct()
 
+    def attempt(seed: int) -> DataFrame | None:
+        shared = values.groupBy("position", F.expr(_fingerprint("value", seed))).count().where("count > 1")
+        coded = rows.withColumns({name: F.expr(_fingerprint(name, seed)) for name in texts}).drop(LINE_NO)
+        is_exact, saved = side_by_side(rows.sparkSession, shared.isEmpty, lambda: materialize(coded, "coded"))
+        return saved if is_exact else None
 
-def conflicts(rows: DataFrame, record_id: str) -> DataFrame:
-    """Per non-null id and column, how later rows disagree with the id's first row. Null counts as a value.
+    return next(coded for coded in map(attempt, itertools.count()) if coded is not None)
 
-    Only the cells that differ from the first row are shuffled into the final aggregation.
+
+def dependencies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """For each id column and every other column, how many ids occur with more than one non-null value.
+
+    An id has several values exactly when its least and greatest differ, which needs constant space per id, and with
+    texts coded as numbers no sort. An id that occurs once cannot conflict, so where most do they are removed first.
     """
-    columns = [name for name in data_columns(rows) if name != record_id]
-    rows = rows.where(F.isnotnull(record_id)).withColumnRenamed(record_id, "record_id")
-    kept = first_per_key(rows, ["record_id"], LINE_NO, count="row_count").where("row_count > 1")
-    kept = kept.withColumnsRenamed({name: f"kept_{name}" for name in [LINE_NO, *columns]})
-    later = lookup(rows, kept, ["record_id"], "inner").where(F.col(LINE_NO) > F.col("kept_line_no"))
-    cell = _row_per_column(columns, lambda name: f"string({name}) AS value, {name} <=> kept_{name} AS agrees")
-    differing = later.select("record_id", "kept_line_no", LINE_NO, cell).where(~F.col("agrees"))
-    return differing.groupBy("record_id", "column_name").agg(
-        (F.count_distinct(F.struct("value")) + 1).alias("value_count"),
-        F.min("kept_line_no").alias("kept_line_no"),
-        F.min(LINE_NO).alias("conflict_line_no"),
-    )
+    columns, coded = data_columns(rows), _with_text_codes(rows)
+    cells = coded.select(_row_per_column(ids, lambda name: f"{name} AS key", "key_column")).dropna()
+    counts = materialize(cells.groupBy("key_column", "key").count(), "key-counts")
+    census = counts.groupBy("key_column").agg(F.count("*"), F.expr("2 * count_if(count = 1) > sum(count)"))
+    census = {name: figures for name, *figures in census.collect()}
+
+    def of_key(key: str) -> DataFrame:
+        key_count, mostly_single = census.get(key, (0, False))
+        repeated = counts.where((F.col("key_column") == key) & (F.col("count") > 1)).select(F.col("key").alias(key))
+        keyed = matching(coded, repeated, [key]) if mostly_single else coded.where(F.isnotnull(key))
+        others = [name for name in columns if name != key]
+        per_key = keyed.groupBy(key).agg(*(F.expr(f"min({name}) != max({name}) AS {name}") for name in others))
+        totals = per_key.selectExpr(*(f"count_if({name}) AS {name}" for name in others))
+        return totals.select(
+            F.lit(key).alias("key_column"),
+            _row_per_column(others, lambda name: f"{key_count}L AS key_count, {name} AS conflicting_keys"),
+        )
+
+    return union_all(map(of_key, ids)).withColumn("dependency_holds", F.col("conflicting_keys") == 0)
+
+
+def conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, non-null id and column, how later rows disagree with the id's first row. Null counts as a value.
+
+    The id is a table's first column. Each distinct value is reduced to its first line, and the two lowest of those are
+    the line that is kept and the first that conflicts with it.
+    """
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        record_id, *columns = data_columns(rows)
+        cell = _row_per_column(columns, lambda column: f"string({column}) AS value")
+        identity = F.lit(name).alias("table_name"), F.col(record_id).alias("record_id")
+        return rows.where(F.isnotnull(record_id)).select(*identity, LINE_NO, cell)
+
+    key = ["table_name", "record_id", "column_name"]
+    values = union_all(cells(*table) for table in tables.items()).groupBy(*key, "value").agg(F.min(LINE_NO).alias(LINE_NO))
+    counted = values.groupBy(*key).agg(F.count("*").alias("value_count"), F.min(LINE_NO).alias("kept_line_no"))
+    second = top_per_group(values, key, [LINE_NO], 2, "place").where("place = 2")
+    return counted.where("value_count > 1").join(second.select(*key, F.col(LINE_NO).alias("conflict_line_no")), key)
 
 
 def approx_cardinalities(rows: DataFrame, standard_error: float = 0.01) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from tallydock.plans import campaign_reports, export_profiling, freight_checks, freight_reports
 from tallydock.plans.registry import jobs
+from tests.support import final_plan
 
 READ_ONLY = {module.__name__ for module in (campaign_reports, export_profiling, freight_checks, freight_reports)}
 SAVING_STEPS = {"frequent_product_sets", "customer_duplicate_clusters", "offer_path_attribution", "surrogate_key"}
@@ -43,3 +44,9 @@ def test_no_report_needs_a_broadcast_a_cross_join_or_python(shuffling, folders,
 )
 def test_work_is_cut_down_before_the_shuffle(shuffling, folders, name, expected):
     assert expected in plan_of(shuffling, name, folders["small"])
+
+
+@pytest.mark.parametrize(("name", "scans"), [("constraint_audit", 2), ("entity_conflicts", 7), ("profile_dependencies", 0)])
+def test_the_export_is_not_scanned_again_for_each_use(shuffling, folders, name, scans):
+    shuffling.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    assert final_plan(jobs()[name](shuffling, folders["small"])).count("order_export.parquet") == scans
