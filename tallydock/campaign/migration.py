@@ -16,7 +16,7 @@ from tallydock.functions.numbers import count_sum
 from tallydock.operators.admission import accepted, refused
 from tallydock.operators.constraints import IntegrityError, tally_key
 from tallydock.operators.joins import union_all
-from tallydock.runtime import concurrently, persisted, side_by_side
+from tallydock.runtime import persisted, side_by_side
 from tallydock.sources import catalog
 from tallydock.sources.store import TableStore
 
@@ -56,15 +56,9 @@ def migrate(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
 
 
 def register(store: TableStore, namespace: str) -> None:
-    """After ``migrate``, put the tables and offer reports into the catalog, where they outlast the session.
-
-    The reports are saved as they stand, which holds until the next migration changes the tables.
-    """
-    spark, reports = store.spark, (views.SUMMARY, views.LEADERBOARD, views.INFLUENCE)
-    store.commit(*concurrently(spark, lambda name: store.stage(name, spark.table(name)), reports))
-    catalog.create_namespace(store, namespace)
-    for name in (*(spec.name for spec in TABLES), *reports):
-        catalog.register_table(store, namespace, name)
+    """Put the tables and offer reports into the catalog, where they outlast the session and follow every change."""
+    catalog.register(store, namespace, [spec.name for spec in TABLES if spec.name in store])
+    views.define_reports(store.spark, namespace)
 
 
 def _require_primary_keys(tables: Mapping[str, DataFrame]) -> None:

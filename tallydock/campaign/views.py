@@ -1,10 +1,17 @@
-"""The offer reports as views, for people who work in SQL. Publishing again replaces them."""
+"""The offer reports as views, for people who work in SQL. Publishing again replaces them.
+
+``publish_funnel`` and ``publish_influence`` work on any DataFrames and last for the session. ``define_reports`` works on
+registered tables and lasts as long as the catalog.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.campaign import attribution, funnel
+from tallydock.campaign.tables import COMPLETED, INFORMATIONAL, RECEIVED, TRANSACTION, VIEWED
+from tallydock.functions.numbers import ratio_sql
+from tallydock.sources.catalog import define_view, qualified
 
 SUMMARY = "vw_offer_summary"
 LEADERBOARD = "vw_top_offers"
@@ -12,17 +19,70 @@ PREVIEW = "vw_top_offers_preview"
 INFLUENCE = "vw_informational_offer_influence"
 
 # The ranking sorts one row per offer in the catalogue, however many events there are.
-_LEADERBOARD_QUERY = f"""
+_LEADERBOARD_QUERY = """
     SELECT bigint(row_number() OVER (ORDER BY completion_rate_pct DESC NULLS LAST, offer_id)) AS offer_rank,
            * EXCEPT (difficulty, reward, duration, total_viewed)
-    FROM {SUMMARY}
+    FROM {summary}
+"""
+
+_SUMMARY_QUERY = f"""
+    WITH steps AS (
+        SELECT DISTINCT event_id, offer_id, event_type
+        FROM {{namespace}}.events
+        WHERE event_type IN ('{RECEIVED}', '{VIEWED}', '{COMPLETED}')
+    ), counts AS (
+        SELECT offer_id, count_if(event_type = '{RECEIVED}') AS received, count_if(event_type = '{VIEWED}') AS viewed,
+               count_if(event_type = '{COMPLETED}') AS completed
+        FROM steps
+        GROUP BY offer_id
+    )
+    SELECT offer_id, offer_type, difficulty, reward, duration, zeroifnull(received) AS total_received,
+           zeroifnull(viewed) AS total_viewed, zeroifnull(completed) AS total_completed,
+           {ratio_sql("completed", "received", 100)} AS completion_rate_pct
+    FROM {{namespace}}.offers LEFT JOIN counts USING (offer_id)
 """
 
+# Both sides are reduced to a row per customer and hour, and each window ends where the offer's next one starts.
+_INFLUENCE_QUERY = f"""
+    WITH hours AS (
+        SELECT event_type, if(event_type = '{VIEWED}', offer_id, NULL) AS offer_id, customer_id,
+               bigint(time_hours) AS hour, count(DISTINCT event_id) AS events
+        FROM {{namespace}}.events
+        WHERE event_type IN ('{VIEWED}', '{TRANSACTION}')
+        GROUP BY ALL
+    ), windows AS (
+        SELECT offer_id, offer_type, duration, customer_id, hour, events AS views,
+               least(hour + duration, lead(hour) OVER (PARTITION BY offer_id, customer_id ORDER BY hour) - 1) AS last_hour
+        FROM hours JOIN {{namespace}}.offers USING (offer_id)
+        WHERE event_type = '{VIEWED}' AND offer_type = '{INFORMATIONAL}'
+    ), covered AS (
+        SELECT w.offer_id, w.offer_type, w.duration, w.customer_id, w.hour, w.views, sum(p.events) AS purchases
+        FROM windows w
+        LEFT JOIN hours p ON p.event_type = '{TRANSACTION}' AND p.customer_id = w.customer_id
+            AND w.duration IS NOT NULL AND p.hour BETWEEN w.hour AND w.last_hour
+        GROUP BY ALL
+    ), totals AS (
+        SELECT offer_id, offer_type, duration AS offer_duration_hours, sum(views) AS total_viewed,
+               zeroifnull(sum(purchases)) AS influenced_transactions
+        FROM covered
+        GROUP BY ALL
+    )
+    SELECT *, {ratio_sql("influenced_transactions", "total_viewed")} AS transactions_per_view FROM totals
+"""
+
+
+def define_reports(spark: SparkSession, namespace: str) -> None:
+    """Publish the three reports over ``offers`` and ``events`` in ``namespace``. They hold no rows of their own."""
+    define_view(spark, namespace, SUMMARY, _SUMMARY_QUERY.format(namespace=qualified(namespace)))
+    define_view(spark, namespace, LEADERBOARD, _LEADERBOARD_QUERY.format(summary=qualified(namespace, SUMMARY)))
+    define_view(spark, namespace, INFLUENCE, _INFLUENCE_QUERY.format(namespace=qualified(namespace)))
+
 
 def publish_funnel(offers: DataFrame, events: DataFrame) -> None:
     """Publish the offer summary, the leaderboard as a view on it, and the leaderboard's first ten places."""
     funnel.summary(offers, events).createOrReplaceTempView(SUMMARY)
-    offers.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LEADERBOARD} AS {_LEADERBOARD_QUERY}")
+    leaderboard = _LEADERBOARD_QUERY.format(summary=SUMMARY)
+    offers.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LEADERBOARD} AS {leaderboard}")
     preview(offers.sparkSession).createOrReplaceTempView(PREVIEW)
 
 

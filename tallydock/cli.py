@@ -22,11 +22,13 @@ from tallydock.operators.constraints import IntegrityError
 from tallydock.plans.registry import jobs
 from tallydock.session import build_session
 from tallydock.sources.csv import read_csv
+from tallydock.sources.jdbc import SETTING_PREFIX, configured_database
 from tallydock.sources.store import TableStore
 from tallydock.streaming import campaign, freight
-from tallydock.streaming.source import line_stream, parquet_stream
+from tallydock.streaming.source import parquet_stream
 
-_OPTION_TYPES = {"int": int, "str": str, "str | None": str, "date": date.fromisoformat}
+_OPTION_TYPES = {"int": int, "str": str, "date": date.fromisoformat}
+_OPTION_TYPES |= {f"{name} | None": parse for name, parse in _OPTION_TYPES.items()}
 _STREAMS = ("csv", "entities", "shipments", "events", "offer-summary", "offer-influence", "activity")
 
 
@@ -45,7 +47,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         load.load_files_strictly(read_csv(spark, args.input, layout), store, rules)
         load.batch_outcomes(store).show(100, truncate=False)
         return 0 if store.read(load.BATCHES).where("NOT accepted").isEmpty() else 1
-    ingest.load_csv(args.input, store, rules, layout, args.mode, args.namespace, args.load_id, args.strict)
+    if args.mode != "database":
+        ingest.load_csv(args.input, store, rules, layout, args.mode, args.namespace, args.load_id, args.strict)
+    elif database := configured_database(spark):
+        ingest.load_csv_to_database(args.input, store, database, rules, layout, args.strict)
+    else:
+        raise SystemExit(f"--mode database needs the setting {SETTING_PREFIX}url")
     warehouse.partition_totals(store).orderBy("table_name", "partition_name").show(100, truncate=False)
     return 0
 
@@ -61,7 +68,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     sink = {"store": TableStore(spark, args.target), "interval": args.interval}
     if args.stream == "csv":
-        return freight.ingest_csv(line_stream(spark, args.input), **sink)
+        return freight.ingest_csv(args.input, **sink)
     if args.stream in ("entities", "shipments"):
         job = freight.split_entities if args.stream == "entities" else freight.track_shipments
         return job(parquet_stream(spark, args.input, EXPORT_SCHEMA), **sink)
@@ -107,9 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("target", help="folder of the warehouse")
     loading.add_argument(
         "--mode",
-        choices=[*ingest.MODES, "per-file"],
+        choices=[*ingest.MODES, "per-file", "database"],
         default="replace",
-        help="how the export meets the warehouse; per-file loads each file on its own, all or nothing",
+        help="how the export meets the warehouse; per-file loads each file on its own, all or nothing; "
+        "database replaces it and goes on into a JDBC database that enforces the references",
     )
     loading.add_argument("--strict", action="store_true", help="fail on a bad line or record, changing no table")
     loading.add_argument("--title-case", nargs="*", default=STANDARD_RULES.title_cased, metavar="COLUMN")

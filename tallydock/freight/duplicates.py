@@ -1,14 +1,23 @@
-"""Finding customers who were registered more than once."""
+"""Finding and merging customers who were registered more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.freight import warehouse
 from tallydock.freight.export import NO_EMAIL
+from tallydock.freight.tables import CUSTOMERS, ORDERS
 from tallydock.functions.text import match_key
 from tallydock.operators.components import clusters_by_shared_keys
+from tallydock.operators.joins import lookup, matching, not_matching
 from tallydock.operators.similarity import pairs_within_two_edits
+from tallydock.runtime import materialize, side_by_side
+from tallydock.sources.store import TableStore, TableVersion
+
+MERGED_CUSTOMERS = "merged_customers"
+
+_CUSTOMER = [CUSTOMERS.id]
 
 
 def near_duplicates(customers: DataFrame) -> DataFrame:
@@ -33,3 +42,52 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
         match_key("customer_city").alias("city"),
     )
     return clusters_by_shared_keys(keys, [["email"], ["name", "city"]]).withColumnRenamed("id", "customer_id")
+
+
+def merge_customers(store: TableStore) -> None:
+    """Reduce each cluster of a warehouse's customers to its lowest id, and hand the others' orders to that survivor.
+
+    The removed records are kept in ``merged_customers`` with their ``survivor_id`` and the number of ``moved_orders``.
+    All three tables change in one commit, so no order ever refers to a removed customer. A second run changes nothing.
+    """
+    clusters = duplicate_clusters(store.read(CUSTOMERS.name)).where("customer_id != cluster_id")
+    removed = materialize(clusters.selectExpr("customer_id", "cluster_id AS survivor_id"), "removed-customers")
+    if not (removals := removed.count()):
+        return
+
+    def split(name: str) -> tuple[TableVersion, DataFrame]:
+        untouched, touched = store.split(store.version(name), lambda rows: matching(rows, removed, _CUSTOMER))
+        return untouched, store.scan(touched)
+
+    before, (other_orders, orders), (other_customers, customers) = side_by_side(
+        store.spark,
+        lambda: warehouse.count_rows(store, map(store.version, (ORDERS.name, CUSTOMERS.name))),
+        lambda: split(ORDERS.name),
+        lambda: split(CUSTOMERS.name),
+    )
+    handed_over = lookup(orders, removed, _CUSTOMER).withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+    order_counts = orders.groupBy(*_CUSTOMER).agg(F.count("*").alias("moved_orders"))
+    log = customers.join(removed, _CUSTOMER).join(order_counts, _CUSTOMER, "left").fillna(0, ["moved_orders"])
+    if MERGED_CUSTOMERS in store:
+        # Records merged earlier follow their survivor, whose own count now includes their orders.
+        earlier = lookup(store.read(MERGED_CUSTOMERS), removed.toDF("survivor_id", "heir"), ["survivor_id"])
+        changes = {"survivor_id": F.coalesce("heir", "survivor_id"), "moved_orders": F.nvl2("heir", F.lit(0), "moved_orders")}
+        log = log.unionByName(earlier.withColumns(changes).drop("heir"))
+    *tables, merged = side_by_side(
+        store.spark,
+        lambda: other_orders.plus(warehouse.stage_rows(store, ORDERS, handed_over)),
+        lambda: other_customers.plus(warehouse.stage_rows(store, CUSTOMERS, not_matching(customers, removed, _CUSTOMER))),
+        lambda: store.stage(MERGED_CUSTOMERS, log),
+    )
+    warehouse.verify_row_counts(store, tables, {**before, CUSTOMERS.name: before[CUSTOMERS.name] - removals})
+    store.commit(*tables, merged)
+
+
+def surviving_customers(store: TableStore) -> DataFrame:
+    """Each customer as read back, with the records merged into it, its orders, and those of them that were moved."""
+    counted = store.read(ORDERS.name).selectExpr("customer_id", "0L AS removed", "1L AS owned", "0L AS moved")
+    if MERGED_CUSTOMERS in store:
+        counted = counted.union(store.read(MERGED_CUSTOMERS).selectExpr("survivor_id", "1L", "0L", "moved_orders"))
+    names = ["removed_records", "order_count", "moved_orders"]
+    totals = counted.groupBy(*_CUSTOMER).sum("removed", "owned", "moved").toDF(*_CUSTOMER, *names)
+    return store.read(CUSTOMERS.name).join(totals, _CUSTOMER, "left").fillna(0, names)

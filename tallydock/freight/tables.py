@@ -163,9 +163,9 @@ EXPORT_SCHEMA = StructType([StructField(LINE_NO, ID), *EXPORT_LAYOUT.schema])
 ARCHIVE_SCHEMA = StructType([StructField(LINE_NO, ID), StructField(FILE_NAME, TEXT), StructField("line_text", TEXT)])
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat export as it was read, uncleaned: one row per order line, numbered by ``line_no``."""
-    return read_parquet(spark, data_dir, "order_export", EXPORT_SCHEMA)
+def read_export(spark: SparkSession, data_dir: str, name: str = "order_export") -> DataFrame:
+    """A flat export as it was read, uncleaned: one row per order line, numbered by ``line_no``."""
+    return read_parquet(spark, data_dir, name, EXPORT_SCHEMA)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

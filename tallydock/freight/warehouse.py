@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.freight.tables import INITIAL_PARTITIONS, TABLES, read_stored
+from tallydock.freight import views
+from tallydock.freight.tables import CARRIERS, INITIAL_PARTITIONS, SHIPMENTS, TABLES, read_stored
 from tallydock.functions.numbers import money_sum
 from tallydock.operators.cleaning import conform
 from tallydock.operators.constraints import IntegrityError
@@ -36,7 +37,7 @@ def create_tables(store: TableStore, specs: Sequence[TableSpec] = TABLES) -> Non
         if spec.partition_date is None:
             return TableVersion(spec.name, spec.schema)
         partitioned = TableVersion(spec.name, spec.schema.add(PARTITION, "string"))
-        return partitioned.noting(years=list(INITIAL_PARTITIONS.years))
+        return partitioned.noting(years=list(INITIAL_PARTITIONS.years), partition_date=spec.partition_date)
 
     if lacking := [spec for spec in specs if spec.name not in store]:
         store.commit(*map(empty, lacking))
@@ -51,18 +52,16 @@ def stage_rows(
 ) -> TableVersion:
     """Write valid rows in a table's layout, unpublished. ``scope`` columns are kept, as subfolders.
 
-    Each task sorts its own rows, by date and then id, so that Parquet statistics can skip row groups.
+    Each file holds a range of ids, so changing a row rewrites one file. Within it rows are sorted by date and then id,
+    so that Parquet statistics can skip row groups.
     """
-    rows = conform(rows, spec, *scope)
-    if scope:
-        # Otherwise every task would write a sliver of every subfolder. A large one is still split.
-        rows = rows.hint("rebalance", *scope)
-    if spec.partition_date is None:
-        return store.stage(spec.name, rows.sortWithinPartitions(*scope, spec.id), scope)
-    partitions = partitions or partitions_of(store, spec)
-    routed = rows.withColumn(PARTITION, partitions.route(spec.partition_date))
-    in_order = routed.sortWithinPartitions(PARTITION, *scope, spec.partition_date, spec.id)
-    return store.stage(spec.name, in_order, scope).noting(years=list(partitions.years))
+    rows, outer, notes = conform(rows, spec, *scope), list(scope), {}
+    if spec.partition_date:
+        partitions = partitions or partitions_of(store, spec)
+        rows, outer = rows.withColumn(PARTITION, partitions.route(spec.partition_date)), [PARTITION, *scope]
+        notes = {"years": list(partitions.years), "partition_date": spec.partition_date}
+    in_order = rows.repartitionByRange(*outer, spec.id).sortWithinPartitions(*outer, *reversed(spec.key))
+    return store.stage(spec.name, in_order, scope).noting(**notes)
 
 
 def import_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
@@ -81,7 +80,7 @@ def open_warehouse(spark: SparkSession, data_dir: str, target: str | None, *spec
 
 def is_loaded(store: TableStore) -> bool:
     """Whether orders or shipments have been loaded into the store."""
-    return any(store.version(spec.name).folders for spec in TABLES if spec.partition_date and spec.name in store)
+    return any(store.version(spec.name).paths for spec in TABLES if spec.partition_date and spec.name in store)
 
 
 def count_rows(store: TableStore, versions: Iterable[TableVersion]) -> dict[str, int]:
@@ -97,14 +96,10 @@ def verify_row_counts(store: TableStore, versions: Iterable[TableVersion], expec
 
 
 def register(store: TableStore, namespace: str) -> None:
-    """Make the published tables, and each of their year partitions, available to SQL under ``namespace``."""
-
-    def register_table(spec: TableSpec) -> None:
-        partitions = partitions_of(store, spec).names if spec.partition_date else []
-        catalog.register_table(store, namespace, spec.name, partitions)
-
-    catalog.create_namespace(store, namespace)
-    concurrently(store.spark, register_table, [spec for spec in TABLES if spec.name in store])
+    """Make the published tables, their year partitions and the delivery report available to SQL, and keep them current."""
+    catalog.register(store, namespace, [spec.name for spec in TABLES if spec.name in store])
+    if SHIPMENTS.name in store and CARRIERS.name in store:
+        views.define_delivery_report(store.spark, namespace)
 
 
 def read_located(store: TableStore, spec: TableSpec) -> DataFrame:
@@ -155,6 +150,16 @@ def read_date_range(store: TableStore, spec: TableSpec, start: date, end: date)
     return store.scan(overlapping).where((day >= start) & (day < end))
 
 
+def read_period(spark: SparkSession, data_dir: str, spec: TableSpec, start: date | None, end: date | None) -> DataFrame:
+    """A stored table's rows from ``start`` up to ``end``, either of which may be open. A warehouse is pruned by year."""
+    rows, day = read_stored(spark, data_dir, spec)[spec.name], F.col(spec.partition_date)
+    if (start or end) and spec.name in (store := TableStore(spark, data_dir)):
+        years = partitions_of(store, spec).overlapping(start or date.min, end or date.max)
+        rows = store.scan(store.version(spec.name).in_partitions(years)).select(*spec.columns)
+    rows = rows.where(day >= start) if start else rows
+    return rows.where(day < end) if end else rows
+
+
 def add_year(store: TableStore, year: int) -> None:
     """Give ``year`` its own partition in every partitioned table, and move its rows there from the catch-all.
 

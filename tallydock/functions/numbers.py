@@ -27,6 +27,12 @@ def ratio(numerator: Column | str, denominator: Column | str, factor: int = 1, d
     return F.when(below > 0, size.cast(data_type) * F.signum(above).cast("tinyint")).cast(data_type)
 
 
+def ratio_sql(numerator: str, denominator: str, factor: int = 1) -> str:
+    """``ratio`` of two whole-number SQL expressions, as text for a view."""
+    hundredths = f"(abs({numerator}) * {200 * factor} + {denominator}) div nullif(2 * {denominator}, 0)"
+    return f"CAST({hundredths} * tinyint(sign({numerator})) * 0.01 AS {RATE})"
+
+
 def percentage(part: Column | str, whole: Column | str, data_type: str = RATE) -> Column:
     """``100 * part / whole`` to two places; null unless ``whole`` is positive."""
     return ratio(part, whole, 100, data_type)

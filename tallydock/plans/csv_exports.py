@@ -6,26 +6,22 @@ then run the code that reads any such folder; for files that already exist, see
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.freight import export, ingest, load, warehouse
 from tallydock.freight.export import STANDARD_RULES
 from tallydock.freight.tables import EXPORT_LAYOUT, read_archive, read_stored
 from tallydock.operators.cleaning import TextRules
-from tallydock.runtime import work_folder
+from tallydock.runtime import materialize, work_folder
 from tallydock.schema import LINE_NO, PARTITION
 from tallydock.sources import csv
 from tallydock.sources.store import open_store
 
 
-def _restore_files(spark: SparkSession, data_dir: str) -> str:
-    folder = work_folder(spark, "exports")
-    csv.write_parts(csv.archive_parts(read_archive(spark, data_dir)), folder)
-    return folder
-
-
 def _parse_files(spark: SparkSession, data_dir: str) -> csv.ParsedLines:
-    return csv.read_csv(spark, _restore_files(spark, data_dir), EXPORT_LAYOUT)
+    return csv.read_csv(spark, csv.restore_files(read_archive(spark, data_dir)), EXPORT_LAYOUT)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -52,7 +48,7 @@ def csv_to_warehouse(
 ) -> DataFrame:
     """The whole freight job, from CSV files to the partitioned warehouse, with control totals per partition."""
     store = open_store(spark, target)
-    ingest.load_csv(_restore_files(spark, data_dir), store, rules)
+    ingest.load_csv(csv.restore_files(read_archive(spark, data_dir)), store, rules)
     totals = warehouse.partition_totals(store)
     return totals.selectExpr("table_name", PARTITION, "row_count AS loaded_rows", "amount_total")
 
@@ -65,7 +61,7 @@ def warehouse_load_strict(spark: SparkSession, data_dir: str, target: str | None
 
 
 def flat_export_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The seven tables joined back into a flat export, also written as CSV files to the new folder ``target``."""
-    flat = export.flatten(read_stored(spark, data_dir))
-    csv.write_csv(flat, target or work_folder(spark, "flat-export"))
+    """The seven tables joined back into a flat export, also written as CSV files to a new folder under ``target``."""
+    flat = materialize(export.flatten(read_stored(spark, data_dir)), "flat")
+    csv.write_csv(flat, f"{target}/export-{time.time_ns()}" if target else work_folder(spark, "flat-export"))
     return flat

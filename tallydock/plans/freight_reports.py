@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.freight import delivery, duplicates, sales
+from tallydock.freight import delivery, duplicates, sales, views, warehouse
 from tallydock.freight.tables import (
     CARRIERS,
     CUSTOMERS,
@@ -21,14 +21,18 @@ from tallydock.operators.itemsets import frequent_itemsets
 from tallydock.operators.ordering import number_rows
 from tallydock.sources.store import open_store
 
-DELIVERY_VIEW = "vw_delivery_performance"
 
-
-def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's on-time rate, transit time and cost per year, published as ``vw_delivery_performance``."""
-    report = delivery.carrier_performance(**read_stored(spark, data_dir, SHIPMENTS, CARRIERS))
-    report.createOrReplaceTempView(DELIVERY_VIEW)
-    return spark.table(DELIVERY_VIEW)
+def delivery_performance(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Each carrier's on-time rate, transit time and cost per year, published as ``vw_delivery_performance``.
+
+    A period from ``start`` up to ``end`` reads only the year partitions that overlap it.
+    """
+    shipments = warehouse.read_period(spark, data_dir, SHIPMENTS, start, end)
+    report = delivery.carrier_performance(shipments, **read_stored(spark, data_dir, CARRIERS))
+    report.createOrReplaceTempView(views.DELIVERY)
+    return spark.table(views.DELIVERY)
 
 
 def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:

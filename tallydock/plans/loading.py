@@ -6,14 +6,12 @@ of the data folder's stored tables.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.freight import delivery, load, merge, warehouse
+from tallydock.freight import archive, delivery, duplicates, load, merge, release, warehouse
 from tallydock.freight.merge import INSERTED, UNCHANGED, UPDATED
-from tallydock.freight.tables import ORDERS, SHIPMENTS, TABLES, read_export
+from tallydock.freight.tables import CUSTOMERS, ORDERS, SHIPMENTS, TABLES, read_export
 from tallydock.operators.admission import DUPLICATE_KEY, DUPLICATE_NAME, INVALID, NO_PARENT
 from tallydock.operators.joins import union_all
 from tallydock.schema import PARTITION
@@ -43,11 +41,10 @@ def quarantine_orphans(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def warehouse_load_restart(
-    spark: SparkSession, data_dir: str, target: str | None = None, stop_after: str = ORDERS.name
+    spark: SparkSession, data_dir: str, target: str | None = None, stop_after: str = ORDERS.name, load_id: str = "export"
 ) -> DataFrame:
     """Load the export in two sittings, the second resuming from the first's record, and list what landed where."""
-    export, load_id = read_export(spark, data_dir), uuid.uuid4().hex
-    first_sitting = open_store(spark, target)
+    export, first_sitting = read_export(spark, data_dir), open_store(spark, target)
     load.load_export(export, first_sitting, load_id=load_id, stop_after=stop_after)
     store = open_store(spark, first_sitting.root)
     load.load_export(export, store, load_id=load_id)
@@ -126,3 +123,25 @@ def delivery_report_refresh(spark: SparkSession, data_dir: str, target: str | No
     merge.upsert_shipments(read_export(spark, data_dir), store)
     delivery.refresh_monthly_summary(store)
     return store.read(delivery.MONTHLY_SUMMARY)
+
+
+def quarantine_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the export, append the later one, and show which quarantined records that released, superseded or left."""
+    store = open_store(spark, target)
+    load.load_export(read_export(spark, data_dir), store)
+    release.append_and_release(read_export(spark, data_dir, "later_export"), store)
+    return store.read(release.RELEASE_OUTCOMES)
+
+
+def customer_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge each cluster of duplicate customers into one record that takes their orders, and list the survivors."""
+    store = warehouse.open_warehouse(spark, data_dir, target, CUSTOMERS, ORDERS)
+    duplicates.merge_customers(store)
+    return duplicates.surviving_customers(store)
+
+
+def warehouse_archive_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2024) -> DataFrame:
+    """Move a past year's orders, items and shipments to the archive tables, and show where each row now lies."""
+    store = warehouse.open_warehouse(spark, data_dir, target, *archive.ARCHIVED)
+    archive.archive_year(store, year)
+    return archive.whereabouts(store)

@@ -22,6 +22,7 @@ from tallydock.plans import (
     loading,
     partitioning,
     predictions,
+    sql_reports,
     streams,
 )
 
@@ -36,6 +37,7 @@ MODULES = (
     freight_reports,
     campaign_tables,
     campaign_reports,
+    sql_reports,
     streams,
     predictions,
 )

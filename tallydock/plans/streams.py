@@ -22,7 +22,7 @@ from tallydock.streaming.source import replay_files, replay_table
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest CSV exports as they land, each exactly once, and give control totals per file."""
     store = open_store(spark, target)
-    replay_files(read_archive(spark, data_dir), lambda lines: freight.ingest_csv(lines, store), store)
+    replay_files(read_archive(spark, data_dir), lambda folder: freight.ingest_csv(folder, store), store)
     return freight.ingested_files(store)
 
 
@@ -48,7 +48,8 @@ def stream_shipment_status(spark: SparkSession, data_dir: str, target: str | Non
 def stream_event_intake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Admit streaming events under the key rules, and list each event once with its outcome."""
     store, tables = open_store(spark, target), read_campaign(spark, data_dir)
-    replay_table(tables[EVENTS.name], lambda events: campaign.admit_events(events, tables, store), store)
+    events = tables.pop(EVENTS.name)
+    replay_table(events, lambda stream: campaign.admit_events(stream, tables, store), store, *tables.values())
     admitted = campaign.ACCEPTED_EVENTS.read(store).withColumn("outcome", F.lit("accepted"))
     return admitted.unionByName(campaign.ORPHAN_EVENTS.read(store).withColumnRenamed(REASON, "outcome"))
 
@@ -57,7 +58,7 @@ def stream_offer_summary(spark: SparkSession, data_dir: str, target: str | None
     """Keep every offer's funnel counts and completion rate live while events stream in."""
     store = open_store(spark, target)
     offers, events = read_campaign(spark, data_dir, OFFERS, EVENTS).values()
-    replay_table(events, lambda stream: campaign.summarize_offers(stream, offers, store), store)
+    replay_table(events, lambda stream: campaign.summarize_offers(stream, offers, store), store, offers)
     return store.read(campaign.OFFER_SUMMARY)
 
 
@@ -65,7 +66,7 @@ def stream_offer_influence(spark: SparkSession, data_dir: str, target: str | Non
     """Detect the purchases influenced by informational offers while views and purchases stream in, in any order."""
     store = open_store(spark, target)
     offers, events = read_campaign(spark, data_dir, OFFERS, EVENTS).values()
-    replay_table(events, lambda stream: campaign.detect_influence(stream, offers, store), store)
+    replay_table(events, lambda stream: campaign.detect_influence(stream, offers, store), store, offers)
     return campaign.INFLUENCED.read(store)
 
 

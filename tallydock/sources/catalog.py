@@ -1,46 +1,128 @@
-"""Published tables made visible to SQL users."""
+"""Published tables made visible to SQL users, as views that follow every commit.
+
+They are views, because replacing a view is atomic and can never drop anybody's data. A table's ``namespace`` is noted
+in the store, and each view's comment says which store and version it shows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
+from typing import TYPE_CHECKING
+
+from pyspark.sql import SparkSession
+
+from tallydock.runtime import concurrently
+from tallydock.schema import DEFAULT_PARTITION, PARTITION, YearPartitions
+
+if TYPE_CHECKING:
+    from tallydock.sources.store import TableStore, TableVersion
+
+# A catch-all partition with more distinct dates than this is read by every query.
+_MOST_LISTED_DAYS = 5_000
+
+
+def qualified(*names: str) -> str:
+    """A SQL identifier of one or more parts, each quoted."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def define_view(spark: SparkSession, namespace: str, name: str, query: str, comment: str = "") -> None:
+    """Create or replace a view that lasts as long as the catalog does."""
+    escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(namespace, name)} COMMENT '{escaped}' AS {query}")
+
+
+def register(store: TableStore, namespace: str, names: Sequence[str]) -> None:
+    """Show the named tables as ``namespace.<name>`` from now on, and their years as ``<name>_<partition>``.
+
+    The database is created inside the store unless it exists. Views of these names are taken over.
+    """
+    statement = f"CREATE DATABASE IF NOT EXISTS {qualified(namespace)} LOCATION {{location}}"
+    store.spark.sql(statement, location=f"{store.root}/_catalog")
+    versions = [store.version(name).noting(namespace=namespace) for name in names]
+    due = [version for version in versions if _shown(store, version) != _label(store, version)]
+    concurrently(store.spark, lambda version: _define_table(store, version), due)
+    if versions != [store.version(name) for name in names]:
+        store.commit(*versions)
+
+
+def keep_registration(new: TableVersion, old: TableVersion | None) -> TableVersion:
+    """A table's next version, registered wherever the last one was."""
+    namespace = new.notes.get("namespace") or (old and old.notes.get("namespace"))
+    return new.noting(namespace=namespace) if namespace else new
+
+
+def refresh(store: TableStore, names: Iterable[str]) -> None:
+    """Point those views that show an earlier version of the named tables at the published one."""
+    for version in map(store.version, dict.fromkeys(names)):
+        shown = _shown(store, version)
+        if shown.startswith(f"{store.root}/{version.name} ") and shown != _label(store, version):
+            _define_table(store, version)
+
+
+def _label(store: TableStore, version: TableVersion) -> str:
+    return f"{store.root}/{version.name} {version.notes.get('years', [])} {version.fingerprint}"
 
-from tallydock.schema import PARTITION
-from tallydock.sources.store import TableStore, TableVersion
 
+def _shown(store: TableStore, version: TableVersion) -> str:
+    """The label on a table's view in this session's catalog; empty if it has none."""
+    if "namespace" not in version.notes:
+        return ""
+    view, tables = qualified(version.notes["namespace"], version.name), store.spark.catalog
+    return (tables.tableExists(view) and tables.getTable(view).description) or ""
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+
+def _define_table(store: TableStore, version: TableVersion) -> None:
+    """The view of a partitioned table is the union of its partitions, so a filter can rule each one out."""
+    namespace, query = version.notes["namespace"], _select(store, version)
+    if years := version.notes.get("years"):
+        partitions = YearPartitions(tuple(years))
+        calendars = {partitions.name_of(year): _days_of(year) for year in years}
+
+        def define_partition(name: str) -> str:
+            rows, column = version.in_partitions([name]), version.notes["partition_date"]
+            days = _days_in(store, rows, column) if name == DEFAULT_PARTITION else calendars[name]
+            select = _select(store, rows)
+            define_view(store.spark, namespace, f"{version.name}_{name}", select)
+            return f"SELECT *, '{name}' AS {PARTITION} FROM ({_on_days(select, column, days)})"
+
+        query = " UNION ALL ".join(concurrently(store.spark, define_partition, partitions.names))
+    define_view(store.spark, namespace, version.name, query, _label(store, version))
 
 
 def _select(store: TableStore, version: TableVersion) -> str:
     fields = [field for field in version.schema if field.name != PARTITION]
-    if not version.folders:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_identifier(f.name)}" for f in fields)
+    if not version.paths:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {qualified(f.name)}" for f in fields)
         return f"SELECT {nulls} WHERE false"
-    folders = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
-    files = f"{store.root}/{version.name}/{folders}"
-    return f"SELECT {', '.join(_identifier(field.name) for field in fields)} FROM parquet.{_identifier(files)}"
+    paths = version.paths[0] if len(version.paths) == 1 else "{" + ",".join(version.paths) + "}"
+    files = qualified("parquet", f"{store.root}/{version.name}/{paths}")
+    return f"SELECT {', '.join(qualified(field.name) for field in fields)} FROM {files}"
 
 
-def create_namespace(store: TableStore, namespace: str) -> None:
-    """Create a database in the session's catalog, located inside the store, unless it exists."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {{location}}"
-    store.spark.sql(statement, location=f"{store.root}/_catalog")
+def _on_days(select: str, column: str, days: Sequence[date]) -> str:
+    """``select``, all of whose rows fall on ``days``, in a form that a filter on other dates removes from the plan.
 
+    Spark does not notice that two date ranges contradict each other. It does carry a filter across a join, evaluate it
+    on a literal table while planning, and drop a join with an empty side.
+    """
+    if not days:
+        return select
+    calendar = ", ".join(f"DATE'{day}'" for day in days)
+    return (
+        f"SELECT /*+ BROADCAST(calendar) */ * FROM ({select}) "
+        f"LEFT SEMI JOIN (VALUES {calendar}) AS calendar (calendar_day) ON {qualified(column)} = calendar_day"
+    )
 
-def register_table(store: TableStore, namespace: str, name: str, partitions: Sequence[str] = ()) -> None:
-    """Point ``namespace.name``, and ``namespace.name_<partition>`` for each partition, at the published files.
 
-    They are views, because replacing a view is atomic and can never drop anybody's data. The view of a
-    partitioned table is the union of its partitions, so a filter on ``partition_name`` reads only those asked for.
-    """
+def _days_of(year: int) -> list[date]:
+    first = date(year, 1, 1)
+    return [first + timedelta(days=later) for later in range((date(year, 12, 31) - first).days + 1)]
 
-    def define(view: str, query: str) -> str:
-        qualified = f"{_identifier(namespace)}.{_identifier(view)}"
-        store.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
-        return qualified
 
-    version = store.version(name)
-    children = {part: define(f"{name}_{part}", _select(store, version.in_partitions([part]))) for part in partitions}
-    union = " UNION ALL ".join(f"SELECT *, '{part}' AS {PARTITION} FROM {child}" for part, child in children.items())
-    define(name, union or _select(store, version))
+def _days_in(store: TableStore, rows: TableVersion, column: str) -> list[date]:
+    """The dates that occur in ``rows``, or none if they cannot all be listed."""
+    distinct = store.scan(rows).select(column).distinct().limit(_MOST_LISTED_DAYS + 1)
+    days = [day for (day,) in distinct.collect()] if rows.paths else []
+    return [] if None in days or len(days) > _MOST_LISTED_DAYS else sorted(days)

@@ -4,13 +4,14 @@ Spark's CSV reader binds every file to one header, knows one token for null and
 files are read as splittable text and parsed by column expressions instead: each file is bound by its own header,
 and a line that cannot be read is set aside with its reason rather than turned into nulls.
 
-A record is one line, quoted as in RFC 4180. A file too large to be written in one piece may come as parts, each
-with the header, in a folder called ``file_name=<name>``; files of one name in several subfolders count as parts
-too. Parts are taken in the order of their paths.
+A record is one line, quoted as in RFC 4180. A file is named by its path below the folder that is read. One too large to
+be written in one piece may come as parts, each with the header, in a folder called ``file_name=<name>``. Parts are
+taken in the order of their paths, and their lines are numbered as if the file were whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType, StructType
 from pyspark.sql.window import Window, WindowSpec
 
+from tallydock.operators.constraints import IntegrityError
 from tallydock.operators.joins import lookup
-from tallydock.runtime import default_settings, materialize, persisted
+from tallydock.runtime import default_settings, materialize, persisted, work_folder
 from tallydock.schema import LINE_NO
+from tallydock.sources.files import Folder
 
 FILE_NAME = "file_name"
 
+# Files may land in top-level folders like arrival=3, which are not part of their names.
+ARRIVAL = "arrival"
+
 # Field values that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
@@ -35,8 +41,13 @@ _WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 _NUMBER = r"\A *([+-]?[0-9]+(?:\.[0-9]+)?) *\z"
 _ISO_DATE = r"\A *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}) *\z"
 
+# Spark's listing passes over these names. Of such files, only the markers are known to hold no data.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)")
+_MARKER = re.compile(r"(^|/)(_SUCCESS|_started_\d+|_committed_\d+|\.DS_Store|\.[^/]*\.crc)$")
+
 _SPLIT = ["path", "split_start"]
-_MAX_BROADCAST_SPLITS = 500_000
+_MAX_BROADCAST_SPLITS = 2_000_000
+_MAX_BROADCAST_LAYOUTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +64,7 @@ class CsvLayout:
 class ParsedLines:
     """Every line of some files, with a ``status`` of header, empty, parsed, malformed or bad_value.
 
-    ``line_no`` runs through all files in name order, and ``file_line`` starts at 1 in each file or part.
+    ``line_no`` runs through all files in name order, and ``file_line`` starts at 1 in each file.
     """
 
     lines: DataFrame
@@ -76,14 +87,24 @@ class ParsedLines:
 
 
 def read_csv(spark: SparkSession, folder: str, layout: CsvLayout) -> ParsedLines:
-    """Parse all files under ``folder`` once, keeping the outcome in the shared working folder."""
+    """Parse all files under ``folder`` once, keeping the outcome in the shared working folder.
+
+    It fails if there are ``skipped_files``, rather than load part of an export.
+    """
+    if skipped := skipped_files(spark, folder):
+        raise IntegrityError(f"{len(skipped)} files in {folder} have hidden names and cannot be read: {skipped[:10]}")
     text = spark.read.text(folder, recursiveFileLookup=True)
     # Both passes of parse_lines must cut the files alike, even if executors come or go in between.
     same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, same_splits), parse_lines(locate_lines(text), layout) as parsed:
+    with default_settings(spark, same_splits), parse_lines(locate_lines(text), folder, layout) as parsed:
         return ParsedLines(materialize(parsed.lines, "csv"), layout)
 
 
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files with content that Spark would not read, because a name in their path starts with ``_`` or ``.``."""
+    return sorted(file for file in Folder(spark, folder).filled_files() if _HIDDEN.search(file) and not _MARKER.search(file))
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag each line of a batch or streaming text scan with the file and the split that it was read from."""
     return text.selectExpr(
@@ -92,27 +113,38 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def parse_lines(located: DataFrame, layout: CsvLayout) -> Iterator[ParsedLines]:
-    """Parse the output of ``locate_lines``. The result is valid inside the block.
+def parse_lines(located: DataFrame, folder: str, layout: CsvLayout) -> Iterator[ParsedLines]:
+    """Parse the output of ``locate_lines`` for files under ``folder``. The result is valid inside the block.
 
-    A first pass finds each file's header and counts the lines of each split. That summary, one row per split,
-    is broadcast to the second pass while it is small enough, so the text itself is not shuffled.
+    A first pass finds each file's header and counts the lines of each split. The second pass is sent a narrow row per
+    split and the few distinct layouts, by broadcast while they are small enough, so the text is not sorted or shuffled.
     """
     lines = located.withColumn("position", F.monotonically_increasing_id())
-    with persisted(_describe_splits(lines, layout)) as splits:
-        side = F.broadcast(splits) if splits.count() <= _MAX_BROADCAST_SPLITS else splits
-        yield ParsedLines(_parse(lines.join(side, _SPLIT, "left"), layout), layout)
-
-
-def _describe_splits(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    with persisted(_describe_splits(lines, folder, layout)) as splits:
+        n_splits, n_layouts = splits.agg(F.count("*"), F.approx_count_distinct("layout")).first()
+        offsets = splits.drop("header_width", "slots")
+        layouts = splits.select("layout", "header_width", "slots").distinct()
+        placed = (
+            lines.withColumn("split", F.xxhash64(*_SPLIT))
+            .join(F.broadcast(offsets) if n_splits <= _MAX_BROADCAST_SPLITS else offsets, "split", "left")
+            .where(F.col("position") >= F.col("first_position"))
+        )
+        bound = lookup(placed, F.broadcast(layouts) if n_layouts <= _MAX_BROADCAST_LAYOUTS else layouts, ["layout"])
+        yield ParsedLines(_parse(bound, layout), layout)
+
+
+def _describe_splits(lines: DataFrame, folder: str, layout: CsvLayout) -> DataFrame:
     """Per split: what turns scan positions into line numbers, and where its file's header puts each column."""
+    starts_file = F.col("split_start") == 0
     splits = lines.groupBy(*_SPLIT).agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("line_count"),
-        F.min_by(F.when(F.col("split_start") == 0, F.col("line_text")), "position").alias("first_line"),
+        F.min_by(F.when(starts_file, F.col("line_text")), "position").alias("first_line"),
+        # With a set among the aggregates Spark keeps them in a hash map. For a text alone it would sort every line.
+        F.collect_set(starts_file)[0].alias("has_header"),
     )
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    in_folder = Window.orderBy(FILE_NAME, *_SPLIT)
+    in_file, in_folder = Window.partitionBy(FILE_NAME).orderBy(*_SPLIT), Window.orderBy(FILE_NAME, *_SPLIT)
+    repeats_header = (F.col("has_header") & (F.row_number().over(in_file) > 1)).cast("int")
 
     def offset(window: WindowSpec) -> Column:
         return F.sum("line_count").over(window) - F.col("line_count") - F.col("first_position") + 1
@@ -120,27 +152,40 @@ def _describe_splits(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     def slot(name: Column) -> Column:
         return (F.array_position("header", name) - 1).cast("int")
 
-    placed = splits.withColumn(FILE_NAME, _file_name("path")).select(
-        *_SPLIT,
-        FILE_NAME,
-        offset(in_folder).alias("folder_offset"),
-        offset(in_file).alias("file_offset"),
-        F.first("first_line").over(in_file).alias("line_text"),
+    placed = (
+        splits.withColumn(FILE_NAME, _file_name("path", Folder(lines.sparkSession, folder).path))
+        .withColumns(
+            {"first_position": F.col("first_position") + repeats_header, "line_count": F.col("line_count") - repeats_header}
+        )
+        .select(
+            F.xxhash64(*_SPLIT).alias("split"),
+            FILE_NAME,
+            "first_position",
+            offset(in_folder).alias("folder_offset"),
+            offset(in_file).alias("file_offset"),
+            F.last("first_line", ignorenulls=True).over(in_file).alias("line_text"),
+        )
     )
     return (
         _with_fields(placed, width="header_width")
         .withColumn("header", F.transform("fields", _unquote))
         .withColumn("slots", F.transform(F.lit(layout.schema.names), slot))
+        .withColumn("layout", F.xxhash64("header_width", "slots"))
         .drop("line_text", "fields", "header")
     )
 
 
-def _file_name(path: str) -> Column:
+def _file_name(path: str, folder: str) -> Column:
+    """A scanned path below ``folder``, or below the part of it before any glob pattern, with parts taken together."""
+
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    of_parts = F.regexp_extract(path, f"/{FILE_NAME}=([^/]+)/", 1)
-    return F.when(of_parts != "", unescape(unescape(of_parts))).otherwise(unescape(F.substring_index(path, "/", -1)))
+    origin = r"^[^/]*(?://[^/]*)?"
+    depth = re.split(r"/[^/]*[*?\[{]", re.sub(origin, "", folder))[0].rstrip("/").count("/")
+    relative = unescape(F.regexp_replace(path, rf"{origin}(?:/[^/]+){{0,{depth}}}/(?:{ARRIVAL}=\d+/)?", ""))
+    outer, name = (F.regexp_extract(relative, rf"(?s)^(.*/)?{FILE_NAME}=([^/]+)/", group) for group in (1, 2))
+    return F.when(name != "", F.concat(outer, unescape(name))).otherwise(relative)
 
 
 def _with_fields(lines: DataFrame, width: str) -> DataFrame:
@@ -235,3 +280,10 @@ def write_parts(parts: DataFrame, folder: str, *outer_folders: str) -> None:
     levels = [*outer_folders, FILE_NAME, "part"]
     in_order = parts.repartition(*levels).sortWithinPartitions(*levels, LINE_NO)
     in_order.select(*levels, "line_text").write.partitionBy(*levels).text(folder)
+
+
+def restore_files(archive: DataFrame) -> str:
+    """Write archived files back as they were, to a new working folder, and return that folder."""
+    folder = work_folder(archive.sparkSession, "exports")
+    write_parts(archive_parts(archive), folder)
+    return folder

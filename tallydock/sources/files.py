@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(relative)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, relative: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._at(relative)).getLength()
+
+    def filled_files(self) -> Iterator[str]:
+        """Every file that is not empty, at any depth and hidden or not. The folder's path may be a glob pattern."""
+        due = [("", status) for status in self._files.globStatus(self._path_class(self.path)) or ()]
+        while due:
+            relative, status = due.pop()
+            if status.isDirectory():
+                children = self._files.listStatus(status.getPath())
+                due += [(f"{relative}/{child.getPath().getName()}", child) for child in children]
+            elif status.getLen():
+                yield relative[1:] or status.getPath().getName()
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder, refusing to replace an existing one."""
         target = self._at(destination)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import Any
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallydock.operators.cleaning import conform
-from tallydock.operators.joins import not_matching
+from tallydock.operators.constraints import IntegrityError
+from tallydock.operators.joins import matching
 from tallydock.runtime import is_single_process, materialize
 from tallydock.schema import Field, TableSpec
 
@@ -27,6 +30,7 @@ SETTING_PREFIX = "spark.tallydock.jdbc."
 # SQLSTATE codes.
 _DUPLICATE_KEY, _DERBY_DROPPED = "23505", "08006"
 
+_EVERY_ROW = "1 = 1"
 _DERBY_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
 
 
@@ -121,99 +125,154 @@ def _column_ddl(column: Field, database: Database) -> str:
     return " ".join(clauses)
 
 
-def table_ddl(spec: TableSpec, database: Database, namespace: str) -> list[str]:
+def table_ddl(spec: TableSpec, database: Database, namespace: str, references: bool = False) -> list[str]:
     """Statements that create a table with its types, value rules and primary key.
 
-    Foreign keys are not enforced, since a copy may lack a few parents. Composite ones get an index for joins.
+    With ``references``, which is for rows that a load has cleaned and validated, its foreign keys are enforced too.
+    Otherwise a copy may lack a few parents, and composite foreign keys only get an index for joins.
     """
     table = f"{namespace}.{spec.name}"
     parts = [*(_column_ddl(column, database) for column in spec.fields), f"PRIMARY KEY ({', '.join(spec.key)})"]
-    # Derby ignores trailing spaces when it compares, so it would refuse names that are in fact distinct.
-    if spec.unique_name and not database.is_derby:
+    # Derby ignores trailing spaces when it compares, so it would refuse uncleaned names that are in fact distinct.
+    if spec.unique_name and (references or not database.is_derby):
         parts.append(f"UNIQUE ({spec.unique_name})")
-    composite = [key for key in spec.foreign_keys if len(key.columns) > 1]
-    indexes = [f"CREATE INDEX {spec.name}_{key.name} ON {table} ({', '.join(key.columns)})" for key in composite]
+    indexes = []
+    for key in spec.foreign_keys:
+        columns = ", ".join(key.columns)
+        if references:
+            parts.append(f"FOREIGN KEY ({columns}) REFERENCES {namespace}.{key.parent} ({columns})")
+        elif len(key.columns) > 1:
+            indexes.append(f"CREATE INDEX {spec.name}_{key.name} ON {table} ({columns})")
     return [f"CREATE TABLE {table} ({', '.join(parts)})", *indexes]
 
 
-def create_tables(spark: SparkSession, database: Database, namespace: str, specs: Iterable[TableSpec]) -> None:
-    """Create the schema ``namespace`` and those of the tables that do not exist yet."""
+def _as_stored(catalog: Any, *names: str) -> list[str]:
+    return [name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower() for name in names]
+
+
+def create_tables(
+    spark: SparkSession, database: Database, namespace: str, specs: Iterable[TableSpec], references: bool = False
+) -> None:
+    """Create the schema ``namespace`` and those of the tables, given parents first, that do not exist yet."""
     with _connection(spark, database) as connection:
         catalog, statement = connection.getMetaData(), connection.createStatement()
-        as_stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-        if not catalog.getSchemas(None, as_stored(namespace)).next():
+        if not catalog.getSchemas(None, *_as_stored(catalog, namespace)).next():
             statement.execute(f"CREATE SCHEMA {namespace}")
         for spec in specs:
-            if not catalog.getTables(None, as_stored(namespace), as_stored(spec.name), None).next():
-                for ddl in table_ddl(spec, database, namespace):
+            if not catalog.getTables(None, *_as_stored(catalog, namespace, spec.name), None).next():
+                for ddl in table_ddl(spec, database, namespace, references):
                     statement.execute(ddl)
 
 
-def _scalar(spark: SparkSession, database: Database, query: str) -> int:
+def count_foreign_keys(spark: SparkSession, database: Database, namespace: str, table: str) -> int:
+    """The number of references that the database enforces on a table."""
     with _connection(spark, database) as connection:
-        result = connection.createStatement().executeQuery(query)
-        result.next()
-        return result.getLong(1)
+        catalog, found = connection.getMetaData(), 0
+        columns = catalog.getImportedKeys(None, *_as_stored(catalog, namespace, table))
+        while columns.next():
+            found += columns.getInt("KEY_SEQ") == 1
+        return found
 
 
-def count_rows(spark: SparkSession, database: Database, table: str) -> int:
-    return _scalar(spark, database, f"SELECT COUNT(*) FROM {table}")
+def count_rows(spark: SparkSession, database: Database, table: str, condition: str = _EVERY_ROW) -> int:
+    """The number of a table's rows that meet a SQL condition."""
+    with _connection(spark, database) as connection:
+        result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
+        result.next()
+        return result.getLong(1)
 
 
-def _ranges(spark: SparkSession, database: Database, table: str, column: str) -> list[str]:
-    """Conditions, one per connection, that every value meets exactly once and that cut ``table`` evenly.
+def even_ranges(rows: DataFrame, column: str, parts: int) -> list[str]:
+    """SQL conditions on an integer column that cut ``rows`` into even ``parts``. Any value, or null, meets just one.
 
     The cuts are quantiles, since ids come in clusters and ranges of equal width would leave one task most rows.
     """
-    size, parts = count_rows(spark, database, table), database.max_connections
-    in_order = f"SELECT {column} FROM {table} ORDER BY {column}"
-    offsets = {size * part // parts for part in range(parts)} - {0}
-    cuts = sorted({_scalar(spark, database, f"{in_order} OFFSET {n} ROWS FETCH FIRST 1 ROW ONLY") for n in offsets})
-    if not cuts:
-        return ["1 = 1"]
+    if parts < 2:
+        return [_EVERY_ROW]
+    shares = [part / parts for part in range(1, parts)]
+    (quantiles,) = rows.agg(F.percentile_approx(column, shares, max(10_000, 10 * parts))).first()
+    if not (cuts := sorted(set(quantiles or ()))):
+        return [_EVERY_ROW]
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    return [f"{column} IS NULL", f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+    return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
 
 
 def read_query(
-    spark: SparkSession, database: Database, query: str, schema: StructType, split_by: tuple[str, str] | None = None
+    spark: SparkSession,
+    database: Database,
+    query: str,
+    schema: StructType | None = None,
+    ranges: Sequence[str] = (_EVERY_ROW,),
 ) -> DataFrame:
-    """Have the database evaluate ``query``, and read its result with the names and types of ``schema``.
+    """Have the database evaluate any ``query``, and read its result over one connection for each of ``ranges``.
 
-    ``split_by`` names a table and an integer key column of it that the result has too. The result is then read
-    over several connections, one per range of that column.
+    The columns take, by position, the names and types of ``schema``. Without one they keep the database's, and a
+    column that has no name of its own is called ``column_<position>``.
     """
-    conditions = _ranges(spark, database, *split_by) if split_by else None
+    names = schema.names if schema else _column_names(spark, database, query)
     options = {"fetchsize": "10000", **database.options}
-    rows = spark.read.jdbc(database.url, f"({query}) AS result_rows", predicates=conditions, properties=options)
-    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))
+    result = f"({query}) AS result_rows ({', '.join(names)})"
+    rows = spark.read.jdbc(database.url, result, predicates=list(ranges), properties=options).toDF(*names)
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema)) if schema else rows
 
 
-def append_rows(
-    rows: DataFrame, database: Database, namespace: str, spec: TableSpec, batch_size: int, attempts: int = 3
-) -> None:
-    """Append the rows whose keys the table does not hold yet, in batches of ``batch_size``.
+def _column_names(spark: SparkSession, database: Database, query: str) -> list[str]:
+    with _connection(spark, database) as connection:
+        columns = connection.prepareStatement(query).getMetaData()
+        labels = [columns.getColumnLabel(position).lower() for position in range(1, columns.getColumnCount() + 1)]
+    is_usable = [label.isidentifier() and labels.count(label) == 1 for label in labels]
+    return [label if is_usable[index] else f"column_{index + 1}" for index, label in enumerate(labels)]
+
 
-    Each task is one transaction. If an executor is lost just after committing, its task is replayed and trips
-    over the primary key; the append then starts again with what is still missing. A rerun does the same.
+def append_rows(
+    rows: DataFrame,
+    database: Database,
+    namespace: str,
+    spec: TableSpec,
+    batch_size: int,
+    transaction_rows: int = 250_000,
+    attempts: int = 3,
+) -> int:
+    """Append the rows that the table does not hold yet, in batches of ``batch_size``, and return their number.
+
+    Rows go in waves of consecutive keys, with one transaction of about ``transaction_rows`` per connection. If an
+    executor is lost just after committing, its task is replayed and trips over the primary key; the wave then starts
+    again with what is still missing. A rerun does the same. A row whose key is held with other values is an error.
     """
-    spark, table = rows.sparkSession, f"{namespace}.{spec.name}"
+    spark, table, rows = rows.sparkSession, f"{namespace}.{spec.name}", conform(rows, spec)
     options = {**database.options, "url": database.url, "dbtable": table, "batchsize": batch_size}
     if database.url.startswith("jdbc:postgresql:"):
         # Sends each batch as multi-row statements.
         options.setdefault("reWriteBatchedInserts", "true")
-    for attempt in range(1, attempts + 1):
-        due = conform(rows, spec)
-        if count_rows(spark, database, table):
-            keys = StructType([spec.schema[name] for name in spec.key])
-            held = read_query(spark, database, f"SELECT {', '.join(spec.key)} FROM {table}", keys, (table, spec.id))
-            due = not_matching(due, materialize(held, "held-keys"), spec.key)
+
+    def missing(wave: DataFrame) -> tuple[DataFrame, int]:
+        size, lowest, highest = wave.agg(F.count("*"), F.min(spec.id), F.max(spec.id)).first()
+        in_reach = f"{spec.id} BETWEEN {lowest} AND {highest}"
+        if lowest is None or not count_rows(spark, database, table, in_reach):
+            return wave, size
+        query = f"SELECT {', '.join(spec.columns)} FROM {table} WHERE {in_reach}"
+        held = read_query(spark, database, query, spec.schema, even_ranges(wave, spec.id, database.max_connections))
+        held = materialize(held, "held-rows")
+        due = materialize(wave.subtract(held), "due-rows")
+        if changed := matching(due, held, spec.key).select(*spec.key).head(5):
+            raise IntegrityError(f"{table} holds other values under keys such as {[tuple(key) for key in changed]}")
+        return due, due.count()
+
+    def append(wave: DataFrame, attempt: int = 1) -> int:
+        due, size = missing(wave)
         # One key range per connection keeps the writers on separate pages of the key's index.
-        in_ranges = due.repartitionByRange(database.max_connections, *spec.key).sortWithinPartitions(*spec.key)
+        writers = max(1, min(database.max_connections, math.ceil(size / batch_size)))
+        in_ranges = due.repartitionByRange(writers, *spec.key).sortWithinPartitions(*spec.key)
         try:
             in_ranges.write.format("jdbc").options(**options).mode("append").save()
-            return
         except Py4JJavaError as failure:
             if attempt == attempts or _DUPLICATE_KEY not in _sql_states(spark, failure):
                 raise
             log.warning("Appending to %s failed on attempt %d; resuming with the missing rows", table, attempt)
+            append(wave, attempt + 1)
+        return size
+
+    waves = math.ceil(rows.count() / (transaction_rows * database.max_connections))
+    if waves > 1:
+        rows = materialize(rows.repartitionByRange(waves, spec.id).sortWithinPartitions(spec.id), "waves")
+    return sum(append(rows.where(condition)) for condition in even_ranges(rows, spec.id, waves))

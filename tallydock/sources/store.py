@@ -1,7 +1,7 @@
 """Parquet tables that are written first and published afterwards.
 
 Overwriting Parquet in place shows readers a half-written table and loses the old one if the job stops. Here
-every write goes to a new folder, and a small JSON file then names the folders that make up each table::
+every write goes to a new folder, and a small JSON file then names the folders, or single files, that make up each table::
 
     orders/write_id=w3f2a/partition_name=y2025/part-00000.parquet
     _commits/0000000002.json
@@ -16,17 +16,18 @@ import hashlib
 import logging
 import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.operators.joins import matching, not_matching
 from tallydock.runtime import work_folder
 from tallydock.schema import PARTITION
+from tallydock.sources import catalog
 from tallydock.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -37,17 +38,17 @@ COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class TableVersion:
-    """The folders that make up a table at one moment, with notes that are published together with them."""
+    """The folders and files that make up a table at one moment, with notes that are published together with them."""
 
     name: str
     schema: StructType
-    folders: tuple[str, ...] = ()
+    paths: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def fingerprint(self) -> str:
-        """A short name for this version's contents, which changes whenever a folder is added or removed."""
-        return hashlib.sha256("\n".join(sorted(self.folders)).encode()).hexdigest()
+        """A short name for this version's contents, which changes whenever a path is added or removed."""
+        return hashlib.sha256("\n".join(sorted(self.paths)).encode()).hexdigest()
 
     def noting(self, **notes: Any) -> TableVersion:
         """This version with notes added or changed."""
@@ -55,21 +56,21 @@ class TableVersion:
 
     def plus(self, other: TableVersion) -> TableVersion:
         """The rows and notes of both versions."""
-        return replace(self, folders=self.folders + other.folders).noting(**other.notes)
+        return replace(self, paths=self.paths + other.paths).noting(**other.notes)
 
     def minus(self, other: TableVersion) -> TableVersion:
-        """This version without the folders of another."""
-        return self.only(set(self.folders) - set(other.folders))
+        """This version without the paths of another."""
+        return self.only(set(self.paths) - set(other.paths))
 
-    def only(self, folders: Iterable[str]) -> TableVersion:
-        """This version reduced to some of its folders."""
-        wanted = set(folders)
-        return replace(self, folders=tuple(folder for folder in self.folders if folder in wanted))
+    def only(self, paths: Iterable[str]) -> TableVersion:
+        """This version reduced to some of its paths."""
+        wanted = set(paths)
+        return replace(self, paths=tuple(path for path in self.paths if path in wanted))
 
     def in_partitions(self, names: Iterable[str]) -> TableVersion:
         """This version reduced to the named partitions."""
-        endings = tuple(f"/{PARTITION}={name}" for name in names)
-        return self.only(folder for folder in self.folders if folder.endswith(endings))
+        folders = {f"{PARTITION}={name}" for name in names}
+        return self.only(path for path in self.paths if folders.intersection(path.split("/")))
 
 
 class TableStore:
@@ -86,7 +87,7 @@ class TableStore:
             self._sequence = int(commits[-1].removesuffix(".json"))
             for name, entry in self._folder.read_json(f"{journal}/{commits[-1]}").items():
                 schema = StructType.fromJson(entry["schema"])
-                self._tables[name] = TableVersion(name, schema, tuple(entry["folders"]), entry["notes"])
+                self._tables[name] = TableVersion(name, schema, tuple(entry["paths"]), entry["notes"])
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -109,13 +110,13 @@ class TableStore:
         """The published rows of a table."""
         return self.scan(self.version(name))
 
-    def scan(self, version: TableVersion, *extra_columns: str) -> DataFrame:
-        """The rows of a version, published or not. Only its own folders are listed and read."""
+    def scan(self, version: TableVersion, *extra_columns: Column) -> DataFrame:
+        """The rows of a version, published or not. Only its own paths are listed and read."""
         schema = StructType(list(version.schema)).add(WRITE_ID, "string")
-        if version.folders:
+        if version.paths:
             base = f"{self.root}/{version.name}"
             reader = self.spark.read.schema(schema).option("basePath", base)
-            rows = reader.parquet(*(f"{base}/{folder}" for folder in version.folders))
+            rows = reader.parquet(*(f"{base}/{path}" for path in version.paths))
         else:
             rows = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return rows.select(*version.schema.names, *extra_columns)
@@ -138,30 +139,56 @@ class TableStore:
         added = self.stage(name, rows)
         return self.version(name).plus(added) if name in self else added
 
+    def split(
+        self, version: TableVersion, selection: Callable[[DataFrame], DataFrame]
+    ) -> tuple[TableVersion, TableVersion]:
+        """A version as two: the files without a row that ``selection`` keeps, and the files with one."""
+        if not version.paths:
+            return version, version
+        depth = 3 if PARTITION in version.schema.names else 2
+        located = self.scan(version, F.substring_index("_metadata.file_path", "/", -depth).alias("_file"))
+        hit = {file for (file,) in selection(located).select("_file").distinct().collect()}
+        opened = {file.rpartition("/")[0] for file in hit}
+        spared = []
+        for path in version.paths:
+            spared += self._children(version.name, path) if path in opened else [path]
+        untouched = replace(version, paths=tuple(path for path in spared if path not in hit))
+        return untouched, replace(version, paths=tuple(sorted(hit)))
+
     def cut_out(self, version: TableVersion, keys: DataFrame, within: Column) -> tuple[TableVersion, DataFrame]:
         """Prepare to remove the rows that match ``keys``, rewriting as little as possible.
 
         ``within`` is a filter that all those rows are known to meet, and narrows the search for them. Returns
-        the folders that hold no such row, and the other rows of the remaining folders.
+        the files that hold no such row, and the other rows of the remaining files.
         """
-        levels = [WRITE_ID, PARTITION] if PARTITION in version.schema.names else [WRITE_ID]
-        candidates = self.scan(version, WRITE_ID).where(within)
-        hits = matching(candidates, keys, keys.columns).select(*levels).distinct().collect()
-        touched = version.only("/".join(f"{level}={hit[level]}" for level in levels) for hit in hits)
-        return version.minus(touched), not_matching(self.scan(touched), keys, keys.columns)
+        untouched, touched = self.split(version, lambda rows: matching(rows.where(within), keys, keys.columns))
+        return untouched, not_matching(self.scan(touched), keys, keys.columns)
+
+    def smaller_than(self, version: TableVersion, size: int) -> TableVersion:
+        """The paths of a version that hold fewer than ``size`` bytes."""
+        return version.only(path for path in version.paths if self._folder.size(f"{version.name}/{path}") < size)
 
     def commit(self, *versions: TableVersion) -> None:
-        """Publish staged versions, all or none. Fails if another writer has committed in the meantime."""
+        """Publish staged versions, all or none. Fails if another writer has committed in the meantime.
+
+        The catalog views of registered tables then follow, in the order given.
+        """
+        versions = [catalog.keep_registration(new, self._tables.get(new.name)) for new in versions]
         self._record({**self._tables, **{version.name: version for version in versions}})
+        catalog.refresh(self, [*(version.name for version in versions), *self._tables])
 
     def promote(self, draft: TableStore) -> None:
         """Publish all tables of a draft at once, and leave the draft empty for its next use."""
         self.commit(*draft.versions)
+        self.discard(draft)
+
+    def discard(self, draft: TableStore) -> None:
+        """Leave a draft empty without publishing it."""
         draft._record({})
 
     def _record(self, tables: dict[str, TableVersion]) -> None:
         content = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders, "notes": dict(table.notes)}
+            name: {"schema": table.schema.jsonValue(), "paths": table.paths, "notes": dict(table.notes)}
             for name, table in tables.items()
         }
         self._folder.write_json(f"{self._journal}/{self._sequence + 1:010d}.json", content)
@@ -172,19 +199,25 @@ class TableStore:
         self.commit(self.stage(name, rows))
         return self.read(name)
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that no published table uses, for a retention job to remove.
+    def superseded_paths(self) -> list[str]:
+        """The data folders and files that no published table or view uses, for a retention job to remove.
 
         That is safe while no job is writing, reading an older version or waiting to be resumed.
         """
+        catalog.refresh(self, self._tables)
         superseded = []
         for table in self.versions:
-            for write in self._folder.names(table.name):
-                parts = [f"{write}/{part}" for part in self._folder.names(f"{table.name}/{write}")]
-                folders = parts if set(parts) & set(table.folders) else [write]
-                superseded += [f"{self.root}/{table.name}/{name}" for name in folders if name not in table.folders]
+            used = set(table.paths)
+            partly_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)} - used
+            due = self._folder.names(table.name)
+            while due:
+                superseded += [f"{self.root}/{table.name}/{path}" for path in sorted(set(due) - used - partly_used)]
+                due = [child for path in due if path in partly_used for child in self._children(table.name, path)]
         return superseded
 
+    def _children(self, table: str, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(f"{table}/{folder}")]
+
     def report(self, name: str, findings: Mapping[str, Any]) -> None:
         """Log a job's findings and keep them beside its tables, one JSON file per run."""
         log.info("%s: %s", name, dict(findings))

@@ -23,7 +23,7 @@ from tallydock.operators.joins import interval_join, matching
 from tallydock.runtime import persisted, side_by_side
 from tallydock.sources.store import TableStore, TableVersion
 from tallydock.streaming import sink
-from tallydock.streaming.sink import LiveTable
+from tallydock.streaming.sink import KeyedTable, LiveTable
 
 _WINDOW_KEY = ("window_start", "window_end", "event_type")
 
@@ -35,11 +35,11 @@ def _add_up(counts: DataFrame, key: Sequence[str]) -> DataFrame:
 OFFER_SUMMARY = "offer_summary"
 ACCEPTED_EVENTS = LiveTable("accepted_events")
 ORPHAN_EVENTS = LiveTable("orphan_events")
-ACTIVITY_WINDOWS = LiveTable("activity_windows", partial(_add_up, key=_WINDOW_KEY))
-INFLUENCED = LiveTable("influenced_transactions")
-_OFFER_COUNTS = LiveTable("offer_counts", partial(_add_up, key=["offer_id"]))
-_SEEN_VIEWS = LiveTable("seen_views")
-_SEEN_PURCHASES = LiveTable("seen_purchases")
+ACTIVITY_WINDOWS = KeyedTable("activity_windows", "window_start", combine=partial(_add_up, key=_WINDOW_KEY))
+INFLUENCED = LiveTable("influenced_transactions", "time_hours")
+_OFFER_COUNTS = "offer_counts"
+_SEEN_VIEWS = LiveTable("seen_views", "start")
+_SEEN_PURCHASES = LiveTable("seen_purchases", "time_hours")
 
 
 def _first_arrivals(events: DataFrame) -> DataFrame:
@@ -72,9 +72,11 @@ def summarize_offers(
     offers = offers.select("offer_id", "offer_type")
 
     def step(batch: DataFrame) -> list[TableVersion]:
-        counts = _OFFER_COUNTS.stage(store, funnel.count_steps(batch, "offer_id"))
-        summary = funnel.summarize_counts(offers, _OFFER_COUNTS.combine(store.scan(counts)))
-        return [counts, store.stage(OFFER_SUMMARY, summary)]
+        counts = funnel.count_steps(batch, "offer_id")
+        if _OFFER_COUNTS in store:
+            counts = _add_up(counts.unionByName(store.read(_OFFER_COUNTS)), ["offer_id"])
+        counted = store.stage(_OFFER_COUNTS, counts)
+        return [counted, store.stage(OFFER_SUMMARY, funnel.summarize_counts(offers, store.scan(counted)))]
 
     steps = _first_arrivals(funnel.funnel_events(events).select("event_id", "offer_id", "event_type"))
     return sink.start("offer_summary", steps, store, step, interval, output_mode="update")
@@ -133,9 +135,9 @@ def detect_influence(
             found = newly_influenced(batch, views, purchases)
             return side_by_side(
                 store.spark,
-                lambda: INFLUENCED.stage(store, found.sortWithinPartitions("time_hours")),
-                lambda: _SEEN_VIEWS.stage(store, views.sortWithinPartitions("start")),
-                lambda: _SEEN_PURCHASES.stage(store, purchases.sortWithinPartitions("time_hours")),
+                lambda: INFLUENCED.stage(store, found),
+                lambda: _SEEN_VIEWS.stage(store, views),
+                lambda: _SEEN_PURCHASES.stage(store, purchases),
             )
 
     relevant = events.where(is_type(VIEWED, TRANSACTION)).dropna(subset=["customer_id", "time_hours"])

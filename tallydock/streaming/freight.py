@@ -20,10 +20,11 @@ from tallydock.operators.cleaning import TextRules
 from tallydock.operators.ordering import first_per_key
 from tallydock.runtime import concurrently, persisted
 from tallydock.schema import LINE_NO, TableSpec
-from tallydock.sources.csv import FILE_NAME, CsvLayout, parse_lines
+from tallydock.sources.csv import FILE_NAME, CsvLayout, parse_lines, skipped_files
 from tallydock.sources.store import TableStore, TableVersion
 from tallydock.streaming import sink
-from tallydock.streaming.sink import LiveTable
+from tallydock.streaming.sink import KeyedTable, LiveTable
+from tallydock.streaming.source import line_stream
 
 _LATEST_COLUMNS = ("delivery_status", "carrier_id", "expected_delivery_date", "actual_delivery_date")
 
@@ -39,22 +40,35 @@ def _combine_statuses(statuses: DataFrame) -> DataFrame:
 
 LANDED_ROWS = LiveTable("landed_rows")
 REJECTED_LINES = LiveTable("landed_rejects")
-SHIPMENT_STATUS = LiveTable("shipment_status", _combine_statuses)
+SHIPMENT_STATUS = KeyedTable("shipment_status", "shipment_id", combine=_combine_statuses)
 ENTITIES = {
-    spec.name: LiveTable(f"live_{spec.name}", partial(first_per_key, key=[spec.id], order=LINE_NO)) for spec in TABLES
+    spec.name: KeyedTable(f"live_{spec.name}", spec.id, combine=partial(first_per_key, key=[spec.id], order=LINE_NO))
+    for spec in TABLES
 }
 
 
 def ingest_csv(
-    lines: DataFrame, store: TableStore, layout: CsvLayout = EXPORT_LAYOUT, interval: str | None = None
+    folder: str, store: TableStore, layout: CsvLayout = EXPORT_LAYOUT, interval: str | None = None
 ) -> StreamingQuery:
-    """Parse each arriving CSV file by its own header, appending its rows and its rejected lines exactly once."""
+    """Parse each CSV file that lands in ``folder`` by its own header, appending its rows and rejects exactly once.
+
+    A file with a hidden name may be an upload in progress, so it does not stop the stream. Such files are reported as
+    ``skipped_files`` at the start, and with any batch by which they have changed.
+    """
+    reported: list[str] = []
+
+    def report_skipped() -> None:
+        if (skipped := skipped_files(store.spark, folder)) != reported:
+            store.report("skipped_files", {"files": skipped})
+            reported[:] = skipped
 
     def step(batch: DataFrame) -> list[TableVersion]:
-        with parse_lines(batch, layout) as parsed, persisted(parsed.lines):
+        report_skipped()
+        with parse_lines(batch, folder, layout) as parsed, persisted(parsed.lines):
             return [LANDED_ROWS.stage(store, parsed.rows), REJECTED_LINES.stage(store, parsed.rejects)]
 
-    return sink.start("csv_ingest", lines, store, step, interval)
+    report_skipped()
+    return sink.start("csv_ingest", line_stream(store.spark, folder), store, step, interval)
 
 
 def ingested_files(store: TableStore) -> DataFrame:

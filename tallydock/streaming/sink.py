@@ -9,10 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydock.runtime import default_settings
+from tallydock.operators.joins import matching
+from tallydock.operators.ranges import covering_filters
+from tallydock.runtime import default_settings, persisted
 from tallydock.sources.files import Folder
 from tallydock.sources.store import TableStore, TableVersion
 
+_SMALL_BYTES = 32 * 1024**2
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 # Repeats may arrive however late, so the events seen are never expired. RocksDB keeps them off the heap.
@@ -25,32 +28,63 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that a stream adds to. With ``combine``, which merges the rows of each key, adding is an upsert.
+    """A table that a stream appends to, with each file sorted by ``order`` if that is given.
 
-    A batch writes only its own rows, and ``read`` combines them with the earlier ones. So that reads stay cheap,
-    every ``fan_in``-th write merges the writes since the last merge, every ``fan_in``-th merge does the same to
-    the merges, and so on. A row is thus rewritten a logarithmic number of times, not once per batch.
+    So that many small batches do not leave as many files, every ``tidy_every``-th write takes the small ones along.
     """
 
     name: str
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    fan_in: int = 8
+    order: str | None = None
+    tidy_every: int = 16
 
     def read(self, store: TableStore) -> DataFrame:
-        """The current rows, with the writes of all batches combined."""
-        return self.combine(store.read(self.name))
+        """The current rows."""
+        return store.read(self.name)
 
     def stage(self, store: TableStore, rows: DataFrame) -> TableVersion:
         """The table with ``rows`` added, unpublished."""
-        table = store.version(self.name) if self.name in store else TableVersion(self.name, self.combine(rows).schema)
+        return self._add(store, self._published(store, rows), rows)
+
+    def _published(self, store: TableStore, rows: DataFrame) -> TableVersion:
+        return store.version(self.name) if self.name in store else TableVersion(self.name, rows.schema)
+
+    def _add(self, store: TableStore, table: TableVersion, rows: DataFrame) -> TableVersion:
         writes = table.notes.get("writes", 0) + 1
-        levels = 0
-        while writes % self.fan_in ** (levels + 1) == 0:
-            levels += 1
-        if levels:
-            newest = table.only(table.folders[-levels * (self.fan_in - 1) :])
-            table, rows = table.minus(newest), rows.unionByName(store.scan(newest))
-        return table.plus(store.stage(self.name, self.combine(rows))).noting(writes=writes)
+        if writes % self.tidy_every == 0:
+            small = store.smaller_than(table, _SMALL_BYTES)
+            table, rows = table.minus(small), rows.unionByName(store.scan(small)).hint("rebalance")
+        return table.plus(store.stage(self.name, self._arranged(rows))).noting(writes=writes)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.order) if self.order else rows
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(LiveTable):
+    """A table that a stream upserts into, and that holds one row per key after every batch.
+
+    ``combine`` merges the rows of each key. ``order`` is a non-null integer part of the key, of which each file holds
+    a range, and a batch rewrites only the files in which it changes a row.
+    """
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def stage(self, store: TableStore, rows: DataFrame) -> TableVersion:
+        """The table with ``rows`` merged in, unpublished."""
+        key = [self.order]
+        with persisted(self.combine(rows)) as arrived:
+            table = self._published(store, arrived)
+            if not table.paths:
+                return self._add(store, table, arrived)
+            within = covering_filters(arrived, key)[self.order]
+            held = matching(store.scan(table).where(within), arrived, key)
+            with persisted(self.combine(held.unionByName(arrived)).subtract(held).select(*key)) as changed:
+                untouched, touched = store.split(table, lambda stored: matching(stored.where(within), changed, key))
+                merged = self.combine(store.scan(touched).unionByName(matching(arrived, changed, key)))
+                return self._add(store, untouched, merged)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self.order).sortWithinPartitions(self.order)
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallydock.operators.constraints import IntegrityError
+from tallydock.operators.profiling import content_digest
+from tallydock.runtime import side_by_side
 from tallydock.sources import csv
+from tallydock.sources.csv import ARRIVAL
 from tallydock.sources.files import Folder
 from tallydock.sources.store import TableStore
 
 # A backlog is worked off in batches of at most about this many bytes.
 BATCH_BYTES = 32 * 1024**3
 
-_ARRIVAL = "arrival"
 _OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 Job = Callable[[DataFrame], StreamingQuery]
@@ -33,33 +36,37 @@ def line_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
     return csv.locate_lines(spark.readStream.options(**_OPTIONS, maxBytesPerTrigger=batch_bytes).text(folder))
 
 
-def replay_table(rows: DataFrame, job: Job, store: TableStore, arrivals: int = 3) -> None:
+def replay_table(rows: DataFrame, job: Job, store: TableStore, *static: DataFrame, arrivals: int = 3) -> None:
     """Backfill a streaming job from a table, which lands unchanged in several deliveries of about equal size.
 
-    Rows are dealt out regardless of their values, so repeats are separated and late rows are the rule.
+    Rows are dealt out regardless of their values, so repeats are separated and late rows are the rule. ``static``
+    are the other tables that the job reads.
     """
-    dealt = rows.withColumn(_ARRIVAL, _deal(F.monotonically_increasing_id(), arrivals))
+    dealt = rows.withColumn(ARRIVAL, _deal(F.monotonically_increasing_id(), arrivals))
 
     def write(folder: str) -> None:
-        dealt.write.partitionBy(_ARRIVAL).parquet(folder)
+        dealt.write.partitionBy(ARRIVAL).parquet(folder)
 
     def write_nothing(folder: str) -> None:
         rows.limit(0).write.parquet(folder)
 
-    _deliver(store, write, write_nothing, lambda landing: job(parquet_stream(store.spark, landing, rows.schema)))
+    def run(landing: str) -> StreamingQuery:
+        return job(parquet_stream(store.spark, landing, rows.schema))
 
+    _deliver(store, [rows, *static], write, write_nothing, run)
 
-def replay_files(archive: DataFrame, job: Job, store: TableStore, arrivals: int = 3) -> None:
-    """Backfill a streaming job from archived CSV files, each of which lands whole in one of several deliveries."""
-    dealt = csv.archive_parts(archive).withColumn(_ARRIVAL, _deal(F.col(csv.FILE_NAME), arrivals))
+
+def replay_files(archive: DataFrame, job: Callable[[str], StreamingQuery], store: TableStore, arrivals: int = 3) -> None:
+    """Backfill a job that watches a folder from archived CSV files, each landing whole in one of several deliveries."""
+    dealt = csv.archive_parts(archive).withColumn(ARRIVAL, _deal(F.col(csv.FILE_NAME), arrivals))
 
     def write(folder: str) -> None:
-        csv.write_parts(dealt, folder, _ARRIVAL)
+        csv.write_parts(dealt, folder, ARRIVAL)
 
     def write_nothing(folder: str) -> None:
         archive.select("line_text").limit(0).write.text(folder)
 
-    _deliver(store, write, write_nothing, lambda landing: job(line_stream(store.spark, landing)))
+    _deliver(store, [archive], write, write_nothing, job)
 
 
 def _deal(value: Column, arrivals: int) -> Column:
@@ -68,22 +75,31 @@ def _deal(value: Column, arrivals: int) -> Column:
 
 def _deliver(
     store: TableStore,
+    inputs: Sequence[DataFrame],
     write: Callable[[str], None],
     write_nothing: Callable[[str], None],
     run: Callable[[str], StreamingQuery],
 ) -> None:
     """Move the deliveries into a landing folder one by one, starting the job anew from its checkpoint for each.
 
-    The deliveries are kept inside the store, so a replay that is called again continues where it stopped.
+    The deliveries are kept inside the store, so a replay that is called again continues where it stopped. It refuses to
+    do so with other ``inputs``, whose rows would be ignored.
     """
     folder = Folder(store.spark, f"{store.root}/_replay")
+
+    def digests() -> list[str]:
+        return [content_digest(rows) for rows in inputs]
+
     if not folder.exists("pending"):
         draft = uuid.uuid4().hex
-        write(f"{folder.path}/{draft}")
+        replayed, _ = side_by_side(store.spark, digests, lambda: write(f"{folder.path}/{draft}"))
+        folder.write_json(f"{draft}/_inputs.json", replayed)
         if not folder.names(draft):
             # One empty delivery lets the job publish its tables.
-            write_nothing(f"{folder.path}/{draft}/{_ARRIVAL}=0")
+            write_nothing(f"{folder.path}/{draft}/{ARRIVAL}=0")
         folder.move(draft, "pending")
+    elif folder.read_json("pending/_inputs.json") != digests():
+        raise IntegrityError(f"{store.root} was backfilled from other input; use a new target, or stream from a folder")
     elif folder.exists("landing"):
         run(f"{folder.path}/landing").awaitTermination()
     for delivery in folder.names("pending"):

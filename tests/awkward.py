@@ -22,6 +22,7 @@ from tallydock.schema import Field
 
 SCHEMAS = {
     "order_export": freight.EXPORT_SCHEMA,
+    "later_export": freight.EXPORT_SCHEMA,
     "export_lines": freight.ARCHIVE_SCHEMA,
     **{f"stored_{spec.name}": spec.schema for spec in freight.TABLES},
     **{campaign.MIGRATED_NAMES[spec.name]: spec.schema for spec in campaign.TABLES},
@@ -182,7 +183,8 @@ def _campaign(rng: Random) -> dict[str, list[dict]]:
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables, by name."""
     rng = Random(seed)
-    return _freight(rng) | _campaign(rng)
+    first = _freight(rng) | _campaign(rng)
+    return first | {"later_export": [{"line_no": number, **_export_row(rng, 0.02)} for number in range(40)]}
 
 
 def write(folder: Path, contents: Mapping[str, Sequence[dict]]) -> Path:

@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: three supplied sizes, small awkward tables, and tables without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     supplied = Path(os.environ["TEST_DATA_DIR"])
     found = {"small": supplied / "sf0.001", "medium": supplied / "sf0.01", "large": supplied / "sf0.1"}
     for name, tables in {"awkward": awkward.tables(seed=1), "empty": {}}.items():

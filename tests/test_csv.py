@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -11,9 +12,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
+from tallydock.operators.constraints import IntegrityError
 from tallydock.plans.csv_exports import flat_export_rebuild
-from tallydock.sources.csv import CsvLayout, archive_parts, read_csv, write_parts
-from tests.support import assert_same_rows, frame
+from tallydock.sources.csv import CsvLayout, archive_parts, locate_lines, parse_lines, read_csv, write_parts
+from tests.support import assert_same_rows, final_plan, frame
 
 SCHEMA = StructType().add("id", "long").add("price", "decimal(6,2)").add("day", "date").add("land", "string")
 LAYOUT = CsvLayout(SCHEMA, defaults={"land": "Ghana"})
@@ -84,10 +86,52 @@ def test_a_large_archived_file_is_restored_in_parts_that_keep_their_order(spark,
     assert rows.collect() == [("big.csv", n) for n in range(500)]
 
 
+@pytest.mark.parametrize("lines_per_part", [7, 40, 1_000])
+def test_line_numbers_do_not_depend_on_the_size_of_parts(spark, tmp_path, lines_per_part):
+    lines = [(n, "a/b=c %.csv", {1: "id", 41: "id", 96: "x"}.get(n, str(n))) for n in range(1, 121)]
+    archive = frame(spark, lines, "line_no bigint, file_name string, line_text string")
+    write_parts(archive_parts(archive, lines_per_part), str(tmp_path / "files"))
+    parsed = read_csv(spark, str(tmp_path / "files"), LAYOUT)
+    assert_same_rows(parsed.rejects.select("file_name", "file_line"), [("a/b=c %.csv", 41), ("a/b=c %.csv", 96)])
+    assert parsed.rows.where("id = line_no").count() == 117
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    names = ["north/q1.csv", "south/q1.csv", "south/file_name=q2.csv/0", "south/file_name=q2.csv/1"]
+    for number, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"id\n{number}\n")
+    expected = list(zip([*names[:2], "south/q2.csv", "south/q2.csv"], range(4)))
+    for folder, rows in {tmp_path: expected, tmp_path / "*": expected, tmp_path / names[0]: [("q1.csv", 0)]}.items():
+        assert_same_rows(read_csv(spark, str(folder), LAYOUT).rows.select("file_name", "id"), rows)
+
+
+@pytest.mark.parametrize("hidden", ["_late.csv", ".late.csv", "_old/late.csv"])
+def test_a_file_that_spark_would_pass_over_stops_the_read(spark, tmp_path, hidden):
+    (tmp_path / "_old").mkdir()
+    for name in ("a.csv", "_SUCCESS", ".DS_Store"):
+        (tmp_path / name).write_text("id\n1\n")
+    assert read_csv(spark, str(tmp_path), LAYOUT).rows.count() == 1
+    (tmp_path / hidden).write_text("id\n2\n")
+    with pytest.raises(IntegrityError, match=hidden):
+        read_csv(spark, str(tmp_path), LAYOUT)
+
+
+def test_the_text_is_neither_sorted_nor_shuffled(shuffling, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    with parse_lines(locate_lines(shuffling.read.text(str(tmp_path))), str(tmp_path), LAYOUT) as parsed:
+        plan = parsed.lines._jdf.queryExecution().executedPlan().toString()
+    parsing, counting, *_ = plan.split("FileScan text")
+    assert not re.search("Sort|Exchange", parsing)
+    assert not re.search("Sort|Exchange", counting.rpartition("ObjectHashAggregate")[2])
+
+
 def test_a_rebuilt_export_can_be_read_by_a_standard_csv_reader(spark, folders, tmp_path):
-    flat = flat_export_rebuild(spark, folders["awkward"], str(tmp_path / "flat"))
+    for _ in range(2):
+        flat = flat_export_rebuild(spark, folders["awkward"], str(tmp_path / "flat"))
+    assert "Join" not in final_plan(flat)
     found = []
-    for path in tmp_path.glob("flat/*.csv"):
+    for path in max(tmp_path.glob("flat/*")).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file, strict=True)
         assert header == flat.columns

@@ -9,8 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallydock.freight.database import NAMESPACE, publish
-from tallydock.freight.tables import ORDERS, TABLES, read_stored
-from tallydock.plans.databases import jdbc_query_scan
+from tallydock.freight.tables import CARRIERS, ORDERS, SHIPMENTS, TABLES, read_stored
+from tallydock.operators.constraints import IntegrityError
+from tallydock.plans.databases import csv_to_database, jdbc_query_scan
 from tallydock.sources import jdbc
 from tests.support import assert_same_rows
 
@@ -23,7 +24,7 @@ def database(spark):
 
 def read_back(spark, database, spec):
     table = f"{NAMESPACE}.{spec.name}"
-    return jdbc.read_query(spark, database, f"SELECT * FROM {table}", spec.schema, (table, spec.id))
+    return jdbc.read_query(spark, database, f"SELECT * FROM {table}", spec.schema)
 
 
 def test_every_value_survives_the_database_and_a_rerun_adds_nothing(spark, folders, database):
@@ -62,6 +63,41 @@ def test_the_connection_and_the_query_are_parameters(spark, folders, database):
     assert jdbc.count_rows(spark, database, f"{NAMESPACE}.order_items") == items.count()
 
 
+def test_any_query_can_be_read_whole_or_in_ranges(spark, folders, database):
+    orders = read_stored(spark, folders["small"], ORDERS)[ORDERS.name]
+    counted = jdbc_query_scan(spark, folders["small"], database, f"SELECT COUNT(*) FROM {NAMESPACE}.orders")
+    assert [row.asDict() for row in counted.collect()] == [{"column_1": orders.count()}]
+    query = f"SELECT NULLIF(customer_id, {orders.first().customer_id}) AS customer_id FROM {NAMESPACE}.orders"
+    in_ranges = jdbc.read_query(spark, database, query, ranges=jdbc.even_ranges(orders, "customer_id", 4))
+    assert in_ranges.rdd.getNumPartitions() > 2
+    assert_same_rows(in_ranges, jdbc.read_query(spark, database, query))
+
+
+def test_a_changed_row_under_a_held_key_fails_the_append(spark, folders, database):
+    orders = read_stored(spark, folders["small"], ORDERS)[ORDERS.name]
+    publish(spark, {ORDERS.name: orders}, database)
+    with pytest.raises(IntegrityError, match="other values"):
+        publish(spark, {ORDERS.name: orders.limit(1).withColumn("customer_id", F.lit(-1))}, database)
+    assert_same_rows(read_back(spark, database, ORDERS), orders)
+
+
+def test_a_large_table_goes_in_waves_that_skip_what_is_held(spark, folders, database):
+    orders = read_stored(spark, folders["small"], ORDERS)[ORDERS.name]
+    publish(spark, {ORDERS.name: orders.limit(50)}, database)
+    assert jdbc.append_rows(orders, database, NAMESPACE, ORDERS, 10, transaction_rows=20) == orders.count() - 50
+    assert_same_rows(read_back(spark, database, ORDERS), orders)
+
+
+def test_a_database_loaded_from_csv_enforces_references_and_a_rerun_doubles_nothing(spark, folders, database):
+    first = csv_to_database(spark, folders["small"], database).collect()
+    assert_same_rows(csv_to_database(spark, folders["small"], database), first)
+    for spec, complaint in {SHIPMENTS: "foreign key", CARRIERS: "duplicate key"}.items():
+        held = spark.createDataFrame(read_back(spark, database, spec).limit(1).toArrow())
+        stray = held.withColumns({spec.id: F.lit(-1), "carrier_id": F.lit(-1)})
+        with pytest.raises(Py4JJavaError, match=complaint):
+            jdbc.append_rows(stray, database, NAMESPACE, spec, batch_size=1, attempts=1)
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     database = jdbc.Database("jdbc:postgresql://db.example/freight?password=swordfish", {"password": "swordfish"})

@@ -8,14 +8,25 @@ from unittest import mock
 
 import pytest
 
-from tallydock.freight import checks, delivery, load, merge, warehouse
-from tallydock.freight.tables import ORDERS, SHIPMENTS, TABLES, read_stored
+from tallydock.freight import archive, checks, delivery, duplicates, load, merge, release, views, warehouse
+from tallydock.freight.tables import ORDER_ITEMS, ORDERS, SHIPMENTS, TABLES, read_stored
 from tallydock.operators.constraints import IntegrityError
 from tallydock.plans.csv_exports import csv_to_warehouse, warehouse_load_strict
 from tallydock.plans.export_cleaning import export_clean
 from tallydock.plans.export_profiling import export_profile
 from tallydock.plans.freight_reports import delivery_performance
-from tests.support import assert_same_rows, bag, dying_at_commit, export_line, export_of, final_plan, reopened
+from tallydock.plans.loading import warehouse_load_restart
+from tallydock.sources.store import TableStore
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    dying_at_commit,
+    export_line,
+    export_of,
+    final_plan,
+    reopened,
+)
 
 
 @pytest.fixture
@@ -92,6 +103,24 @@ def test_the_id_of_a_finished_load_starts_a_new_one(spark, export, store):
     assert [row.order_id for row in reopened(store).read("orders").collect()] == [8]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_corrected_export_under_the_same_id_is_the_one_that_is_loaded(spark, store, strict):
+    faulty = export_of(spark, export_line(1), export_line(2, quantity=0))
+    with pytest.raises(IntegrityError):
+        load.load_export(faulty, store, load_id="nightly", strict=True)
+    assert len(load.load_export(faulty, store, load_id="nightly", stop_after="orders")) == 5
+    load.load_export(export_of(spark, export_line(7), export_line(8)), store, load_id="nightly", strict=strict)
+    assert_same_rows(reopened(store).read("orders").select("order_id"), [(7,), (8,)])
+
+
+def test_the_restart_job_resumes_after_a_real_crash(spark, folders, store, tmp_path):
+    with dying_at_commit(2):
+        warehouse_load_restart(spark, folders["awkward"], store.root)
+    resumed = warehouse_load_restart(spark, folders["awkward"], store.root)
+    assert_matches_sql(resumed, "warehouse_load_restart", folders["awkward"])
+    assert len(list(tmp_path.glob("store/customers/*"))) == 1
+
+
 def test_a_load_that_reads_back_too_few_rows_publishes_nothing(export, store):
     stage = warehouse.stage_rows
     with mock.patch.object(warehouse, "stage_rows", lambda target, spec, rows: stage(target, spec, rows.limit(2))):
@@ -108,10 +137,10 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, loaded, job, changed):
         job(later, loaded)
     assert contents(loaded) == before
 
-    spared = set(loaded.version("orders").in_partitions(["y2025", "default"]).folders)
+    spared = set(loaded.version("orders").in_partitions(["y2025", "default"]).paths)
     outcomes = job(later, loaded)
     assert outcomes["orders"] == {changed: 1, "inserted": 1, "invalid": 1}
-    assert spared < set(loaded.version("orders").folders)
+    assert spared < set(loaded.version("orders").paths)
 
     after, quarantine = contents(loaded), bag(load.quarantined(loaded))
     assert not any({"inserted", "updated"} & set(counts) for counts in job(later, loaded).values())
@@ -170,7 +199,7 @@ def test_changing_a_row_again_does_not_rewrite_the_settled_ones(spark, store):
     merge.upsert_export(export_of(spark, export_line(2, quantity=5)), store)
     before = store.version("order_items")
     merge.upsert_export(export_of(spark, export_line(2, quantity=6)), store)
-    spared = before.only(store.version("order_items").folders)
+    spared = before.only(store.version("order_items").paths)
     assert [row.order_item_id for row in store.scan(spared).collect()] == [1]
     assert_same_rows(store.read("order_items").select("order_item_id", "quantity"), [(1, 4), (2, 6)])
 
@@ -182,6 +211,121 @@ def test_an_exports_id_range_reaches_the_parquet_scan(spark, loaded):
     assert_same_rows(concerned.select("order_item_id"), [(3,), (4,)])
 
 
+def test_one_old_id_does_not_drag_in_the_rows_since(spark):
+    ranges = merge.id_ranges(export_of(spark, *map(export_line, (3, 10**12, 10**12 + 2, 2**63 - 1))))
+    stored = export_of(spark, *map(export_line, (2, 3, 4, 10**6, 10**12 + 1, 10**15)))
+    assert_same_rows(stored.where(ranges["orders"]).select("order_id"), [(3,), (10**12 + 1,)])
+
+
+def test_updating_one_row_rewrites_one_file_of_many(shuffling, tmp_path):
+    shuffling.conf.set("spark.sql.shuffle.partitions", "24")
+    store = TableStore(shuffling, str(tmp_path))
+    load.load_export(export_of(shuffling, *map(export_line, range(480))), store)
+    before = {spec.name: set(store.read(spec.name).inputFiles()) for spec in (ORDERS, ORDER_ITEMS, SHIPMENTS)}
+    merge.upsert_export(export_of(shuffling, export_line(77, quantity=5)), store)
+    merge.upsert_shipments(export_of(shuffling, export_line(300, service_level="Freight")), store)
+    assert [len(files) for files in before.values()] == [24] * 3
+    assert [len(files - set(store.read(name).inputFiles())) for name, files in before.items()] == [0, 1, 1]
+    assert_same_rows(store.read("order_items").groupBy("quantity").count(), [(4, 479), (5, 1)])
+
+
+def test_another_session_sees_every_change_through_the_views(spark, loaded):
+    warehouse.register(loaded, "following")
+    reader, store = spark.newSession(), reopened(loaded)
+    cancelled = export_line(2, order_date=date(2024, 1, 1), order_status="Cancelled")
+    for change in (
+        lambda: merge.append_export(export_of(spark, export_line(7, order_date=date(2031, 5, 5))), store),
+        lambda: merge.upsert_export(export_of(spark, cancelled), store),
+        lambda: merge.upsert_shipments(export_of(spark, export_line(3, ship_date=date(2026, 5, 5))), store),
+        lambda: warehouse.add_year(store, 2027),
+    ):
+        change()
+        for spec in (ORDERS, SHIPMENTS):
+            assert_same_rows(reader.table(f"following.{spec.name}"), store.read(spec.name))
+    assert reader.table("following.orders_y2027").count() == 1
+    assert_same_rows(reader.table(f"following.{views.DELIVERY}"), delivery_performance(spark, store.root))
+
+
+def test_sql_and_report_date_filters_read_only_overlapping_partitions(spark, loaded):
+    warehouse.register(loaded, "dated")
+    for condition, partitions in {
+        "order_date BETWEEN '2025-02-01' AND '2025-12-31'": ["y2025"],
+        "order_date < DATE'2024-02-01'": ["default", "y2024"],
+        "year(order_date) = 2027": ["default"],
+    }.items():
+        orders = spark.sql(f"SELECT * FROM dated.orders WHERE {condition}")
+        assert views.partitions_read(orders) == [f"orders/{name}" for name in partitions]
+        assert orders.count() == len(partitions)
+    year = date(2025, 1, 1), date(2026, 1, 1)
+    assert views.partitions_read(views.period_report(spark, "dated", *year)) == ["orders/y2025", "shipments/y2025"]
+    assert views.partitions_read(delivery_performance(spark, loaded.root, *year)) == ["shipments/y2025"]
+    assert_same_rows(delivery_performance(spark, loaded.root, end=year[0]).select("ship_year"), [(2023,), (2024,)])
+
+
+def test_a_release_cascades_survives_a_stop_and_is_not_repeated(spark, store):
+    first = [
+        export_line(1, customer_id=2, customer_name=None),
+        export_line(2, customer_id=2),
+        export_line(3, customer_id=2, product_id=3, category=None),
+        export_line(4, customer_id=4, customer_name=None),
+    ]
+    load.load_export(export_of(spark, *first), store)
+    later = export_of(spark, export_line(9, customer_id=2, order_id=2, order_date=date(2026, 1, 1)), export_line(8, quantity=0))
+    with dying_at_commit(1):
+        release.append_and_release(later, store)
+    release.append_and_release(later, store)
+    assert_same_rows(
+        store.read(release.RELEASE_OUTCOMES),
+        [
+            ("customers", 2, 1, "invalid", "superseded", None),
+            ("customers", 4, 4, "invalid", "held", "invalid"),
+            ("products", 3, 3, "invalid", "held", "invalid"),
+            ("orders", 1, 1, "no_customer", "released", None),
+            ("orders", 2, 2, "no_customer", "superseded", None),
+            ("orders", 3, 3, "no_customer", "released", None),
+            ("orders", 4, 4, "no_customer", "held", "no_customer"),
+            ("order_items", 1, 1, "no_order", "released", None),
+            ("order_items", 2, 2, "no_order", "held", "no_order"),
+            ("order_items", 3, 3, "no_order", "held", "no_product"),
+            ("order_items", 4, 4, "no_order", "held", "no_order"),
+        ],
+    )
+    assert_same_rows(store.read("order_items").select("order_item_id"), zip([1, 9]))
+    held = store.read("quarantine_order_items").select("order_item_id", "reason")
+    assert_same_rows(held, [(2, "no_order"), (3, "no_product"), (4, "no_order"), (8, "invalid")])
+    after = contents(store)
+    release.append_and_release(later, store)
+    assert contents(store) == after
+
+
+def test_archiving_a_year_survives_a_stop_spares_other_files_and_is_not_repeated(loaded):
+    before, spared = contents(loaded), loaded.version("orders").in_partitions(["y2025", "default"])
+    with dying_at_commit(1):
+        archive.archive_year(loaded, 2024)
+    assert contents(loaded) == before
+    archive.archive_year(loaded, 2024)
+    assert loaded.version("orders") == spared
+    for spec in archive.ARCHIVED:
+        moved = bag(loaded.read(archive.archive_of(spec).name))
+        assert [row[0] for row in moved.elements()] == [2] and moved + contents(loaded)[spec.name] == before[spec.name]
+    settled = loaded.versions
+    archive.archive_year(loaded, 2024)
+    assert loaded.versions == settled
+
+
+def test_merging_customers_survives_a_stop_and_follows_a_later_merge(spark, store):
+    load.load_export(export_of(spark, *(export_line(n, customer_id=min(n, 6)) for n in (5, 6, 7))), store)
+    with dying_at_commit(1):
+        duplicates.merge_customers(store)
+    for _ in range(2):
+        duplicates.merge_customers(store)
+        assert [(row[0], *row[6:]) for row in duplicates.surviving_customers(store).collect()] == [(5, 1, 3, 2)]
+    merge.append_export(export_of(spark, export_line(1)), store)
+    duplicates.merge_customers(store)
+    assert [(row[0], *row[6:]) for row in duplicates.surviving_customers(store).collect()] == [(1, 2, 4, 3)]
+    assert checks.run_quality_gate(read_stored(spark, store.root), store)
+
+
 def test_a_date_range_reads_only_its_partitions(loaded):
     def partitions_read(start, end):
         return {file.split("/")[-2] for file in warehouse.read_date_range(loaded, ORDERS, start, end).inputFiles()}
@@ -198,7 +342,7 @@ def test_a_new_year_takes_its_rows_from_the_catch_all_and_keeps_later_ones(spark
     settled = loaded.versions
     warehouse.add_year(loaded, 2027)
     assert loaded.versions == settled
-    assert all(set(old.folders) < set(loaded.version(old.name).folders) for old in others)
+    assert all(set(old.paths) < set(loaded.version(old.name).paths) for old in others)
 
     store = reopened(loaded)
     merge.append_export(export_of(spark, export_line(5, order_date=date(2027, 12, 31))), store)

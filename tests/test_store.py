@@ -46,20 +46,29 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
 
 
 def test_cutting_rows_out_spares_the_folders_without_them(spark, store):
-    store.publish("rows", frame(spark, ROWS, SCHEMA))
+    store.publish("rows", frame(spark, ROWS, SCHEMA).coalesce(1))
     table = store.stage_append("rows", frame(spark, [(4, "y2024")], SCHEMA))
     untouched, carried = store.cut_out(table, frame(spark, zip([1, 99]), "id bigint"), F.col("id") != 2)
     assert_same_rows(store.scan(untouched), [(3, "y2025"), (4, "y2024")])
     assert_same_rows(carried, [(2, "y2024")])
 
 
+def test_cutting_a_row_out_spares_the_other_files_of_its_folder(spark, store):
+    store.publish("numbers", spark.range(0, 100, 1, 20))
+    untouched, carried = store.cut_out(store.version("numbers"), spark.range(42, 43), F.lit(True))
+    assert_same_rows(carried, zip([40, 41, 43, 44]))
+    store.commit(untouched)
+    assert reopened(store).read("numbers").count() == 95
+    assert_same_rows(spark.read.parquet(*store.superseded_paths()), zip(range(40, 45)))
+
+
 def test_only_folders_that_no_table_uses_are_superseded(spark, store):
     store.publish("rows", frame(spark, ROWS, SCHEMA))
     store.publish("numbers", spark.range(1))
     dropped, abandoned = store.version("rows").in_partitions(["y2024"]), store.stage("numbers", spark.range(2))
     store.commit(store.version("rows").minus(dropped))
-    expected = [f"{store.root}/{version.name}/{version.folders[0]}" for version in (dropped, abandoned)]
-    assert store.superseded_folders() == expected
+    expected = [f"{store.root}/{version.name}/{version.paths[0]}" for version in (dropped, abandoned)]
+    assert store.superseded_paths() == expected
 
 
 def test_a_store_can_be_moved_and_its_path_may_hold_spaces(spark, tmp_path: Path):
@@ -68,11 +77,21 @@ def test_a_store_can_be_moved_and_its_path_may_hold_spaces(spark, tmp_path: Path
     assert_same_rows(moved.read("rows"), ROWS)
 
 
+def test_a_store_leaves_views_alone_once_another_has_taken_them_over(spark, store, tmp_path):
+    other = TableStore(spark, str(tmp_path / "o'ther"))
+    for size, each in enumerate((store, other), 1):
+        each.publish("numbers", spark.range(size))
+        catalog.register(each, "contested", ["numbers"])
+    other.publish("numbers", spark.range(3))
+    store.publish("numbers", spark.range(9))
+    assert spark.table("contested.numbers").count() == 3
+
+
 def test_registered_tables_are_pruned_by_partition_name(spark, store):
-    store.publish("rows", frame(spark, ROWS, SCHEMA))
-    catalog.create_namespace(store, "pruning")
-    catalog.register_table(store, "pruning", "rows", ["y2024", "y2025", "default"])
-    assert_same_rows(spark.table("pruning.rows"), ROWS)
+    dated = frame(spark, ROWS, SCHEMA).selectExpr("*", "make_date(substr(partition_name, 2), 1, 1) AS day")
+    store.commit(store.stage("rows", dated).noting(years=[2024, 2025], partition_date="day"))
+    catalog.register(store, "pruning", ["rows"])
+    assert_same_rows(spark.table("pruning.rows").drop("day"), ROWS)
     assert spark.table("pruning.rows_default").isEmpty()
     files = spark.sql("SELECT * FROM pruning.rows WHERE partition_name = 'y2025'").inputFiles()
     assert files and all("y2025" in file for file in files)

@@ -1,19 +1,23 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from unittest import mock
 
 import pytest
 
 from tallydock.campaign.tables import EVENTS, read_events
+from tallydock.operators.constraints import IntegrityError
 from tallydock.operators.ordering import first_per_key
 from tallydock.plans.registry import jobs
 from tallydock.sources.store import TableStore
 from tallydock.streaming import campaign, freight
-from tallydock.streaming.sink import LiveTable
-from tallydock.streaming.source import line_stream, parquet_stream
+from tallydock.streaming.sink import KeyedTable, LiveTable
+from tallydock.streaming.source import parquet_stream
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, dying_at_commit, frame, reopened
 
+LOWEST = KeyedTable("lowest", "key", combine=partial(first_per_key, key=["key"], order="line"))
+
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
 def test_a_stream_that_dies_on_either_side_of_a_commit_loses_and_doubles_nothing(spark, folders, store, name):
@@ -33,7 +37,8 @@ def test_a_stream_that_dies_on_either_side_of_a_commit_loses_and_doubles_nothing
 def test_a_running_stream_picks_up_each_file_once(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    query = freight.ingest_csv(line_stream(spark, str(landing)), store, interval="100 milliseconds")
+    (landing / "_late.csv").write_text("order_id\n9\n")
+    query = freight.ingest_csv(str(landing), store, interval="100 milliseconds")
     files = {"a.csv": "order_id,line_total\n1,2.50\nx,1\n", "b.csv": "line_total,order_id\n4,7\n4,7\n"}
     try:
         for name, text in files.items():
@@ -44,6 +49,7 @@ def test_a_running_stream_picks_up_each_file_once(spark, store, tmp_path):
         query.stop()
     totals = freight.ingested_files(reopened(store))
     assert_same_rows(totals, [("a.csv", 1, 1, 1, 2.5, None), ("b.csv", 2, 0, 1, 8, None)])
+    assert store.last_report("skipped_files") == {"files": ["_late.csv"]}
 
 
 def test_many_small_batches_in_one_run_give_the_same_counts(spark, folders, store, tmp_path):
@@ -60,11 +66,46 @@ def test_a_stream_refuses_to_continue_tables_without_their_checkpoint(spark, sto
         campaign.count_activity(parquet_stream(spark, str(tmp_path), EVENTS.schema), store)
 
 
-def test_a_live_table_keeps_few_folders_and_the_right_rows(spark, store):
-    table = LiveTable("lowest", partial(first_per_key, key=["key"], order="line"), fan_in=3)
-    folder_counts = []
-    for write in range(1, 12):
+def test_a_used_target_refuses_other_input(spark, folders, store):
+    jobs()["stream_shipment_status"](spark, folders["empty"], store.root)
+    with pytest.raises(IntegrityError, match="other input"):
+        jobs()["stream_shipment_status"](spark, folders["small"], store.root)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "key"),
+    [
+        ("stream_shipment_status", "shipment_status", ["shipment_id"]),
+        ("stream_entity_split", "live_warehouses", ["warehouse_id"]),
+        ("stream_activity_windows", "activity_windows", ["window_start", "event_type"]),
+    ],
+)
+def test_any_reader_finds_one_row_per_key_after_every_batch(spark, folders, store, name, table, key):
+    commit, most_rows = TableStore.commit, []
+
+    def commit_and_look(target, *versions):
+        commit(target, *versions)
+        most_rows.append(reopened(target).read(table).groupBy(*key).count().agg({"count": "max"}).first()[0])
+
+    with mock.patch.object(TableStore, "commit", commit_and_look):
+        jobs()[name](spark, folders["small"], store.root)
+    assert most_rows == [1, 1, 1]
+
+
+@pytest.mark.parametrize("is_keyed", [False, True])
+def test_a_live_table_keeps_few_paths_and_the_right_rows(spark, store, is_keyed):
+    table = replace(LOWEST, tidy_every=3) if is_keyed else LiveTable("all", tidy_every=3)
+    for write in range(1, 8):
         store.commit(table.stage(store, frame(spark, [(0, -write), (write, write)], "key int, line int")))
-        folder_counts.append(len(store.version(table.name).folders))
-    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
-    assert_same_rows(table.read(reopened(store)), [(0, -11), *((n, n) for n in range(1, 12))])
+        assert len({path.split("/")[0] for path in store.version(table.name).paths}) <= 3
+    zeros = [(0, -7)] if is_keyed else [(0, -n) for n in range(1, 8)]
+    assert_same_rows(reopened(store).read(table.name), [*zeros, *((n, n) for n in range(1, 8))])
+
+
+def test_a_batch_rewrites_only_the_files_in_which_it_changes_a_row(shuffling, tmp_path):
+    store = TableStore(shuffling, str(tmp_path))
+    store.commit(LOWEST.stage(store, shuffling.range(800).selectExpr("id AS key", "5 AS line")))
+    before = set(LOWEST.read(store).inputFiles())
+    store.commit(LOWEST.stage(store, shuffling.range(800).selectExpr("id AS key", "if(id = 400, 4, 6) AS line")))
+    assert len(before) == 8 and len(before - set(LOWEST.read(store).inputFiles())) == 1
+    assert_same_rows(LOWEST.read(store), [(key, 4 if key == 400 else 5) for key in range(800)])
