@@ -130,7 +130,7 @@ class ConvNet:
         return vectors
 
     def _pool(self, encoded: _Encoded, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The highest distinct responses by text, peak and filter, and their positions, a stretch of text at a time."""
+        """The highest responses by text, peak and filter, and their positions, a stretch of text at a time."""
         count = len(self.weights)
         peaks = np.full((len(encoded.offsets) - 1, *self.weights.shape), -np.inf, np.float32)
         positions = np.zeros(peaks.shape, np.int64)
@@ -143,7 +143,6 @@ class ConvNet:
             found, at = _highest(responses, np.maximum(encoded.offsets[texts] - first, 0), count)
 
             # The first of these texts may have begun in an earlier stretch.
-            found[(found[:, :, None] == peaks[texts, None]).any(axis=2)] = -np.inf
             found, at = np.hstack([peaks[texts], found]), np.hstack([positions[texts], first + at])
             best = np.argsort(-found, axis=1, kind="stable")[:, :count]
             peaks[texts], positions[texts] = np.take_along_axis(found, best, 1), np.take_along_axis(at, best, 1)
@@ -151,7 +150,7 @@ class ConvNet:
 
 
 def _highest(responses: np.ndarray, starts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` highest distinct values of each row between ``starts``, and where they were. They are erased."""
+    """The ``count`` highest values of each row between ``starts``, and where they were. They are erased."""
     peaks = np.zeros((len(starts), count, len(responses)), np.float32)
     positions = np.zeros(peaks.shape, np.int64)
     sizes = np.diff(starts, append=responses.shape[1])
@@ -159,7 +158,7 @@ def _highest(responses: np.ndarray, starts: np.ndarray, count: int) -> tuple[np.
         highest = np.maximum.reduceat(responses, starts, axis=1)
         rows, at = np.divmod(np.flatnonzero(responses == np.repeat(highest, sizes, axis=1)), responses.shape[1])
         peaks[:, peak], positions[np.searchsorted(starts, at, "right") - 1, peak, rows] = highest.T, at
-        responses[rows, at] = -np.inf
+        responses[np.arange(len(responses)), positions[:, peak]] = -np.inf
     return peaks, positions
 
 
@@ -198,7 +197,8 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
 
     # On a coarse binary grid all sums are exact, so a text's score does not depend on the batch that it is in.
     for parameter in (net.embeddings, net.filters):
-        np.round(parameter * _WEIGHT_STEPS, out=parameter)
+        parameter *= _WEIGHT_STEPS
+        np.round(parameter, out=parameter)
         parameter /= _WEIGHT_STEPS
     return net
 
