@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
+from importlib.util import find_spec
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.runtime import default_settings, materialize, work_folder
 from tallydock.sources.files import Folder
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SUPPLIED: WeakSet[SparkSession] = WeakSet()
 _SAVE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -25,17 +27,21 @@ _SAVE_SETTINGS = {
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks, by way of an archive in the shared working folder."""
-    if spark.sparkContext in _SUPPLIED or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, work_folder(spark, "code"))
-    folder.write_bytes("tallydock-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/tallydock-tasks.zip")
-    _SUPPLIED.add(spark.sparkContext)
+    """Make this library importable in Python tasks. Where it is not installed, it is sent as an archive."""
+
+    @F.arrow_udf("boolean")
+    def is_installed(rows: pa.Array) -> pa.Array:
+        return pa.array([bool(find_spec("tallydock") and find_spec("tallydock.llm"))] * len(rows))
+
+    if spark not in _SUPPLIED and not spark.range(0, 1, 1, 1).select(is_installed("id")).collect()[0][0]:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        folder, name = Folder(spark, work_folder(spark, "code")), f"tallydock-{uuid.uuid4().hex}.zip"
+        folder.write_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    _SUPPLIED.add(spark)
 
 
 def save(rows: DataFrame, purpose: str) -> DataFrame:
