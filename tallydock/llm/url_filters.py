@@ -22,6 +22,8 @@ ALLOW, BLOCK = "allow", "block"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _ADDRESS = r"^([^/?]*)([^?]*)"
+_HOST_DECORATION = r"^(www|m)\.(?=[^.]+\.[^.:])|\.?(:80|:443)?\z"
+_TRACKING = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*&?"
 # Comments and scripts are matched only to skip the tags inside them.
 _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 _CANONICAL = r"""(?is)^link.*?\srel\s*=\s*["']?\s*canonical\b"""
@@ -68,6 +70,20 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     return judged.select("page_id", host, path, "rule", verdict.alias("verdict"), by_alias.alias("blocked_alias"))
 
 
+def implied_redirects(pages: DataFrame) -> DataFrame:
+    """The redirects (``url``, ``target``) that sites make by convention, for pages that come without a crawl log.
+
+    They lead from a mobile or ``www`` host to the main one, and drop a user name, a default port, a final dot in the
+    host and tracking parameters. A URL without a path leads to ``/``.
+    """
+    url = F.col("url")
+    host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
+    host = F.regexp_replace(_lower_ascii(F.substring_index(host, "@", -1)), _HOST_DECORATION, "")
+    query = F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), r"[?&]\z", "")
+    plain = F.concat(host, F.when(path == "", "/").otherwise(path), query)
+    return pages.where(plain != _address(url)).select("url", F.concat(F.lit("//"), plain).alias("target"))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 

@@ -73,6 +73,21 @@ def test_relative_links_resolve_as_in_a_browser(spark):
     assert {row.blocked_alias for row in judge(spark, pages, redirects=redirects).collect()} == {f"spam.net/{n}" for n in range(8)}
 
 
+def test_implied_redirects_lead_disguised_addresses_to_their_rule(spark):
+    cases = {
+        "http://user@WWW.Spam.net.:443": "spam.net/",
+        "http://spam.net:80/a?utm_source=x&b=1&gclid=2#c": "spam.net/a?b=1",
+        "http://m.shop.test/a?utm_medium=x": "www.shop.test/a",
+        "http://www.shop.test/a": None,
+        "http://spam.net:8080/": None,
+        None: None,
+    }
+    pages = frame(spark, [(number, url, None) for number, url in enumerate(cases)], "page_id long, url string, html string")
+    rules = url_filters.rule_table(spark, [("block", "net", "/"), ("block", "www.shop.test", "/")])
+    judged = url_filters.judge_pages(pages, rules, url_filters.implied_redirects(pages))
+    assert_same_rows(judged.select("page_id", "blocked_alias"), enumerate(cases.values()))
+
+
 def test_verdicts_equal_brute_force_on_chains_cycles_and_a_hub(shuffling):
     random = Random(13)
     urls = [f"http://h{number}.{'net' if number % 97 == 0 else 'test'}/" for number in range(600)]
