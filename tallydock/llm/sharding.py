@@ -54,13 +54,20 @@ class _Range:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: Column, size: Column, row_id: Column, tolerance: float = 0.01
+    rows: DataFrame,
+    shards: int,
+    key: Column,
+    size: Column,
+    row_id: Column,
+    tolerance: float = 0.01,
+    key_tolerance: float = 0.04,
 ) -> DataFrame:
     """Add a ``shard`` from 0, and a ``slot`` in it from 0 without gaps, so that shards are consecutive in ``key``.
 
     Each shard's total ``size`` is within ``tolerance`` of an even share, or within one record where records are
     larger than that. Rows with equal keys are neighbours, ordered by a hash of ``row_id``, and are parted only where
-    they straddle the end of a shard. The same rows always get the same places in a session with the same settings.
+    a shard would otherwise be off by more than ``key_tolerance``. The same rows always get the same places in a
+    session with the same settings.
 
     Null keys come first, and a size that is null or below 1 counts as 1. Rows that repeat both key and id get slots
     of their own in one shard. An empty table gives no rows. All columns are kept, except that the two results replace
@@ -74,7 +81,7 @@ def assign_shards(
         F.struct(*columns).alias("row"), position.alias("position"), F.greatest(size.cast("long"), F.lit(1)).alias("size")
     )
     positions = records.groupBy("position").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    splitters, ranges = _split(save(positions, "positions"), shards, tolerance)
+    splitters, ranges = _split(save(positions, "positions"), shards, tolerance, key_tolerance)
 
     total, filled = sum(each.size for each in ranges), Counter()
     shard_of, first_slot = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
@@ -97,9 +104,16 @@ def write_shards(sharded: DataFrame, target: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(target)
 
 
-def _split(positions: DataFrame, shards: int, tolerance: float) -> tuple[list[str], list[_Range]]:
+def _split(
+    positions: DataFrame, shards: int, tolerance: float, key_tolerance: float
+) -> tuple[list[str], list[_Range]]:
     """Splitters, as JSON in key order, and the ranges between them, none of which is both overfull and divisible."""
     wanted = max(_RANGES_PER_SHARD * shards, _RANGES_PER_TASK * shuffle_partitions(positions.sparkSession))
+
+    def is_overfull(each: _Range, total: int) -> bool:
+        allowed = key_tolerance if each.has_one_key else tolerance
+        return each.size * wanted > 2 * total or each.overhang(shards, total) > allowed / 2
+
     splitters: list[str] = []
     for attempt in count():
         ranged = _with_range(positions, splitters)
@@ -108,7 +122,7 @@ def _split(positions: DataFrame, shards: int, tolerance: float) -> tuple[list[st
         overfull = {
             each: max(_FEWEST_PARTS, each.size * wanted // total)
             for each in ranges
-            if each.is_divisible and (each.size * wanted > 2 * total or each.overhang(shards, total) > tolerance / 2)
+            if each.is_divisible and is_overfull(each, total)
         }
         if not overfull:
             return splitters, ranges

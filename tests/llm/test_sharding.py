@@ -14,9 +14,9 @@ from tests.support import assert_same_rows, frame
 SCHEMA = "id long, name string, bytes long, shard string"
 
 
-def shard(spark, rows, shards, partitions=3):
+def shard(spark, rows, shards, partitions=3, key_tolerance=0.01):
     records = with_clashes(frame(spark, [(*row, "old") for row in rows], SCHEMA)).repartition(partitions)
-    return sharding.assign_shards(records, shards, F.col("name"), F.col("bytes"), F.col("id"))
+    return sharding.assign_shards(records, shards, F.col("name"), F.col("bytes"), F.col("id"), 0.01, key_tolerance)
 
 
 def in_order(rows):
@@ -45,6 +45,12 @@ def test_shards_are_consecutive_and_even_although_one_key_holds_half_of_the_rows
     assert_runs_no_python(sharded)
 
 
+@pytest.mark.parametrize(("key_tolerance", "shards_of_b"), [(0.01, {0, 1}), (0.1, {0})])
+def test_equal_keys_are_parted_only_beyond_their_tolerance(spark, key_tolerance, shards_of_b):
+    rows = [(number, name, 1) for number, name in enumerate("a" * 470 + "b" * 50 + "c" * 480)]
+    assert {row.shard for row in shard(spark, rows, 2, 3, key_tolerance).where("name = 'b'").collect()} == shards_of_b
+
+
 def test_odd_rows_each_get_a_slot(spark):
     rows = [(1, None, 5), (None, None, None), (2, "", 0), (3, "a", -4), (4, "b", 10**15), *[(5, "c", 7)] * 3]
     found = in_order(shard(spark, rows, 4).collect())
