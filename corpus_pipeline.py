@@ -9,6 +9,8 @@ used whole, and an empty table passes through. The operators' docstrings give th
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.llm import queries
@@ -16,6 +18,7 @@ from tallydock.llm.decontamination import decontaminate
 from tallydock.llm.execution import save
 from tallydock.llm.jaccard import drop_near_duplicates
 from tallydock.llm.toxicity import drop_toxic
+from tallydock.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
