@@ -24,12 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.execution import save, ship_package, whole_text, without_documents
-from tallydock.llm.words import Words, fewest_successes, minhash_multipliers, offsets_of, ranges, text_batches
+from tallydock.llm.words import (
+    Words,
+    fewest_successes,
+    minhash_multipliers,
+    offsets_of,
+    ranges,
+    text_batches,
+    text_spans,
+)
 from tallydock.operators.joins import lookup, union_all
 
 MATCH_SCHEMA = "doc_id long, item_id long, shared_shingles long, item_shingles long, containment double"
 
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 2 << 20
 _FEWEST_HASHES = 64
 _INDEX_BYTES_PER_HASH = 8
 _MOST_FILTER_BITS = 22
@@ -41,7 +49,7 @@ def find_benchmark_items(
     threshold: float = 0.8,
     width: int = 5,
     tolerance: float = 1e-9,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Each pair of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) contained in it.
 
@@ -115,11 +123,9 @@ class _Partition:
         values, starts = np.concatenate(sets), offsets_of([len(shingles) for shingles in sets])[:-1]
         minima = np.stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers])
         self._window, self._multipliers = window, multipliers
-        self._items = items[np.argsort(minima, axis=1)].astype(np.int32)
+        self._items = np.stack([items[np.argsort(own)].astype(np.int32) for own in minima])
         self._minima = np.sort(minima, axis=1)
-        self._low_bits = np.uint32((1 << min(_MOST_FILTER_BITS, minima.size.bit_length() + 6)) - 1)
-        self._may_occur = np.zeros(int(self._low_bits) + 1, bool)
-        self._may_occur[minima & self._low_bits] = True
+        self._filter_bits = min(_MOST_FILTER_BITS, len(items).bit_length() + 8)
 
     def hits(self, values: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """For each hash function, ``document << 32 | item`` for all pairs in which a window has the item's minimum."""
@@ -127,13 +133,16 @@ class _Partition:
         owners = np.repeat(np.arange(len(counts)), counts)
         starts = offsets[owners] + ranges(np.zeros_like(counts), counts) * self._window
         height = min(self._window, int(np.diff(offsets).max()))
-        # Each column is a window, and a short one repeats its last shingle. That is fastest unless it is mostly padding.
+        # Each column is a window, and a short one repeats its last shingle. That is fastest unless most is padding.
         is_dense = height * len(starts) <= 2 * len(values)
         if is_dense:
             values = values[np.minimum(starts + np.arange(height)[:, None], offsets[owners + 1] - 1)]
+        may_occur, low_bits = np.zeros(1 << self._filter_bits, bool), np.uint32((1 << self._filter_bits) - 1)
         for factor, minima, items in zip(self._multipliers, self._minima, self._items, strict=True):
             lowest = (values * factor).min(axis=0) if is_dense else np.minimum.reduceat(values * factor, starts)
-            likely = np.flatnonzero(self._may_occur.take(lowest & self._low_bits))
+            may_occur[minima & low_bits] = True
+            likely = np.flatnonzero(may_occur.take(lowest & low_bits))
+            may_occur.fill(False)
             probes = np.unique(owners[likely] << 32 | lowest[likely])
             first, end = (np.searchsorted(minima, probes.astype(np.uint32), side) for side in ("left", "right"))
             yield np.repeat(probes >> 32 << 32, end - first) | items[ranges(first, end - first)]
@@ -145,8 +154,10 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, search: _Search) -> None:
         self._search = search
         self._ids, self._texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
-        values, offsets = search.shingles(self._texts)
-        sets = [np.unique(own) for own in np.split(values, offsets[1:-1])]
+        sets = []
+        for span in text_spans(self._texts, _BATCH_BYTES):
+            values, offsets = search.shingles(self._texts[span])
+            sets += [np.unique(own) for own in np.split(values, offsets[1:-1])]
         windows = np.array([1 << len(shingles).bit_length() >> 1 for shingles in sets])
         self._partitions = []
         for window in np.unique(windows[windows > 0]).tolist():
