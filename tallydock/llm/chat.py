@@ -303,9 +303,11 @@ def _render(mapped: DataFrame) -> DataFrame:
         return F.struct((start + length + len(TURN_END)).alias("end"), spans.alias("spans"))
 
     parts = mapped.groupBy("conv_id", "part", "n_parts").agg(
-        F.transform(F.flatten(in_order["turns"]), write).alias("written"), F.count_if(F.isnull("layout")).alias("unmapped")
+        F.transform(F.flatten(in_order["turns"]), write).alias("written"),
+        F.count_if(F.isnull("layout")).alias("unmapped"),
     )
-    text = F.array_join(F.transform("written", lambda turn: F.concat(turn["header"], turn["body"], F.lit(TURN_END))), "")
+    closed = F.transform("written", lambda turn: F.concat(turn["header"], turn["body"], F.lit(TURN_END)))
+    text = F.array_join(closed, "")
     nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
     spans = F.aggregate("written", nothing, measure)["spans"]
     return parts.select("conv_id", "part", "n_parts", text.alias("text"), spans.alias("loss_spans"), "unmapped")

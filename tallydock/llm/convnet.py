@@ -8,7 +8,6 @@ al. (2014), pooling also keeps the next few peaks, which tells one ambiguous wor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,7 +79,7 @@ def _embedding_rows(words: pa.Array, bucket_bits: int) -> np.ndarray:
     features = [whole, affix(offsets[1:] - _SUFFIX_BYTES, _SUFFIX_BYTES, 0)]
     features += [affix(offsets[:-1], size, size) for size in _PREFIX_BYTES]
     shift = np.uint64(64 - bucket_bits)
-    return np.stack([(feature * factor >> shift).astype(np.int32) for feature in features for factor in _ROW_MULTIPLIERS])
+    return np.array([feature * factor >> shift for feature in features for factor in _ROW_MULTIPLIERS], np.int32)
 
 
 @dataclass(frozen=True)
@@ -168,7 +167,7 @@ def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def train(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ConvNet:
-    """Fit a network to texts and their 0 or 1 labels. Unless both occur, every text scores as the one that does, or 0."""
+    """Fit a network to texts and their 0 or 1 labels. Unless both occur, all texts score as the one given, or 0."""
     if not 0 < labels.sum() < len(labels):
         nothing = [np.zeros(shape, np.float32) for shape in ((2, 1), (1, 1, 1), 1, (1, 1))]
         return ConvNet(*nothing, np.array(_CERTAIN if labels.any() else -_CERTAIN))

@@ -55,7 +55,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Larger ones come back unmarked, and are joined by a shuffle.
     """
-    variable = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    variable = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     (size,) = rows.agg(F.sum(sum(variable, F.lit(8 * (1 + len(rows.columns)))))).first()
     return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
 

@@ -118,7 +118,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     """
     classes = jaccard_join(docs, threshold, width)
     leads = F.bool_or(F.col("doc_id") == F.col("class_id")).alias("leads")
-    ids = save(classes.groupBy("doc_id").agg(leads, F.count("*").alias("rows")).where("NOT leads OR rows > 1"), "copies")
+    ids = classes.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    ids = save(ids.where("NOT leads OR rows > 1"), "copies")
     kept = without_documents(docs, ids)
     repeated = ids.where("leads").select("doc_id")
     if repeated.isEmpty():
@@ -200,8 +201,9 @@ def _with_texts(survivors: DataFrame, texts: DataFrame, docs: DataFrame) -> Data
     tiles = survivors.groupBy("key").agg(F.collect_list(F.struct(*_TILE, "is_low")).alias("tiles"))
     wanted = save(texts.drop("digest", "shingles").join(tiles, "key"), "wanted")
     holder = ["first_id", "checksum"]
-    found = docs.withColumnRenamed("doc_id", "first_id").join(broadcast_if_small(wanted.select(*holder)), holder, "semi")
-    return wanted.join(found.distinct(), holder).select("key", "first_id", "copies", "signature", "text", F.inline("tiles"))
+    holders = broadcast_if_small(wanted.select(*holder))
+    found = docs.withColumnRenamed("doc_id", "first_id").join(holders, holder, "left_semi").distinct()
+    return wanted.join(found, holder).select("key", "first_id", "copies", "signature", "text", F.inline("tiles"))
 
 
 def surviving_pairs(

@@ -84,8 +84,8 @@ def document_shards(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by its URL's rule, or else by the rules of its redirects and canonical links."""
-    pages = read_table(spark, data_dir, "pages")
-    return url_filters.judge_pages(pages, url_filters.rule_table(spark, URL_RULES), url_filters.implied_redirects(pages))
+    pages, rules = read_table(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES)
+    return url_filters.judge_pages(pages, rules, url_filters.implied_redirects(pages))
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:

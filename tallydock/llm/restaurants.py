@@ -120,7 +120,7 @@ class _Tokens:
             yield block, contexts, words, own & (1 << text_bits) - 1
 
     def spell(self, contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-        """Sorted bigrams as they are sent: distinct contexts, their run lengths, distinct words, and each one's word."""
+        """Sorted bigrams as sent: distinct contexts, their run lengths, distinct words, and each one's word."""
         starts, (distinct, choices) = _run_starts(contexts), _dictionary(words)
         return [self.hashes[contexts[starts]], np.diff(starts, append=len(contexts)), self.hashes[distinct], choices]
 
@@ -260,7 +260,8 @@ def score_block(setup: Setup, totals: Totals, key: int, bundles: Iterator[Bundle
         *spelled, doc_ids, owners = each.arrays()
         contexts, words = block.places(spelled)
         counts = np.bincount(owners), np.bincount(owners[words >= 0], minlength=len(doc_ids))
-        scores = np.bincount(owners, base.take(words)), np.bincount(owners, np.log10(predictor.predict(contexts, words)))
+        logs = base.take(words), np.log10(predictor.predict(contexts, words))
+        scores = [np.bincount(owners, own) for own in logs]
         yield bundle(each.number % setup.blocks, Kind.STREAM, doc_ids, *counts, *scores, number=each.number)
 
 

@@ -77,9 +77,8 @@ def assign_shards(
         raise ValueError("There must be at least one shard and a positive tolerance")
     columns = [rows["`" + name.replace("`", "``") + "`"] for name in rows.drop("shard", "slot").columns]
     position = F.struct(key.alias("key"), F.shiftrightunsigned(F.xxhash64(row_id), 2).alias("tie"))
-    records = rows.select(
-        F.struct(*columns).alias("row"), position.alias("position"), F.greatest(size.cast("long"), F.lit(1)).alias("size")
-    )
+    size = F.greatest(size.cast("long"), F.lit(1))
+    records = rows.select(F.struct(*columns).alias("row"), position.alias("position"), size.alias("size"))
     positions = records.groupBy("position").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     splitters, ranges = _split(save(positions, "positions"), shards, tolerance, key_tolerance)
 
@@ -134,7 +133,8 @@ def _split(
 
 def _weigh(ranged: DataFrame) -> list[_Range]:
     first, last = F.min("position"), F.max("position")
-    totals = ranged.groupBy("range").agg(F.sum("rows"), F.sum("size"), first["key"].eqNullSafe(last["key"]), first < last)
+    same_key = first["key"].eqNullSafe(last["key"])
+    totals = ranged.groupBy("range").agg(F.sum("rows"), F.sum("size"), same_key, first < last)
     ranges, before = [], 0
     for number, rows, size, has_one_key, is_divisible in sorted(totals.collect()):
         ranges.append(_Range(number, rows, size, before, has_one_key, is_divisible))
@@ -166,8 +166,8 @@ def _sample_splitters(ranged: DataFrame, parts: dict[_Range, int], seed: int) ->
     end = F.sum("weight").over(whole.orderBy("low"))
     holds_quantile = F.floor(end / part_weight) > F.floor((end - F.col("weight")) / part_weight)
     fills_part = F.col("weight") >= part_weight
-    fences = F.array_compact(F.array(F.when(holds_quantile | fills_part, F.col("low")), F.when(fills_part, F.col("high"))))
-    chosen = sample.select("range", fences.alias("fences")).groupBy("range")
+    fences = F.array(F.when(holds_quantile | fills_part, F.col("low")), F.when(fills_part, F.col("high")))
+    chosen = sample.select("range", F.array_compact(fences).alias("fences")).groupBy("range")
     chosen = chosen.agg(F.array_sort(F.flatten(F.collect_list("fences"))).alias("fences"))
     chosen = chosen.select("range", F.transform("fences", lambda splitter: F.to_json(splitter, _EXACT_JSON)))
     return [(number, splitter) for number, own in sorted(chosen.collect()) for splitter in own]

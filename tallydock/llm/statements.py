@@ -8,7 +8,9 @@ _SHINGLES = """
 
 NEAR_DUPLICATE_CLASSES_SQL = rf"""
 WITH RECURSIVE shingles AS (
-    WITH words AS (SELECT doc_id AS id, regexp_extract_all(lower(text), '[^\s\x0B\x1C-\x1F\x85\pZ]+') AS w FROM documents)
+    WITH words AS (
+        SELECT doc_id AS id, regexp_extract_all(lower(text), '[^\s\x0B\x1C-\x1F\x85\pZ]+') AS w FROM documents
+    )
     SELECT *, count(*) OVER (PARTITION BY id) AS size FROM ({_SHINGLES})
 ), links AS (
     SELECT a.id, b.id AS other

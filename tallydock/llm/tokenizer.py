@@ -110,8 +110,9 @@ class _FragmentEncoder:
         splitter = definition.get("pre_tokenizer") or {}
         byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         alters = definition.get("normalizer") or splitter.get("add_prefix_space") or definition["model"].get("dropout")
+        cut_at = set(cls._STOPS + " \n")
         cuttable = any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(cls._STOPS + " \n")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & cut_at
             for token in definition.get("added_tokens", [])
         )
         return bool(byte_level and not alters and not cuttable)

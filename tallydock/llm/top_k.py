@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.execution import save, ship_package
@@ -46,16 +46,13 @@ def top_k_search(
         raise ValueError("k must be at least 1")
     ship_package(queries.sparkSession)
     queries, candidates = save(_vectors(queries), "queries"), save(_vectors(candidates), "candidates")
-    query_blocks, candidate_blocks = 1 + queries.count() // block_queries, 1 + candidates.count() // block_candidates
+    blocks = dict(zip(_TILE, (1 + queries.count() // block_queries, 1 + candidates.count() // block_candidates)))
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
+        return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    asking = queries.withColumn("query_block", own(query_blocks)).withColumn("candidate_block", every(candidate_blocks))
-    asked = candidates.withColumn("query_block", every(query_blocks)).withColumn("candidate_block", own(candidate_blocks))
+    asking, asked = dealt(queries, *_TILE), dealt(candidates, *reversed(_TILE))
     tiles = spread(asking, *_TILE).groupBy(*_TILE).cogroup(spread(asked, *_TILE).groupBy(*_TILE))
     found = tiles.applyInArrow(lambda left, right: _search(left, right, k), "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

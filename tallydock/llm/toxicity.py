@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallydock.llm.convnet import Training, train
 from tallydock.llm.execution import broadcast_if_small, save, ship_package, whole_text
@@ -113,8 +112,9 @@ def calibrate(scored: DataFrame, least_examples: int) -> DataFrame:
 
 
 def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), F.col("lang").alias("language"), _score(model.network, F.col("text")))
-    judged = rows.join(broadcast_if_small(model.thresholds), "language", "left").fillna({"threshold": DEFAULT_THRESHOLD})
+    score = _score(model.network, F.col("text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("lang").alias("language"), score)
+    judged = rows.join(broadcast_if_small(model.thresholds), "language", "left").fillna(DEFAULT_THRESHOLD, "threshold")
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 

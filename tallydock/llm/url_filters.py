@@ -50,7 +50,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     A URL that is null or lacks ``://`` has an empty host and path, no aliases, and is allowed. Null or empty HTML has
     no links, and long HTML is searched whole. Rules without a host or a known verdict are ignored, and a null path
-    fits every path. Repeated rows and null ids each get their row, empty tables are fine, and other columns are ignored.
+    fits every path. Repeated rows and null ids each get their row, empty tables are fine, and other columns are
+    ignored.
     """
     edges = _alias_edges(pages, redirects)
     followers = connected_components(edges).toDF("address", "alias_class")
@@ -150,4 +151,5 @@ def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = probes.join(broadcast_if_small(rules), "domain").where(F.col("path").startswith(F.col("prefix")))
     rule = F.concat("domain", "prefix")
     precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
-    return fitting.groupBy("address").agg(F.max(precedence).alias("best")).select("address", "best.rule", "best.verdict")
+    decided = fitting.groupBy("address").agg(F.max(precedence).alias("best"))
+    return decided.select("address", "best.rule", "best.verdict")

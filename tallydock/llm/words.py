@@ -119,7 +119,8 @@ class Words:
         """Each text's distinct shingles as sorted numbers, which are equal exactly when the words are."""
         ids, starts, offsets = self._windows(width)
         rows = np.stack([ids[starts + shift] for shift in range(width)], axis=1)
-        shingles = pa.Array.from_buffers(pa.binary(rows.itemsize * width), len(rows), [None, pa.py_buffer(rows.ravel())])
+        buffers = [None, pa.py_buffer(rows.ravel())]
+        shingles = pa.Array.from_buffers(pa.binary(rows.itemsize * width), len(rows), buffers)
         numbers = shingles.dictionary_encode().indices.to_numpy()
         return [np.unique(numbers[start:end]) for start, end in zip(offsets[:-1], offsets[1:], strict=True)]
 

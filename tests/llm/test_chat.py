@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -18,7 +18,9 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
 def records_of(spark, rows):
-    as_text = [(*key, record if record is None or isinstance(record, str) else json.dumps(record)) for *key, record in rows]
+    as_text = [
+        (*key, record if record is None or isinstance(record, str) else json.dumps(record)) for *key, record in rows
+    ]
     return with_clashes(frame(spark, as_text, SCHEMA))
 
 
@@ -64,7 +66,9 @@ def test_the_fingerprint_selects_each_layout_and_ignores_metadata(spark):
 
 
 def test_a_struct_record_and_a_declared_layout(spark):
-    records = frame(spark, [(1, 0, (("Q",), "A"))], "conv_id int, turn int, record struct<ask: struct<q: string>, a: string>")
+    records = frame(
+        spark, [(1, 0, (("Q",), "A"))], "conv_id int, turn int, record struct<ask: struct<q: string>, a: string>"
+    )
     own = chat.Layout("own", (chat.Said("user", "ask.q"), chat.Said("assistant", "a")))
     assert read_back(chat.format_conversations(records, [own])) == {1: EXCHANGE}
     with pytest.raises(ValueError, match="both claim"):
@@ -101,7 +105,7 @@ def test_hostile_texts_survive_a_round_trip_whole_or_in_parts(spark, records_per
     def digests(turns):
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
-        return len(turns), hashlib.sha256(lines.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+        return len(turns), sha256(lines.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
 
     found = chat.transcript_digests(formatted).drop("formatted_chars")
     assert_same_rows(found, [(number, *digests(turns)) for number, turns in expected.items()])
@@ -109,7 +113,13 @@ def test_hostile_texts_survive_a_round_trip_whole_or_in_parts(spark, records_per
 
 @pytest.mark.parametrize("records_per_part", [2, 1000])
 def test_ties_repeats_and_nulls(spark, records_per_part):
-    said = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, "user", "x")]
+    said = [
+        (1, None, "user", "last"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        (1, 0, "user", "a"),
+        (None, 0, "user", "x"),
+    ]
     records = records_of(spark, [(number, turn, {"role": role, "text": text}) for number, turn, role, text in said])
     turns = read_back(chat.format_conversations(records, records_per_part=records_per_part))
     assert turns == {1: [("user", text) for text in ("a", "a", "b", "last")]}

@@ -15,7 +15,10 @@ def items_of(spark, rows):
 
 
 def brute_force(docs, items, threshold):
-    docs, items = ([(key, shingles(re.findall(r"[^\W_]+", (text or "").lower()))) for key, text in own] for own in (docs, items))
+    def as_sets(rows):
+        return [(key, shingles(re.findall(r"[^\W_]+", (text or "").lower()))) for key, text in rows]
+
+    docs, items = as_sets(docs), as_sets(items)
     return {
         (doc_id, item_id, len(item & doc), len(item), len(item & doc) / len(item))
         for doc_id, doc in docs
@@ -37,7 +40,9 @@ def test_matches_equal_brute_force(spark, threshold, block_bytes):
         bodies += [f"{prose(random, 80)} {edited(random, text, edits)} {prose(random, 9)}" for edits in (1, 2)]
         bodies += [" ".join(words[: 4 + (len(words) - 4) * 4 // 5])]
     docs = [*enumerate(bodies), (-1, f"{prose(random, 300_000)} {texts[1]}"), (None, texts[0]), (5, bodies[5])]
-    found = decontamination.find_benchmark_items(documents(spark, docs), items_of(spark, items), threshold, block_bytes=block_bytes)
+    found = decontamination.find_benchmark_items(
+        documents(spark, docs), items_of(spark, items), threshold, block_bytes=block_bytes
+    )
     assert_same_rows(found, brute_force(docs, items, threshold))
 
 

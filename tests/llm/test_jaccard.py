@@ -50,7 +50,9 @@ def test_classes_and_links_equal_brute_force(shuffling, corpus, threshold, block
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     words = prose(Random(3), 14).split()
     whole, at_threshold, below = (" ".join(words[start:end]) for start, end in ((0, 14), (0, 12), (3, 14)))
-    docs = documents(spark, [(1, whole), (2, at_threshold), (3, below), (3, below), (None, whole), (4, None), (5, None)])
+    docs = documents(
+        spark, [(1, whole), (2, at_threshold), (3, below), (3, below), (None, whole), (4, None), (5, None)]
+    )
     assert_same_rows(jaccard.jaccard_join(docs), [(1, 1, 1), (2, 1, 1), (3, 3, 1), (3, 3, 1), (4, 4, 0), (5, 5, 0)])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

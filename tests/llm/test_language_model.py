@@ -24,7 +24,8 @@ def base_figures(training, rows):
     total = counts.total() + len(counts) + 1
     for doc_id, text in rows:
         own = [counts[token] for token in tokens(text)]
-        yield doc_id, len(own), sum(map(bool, own)), pytest.approx(sum(math.log10((count + 1) / total) for count in own))
+        score = sum(math.log10((count + 1) / total) for count in own)
+        yield doc_id, len(own), sum(map(bool, own)), pytest.approx(score)
 
 
 def test_the_gibbs_sampler_reaches_the_posterior_of_customers_seated_one_by_one():
@@ -44,8 +45,8 @@ def test_the_gibbs_sampler_reaches_the_posterior_of_customers_seated_one_by_one(
         rates = np.outer(prior.appetites(drawn.sum(axis=1), random), parent)
         drawn = prior.draw_tables(np.tile(customers, chains), rates.ravel(), random).reshape(chains, 2)
     for counts in product(range(1, 5), range(1, 4)):
-        exact = sum(weight for tables, weight in posterior.items() if tuple(map(len, tables)) == counts) / posterior.total()
-        assert (drawn == counts).all(axis=1).mean() == pytest.approx(exact, abs=0.01)
+        exact = sum(weight for tables, weight in posterior.items() if tuple(map(len, tables)) == counts)
+        assert (drawn == counts).all(axis=1).mean() == pytest.approx(exact / posterior.total(), abs=0.01)
 
 
 @pytest.mark.parametrize("rate", [1e-9, 0.5, 20, 500, 1e5])
@@ -107,6 +108,7 @@ def test_the_query_beats_the_unigram_base_on_held_out_documents(spark, folders):
     rows = sorted(queries.read_table(spark, folders["medium"], "documents").select("doc_id", "text").collect())
     training = [text for doc_id, text in rows if zlib.crc32(str(doc_id).encode()) % 7 != 2]
     found = sorted(queries.language_model_scores(spark, folders["medium"]).collect())
-    assert [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found] == list(base_figures(training, rows))
+    figures = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found]
+    assert figures == list(base_figures(training, rows))
     assert {row.train_tokens for row in found} == {sum(row.n_tokens for row in found if not row.held_out)}
     assert np.median([row.score - row.base_score for row in found if row.held_out]) > 0

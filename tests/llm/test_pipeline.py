@@ -24,7 +24,7 @@ def data_folder(spark, folder, docs, labels, items):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, execution.BROADCAST_BYTES])
-def test_each_stage_removes_what_it_should_with_and_without_broadcasts(shuffling, tmp_path, monkeypatch, broadcast_bytes):
+def test_each_stage_does_its_part_with_and_without_broadcasts(shuffling, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(execution, "BROADCAST_BYTES", broadcast_bytes)
     random = Random(23)
     item, original = prose(random, 20), prose(random, 200)
@@ -43,7 +43,8 @@ def test_each_stage_removes_what_it_should_with_and_without_broadcasts(shuffling
         assert kept.dtypes == docs.dtypes
         assert_same_rows(kept.select("doc_id"), zip(left))
         docs = kept
-    assert_same_rows(corpus_pipeline.pack_sequences(shuffling, docs, folder).where("piece = 0").select("doc_id"), zip(left))
+    pieces = corpus_pipeline.pack_sequences(shuffling, docs, folder)
+    assert_same_rows(pieces.where("piece = 0").select("doc_id"), zip(left))
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

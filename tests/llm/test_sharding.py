@@ -55,7 +55,8 @@ def test_odd_rows_each_get_a_slot(spark):
     rows = [(1, None, 5), (None, None, None), (2, "", 0), (3, "a", -4), (4, "b", 10**15), *[(5, "c", 7)] * 3]
     found = in_order(shard(spark, rows, 4).collect())
     assert_same_rows([row[:3] for row in found], rows)
-    assert [(row.name, row.shard) for row in found] == [(None, 0), (None, 0), ("", 0), ("a", 0), ("b", 1), *[("c", 3)] * 3]
+    assert [row.name for row in found] == [None, None, "", "a", "b", "c", "c", "c"]
+    assert [row.shard for row in found] == [0, 0, 0, 0, 1, 3, 3, 3]
     assert {row["position"] for row in found} == {"extra"}
 
 

@@ -25,7 +25,8 @@ def library_encoder(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_ids_equal_the_librarys_on_hostile_texts_also_when_the_memo_overflows(spark, name, monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 20_000)
-    pieces = [*" " * 6, *"\n\n\n\t\r\x00\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000.,;:!?'\"-é日😀07", "the", "'s", "<|endoftext|>"]
+    pieces = [*"      \n\n\n\t\r\x00\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000.,;:!?'\"-é日😀07"]
+    pieces += ["the", "'s", "<|endoftext|>"]
     random, ours, theirs = Random(18), tokenizer.Tokenizer.load(spark, tokenizer_path(name)), library_encoder(name)
     for size in (1, 0, 2_000, 2_000, 2_000):
         texts = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(size)]
@@ -61,11 +62,16 @@ def test_a_stored_count_is_trusted_only_for_its_own_tokenizer(spark, tmp_path):
 
 def test_an_empty_table_leaves_a_usable_cache(spark, tmp_path):
     for rows in ([], [(1, "a")]):
-        found = token_counts.count_tokens(documents(spark, rows), tokenizer_path(queries.TOKENIZER), str(tmp_path / "cache"))
+        found = token_counts.count_tokens(
+            documents(spark, rows), tokenizer_path(queries.TOKENIZER), str(tmp_path / "cache")
+        )
         assert found.count() == len(rows)
 
 
 def test_the_query_equals_the_library(spark, folders):
-    encode, docs = library_encoder(queries.TOKENIZER), queries.read_table(spark, folders["medium"], "documents").collect()
-    expected = [(row.doc_id, len(row.text.encode()), count := len(encode(row.text)), count > 1024, False) for row in docs]
+    encode = library_encoder(queries.TOKENIZER)
+    docs = queries.read_table(spark, folders["medium"], "documents").collect()
+    expected = [
+        (row.doc_id, len(row.text.encode()), count := len(encode(row.text)), count > 1024, False) for row in docs
+    ]
     assert_same_rows(queries.token_counts(spark, folders["medium"]), expected)

@@ -16,7 +16,9 @@ def vectors_of(spark, rows):
 
 def brute_force(asking, asked, k):
     for query_id, query in asking:
-        scored = sorted((-sum(a * b for a, b in zip(query, own)), vec_id) for vec_id, own in asked if vec_id != query_id)
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, own)), vec_id) for vec_id, own in asked if vec_id != query_id
+        )
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
@@ -42,14 +44,21 @@ def test_reading_stops_early_and_is_still_exact():
 
 def test_odd_rows(spark):
     rows = vectors_of(spark, [(1, [2**40]), (1, [2**40]), (2, [2**40]), (3, [-3]), (None, [5]), (4, None), (5, [None])])
-    assert_same_rows(top_k.top_k_search(rows.where("vec_id = 1"), rows, 5), [(1, 1, 2, 2**63 - 1), (1, 2, 3, -3 * 2**40)])
-    assert top_k.top_k_search(rows, rows.limit(0), 5).collect() == top_k.top_k_search(rows.limit(0), rows, 5).collect() == []
+    assert_same_rows(
+        top_k.top_k_search(rows.where("vec_id = 1"), rows, 5), [(1, 1, 2, 2**63 - 1), (1, 2, 3, -3 * 2**40)]
+    )
+    assert top_k.top_k_search(rows, rows.limit(0), 5).collect() == []
+    assert top_k.top_k_search(rows.limit(0), rows, 5).collect() == []
 
 
 def test_quantizing_floors_and_leaves_out_unusable_embeddings(spark):
     rows = enumerate([[0.5, -0.001], None, [None], [math.nan], [1.0, -math.inf], []])
-    assert_same_rows(top_k.quantize(frame(spark, rows, "vec_id long, embedding array<float>"), 256), [(0, [128, -1]), (5, [])])
+    assert_same_rows(
+        top_k.quantize(frame(spark, rows, "vec_id long, embedding array<float>"), 256), [(0, [128, -1]), (5, [])]
+    )
 
 
 def test_the_query_matches_its_sql(spark, folders):
-    assert_matches_statement(queries.nearest_vectors(spark, folders["large"]), statements.NEAREST_VECTORS_SQL, folders["large"])
+    assert_matches_statement(
+        queries.nearest_vectors(spark, folders["large"]), statements.NEAREST_VECTORS_SQL, folders["large"]
+    )

@@ -59,7 +59,8 @@ def test_the_network_generalises_and_reads_whole_texts():
     assert ((scores > 0.5) == labels).all()
     assert scores.tolist() == [net.score(pa.array([text]))[0] for text in texts]
     long = "abc de " * 100_000
-    assert (net.score(pa.array(["", long, f"{long} zorblag", "an unseen zorblagging form"])) > 0.5).tolist() == [0, 0, 1, 1]
+    scores = net.score(pa.array(["", long, f"{long} zorblag", "an unseen zorblagging form"]))
+    assert (scores > 0.5).tolist() == [False, False, True, True]
 
 
 def test_wide_filters_learn_a_phrase_of_harmless_words():
@@ -79,9 +80,12 @@ def test_thresholds_are_calibrated_by_language(spark):
 
 def test_odd_rows_and_the_bound_on_the_sample(spark):
     texts, labels = examples(Random(17), 600)
-    odd = [(600, None, None), (601, "", "xx"), (None, "zorblag", "en"), (602, "zorblag", None), *[(603, "abc", "en")] * 2]
+    odd = [(600, None, None), (601, "", "xx"), (None, "zorblag", "en"), (602, "zorblag", None)]
+    odd += [(603, "abc", "en")] * 2
     docs = docs_of(spark, [*((number, text, "en") for number, text in enumerate(texts)), *odd])
-    marks = labels_of(spark, [*enumerate(labels.tolist()), (0, int(labels[0])), (600, 0), (601, None), (None, 1), (603, 7)])
+    marks = labels_of(
+        spark, [*enumerate(labels.tolist()), (0, int(labels[0])), (600, 0), (601, None), (None, 1), (603, 7)]
+    )
     with mock.patch.object(toxicity, "train", wraps=convnet.train) as train:
         model = toxicity.fit_toxicity(docs, marks, sample_documents=100, training=QUICK)
     assert np.bincount(train.call_args.args[1]).tolist() == [100, 100]
@@ -91,7 +95,9 @@ def test_odd_rows_and_the_bound_on_the_sample(spark):
     expected = [*enumerate(labels == 1), *((doc_id, text == "zorblag") for doc_id, text, _ in odd)]
     assert_same_rows([(row.doc_id, row.rejected) for row in found], expected)
     assert all(0 <= row.score <= 1 for row in found)
-    assert_same_rows(toxicity.drop_toxic(docs, model), docs.where(~F.coalesce(F.col("text").ilike("%zorblag%"), F.lit(False))))
+    assert_same_rows(
+        toxicity.drop_toxic(docs, model), docs.where(~F.coalesce(F.col("text").ilike("%zorblag%"), F.lit(False)))
+    )
 
 
 def test_without_labels_or_documents_nothing_is_rejected(spark):

@@ -43,7 +43,13 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_an_allow_wins_a_tie_and_odd_rules_are_defined(spark):
-    rules = [("block", "a.test", "/"), ("allow", "A.test", "/"), ("block", "b.test", None), ("block", None, "/"), (None, "test", "/")]
+    rules = [
+        ("block", "a.test", "/"),
+        ("allow", "A.test", "/"),
+        ("block", "b.test", None),
+        ("block", None, "/"),
+        (None, "test", "/"),
+    ]
     pages = [(1, "http://a.test/", ""), (2, "http://b.test", ""), (3, "http://c.test/", "")]
     found = judge(spark, pages, rules * 2).select("page_id", "rule", "verdict")
     assert_same_rows(found, [(1, "a.test/", "allow"), (2, "b.test", "block"), (3, None, "allow")])
@@ -57,12 +63,14 @@ def test_a_block_reaches_all_aliases_but_not_an_allowed_one(spark):
         (3, "http://short.test/3", None),
         (4, "http://example.net/en/4", canonical(blocked)),
         (5, "http://clean.test/5", f"<!-- {canonical(blocked)} --><script>'{canonical(blocked)}'</script>"),
-        (6, "http://clean.test/6", f'<link rel="stylesheet" href="{blocked}"><a href="{blocked}">' + canonical("mailto:a")),
+        (6, "http://clean.test/6", f'<link rel="icon" href="{blocked}"><a href="{blocked}">' + canonical("mailto:a")),
         (7, None, canonical(blocked)),
     ]
     redirects = [("http://short.test/3", "http://hop.test/"), ("http://hop.test/", "//mirror.test/2"), (None, None)]
     found = judge(spark, pages, redirects=redirects).select("page_id", "verdict", "blocked_alias")
-    assert_same_rows(found, [*((n, "block", "spam.net/x?a=1&b=2") for n in (1, 2, 3)), *((n, "allow", None) for n in range(4, 8))])
+    assert_same_rows(
+        found, [*((n, "block", "spam.net/x?a=1&b=2") for n in (1, 2, 3)), *((n, "allow", None) for n in range(4, 8))]
+    )
 
 
 def test_relative_links_resolve_as_in_a_browser(spark):
@@ -70,7 +78,8 @@ def test_relative_links_resolve_as_in_a_browser(spark):
     bases = [f"http://h{number}.test/a/b/c?old" for number in range(len(targets))]
     pages = [(0, base, canonical(target)) for base, target in zip(bases, targets)]
     redirects = [(urljoin(base, target), f"http://spam.net/{base[8]}") for base, target in zip(bases, targets)]
-    assert {row.blocked_alias for row in judge(spark, pages, redirects=redirects).collect()} == {f"spam.net/{n}" for n in range(8)}
+    found = judge(spark, pages, redirects=redirects).collect()
+    assert {row.blocked_alias for row in found} == {f"spam.net/{n}" for n in range(8)}
 
 
 def test_implied_redirects_lead_disguised_addresses_to_their_rule(spark):
@@ -82,7 +91,9 @@ def test_implied_redirects_lead_disguised_addresses_to_their_rule(spark):
         "http://spam.net:8080/": None,
         None: None,
     }
-    pages = frame(spark, [(number, url, None) for number, url in enumerate(cases)], "page_id long, url string, html string")
+    pages = frame(
+        spark, [(number, url, None) for number, url in enumerate(cases)], "page_id long, url string, html string"
+    )
     rules = url_filters.rule_table(spark, [("block", "net", "/"), ("block", "www.shop.test", "/")])
     judged = url_filters.judge_pages(pages, rules, url_filters.implied_redirects(pages))
     assert_same_rows(judged.select("page_id", "blocked_alias"), enumerate(cases.values()))
@@ -96,7 +107,9 @@ def test_verdicts_equal_brute_force_on_chains_cycles_and_a_hub(shuffling):
     blocked = set(range(0, 600, 97))
     while reached := {end for edge in edges if blocked.intersection(edge) for end in edge} - blocked:
         blocked |= reached
-    found = judge(shuffling, [(n, url, None) for n, url in enumerate(urls)], redirects=[(urls[a], urls[b]) for a, b in edges])
+    found = judge(
+        shuffling, [(n, url, None) for n, url in enumerate(urls)], redirects=[(urls[a], urls[b]) for a, b in edges]
+    )
     assert {row.page_id for row in found.where("verdict = 'block'").collect()} == blocked
 
 
