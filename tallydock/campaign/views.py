@@ -1,7 +1,7 @@
 """The offer reports as views, for people who work in SQL. Publishing again replaces them.
 
-``publish_funnel`` and ``publish_influence`` work on any DataFrames and last for the session. ``define_reports`` works on
-registered tables and lasts as long as the catalog.
+``publish_funnel`` and ``publish_influence`` work on any DataFrames and last for the session. ``define_reports`` works
+on registered tables and lasts as long as the catalog.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ _INFLUENCE_QUERY = f"""
         GROUP BY ALL
     ), windows AS (
         SELECT offer_id, offer_type, duration, customer_id, hour, events AS views,
-               least(hour + duration, lead(hour) OVER (PARTITION BY offer_id, customer_id ORDER BY hour) - 1) AS last_hour
+               least(hour + duration, lead(hour) OVER (PARTITION BY offer_id, customer_id ORDER BY hour) - 1)
+                   AS last_hour
         FROM hours JOIN {{namespace}}.offers USING (offer_id)
         WHERE event_type = '{VIEWED}' AND offer_type = '{INFORMATIONAL}'
     ), covered AS (

@@ -36,7 +36,8 @@ def archive_year(store: TableStore, year: int) -> None:
         return F.col(column).between(date(year, 1, 1), date(year, 12, 31))
 
     fates = store.read(ORDERS.name).groupBy(ORDERS.id).agg(F.bool_and(in_year("order_date")).alias("order_moves"))
-    leaving = lookup(store.read(SHIPMENTS.name), fates, [ORDERS.id]).where(F.coalesce("order_moves", in_year("ship_date")))
+    shipments = lookup(store.read(SHIPMENTS.name), fates, [ORDERS.id])
+    leaving = shipments.where(F.coalesce("order_moves", in_year("ship_date")))
     leaving = materialize(leaving.select(*SHIPMENTS.key), "leaving")
 
     def move(spec: TableSpec) -> list[TableVersion]:

@@ -71,12 +71,13 @@ def merge_customers(store: TableStore) -> None:
     if MERGED_CUSTOMERS in store:
         # Records merged earlier follow their survivor, whose own count now includes their orders.
         earlier = lookup(store.read(MERGED_CUSTOMERS), removed.toDF("survivor_id", "heir"), ["survivor_id"])
-        changes = {"survivor_id": F.coalesce("heir", "survivor_id"), "moved_orders": F.nvl2("heir", F.lit(0), "moved_orders")}
-        log = log.unionByName(earlier.withColumns(changes).drop("heir"))
+        earlier = earlier.withColumn("moved_orders", F.nvl2("heir", F.lit(0), "moved_orders"))
+        log = log.unionByName(earlier.withColumn("survivor_id", F.coalesce("heir", "survivor_id")).drop("heir"))
+    survivors = not_matching(customers, removed, _CUSTOMER)
     *tables, merged = side_by_side(
         store.spark,
         lambda: other_orders.plus(warehouse.stage_rows(store, ORDERS, handed_over)),
-        lambda: other_customers.plus(warehouse.stage_rows(store, CUSTOMERS, not_matching(customers, removed, _CUSTOMER))),
+        lambda: other_customers.plus(warehouse.stage_rows(store, CUSTOMERS, survivors)),
         lambda: store.stage(MERGED_CUSTOMERS, log),
     )
     warehouse.verify_row_counts(store, tables, {**before, CUSTOMERS.name: before[CUSTOMERS.name] - removals})

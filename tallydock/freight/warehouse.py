@@ -96,7 +96,7 @@ def verify_row_counts(store: TableStore, versions: Iterable[TableVersion], expec
 
 
 def register(store: TableStore, namespace: str) -> None:
-    """Make the published tables, their year partitions and the delivery report available to SQL, and keep them current."""
+    """Show SQL users the published tables, their year partitions and the delivery report, from now on."""
     catalog.register(store, namespace, [spec.name for spec in TABLES if spec.name in store])
     if SHIPMENTS.name in store and CARRIERS.name in store:
         views.define_delivery_report(store.spark, namespace)
@@ -151,7 +151,7 @@ def read_date_range(store: TableStore, spec: TableSpec, start: date, end: date)
 
 
 def read_period(spark: SparkSession, data_dir: str, spec: TableSpec, start: date | None, end: date | None) -> DataFrame:
-    """A stored table's rows from ``start`` up to ``end``, either of which may be open. A warehouse is pruned by year."""
+    """A stored table's rows from ``start`` up to ``end``, which may be open. A warehouse is pruned by year."""
     rows, day = read_stored(spark, data_dir, spec)[spec.name], F.col(spec.partition_date)
     if (start or end) and spec.name in (store := TableStore(spark, data_dir)):
         years = partitions_of(store, spec).overlapping(start or date.min, end or date.max)

@@ -95,9 +95,8 @@ class Recommender:
         """Of a ranking's first ``owned + size`` products at least ``size`` are new, so reading those is exact."""
         stretches = self.customers.withColumn("ranking", F.explode(F.expr(rankings)))
         stretches = stretches.selectExpr("*", f"explode(sequence(1, owned + {size}, {_RANKS_PER_ROW})) AS start")
-        ranks = spread(stretches, "customer_id", "start").selectExpr(
-            "customer_id", "ranking", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, owned + {size}))) AS rank"
-        )
+        rank = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, owned + {size}))) AS rank"
+        ranks = spread(stretches, "customer_id", "start").selectExpr("customer_id", "ranking", rank)
         new = (
             lookup(ranks, self.rankings, ["ranking", "rank"], "inner")
             .unionByName(self.history.select(*_PAIR, F.lit(True).alias("is_owned")), allowMissingColumns=True)

@@ -34,7 +34,7 @@ _FEATURES = (
 
 
 def _customer_hours(offers: DataFrame, events: DataFrame) -> DataFrame:
-    """Per customer and campaign hour with an event: the counts, and the hours from ``opens`` to ``until`` newly exposed.
+    """Per customer and hour with an event: the counts, and the hours from ``opens`` to ``until`` newly exposed.
 
     An offer whose duration is unknown is taken to last as long as the median one. Purchases are dealt by id to two
     independent halves, so that the one which describes a customer's habit is not also the control for their uplift.
@@ -148,4 +148,5 @@ def evaluate(scores: DataFrame) -> dict[str, float | None]:
         return F.try_divide(F.sum(weight * F.col("observed_uplift")), F.sum(weight))
 
     groups = {"observed": F.lit(True), "observed_above_mean": is_above, "observed_below_mean": ~is_above}
-    return {"predicted": mean, **scores.agg(*(observed(own).alias(name) for name, own in groups.items())).first().asDict()}
+    found = scores.agg(*(observed(among).alias(name) for name, among in groups.items())).first()
+    return {"predicted": mean, **found.asDict()}

@@ -203,7 +203,8 @@ def conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
         return rows.where(F.isnotnull(record_id)).select(*identity, LINE_NO, cell)
 
     key = ["table_name", "record_id", "column_name"]
-    values = union_all(cells(*table) for table in tables.items()).groupBy(*key, "value").agg(F.min(LINE_NO).alias(LINE_NO))
+    all_cells = union_all(cells(name, rows) for name, rows in tables.items())
+    values = all_cells.groupBy(*key, "value").agg(F.min(LINE_NO).alias(LINE_NO))
     counted = values.groupBy(*key).agg(F.count("*").alias("value_count"), F.min(LINE_NO).alias("kept_line_no"))
     second = top_per_group(values, key, [LINE_NO], 2, "place").where("place = 2")
     return counted.where("value_count > 1").join(second.select(*key, F.col(LINE_NO).alias("conflict_line_no")), key)

@@ -41,7 +41,11 @@ def quarantine_orphans(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def warehouse_load_restart(
-    spark: SparkSession, data_dir: str, target: str | None = None, stop_after: str = ORDERS.name, load_id: str = "export"
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    stop_after: str = ORDERS.name,
+    load_id: str = "export",
 ) -> DataFrame:
     """Load the export in two sittings, the second resuming from the first's record, and list what landed where."""
     export, first_sitting = read_export(spark, data_dir), open_store(spark, target)
@@ -140,7 +144,9 @@ def customer_merge(spark: SparkSession, data_dir: str, target: str | None = None
     return duplicates.surviving_customers(store)
 
 
-def warehouse_archive_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2024) -> DataFrame:
+def warehouse_archive_year(
+    spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2024
+) -> DataFrame:
     """Move a past year's orders, items and shipments to the archive tables, and show where each row now lies."""
     store = warehouse.open_warehouse(spark, data_dir, target, *archive.ARCHIVED)
     archive.archive_year(store, year)

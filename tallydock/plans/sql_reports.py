@@ -75,7 +75,9 @@ def live_report_views(
 def _headlines(spark: SparkSession, namespace: str, stage: str) -> DataFrame:
     """The main figures of the four reports, as a new session reads them now."""
     reader, folder = spark.newSession(), work_folder(spark, "headlines")
-    selects = [f"SELECT :stage, '{view}', {columns} FROM {qualified(namespace, view)}" for view, columns in _HEADLINES.items()]
+    selects = [
+        f"SELECT :stage, '{view}', {columns} FROM {qualified(namespace, view)}" for view, columns in _HEADLINES.items()
+    ]
     rows = reader.sql(" UNION ALL ".join(selects), {"stage": stage}).toDF("stage", "view_name", *_HEADLINE_COLUMNS)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

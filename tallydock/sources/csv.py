@@ -102,7 +102,8 @@ def read_csv(spark: SparkSession, folder: str, layout: CsvLayout) -> ParsedLines
 
 def skipped_files(spark: SparkSession, folder: str) -> list[str]:
     """The files with content that Spark would not read, because a name in their path starts with ``_`` or ``.``."""
-    return sorted(file for file in Folder(spark, folder).filled_files() if _HIDDEN.search(file) and not _MARKER.search(file))
+    files = Folder(spark, folder).filled_files()
+    return sorted(file for file in files if _HIDDEN.search(file) and not _MARKER.search(file))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -154,9 +155,9 @@ def _describe_splits(lines: DataFrame, folder: str, layout: CsvLayout) -> DataFr
 
     placed = (
         splits.withColumn(FILE_NAME, _file_name("path", Folder(lines.sparkSession, folder).path))
-        .withColumns(
-            {"first_position": F.col("first_position") + repeats_header, "line_count": F.col("line_count") - repeats_header}
-        )
+        .withColumn("skipped", repeats_header)
+        .withColumn("first_position", F.col("first_position") + F.col("skipped"))
+        .withColumn("line_count", F.col("line_count") - F.col("skipped"))
         .select(
             F.xxhash64(*_SPLIT).alias("split"),
             FILE_NAME,

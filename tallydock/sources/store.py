@@ -1,7 +1,7 @@
 """Parquet tables that are written first and published afterwards.
 
 Overwriting Parquet in place shows readers a half-written table and loses the old one if the job stops. Here
-every write goes to a new folder, and a small JSON file then names the folders, or single files, that make up each table::
+every write goes to a new folder, and a small JSON file then names the folders or files that make up each table::
 
     orders/write_id=w3f2a/partition_name=y2025/part-00000.parquet
     _commits/0000000002.json

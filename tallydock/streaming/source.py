@@ -56,7 +56,9 @@ def replay_table(rows: DataFrame, job: Job, store: TableStore, *static: DataFram
     _deliver(store, [rows, *static], write, write_nothing, run)
 
 
-def replay_files(archive: DataFrame, job: Callable[[str], StreamingQuery], store: TableStore, arrivals: int = 3) -> None:
+def replay_files(
+    archive: DataFrame, job: Callable[[str], StreamingQuery], store: TableStore, arrivals: int = 3
+) -> None:
     """Backfill a job that watches a folder from archived CSV files, each landing whole in one of several deliveries."""
     dealt = csv.archive_parts(archive).withColumn(ARRIVAL, _deal(F.col(csv.FILE_NAME), arrivals))
 

@@ -270,7 +270,9 @@ def test_a_release_cascades_survives_a_stop_and_is_not_repeated(spark, store):
         export_line(4, customer_id=4, customer_name=None),
     ]
     load.load_export(export_of(spark, *first), store)
-    later = export_of(spark, export_line(9, customer_id=2, order_id=2, order_date=date(2026, 1, 1)), export_line(8, quantity=0))
+    later = export_of(
+        spark, export_line(9, customer_id=2, order_id=2, order_date=date(2026, 1, 1)), export_line(8, quantity=0)
+    )
     with dying_at_commit(1):
         release.append_and_release(later, store)
     release.append_and_release(later, store)

@@ -139,7 +139,9 @@ def test_recommendations(spark, folders, data, store):
 
 def test_a_very_large_history_is_used_whole(spark):
     everything = spark.range(120_000).selectExpr("0L AS customer_id", "id AS product_id")
-    history = everything.union(frame(spark, [(1, 119_999), (1, 500_000), (2, 500_001), (2, 500_000)], everything.schema))
+    history = everything.union(
+        frame(spark, [(1, 119_999), (1, 500_000), (2, 500_001), (2, 500_000)], everything.schema)
+    )
     suggestions = recommender.Recommender.fit(history).suggest(2).orderBy("customer_id", "list_position").collect()
     assert [row.product_id for row in suggestions] == [500_000, 500_001, 0, 1, 119_999, 0]
 
@@ -183,9 +185,9 @@ def test_uplift(spark, folders, data, store):
         report = store.last_report("uplift")
         assert report["observed_above_mean"] > 1.2 * report["observed_below_mean"] > 0
         effect = "avg(purchases) FILTER (offer_id IS NOT NULL) - avg(purchases) FILTER (offer_id IS NULL)"
-        in_trial = rows.customer_id.map(dict(query(folders[data], f"SELECT customer_id, {effect} FROM offer_trial GROUP BY 1")))
+        effects = dict(query(folders[data], f"SELECT customer_id, {effect} FROM offer_trial GROUP BY 1"))
+        in_trial = rows.customer_id.map(effects)
         is_above = rows.predicted_uplift > rows.predicted_uplift.median()
-        print("UPLIFT", report, in_trial[is_above].mean(), in_trial[~is_above].mean())
         assert in_trial[is_above].mean() > 1.2 * in_trial[~is_above].mean() > 0
 
 
@@ -200,7 +202,9 @@ def test_every_receipt_exposes_from_its_own_hour_for_its_own_duration(spark):
         frame(spark, [(n, *event) for n, event in enumerate(events)], campaign.EVENTS.schema),
     )
     found = observed.select("customer_id", "receipts", "exposed_hours", "exposed_purchases", "unexposed_purchases")
-    assert_same_rows(found.where("customer_id > 96"), [(97, 2, 13, 1, 0), (98, 3, 54, 0, 0), (99, 1, 11, 2, 2), (100, 0, 0, 0, 0)])
+    assert_same_rows(
+        found.where("customer_id > 96"), [(97, 2, 13, 1, 0), (98, 3, 54, 0, 0), (99, 1, 11, 2, 2), (100, 0, 0, 0, 0)]
+    )
 
 
 def test_uplift_recovers_a_planted_effect_and_not_the_habit_of_buying(spark):

@@ -46,7 +46,9 @@ def test_work_is_cut_down_before_the_shuffle(shuffling, folders, name, expected)
     assert expected in plan_of(shuffling, name, folders["small"])
 
 
-@pytest.mark.parametrize(("name", "scans"), [("constraint_audit", 2), ("entity_conflicts", 7), ("profile_dependencies", 0)])
+@pytest.mark.parametrize(
+    ("name", "scans"), [("constraint_audit", 2), ("entity_conflicts", 7), ("profile_dependencies", 0)]
+)
 def test_the_export_is_not_scanned_again_for_each_use(shuffling, folders, name, scans):
     shuffling.conf.set("spark.sql.maxMetadataStringLength", "2000")
     assert final_plan(jobs()[name](shuffling, folders["small"])).count("order_export.parquet") == scans

@@ -25,7 +25,9 @@ def expect(spark, tmp_path_factory):
         key = [name[1:] for name in header.split() if name.startswith("*")]
         rows = result.selectExpr("*", f"{only} AS is_shown").collect()
         assert len({tuple(row[name] for name in key) for row in rows}) == len(rows)
-        shown = [["-" if value is None else str(value).replace(" ", "_") for value in row[:-1]] for row in rows if row[-1]]
+        shown = [
+            ["-" if value is None else str(value).replace(" ", "_") for value in row[:-1]] for row in rows if row[-1]
+        ]
         assert_same_rows(shown, map(str.split, body.strip().splitlines()))
 
     return check
