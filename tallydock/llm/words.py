@@ -98,7 +98,9 @@ class Words:
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> Words:
         """Lower-cased runs of anything but white space."""
-        return cls.from_lists(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+        # Arrow decodes one character beyond trailing white space, and does not split there if it finds stray bytes.
+        guarded = pa.concat_arrays([pc.utf8_lower(texts), pa.array(["end"], texts.type)])
+        return cls.from_lists(pc.utf8_split_whitespace(guarded)[:-1])
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> Words:
