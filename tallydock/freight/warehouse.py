@@ -60,7 +60,9 @@ def stage_rows(
         partitions = partitions or partitions_of(store, spec)
         rows, outer = rows.withColumn(PARTITION, partitions.route(spec.partition_date)), [PARTITION, *scope]
         notes = {"years": list(partitions.years), "partition_date": spec.partition_date}
-    in_order = rows.repartitionByRange(*outer, spec.id).sortWithinPartitions(*outer, *reversed(spec.key))
+    # Subfolders are never merged into, and most are small enough for one file. A large one is still split.
+    dealt = rows.hint("rebalance", *scope) if scope else rows.repartitionByRange(*outer, spec.id)
+    in_order = dealt.sortWithinPartitions(*outer, *reversed(spec.key))
     return store.stage(spec.name, in_order, scope).noting(**notes)
 
 
