@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.execution import save, ship_package, whole_text, without_documents
+from tallydock.llm.execution import prepare_tasks, save, whole_text, without_documents
 from tallydock.llm.words import (
     Words,
     fewest_successes,
@@ -37,7 +37,7 @@ from tallydock.operators.joins import lookup, union_all
 
 MATCH_SCHEMA = "doc_id long, item_id long, shared_shingles long, item_shingles long, containment double"
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 3 << 20
 _FEWEST_HASHES = 64
 _INDEX_BYTES_PER_HASH = 8
 _MOST_FILTER_BITS = 22
@@ -64,7 +64,7 @@ def find_benchmark_items(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle at least one word")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     hashes = max(_FEWEST_HASHES, 1 + math.floor(math.log(tolerance) / math.log(1 - threshold / 2)))
     search = _Search(threshold, width, minhash_multipliers(hashes), fewest_successes(hashes, threshold / 2, tolerance))
 

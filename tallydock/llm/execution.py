@@ -20,14 +20,21 @@ BROADCAST_BYTES = 16 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SUPPLIED: WeakSet[SparkSession] = WeakSet()
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAVE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks. Where it is not installed, it is sent as an archive."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for this library's Python tasks.
+
+    Unless the session sets a size, Arrow batches are made small: both the JVM and the worker keep buffers for the
+    largest one. Where the library is not installed on the executors, it is sent as an archive.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 << 20)
 
     @F.arrow_udf("boolean")
     def is_installed(rows: pa.Array) -> pa.Array:

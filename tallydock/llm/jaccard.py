@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.execution import broadcast_if_small, save, ship_package, whole_text, without_documents
+from tallydock.llm.execution import broadcast_if_small, prepare_tasks, save, whole_text, without_documents
 from tallydock.llm.words import Words, fewest_successes, minhash_multipliers, string_bytes, text_batches
 from tallydock.operators.components import connected_components
 from tallydock.operators.joins import lookup
@@ -35,7 +35,7 @@ SIGNATURE_VALUES = 256
 VALUES_PER_ROUND = 32
 
 _VALUE = np.dtype("<u2")
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 3 << 20
 _SHINGLES_PER_TEXT = 1000
 _MATRIX_COLUMNS = 4096
 _TILE = ("low_block", "high_block")
@@ -82,7 +82,7 @@ def jaccard_join(
     rows are copies of each other. Rows with a null id are left out, an empty table gives no rows, and other columns
     are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     criteria = Criteria.derive(threshold, width, tolerance)
     docs = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_text())
     docs = docs.withColumn("checksum", F.xxhash64("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm import restaurants
 from tallydock.llm.bundles import BUNDLE_SCHEMA, deliver
-from tallydock.llm.execution import save, ship_package, whole_text
+from tallydock.llm.execution import prepare_tasks, save, whole_text
 from tallydock.llm.restaurants import Kind, ParentDraw, Setup, Totals
 from tallydock.llm.seating import Prior
 from tallydock.operators.joins import union_all
@@ -59,7 +59,7 @@ def fit_language_model(
     """
     if samples < 1 or burn_in < 0:
         raise ValueError("At least one seating must be kept")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(whole_text())
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     setup = Setup(max(_FEWEST_STRIPES, math.ceil(math.sqrt((size or 0) / block_bytes))), contexts, parent, seed)

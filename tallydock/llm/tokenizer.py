@@ -22,10 +22,10 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from tallydock.llm.execution import ship_package
+from tallydock.llm.execution import prepare_tasks
 from tallydock.llm.words import offsets_of, string_bytes
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 5 << 20
 
 Encoder = Callable[[pa.Array], pa.LargeListArray]
 
@@ -57,7 +57,7 @@ class Tokenizer:
             raise ValueError(f"A tokenizer file ends in {' or '.join(_LIBRARIES)}: {path}")
         library, content = _LIBRARIES[file.suffix], file.read_bytes()
         digest = hashlib.sha256(f"{library} {version(library)}\n".encode() + content).hexdigest()
-        ship_package(spark)
+        prepare_tasks(spark)
         return cls(library, digest, spark.sparkContext.broadcast(content))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:

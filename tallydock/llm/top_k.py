@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.execution import save, ship_package
+from tallydock.llm.execution import prepare_tasks, save
 from tallydock.operators.ordering import top_per_group
 from tallydock.runtime import spread
 
@@ -44,7 +44,7 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     queries, candidates = save(_vectors(queries), "queries"), save(_vectors(candidates), "candidates")
     blocks = dict(zip(_TILE, (1 + queries.count() // block_queries, 1 + candidates.count() // block_candidates)))
 

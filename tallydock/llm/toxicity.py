@@ -15,13 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.convnet import Training, train
-from tallydock.llm.execution import broadcast_if_small, save, ship_package, whole_text
+from tallydock.llm.convnet import ConvNet, Training, train
+from tallydock.llm.execution import broadcast_if_small, prepare_tasks, save, whole_text
 from tallydock.llm.words import Words, minhash_multipliers, text_spans
 
 DEFAULT_THRESHOLD = 0.5
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 3 << 20
 _CALIBRATION_SHARE = 5
 _THRESHOLD_STEPS = 100
 _COPY_WIDTH = 5
@@ -55,7 +55,7 @@ def fit_toxicity(
     ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     marks = broadcast_if_small(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     labelled = docs.select("doc_id", whole_text(), "lang").join(marks, "doc_id")
@@ -63,15 +63,9 @@ def fit_toxicity(
 
     drawn, population = _draw(labelled, sample_documents, sample_bytes)
     draws = F.broadcast(spark.createDataFrame(drawn))
-    sample = labelled.select("draw", "text").join(draws, "draw").distinct().toArrow().sort_by("draw")
-    sample = sample.filter(_is_first_of_its_kind(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
-    toxic = sample["toxic"].to_numpy()
-    network = train(sample["text"].combine_chunks(), toxic, training)
-
-    # The labels were sampled at different rates, which shifts the odds by a known factor.
-    rates = (np.bincount(toxic, minlength=2) + 1) / (population + 1)
-    network = dataclasses.replace(network, bias=network.bias - np.log(rates[1] / rates[0]))
-    shared = spark.sparkContext.broadcast(network)
+    sample = labelled.select("draw", "text").join(draws, "draw").distinct()
+    shared = spark.sparkContext.broadcast(_fit_network(sample, population, training))
+    pa.default_memory_pool().release_unused()
     unseen = labelled.join(draws, "draw", "left_anti").withColumn("score", _score(shared, F.col("text")))
     return ToxicityModel(shared, save(calibrate(unseen, least_examples), "thresholds"))
 
@@ -124,7 +118,8 @@ def _score(network: Broadcast, text: Column) -> Column:
         scores = [network.value.score(texts[span]) for span in text_spans(texts, _BATCH_BYTES)]
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    return score(whole_text(text)).alias("score")
+    # The mark only stops Spark from copying the call into a filter, which would score every text twice.
+    return score.asNondeterministic()(whole_text(text)).alias("score")
 
 
 def _draw(labelled: DataFrame, documents: int, size: int) -> tuple[pa.Table, np.ndarray]:
@@ -138,6 +133,18 @@ def _draw(labelled: DataFrame, documents: int, size: int) -> tuple[pa.Table, np.
     return pa.concat_tables(chosen), np.array(texts.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
 
 
+def _fit_network(sample: DataFrame, population: np.ndarray, training: Training) -> ConvNet:
+    rows = sample.toArrow().sort_by("draw")
+    rows = rows.filter(_is_first_of_its_kind(rows["text"].combine_chunks(), rows["toxic"].to_numpy()))
+    texts, toxic = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
+    del rows
+    pa.default_memory_pool().release_unused()
+    network = train(texts, toxic, training)
+    # The labels were sampled at different rates, which shifts the odds by a known factor.
+    rates = (np.bincount(toxic, minlength=2) + 1) / (population + 1)
+    return dataclasses.replace(network, bias=network.bias - np.log(rates[1] / rates[0]))
+
+
 def _is_first_of_its_kind(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """False for texts that share two MinHash values with an earlier one of their label.
 

@@ -46,10 +46,22 @@ def text_spans(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut by the size of their ``text``, which bounds the working memory of a task."""
+    """``batches`` joined and cut by the size of their ``text``, which bounds the working memory of a task."""
+
+    def joined(pending: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = pending[0] if len(pending) == 1 else pa.concat_batches(pending)
+        pending.clear()
+        return (whole[span] for span in text_spans(whole["text"], max_bytes))
+
+    pending: list[pa.RecordBatch] = []
     for batch in batches:
-        for span in text_spans(batch["text"], max_bytes):
-            yield batch[span]
+        if pending and sum(each["text"].nbytes for each in (*pending, batch)) > max_bytes:
+            yield from joined(pending)
+        pending.append(batch)
+    if pending:
+        yield from joined(pending)
+    # The worker lives on, and its next task may need this memory outside Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
