@@ -25,6 +25,8 @@ _RANGES_PER_SHARD = 16
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 64
 _FEWEST_PARTS = 16
+# The sample of a range is sorted in one task, so a range that needs more parts than this is cut in several steps.
+_MOST_PARTS = 1024
 _TIE_LIMIT = 1 << 62
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -119,7 +121,7 @@ def _split(
         ranges = _weigh(ranged)
         total = sum(each.size for each in ranges)
         overfull = {
-            each: max(_FEWEST_PARTS, each.size * wanted // total)
+            each: min(max(_FEWEST_PARTS, each.size * wanted // total), _MOST_PARTS)
             for each in ranges
             if each.is_divisible and is_overfull(each, total)
         }
