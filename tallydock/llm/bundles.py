@@ -22,6 +22,9 @@ BUNDLE_SCHEMA = (
     "key long, kind long, number long, total double, payload array<struct<dtype: string, planes: array<binary>>>"
 )
 
+# The last kind. A task keeps the few bundles of earlier kinds, and works these off one by one.
+STREAM = 99
+
 _PAYLOAD = pa.list_(pa.struct([("dtype", pa.string()), ("planes", pa.list_(pa.binary()))]))
 
 

@@ -7,7 +7,8 @@ sweeps (see ``seating``), and a word's probability is averaged over the last few
 Words are hashed into *stripes*, and the bigrams of two stripes form a *block*, like the blocks of a distributed matrix.
 A very common word is thus spread over a whole row and column of tasks. A sweep sends each stripe's weights to its
 blocks, which reseat their bigrams and send back table counts. No task holds more than a block and its two stripes,
-nothing is pruned or broadcast, and only a few sums per sweep leave the executors. ``restaurants`` has the tasks.
+nothing is pruned or broadcast, and only a few sums per sweep leave the executors. The tasks are in ``bigrams`` and
+``restaurants``.
 """
 
 from __future__ import annotations
@@ -15,19 +16,22 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm import restaurants
+from tallydock.llm import bigrams, restaurants
 from tallydock.llm.bundles import BUNDLE_SCHEMA, deliver
-from tallydock.llm.execution import prepare_tasks, save, whole_text
+from tallydock.llm.execution import broadcast_if_small, prepare_tasks, save, whole_text
 from tallydock.llm.restaurants import Kind, ParentDraw, Setup, Totals
 from tallydock.llm.seating import Prior
 from tallydock.operators.joins import union_all
 
 _FEWEST_STRIPES = 3
+_MOST_DIRECT_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -64,11 +68,10 @@ def fit_language_model(
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     setup = Setup(max(_FEWEST_STRIPES, math.ceil(math.sqrt((size or 0) / block_bytes))), contexts, parent, seed)
 
-    words = texts.mapInArrow(partial(restaurants.emit_words, setup), BUNDLE_SCHEMA)
+    words = texts.mapInArrow(partial(bigrams.emit_words, setup.stripes), BUNDLE_SCHEMA)
     vocabulary = save(deliver(words, setup.stripes, restaurants.merge_words), "vocabulary")
-    bigrams = texts.mapInArrow(partial(restaurants.emit_bigrams, setup), BUNDLE_SCHEMA)
-    bigrams = bigrams.unionByName(_to_blocks(vocabulary, setup, Kind.VOCABULARY))
-    counts = save(deliver(bigrams, setup.blocks, partial(restaurants.merge_bigrams, setup)), "bigrams")
+    sent = _send_bigrams(texts, setup, vocabulary, {}).unionByName(_to_blocks(vocabulary, setup, Kind.VOCABULARY))
+    counts = save(deliver(sent, setup.blocks, partial(restaurants.merge_bigrams, setup)), "bigrams")
 
     sums = _sums(vocabulary)
     tokens, types = int(sums[Kind.TOKEN_COUNT]), int(sums[Kind.VOCABULARY])
@@ -106,23 +109,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ignored.
     """
     setup = model.setup
-    # A block with a very common bigram gets several copies, and the tasks that ask it take turns.
-    copies = F.floor(F.col("tokens") * setup.blocks / max(model.totals.tokens, 1))
-    hot = sorted(model.block_tokens.where(copies > 1).select("key", copies).collect())
-    spare_keys, keys = {}, setup.blocks
-    for block, own in hot:
-        spare_keys[block] = range(keys, keys + own - 1)
-        keys += own - 1
-
     served = _to_blocks(model.stripes, setup, Kind.VOCABULARY, Kind.CONTEXT_TABLES, Kind.PARENT_SEATING)
-    targets = F.array("key")
-    for block, spare in spare_keys.items():
-        with_spares = F.array_append(F.sequence(F.lit(spare[0]).cast("long"), F.lit(spare[-1])), F.col("key"))
-        targets = F.when(F.col("key") == block, with_spares).otherwise(targets)
-    served = served.unionByName(model.blocks).withColumn("key", F.explode(targets))
+    served = served.unionByName(model.blocks)
+    copies, keys = _copies_of_hot_blocks(model)
+    if copies:
+        listed = pa.Table.from_pylist([{"key": block, "copy": copy} for block, own in copies.items() for copy in own])
+        served = served.join(broadcast_if_small(docs.sparkSession.createDataFrame(listed)), "key", "left")
+        served = served.withColumn("key", F.coalesce("copy", "key")).drop("copy")
 
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_text())
-    asked = texts.mapInArrow(partial(restaurants.emit_tokens, setup, spare_keys), BUNDLE_SCHEMA)
+    asked = _send_bigrams(texts, setup, model.stripes, copies)
     answers = deliver(served.unionByName(asked), keys, partial(restaurants.score_block, setup, model.totals))
     schema = ", ".join(map(" ".join, restaurants.SCORE_COLUMNS.items()))
     parts = deliver(answers, setup.blocks, restaurants.add_up_scores, schema)
@@ -130,6 +126,28 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _copies_of_hot_blocks(model: LanguageModel) -> tuple[dict[int, list[int]], int]:
+    """The keys of the tasks that share the work of each block with a very common bigram, and the number of all keys."""
+    load = F.floor(F.col("tokens") * model.setup.blocks / max(model.totals.tokens, 1))
+    copies, keys = {}, model.setup.blocks
+    for block, tasks in sorted(model.block_tokens.where(load > 1).select("key", load).collect()):
+        copies[block] = [block, *range(keys, keys + tasks - 1)]
+        keys += tasks - 1
+    return copies, keys
+
+
+def _send_bigrams(texts: DataFrame, setup: Setup, vocabulary: DataFrame, copies: dict[int, list[int]]) -> DataFrame:
+    """The bigrams of ``texts`` in bundles for their blocks. Relays are allotted to stripes by their share of tokens."""
+    if setup.blocks <= _MOST_DIRECT_BLOCKS:
+        return texts.mapInArrow(partial(bigrams.emit_bigrams, bigrams.Route(setup.stripes, {}, copies)), BUNDLE_SCHEMA)
+    tokens = dict(_only(vocabulary, Kind.TOKEN_COUNT).select("key", "total").collect())
+    per_relay = max(sum(tokens.values()), 1) / setup.blocks
+    ends = list(accumulate((1 + int(tokens.get(stripe, 0) / per_relay) for stripe in range(setup.stripes)), initial=0))
+    route = bigrams.Route(setup.stripes, {stripe: range(*own) for stripe, own in enumerate(pairwise(ends))}, copies)
+    by_stripe = texts.mapInArrow(partial(bigrams.emit_bigrams, route), BUNDLE_SCHEMA)
+    return deliver(by_stripe, ends[-1], partial(bigrams.relay, route))
+
+
 def _only(bundles: DataFrame, *kinds: Kind) -> DataFrame:
     return bundles.where(F.col("kind").isin([int(kind) for kind in kinds]))
 

@@ -1,14 +1,13 @@
 """The tasks of ``language_model``: counting, reseating and scoring one stripe of words or one block of bigrams.
 
-A word travels as its 64-bit hash, and a stripe is a range of hashes. There a word has a *place* in the sorted
-vocabulary, and within a block a bigram is the *cell* ``context place * words in the dish stripe + word place``.
-Everything is sent in hash order, so that all lookups run through memory from front to back.
+A word has a *place* in its stripe's sorted vocabulary of hashes. Within a block, a bigram is the *cell*
+``context place * words in the dish stripe + word place``.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum, auto
 from itertools import chain, groupby
@@ -16,24 +15,20 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 
-from tallydock.llm.bundles import Bundle, bundle
+from tallydock.llm.bigrams import Bigrams
+from tallydock.llm.bundles import STREAM, Bundle, bundle
 from tallydock.llm.seating import Prior
-from tallydock.llm.words import Words, hash_strings, text_batches
+from tallydock.llm.words import run_starts
 
-# Stands before a text as its first context, and after it as its end. No word holds a space.
-BOUNDARY = " "
 SCORE_COLUMNS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
-_TEXT_BYTES = 16 << 20
 _ENTRIES_PER_MERGE = 1 << 20
 _CONTEXT, _DISH = 0, 1
 
 
 class Kind(IntEnum):
-    """What a bundle holds. A task receives them in this order, so the model comes before the stream."""
+    """The parts of the model that a bundle can hold."""
 
     VOCABULARY = auto()
     DISH_VOCABULARY = auto()
@@ -47,7 +42,6 @@ class Kind(IntEnum):
     WEIGHTS = auto()
     SINGLE_MARGINS = auto()
     REPEATED_MARGINS = auto()
-    STREAM = auto()
 
 
 @dataclass(frozen=True)
@@ -90,41 +84,6 @@ class ParentDraw:
         return cls(prior.appetites(tables, random) * uniform, random.gamma(prior.new_table(tables)) * uniform)
 
 
-class _Tokens:
-    """The tokens of a batch of texts, each text closed by the boundary, as places in its sorted ``hashes``."""
-
-    def __init__(self, texts: pa.Array, stripes: int) -> None:
-        split = Words.from_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-        hashes = np.append(hash_strings(split.vocabulary), hash_strings(pa.array([BOUNDARY])))
-        self.hashes, places = np.unique(hashes, return_inverse=True)
-        self.words = places.astype(np.int32).take(np.insert(split.ids, split.offsets[1:], len(split.vocabulary)))
-        self.stripe = (self.hashes >> np.uint64(32)).astype(np.int64) * stripes >> 32
-        self._sizes = np.diff(split.offsets) + 1
-        self._stripes = stripes
-
-    def by_block(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each block, the context, word and text of each of its tokens, sorted in that order."""
-        firsts = np.searchsorted(self.stripe, np.arange(self._stripes))
-        within = np.arange(len(self.hashes)) - firsts[self.stripe]
-        bits, text_bits = int(within.max()).bit_length(), len(self._sizes).bit_length()
-        # The block and those three numbers fit into one integer, which is far quicker to sort.
-        as_context = (self.stripe * self._stripes << bits | within) << bits + text_bits
-        as_word = (self.stripe << 2 * bits | within) << text_bits
-        keys = as_context.take(np.roll(self.words, 1)) + as_word.take(self.words)
-        keys += np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        keys.sort()
-        for own in np.split(keys, _run_starts(keys >> 2 * bits + text_bits)[1:]):
-            block, mask = int(own[0]) >> 2 * bits + text_bits, (1 << bits) - 1
-            contexts = firsts[block // self._stripes] + (own >> bits + text_bits & mask)
-            words = firsts[block % self._stripes] + (own >> text_bits & mask)
-            yield block, contexts, words, own & (1 << text_bits) - 1
-
-    def spell(self, contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-        """Sorted bigrams as sent: distinct contexts, their run lengths, distinct words, and each one's word."""
-        starts, (distinct, choices) = _run_starts(contexts), _dictionary(words)
-        return [self.hashes[contexts[starts]], np.diff(starts, append=len(contexts)), self.hashes[distinct], choices]
-
-
 class _Block:
     """What a block's task has received before its stream, which is still unread."""
 
@@ -132,7 +91,7 @@ class _Block:
         self._parts: dict[int, list[Bundle]] = defaultdict(list)
         self.stream: Iterable[Bundle] = ()
         for each in bundles:
-            if each.kind == Kind.STREAM:
+            if each.kind == STREAM:
                 self.stream = chain([each], bundles)
                 break
             self._parts[each.kind].append(each)
@@ -143,20 +102,10 @@ class _Block:
         """The ``count`` arrays of a bundle. A stripe or block into which nothing fell has none, and they are empty."""
         return self._parts[kind][sample].arrays() if self._parts[kind] else [np.zeros(0, np.int64)] * count
 
-    def places(self, spelled: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the context and the word of each spelled bigram, or -1 where unknown."""
-        contexts, runs, words, choices = spelled
-        return np.repeat(_find(contexts, self.contexts), runs), _find(words, self.words).take(choices)
-
-
-def emit_words(setup: Setup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send the word counts of each batch of texts to the stripes."""
-    for batch in text_batches(batches, _TEXT_BYTES):
-        tokens = _Tokens(batch["text"], setup.stripes)
-        counts = np.bincount(tokens.words)
-        used = np.flatnonzero(counts)
-        for own in np.split(used, _run_starts(tokens.stripe[used])[1:]):
-            yield bundle(tokens.stripe[own[0]], Kind.STREAM, tokens.hashes[own], counts[own])
+    def places(self, sent: Bigrams) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the context and the word of each bigram, or -1 where unknown."""
+        contexts, words = _find(sent.contexts, self.contexts), _find(sent.words, self.words)
+        return np.repeat(contexts, sent.runs), words.take(sent.word_choices)
 
 
 def merge_words(stripe: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
@@ -166,16 +115,6 @@ def merge_words(stripe: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBat
     yield bundle(stripe, Kind.TOKEN_COUNT, total=counts.sum())
 
 
-def emit_bigrams(setup: Setup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send the bigram counts of each batch of texts to the blocks."""
-    for batch in text_batches(batches, _TEXT_BYTES):
-        tokens = _Tokens(batch["text"], setup.stripes)
-        for block, contexts, words, _ in tokens.by_block():
-            starts = _run_starts(contexts << 32 | words)
-            counts = np.diff(starts, append=len(words))
-            yield bundle(block, Kind.STREAM, *tokens.spell(contexts[starts], words[starts]), counts)
-
-
 def merge_bigrams(setup: Setup, key: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
     """Add up a block's bigram counts, and seat each bigram at one table.
 
@@ -184,9 +123,9 @@ def merge_bigrams(setup: Setup, key: int, bundles: Iterator[Bundle]) -> Iterator
     block = _Block(bundles)
 
     def counted(each: Bundle) -> list[np.ndarray]:
-        *spelled, counts = each.arrays()
-        contexts, words = block.places(spelled)
-        return [contexts * len(block.words) + words, counts]
+        sent = Bigrams(*each.arrays())
+        contexts, words = block.places(sent)
+        return [contexts * len(block.words) + words, sent.values.take(sent.value_choices)]
 
     cells, counts = _add_up(chain([[np.zeros(0, np.int64)] * 2], map(counted, block.stream)))
     single, repeated, counts = cells[counts == 1], cells[counts > 1], counts[counts > 1]
@@ -238,31 +177,18 @@ def seat_contexts(
     yield from _margins(setup, block, Kind.REPEATED_MARGINS, (len(appetites), len(weights)), cells, tables)
 
 
-def emit_tokens(
-    setup: Setup, spare_keys: Mapping[int, range], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each token, with its context and document, to its block or to one of that block's copies."""
-    sender = TaskContext.get().partitionId()
-    for turn, batch in enumerate(text_batches(batches, _TEXT_BYTES), sender):
-        tokens, doc_ids = _Tokens(batch["text"], setup.stripes), batch["doc_id"].to_numpy()
-        for block, contexts, words, texts in tokens.by_block():
-            keys, (distinct, owners) = [block, *spare_keys.get(block, ())], _dictionary(texts)
-            arrays = *tokens.spell(contexts, words), doc_ids[distinct], owners
-            yield bundle(keys[turn % len(keys)], Kind.STREAM, *arrays, number=sender)
-
-
 def score_block(setup: Setup, totals: Totals, key: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
     """Score the tokens that were sent to a block. Their sums by document go to one task for each sender."""
     block = _Block(bundles)
     predictor = _Predictor(setup, totals, block)
     base = np.log10((np.append(block.word_counts, 0) + 1) / (totals.tokens + totals.types + 1))
     for each in block.stream:
-        *spelled, doc_ids, owners = each.arrays()
-        contexts, words = block.places(spelled)
+        sent = Bigrams(*each.arrays())
+        (contexts, words), doc_ids, owners = block.places(sent), sent.values, sent.value_choices
         counts = np.bincount(owners), np.bincount(owners[words >= 0], minlength=len(doc_ids))
         logs = base.take(words), np.log10(predictor.predict(contexts, words))
         scores = [np.bincount(owners, own) for own in logs]
-        yield bundle(each.number % setup.blocks, Kind.STREAM, doc_ids, *counts, *scores, number=each.number)
+        yield bundle(each.number % setup.blocks, STREAM, doc_ids, *counts, *scores, number=each.number)
 
 
 def add_up_scores(key: int, bundles: Iterator[Bundle]) -> Iterator[pa.RecordBatch]:
@@ -303,18 +229,6 @@ class _Predictor:
         return (joins + opens / self._parent.shape[1]) / self._normalisers.take(contexts)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    return np.flatnonzero(np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1]))
-
-
-def _dictionary(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of numbers from a narrow range, and which of them each is. Unlike a sort, it is linear."""
-    lowest = numbers.min()
-    is_used = np.bincount(numbers - lowest) > 0
-    return lowest + np.flatnonzero(is_used), (np.cumsum(is_used) - 1).take(numbers - lowest)
-
-
 def _find(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The place of each value in the sorted array ``known``, or -1."""
     if not len(known):
@@ -330,7 +244,7 @@ def _add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
         keys, *values = map(np.concatenate, zip(*pending, strict=True))
         pending.clear()
         order = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys := keys[order])
+        starts = run_starts(keys := keys[order])
         return [keys[starts], *(np.add.reduceat(own[order], starts) for own in values)]
 
     pending, waiting = [], 0

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallydock.llm import queries, seating
+from tallydock.llm import language_model, queries, seating
 from tallydock.llm.language_model import fit_language_model, score_documents
 from tallydock.llm.seating import Prior
 from tests.llm.support import documents
@@ -85,17 +85,23 @@ def test_scores_equal_the_closed_form_where_only_one_seating_exists(spark):
     assert repeated[1].score == pytest.approx(2 * repeated[0].score)
 
 
-def test_probabilities_add_up_to_one_and_do_not_depend_on_partitioning(spark):
+def test_probabilities_add_up_to_one_and_depend_neither_on_partitioning_nor_on_relays(spark, monkeypatch):
     random = Random(22)
     texts = [""] * 3_000 + [random.choice(["a", "a", "b", "a b"]) for _ in range(900)]
     docs = documents(spark, enumerate(texts))
     every_text = [" ".join(words) for size in range(8) for words in product(["a", "b", "unknown"], repeat=size)]
     asked = documents(spark, enumerate(every_text))
-    models = [fit_language_model(own, burn_in=1, samples=2) for own in (docs, docs.repartition(5))]
-    one, other = (dict(score_documents(asked, model).select("doc_id", "score").collect()) for model in models)
+
+    def scores(training):
+        model = fit_language_model(training, burn_in=1, samples=2)
+        assert all(customers > 7 for customers, _ in model.totals.parent_sizes)
+        return dict(score_documents(asked, model).select("doc_id", "score").collect())
+
+    one = scores(docs)
+    monkeypatch.setattr(language_model, "_MOST_DIRECT_BLOCKS", 0)
+    other = scores(docs.repartition(5))
     assert sum(10**score for score in one.values()) == pytest.approx(1, abs=1e-6)
     assert one == pytest.approx(other)
-    assert all(customers > 7 for customers, _ in models[0].totals.parent_sizes)
 
 
 def test_empty_tables(spark):
