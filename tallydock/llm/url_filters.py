@@ -7,9 +7,9 @@ another name. An address that a rule allows explicitly is never blocked through
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +34,8 @@ _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?\s*([^"'\s]*)"""
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rules written as ``(verdict, host, path)``, as the table that ``judge_pages`` takes."""
-    schema = pa.schema([(name, pa.string()) for name in ("verdict", "host", "path")])
-    records = [dict(zip(schema.names, rule, strict=True)) for rule in rules]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    listed = F.explode(F.from_json(F.lit(json.dumps(list(rules))), "array<array<string>>")).alias("rule")
+    return spark.range(0, 1, 1, 1).select(listed).selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
