@@ -5,6 +5,7 @@ They keep no state in Spark: the written tables are the state, merged by line nu
 
 from __future__ import annotations
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from tallydock.streaming import sink
 from tallydock.streaming.sink import KeyedTable, LiveTable
 from tallydock.streaming.source import line_stream
 
+_SECONDS_BETWEEN_LOOKS = 600
 _LATEST_COLUMNS = ("delivery_status", "carrier_id", "expected_delivery_date", "actual_delivery_date")
 
 
@@ -53,14 +55,16 @@ def ingest_csv(
     """Parse each CSV file that lands in ``folder`` by its own header, appending its rows and rejects exactly once.
 
     A file with a hidden name may be an upload in progress, so it does not stop the stream. Such files are reported as
-    ``skipped_files`` at the start, and with any batch by which they have changed.
+    ``skipped_files`` at the start, and again with a batch at most every ten minutes.
     """
-    reported: list[str] = []
+    next_look = time.monotonic()
 
     def report_skipped() -> None:
-        if (skipped := skipped_files(store.spark, folder)) != reported:
-            store.report("skipped_files", {"files": skipped})
-            reported[:] = skipped
+        nonlocal next_look
+        if time.monotonic() >= next_look:
+            next_look = time.monotonic() + _SECONDS_BETWEEN_LOOKS
+            if skipped := skipped_files(store.spark, folder):
+                store.report("skipped_files", {"files": skipped})
 
     def step(batch: DataFrame) -> list[TableVersion]:
         report_skipped()
