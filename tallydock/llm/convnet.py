@@ -3,7 +3,7 @@
 A word's embedding is the sum of hashed rows for the word and for its first and last bytes, so that unseen forms of a
 known stem mean something. Filters of several widths slide over the whole text and are max-pooled, and a logistic layer
 turns the result into a score. One bad phrase therefore counts the same in a text of any length. As in Kalchbrenner et
-al. (2014), pooling also keeps the next few peaks, which tells one ambiguous word from several.
+al. (2014), pooling also keeps the second highest peak, which tells one ambiguous word from several.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class Training:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
-    peaks: int = 3
+    peaks: int = 2
     steps: int = 400
     batch_texts: int = 64
     learning_rate: float = 0.02

@@ -58,7 +58,7 @@ def fit_toxicity(
     prepare_tasks(spark)
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     marks = broadcast_if_small(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    labelled = docs.select("doc_id", whole_text(), "lang").join(marks, "doc_id")
+    labelled = docs.select("doc_id", whole_text(), F.col("lang").cast("string")).join(marks, "doc_id")
     labelled = save(labelled.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}), "labelled")
 
     drawn, population = _draw(labelled, sample_documents, sample_bytes)
