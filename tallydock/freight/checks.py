@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.freight.export import entity, normalize, records
@@ -19,6 +19,7 @@ from tallydock.freight.tables import (
     SHIPMENTS,
     TABLES,
 )
+from tallydock.functions.numbers import count_sum
 from tallydock.operators import constraints
 from tallydock.operators.cleaning import strip_text
 from tallydock.operators.constraints import ALLOWED_VALUES, NOT_NULL, RANGE, TOO_LARGE, TOO_LONG, Rule
@@ -128,26 +129,67 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the violations of each declared foreign key, which block, and of five advisory completeness checks."""
-    orders, items, shipments = (tables[spec.name] for spec in (ORDERS, ORDER_ITEMS, SHIPMENTS))
-    blocking = {
-        f"{spec.name}.{key.name}": constraints.tally_foreign_key(tables[spec.name], tables[key.parent], key.columns)
+@dataclass(frozen=True)
+class _GateCheck:
+    """Rows of ``table`` that meet ``applies`` must find their ``key`` in ``other``, or else be alone with it."""
+
+    name: str
+    table: str
+    key: Sequence[str]
+    other: str | None = None
+    applies: str = "true"
+    is_blocking: bool = False
+
+
+_GATE = (
+    *(
+        _GateCheck(key.name, spec.name, key.columns, key.parent, is_blocking=True)
         for spec in TABLES
         for key in spec.foreign_keys
-    }
-    due_for_shipping = orders.select(F.when(F.col("order_status") == "Completed", F.col("order_id")).alias("order_id"))
-    advisory = {
-        "shipments.order": constraints.tally_foreign_key(shipments, orders, SHIPMENT_ORDER.columns),
-        "orders.has_items": constraints.tally_foreign_key(orders, items, ORDER_KEY),
-        "orders.has_shipment": constraints.tally_foreign_key(due_for_shipping, shipments, ["order_id"]),
-        "orders.single_date": constraints.tally_key(orders, [ORDERS.id]),
-        "shipments.single_date": constraints.tally_key(shipments, [SHIPMENTS.id]),
-    }
-    return union_all(
-        tally.select(F.lit(name).alias("check_name"), F.lit(name in blocking).alias("is_blocking"), "*")
-        for name, tally in (blocking | advisory).items()
+    ),
+    _GateCheck("order", SHIPMENTS.name, SHIPMENT_ORDER.columns, ORDERS.name),
+    _GateCheck("has_items", ORDERS.name, ORDERS.key, ORDER_ITEMS.name),
+    _GateCheck("has_shipment", ORDERS.name, [ORDERS.id], SHIPMENTS.name, "order_status = 'Completed'"),
+    _GateCheck("single_date", ORDERS.name, [ORDERS.id]),
+    _GateCheck("single_date", SHIPMENTS.name, [SHIPMENTS.id]),
+)
+
+
+def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the violations of each declared foreign key, which block, and of five advisory completeness checks.
+
+    Each table is scanned once. Its rows name the keys that they need or provide for each check, and one aggregation
+    brings both sides together, so a hot key is merged before the shuffle and nothing is joined.
+    """
+
+    def claim(number: int, check: _GateCheck, is_checked: bool) -> str:
+        key_id, key_date, *_ = *check.key, "date(NULL)"
+        applies = check.applies if is_checked else "false"
+        return f"{number}, {key_id}, {key_date}, {is_checked}, {applies}"
+
+    def claims(name: str) -> DataFrame:
+        own = [
+            claim(n, check, check.table == name) for n, check in enumerate(_GATE) if name in (check.table, check.other)
+        ]
+        return tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, id, day, is_checked, applies)")
+
+    def of_check(values: Iterable) -> Column:
+        return F.get(F.lit(list(values)), "number")
+
+    every_check = tables[ORDERS.name].sparkSession.range(0, len(_GATE), 1, 1).selectExpr("int(id) AS number")
+    keys = union_all(claims(spec.name) for spec in TABLES).unionByName(every_check, allowMissingColumns=True)
+    keys = keys.groupBy("number", "id", "day").agg(
+        F.count_if("is_checked").alias("rows"),
+        F.count_if("applies").alias("due"),
+        F.count_if(~F.col("is_checked")).alias("found"),
     )
+    is_incomplete = F.isnull("id") | (F.isnull("day") & of_check(len(check.key) > 1 for check in _GATE))
+    fails = F.when(of_check(check.other is None for check in _GATE), (F.col("rows") > 1) | is_incomplete)
+    fails = fails.otherwise((F.col("found") == 0) & ~is_incomplete)
+    return keys.groupBy(
+        of_check(f"{check.table}.{check.name}" for check in _GATE).alias("check_name"),
+        of_check(check.is_blocking for check in _GATE).alias("is_blocking"),
+    ).agg(F.sum("rows").alias("checked_rows"), count_sum(F.when(fails, F.col("due"))).alias("violations"))
 
 
 def run_quality_gate(tables: Mapping[str, DataFrame], store: TableStore) -> bool:

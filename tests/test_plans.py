@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from tallydock.freight import checks
+from tallydock.freight.tables import read_stored
 from tallydock.plans import campaign_reports, export_profiling, freight_checks, freight_reports
 from tallydock.plans.registry import jobs
 from tests.support import final_plan
@@ -52,3 +54,7 @@ def test_work_is_cut_down_before_the_shuffle(shuffling, folders, name, expected)
 def test_the_export_is_not_scanned_again_for_each_use(shuffling, folders, name, scans):
     shuffling.conf.set("spark.sql.maxMetadataStringLength", "2000")
     assert final_plan(jobs()[name](shuffling, folders["small"])).count("order_export.parquet") == scans
+
+
+def test_the_quality_gate_scans_each_table_once(shuffling, folders):
+    assert final_plan(checks.validate(read_stored(shuffling, folders["small"]))).count("FileScan") == 7
