@@ -89,13 +89,7 @@ def preview(export: DataFrame, size: int = 5, hubs: int = 15) -> DataFrame:
 
 def discarded_values(export: DataFrame, rules: TextRules = STANDARD_RULES) -> DataFrame:
     """What keeping first lines throws away: each record and column on which later lines disagree after cleaning."""
-
-    def versions(spec: TableSpec) -> DataFrame:
-        lines = export.select(*spec.columns, LINE_NO)
-        # Other records repeat on many lines, which are worth merging first; an item has about one.
-        return rules.apply(lines) if spec is ORDER_ITEMS else clean(lines, rules)
-
-    return profiling.conflicts({spec.name: versions(spec) for spec in TABLES})
+    return profiling.conflicts({spec.name: clean(export.select(*spec.columns, LINE_NO), rules) for spec in TABLES})
 
 
 def reconcile(export: DataFrame, order_items: DataFrame) -> DataFrame:

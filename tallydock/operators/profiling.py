@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tallydock.functions import text
 from tallydock.functions.numbers import count_sum, percentage
 from tallydock.operators.cleaning import count_copies, data_columns, text_columns
-from tallydock.operators.joins import matching, union_all
+from tallydock.operators.joins import flag_matching, matching, union_all
 from tallydock.operators.ordering import sorted_head, top_per_group
 from tallydock.runtime import materialize, side_by_side
 from tallydock.schema import LINE_NO
@@ -145,62 +145,65 @@ def label_distribution(rows: DataFrame, label: str, count: str) -> DataFrame:
     return groups.select(label, position.alias("list_position"), count)
 
 
-def _with_text_codes(rows: DataFrame) -> DataFrame:
-    """The data columns, saved, with each text replaced by a number that is equal exactly when the texts are.
+def _collision_free_seed(rows: DataFrame) -> int:
+    """A seed under which no two different texts of a column have the same fingerprint."""
+    texts = F.array(*text_columns(rows)).cast("array<string>")
+    values = rows.select(F.posexplode(texts).alias("position", "value")).distinct()
 
-    The number is a hash. The distinct texts are checked for a collision, and another seed is taken if there is one.
-    """
-    texts = text_columns(rows)
-    values = rows.select(F.posexplode(F.array(*texts).cast("array<string>")).alias("position", "value")).distinct()
-
-    def attempt(seed: int) -> DataFrame | None:
-        shared = values.groupBy("position", F.expr(_fingerprint("value", seed))).count().where("count > 1")
-        coded = rows.withColumns({name: F.expr(_fingerprint(name, seed)) for name in texts}).drop(LINE_NO)
-        is_exact, saved = side_by_side(rows.sparkSession, shared.isEmpty, lambda: materialize(coded, "coded"))
-        return saved if is_exact else None
+    def is_free(seed: int) -> bool:
+        return not values.groupBy("position", F.expr(_fingerprint("value", seed))).count().where("count > 1").count()
 
-    return next(coded for coded in map(attempt, itertools.count()) if coded is not None)
+    return next(filter(is_free, itertools.count()))
 
 
 def dependencies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """For each id column and every other column, how many ids occur with more than one non-null value.
 
-    An id has several values exactly when its least and greatest differ, which needs constant space per id, and with
-    texts coded as numbers no sort. An id that occurs once cannot conflict, so where most do they are removed first.
+    An id has several values exactly when its least and greatest differ, which needs constant space per id. Texts take
+    part as fingerprints that are first proved to be free of collisions, which is exact and spares a sort. An id that
+    occurs once cannot conflict, so where most do they are removed before the wide shuffle.
     """
-    columns, coded = data_columns(rows), _with_text_codes(rows)
-    cells = coded.select(_row_per_column(ids, lambda name: f"{name} AS key", "key_column")).dropna()
-    counts = materialize(cells.groupBy("key_column", "key").count(), "key-counts")
-    census = counts.groupBy("key_column").agg(F.count("*"), F.expr("2 * count_if(count = 1) > sum(count)"))
-    census = {name: figures for name, *figures in census.collect()}
-
-    def of_key(key: str) -> DataFrame:
-        key_count, mostly_single = census.get(key, (0, False))
-        repeated = counts.where((F.col("key_column") == key) & (F.col("count") > 1)).select(F.col("key").alias(key))
-        keyed = matching(coded, repeated, [key]) if mostly_single else coded.where(F.isnotnull(key))
-        others = [name for name in columns if name != key]
-        per_key = keyed.groupBy(key).agg(*(F.expr(f"min({name}) != max({name}) AS {name}") for name in others))
-        totals = per_key.selectExpr(*(f"count_if({name}) AS {name}" for name in others))
-        return totals.select(
-            F.lit(key).alias("key_column"),
-            _row_per_column(others, lambda name: f"{key_count}L AS key_count, {name} AS conflicting_keys"),
-        )
-
-    return union_all(map(of_key, ids)).withColumn("dependency_holds", F.col("conflicting_keys") == 0)
+    columns, key, contested = data_columns(rows), ["key_index", "key_value"], [F.col(name) for name in ids]
+    keys = rows.select(F.posexplode(F.array(*ids)).alias(*key)).dropna()
+    seed, counts = side_by_side(
+        rows.sparkSession, lambda: _collision_free_seed(rows), lambda: materialize(keys.groupBy(*key).count(), "keys")
+    )
+    coded = rows.withColumns({name: F.expr(_fingerprint(name, seed)) for name in text_columns(rows)})
+    census = counts.groupBy("key_index").agg(F.expr("2 * count_if(count = 1) > sum(count) AS is_mostly_single"))
+    for (index,) in census.where("is_mostly_single").select("key_index").collect():
+        repeated = counts.where(f"key_index = {index} AND count > 1").selectExpr(f"key_value AS {ids[index]}")
+        coded = flag_matching(coded, repeated, [ids[index]], f"repeats_{index}")
+        contested[index] = F.when(F.col(f"repeats_{index}"), contested[index])
+
+    keyed = coded.select(F.posexplode(F.array(*contested)).alias(*key), *columns).where(F.isnotnull("key_value"))
+    per_key = keyed.groupBy(*key).agg(*(F.expr(f"min({name}) != max({name}) AS {name}") for name in columns))
+    totals = (
+        per_key.unionByName(counts, allowMissingColumns=True)
+        .groupBy(F.get(F.lit(list(ids)), "key_index").alias("key_column"))
+        .agg(F.count("count").alias("key_count"), *(F.expr(f"count_if({name}) AS {name}") for name in columns))
+    )
+    pairs = _with_zeros(totals, ids, "key_column").select(
+        "key_column", "key_count", _row_per_column(columns, lambda name: f"{name} AS conflicting_keys")
+    )
+    return pairs.where(F.col("key_column") != F.col("column_name")).selectExpr(
+        "key_column", "column_name", "key_count", "conflicting_keys", "conflicting_keys = 0 AS dependency_holds"
+    )
 
 
 def conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, non-null id and column, how later rows disagree with the id's first row. Null counts as a value.
 
-    The id is a table's first column. Each distinct value is reduced to its first line, and the two lowest of those are
-    the line that is kept and the first that conflicts with it.
+    The id is a table's first column. For ids with several rows, each distinct value is reduced to its first line. The
+    two lowest of those are the line that is kept and the first that conflicts with it.
     """
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         record_id, *columns = data_columns(rows)
         cell = _row_per_column(columns, lambda column: f"string({column}) AS value")
         identity = F.lit(name).alias("table_name"), F.col(record_id).alias("record_id")
-        return rows.where(F.isnotnull(record_id)).select(*identity, LINE_NO, cell)
+        rows = rows.where(F.isnotnull(record_id))
+        ids = rows.groupBy(record_id).agg((F.min(LINE_NO) < F.max(LINE_NO)).alias("has_several"))
+        return matching(rows, ids.where("has_several"), [record_id]).select(*identity, LINE_NO, cell)
 
     key = ["table_name", "record_id", "column_name"]
     all_cells = union_all(cells(name, rows) for name, rows in tables.items())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock.freight.tables import CUSTOMERS
+from tallydock.operators import profiling
 from tallydock.operators.cleaning import conform
 from tallydock.operators.components import connected_components
 from tallydock.operators.itemsets import frequent_itemsets
@@ -150,3 +151,10 @@ def test_giant_baskets_count_without_being_enumerated(spark):
     triples = frame(spark, [(basket, item) for basket in range(3) for item in (7, 8, 9)], "basket bigint, item bigint")
     found = frequent_itemsets(giants.union(singles).union(triples), 5, 4)
     assert_same_rows(found, [([7, 8], 5), ([7, 9], 5), ([8, 9], 5), ([7, 8, 9], 5)])
+
+
+def test_dependencies_stay_exact_when_fingerprints_collide(spark, monkeypatch):
+    sound = profiling._fingerprint
+    monkeypatch.setattr(profiling, "_fingerprint", lambda name, seed: sound(name, seed) if seed else f"length({name})")
+    rows = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (2, None)], "id long, name string")
+    assert profiling.dependencies(rows, ["id"]).collect() == [("id", "name", 2, 1, False)]

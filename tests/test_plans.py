@@ -49,7 +49,7 @@ def test_work_is_cut_down_before_the_shuffle(shuffling, folders, name, expected)
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("constraint_audit", 2), ("entity_conflicts", 7), ("profile_dependencies", 0)]
+    ("name", "scans"), [("constraint_audit", 2), ("entity_conflicts", 7), ("profile_dependencies", 1)]
 )
 def test_the_export_is_not_scanned_again_for_each_use(shuffling, folders, name, scans):
     shuffling.conf.set("spark.sql.maxMetadataStringLength", "2000")
