@@ -13,7 +13,7 @@ however long the document and wherever the shingles lie. Pairs with enough equal
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.execution import prepare_tasks, save, whole_text, without_documents
+from tallydock.llm.execution import prepare_tasks, save, text_checksum, whole_text, without_documents
 from tallydock.llm.words import (
     Words,
     fewest_successes,
@@ -36,6 +36,8 @@ from tallydock.llm.words import (
 from tallydock.operators.joins import lookup, union_all
 
 MATCH_SCHEMA = "doc_id long, item_id long, shared_shingles long, item_shingles long, containment double"
+TOLERANCE = 1e-9
+BLOCK_BYTES = 128 << 20
 
 _BATCH_BYTES = 3 << 20
 _FEWEST_HASHES = 64
@@ -48,8 +50,8 @@ def find_benchmark_items(
     items: DataFrame,
     threshold: float = 0.8,
     width: int = 5,
-    tolerance: float = 1e-9,
-    block_bytes: int = 128 << 20,
+    tolerance: float = TOLERANCE,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each pair of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) contained in it.
 
@@ -61,27 +63,14 @@ def find_benchmark_items(
     words. Long texts are searched whole. Repeated rows give one pair, null ids are reported as null, an empty table
     on either side gives no rows, and other columns are ignored.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle at least one word")
-    spark = docs.sparkSession
-    prepare_tasks(spark)
-    hashes = max(_FEWEST_HASHES, 1 + math.floor(math.log(tolerance) / math.log(1 - threshold / 2)))
-    search = _Search(threshold, width, minhash_multipliers(hashes), fewest_successes(hashes, threshold / 2, tolerance))
-
+    search = _Search.derive(threshold, width, tolerance)
+    prepare_tasks(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), whole_text())
-    items = save(items.select(F.col("item_id").cast("long"), whole_text()).distinct(), "items")
-    (size,) = items.agg(F.sum(F.octet_length("text") + hashes * _INDEX_BYTES_PER_HASH)).first()
-    blocks = 1 + (size or 0) // block_bytes
 
-    def scan(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = spark.sparkContext.broadcast(_ItemIndex(own.toArrow(), search))
-        try:
-            return save(docs.mapInArrow(partial(_scan, index), MATCH_SCHEMA), "matches")
-        finally:
-            index.destroy()
+    def matches(index: Broadcast) -> DataFrame:
+        return docs.mapInArrow(partial(_scan, index), MATCH_SCHEMA)
 
-    return union_all(map(scan, range(blocks))).distinct()
+    return _scan_each(_item_blocks(items, search, block_bytes), search, matches).distinct()
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -99,9 +88,65 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "item_id")
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """``docs``, with all their columns, without those that contain an item. Rows that share an id go together."""
-    return without_documents(docs, find_benchmark_items(docs, items, threshold, width))
+def decontaminate(
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    tolerance: float = TOLERANCE,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``docs``, with all their columns, without those in which ``find_benchmark_items`` finds an item.
+
+    Each row is judged by its own text, so a clean one stays even if its id is null or shared. One block of items is
+    applied as a filter while the corpus is read, with no join. Any further blocks first list the rows that they hit.
+    """
+    search = _Search.derive(threshold, width, tolerance)
+    prepare_tasks(docs.sparkSession)
+    first, *further = _item_blocks(items, search, block_bytes)
+
+    def hit_rows(index: Broadcast) -> DataFrame:
+        return docs.select("doc_id", "text").where(_contains_item(index)).select("doc_id", text_checksum())
+
+    kept = without_documents(docs, _scan_each(further, search, hit_rows)) if further else docs
+    return kept.where(~_contains_item(_broadcast_index(first, search)))
+
+
+def _item_blocks(items: DataFrame, search: _Search, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, hashed into blocks whose indexes take about ``block_bytes`` each."""
+    items = save(items.select(F.col("item_id").cast("long"), whole_text()).distinct(), "items")
+    (size,) = items.agg(F.sum(F.octet_length("text") + len(search.multipliers) * _INDEX_BYTES_PER_HASH)).first()
+    blocks = 1 + (size or 0) // block_bytes
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def _broadcast_index(block: DataFrame, search: _Search) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_ItemIndex(block.toArrow(), search))
+
+
+def _scan_each(blocks: list[DataFrame], search: _Search, scan: Callable[[Broadcast], DataFrame]) -> DataFrame:
+    """The saved results of one ``scan`` per block. Executors hold one index at a time."""
+
+    def saved(block: DataFrame) -> DataFrame:
+        index = _broadcast_index(block, search)
+        try:
+            return save(scan(index), "matches")
+        finally:
+            index.destroy()
+
+    return union_all(map(saved, blocks))
+
+
+def _contains_item(index: Broadcast) -> Column:
+    @F.arrow_udf("boolean")
+    def contains_item(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        numbered = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+        for matches in _scan(index, iter([numbered])):
+            found[matches["doc_id"].to_numpy()] = True
+        return pa.array(found)
+
+    return contains_item(whole_text())
 
 
 @dataclass(frozen=True)
@@ -111,6 +156,13 @@ class _Search:
     multipliers: np.ndarray
     least_hits: int
 
+    @classmethod
+    def derive(cls, threshold: float, width: int, tolerance: float) -> _Search:
+        if not 0 < threshold <= 1 or width < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, and a shingle at least one word")
+        hashes = max(_FEWEST_HASHES, 1 + math.floor(math.log(tolerance) / math.log(1 - threshold / 2)))
+        return cls(threshold, width, minhash_multipliers(hashes), fewest_successes(hashes, threshold / 2, tolerance))
+
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, offsets = Words.alphanumeric(texts).shingle_hashes(self.width)
         return (hashes >> np.uint64(32)).astype(np.uint32), offsets

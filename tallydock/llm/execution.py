@@ -77,7 +77,22 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias("text")
 
 
+def text_checksum(column: Column | str = "text") -> Column:
+    """A hash of the whole text, which tells apart the rows that share an id."""
+    return F.xxhash64(whole_text(column)).alias("checksum")
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``checksum`` are in the saved ``wanted``."""
+    return _join_listed(docs, wanted, "left_semi")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = broadcast_if_small(save(unwanted.select("doc_id"), "unwanted"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The rows of ``docs`` that ``only_documents`` leaves out."""
+    return _join_listed(docs, unwanted, "left_anti")
+
+
+def _join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    listed = broadcast_if_small(listed.select("doc_id", "checksum"))
+    same_text = text_checksum(docs["text"]) == listed["checksum"]
+    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]) & same_text, how)

@@ -11,6 +11,9 @@ Search" (2012):
 Pairs never become rows, because n near copies have n² of them. Each candidate is put in one *block* of bounded size,
 and two blocks that share a bucket form a *tile*. Every pair belongs to one tile, which returns only a link count and
 a neighbour per text. A very large group is thus spread over many small tasks, and nothing is capped.
+
+Removing duplicates needs classes but no link counts. It first links the texts of crowded buckets in a few random
+blocks, and then skips the tiles inside each large class that this has *settled*.
 """
 
 from __future__ import annotations
@@ -25,20 +28,34 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.execution import broadcast_if_small, prepare_tasks, save, whole_text, without_documents
+from tallydock.llm.execution import (
+    broadcast_if_small,
+    only_documents,
+    prepare_tasks,
+    save,
+    text_checksum,
+    whole_text,
+    without_documents,
+)
 from tallydock.llm.words import Words, fewest_successes, minhash_multipliers, string_bytes, text_batches
 from tallydock.operators.components import connected_components
-from tallydock.operators.joins import lookup
+from tallydock.operators.joins import flag_matching, lookup, union_all
 from tallydock.runtime import spread
 
 SIGNATURE_VALUES = 256
 VALUES_PER_ROUND = 32
+TOLERANCE = 1e-8
+BLOCK_TEXTS = 512
 
 _VALUE = np.dtype("<u2")
 _BATCH_BYTES = 3 << 20
 _SHINGLES_PER_TEXT = 1000
 _MATRIX_COLUMNS = 4096
+_CROWDED_BLOCKS = 4
+_TRIALS_PER_TEXT = 2
 _TILE = ("low_block", "high_block")
+_ROW = ("doc_id", "checksum")
+_ROW_TYPE = "struct<doc_id: long, checksum: long>"
 
 
 @dataclass(frozen=True)
@@ -69,7 +86,11 @@ class Criteria:
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, tolerance: float = 1e-8, block_texts: int = 512
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    tolerance: float = TOLERANCE,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -79,54 +100,90 @@ def jaccard_join(
     with a chance of the order of ``tolerance``, and none is invented. ``block_texts`` sizes tasks only.
 
     A null, empty or blank text has no shingles, and is a class of its own. Long texts are compared whole. Repeated
-    rows are copies of each other. Rows with a null id are left out, an empty table gives no rows, and other columns
-    are ignored.
+    rows are copies of each other, and rows that share only an id are separate documents. Rows with a null id are left
+    out, an empty table gives no rows, and other columns are ignored.
     """
-    prepare_tasks(docs.sparkSession)
-    criteria = Criteria.derive(threshold, width, tolerance)
-    docs = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_text())
-    docs = docs.withColumn("checksum", F.xxhash64("text"))
-    schema = "doc_id long, checksum long, digest binary, shingles long, signature binary"
-    signed = save(docs.mapInArrow(partial(_sign, width), schema), "signatures")
-    texts = save(_distinct_texts(signed), "texts")
-
-    seats = texts.select("key", "signature").join(_tiles(texts, criteria, block_texts), "key")
-    seats = spread(seats.select("key", "signature", F.inline("tiles")), *_TILE)
-    schema = "key long, low_block long, high_block long, is_low boolean"
-    survivors = save(seats.groupBy(*_TILE).applyInArrow(lambda tile: _prune(tile, criteria), schema), "survivors")
-
-    seats = spread(_with_texts(survivors, texts, docs), *_TILE)
-    schema = "key long, first_id long, neighbour_id long, links long"
-    linked = save(seats.groupBy(*_TILE).applyInArrow(lambda tile: _verify(tile, criteria), schema), "links")
-
-    classes = connected_components(linked.select("first_id", "neighbour_id").distinct()).toDF("first_id", "class_id")
+    corpus = _Corpus(docs, Criteria.derive(threshold, width, tolerance))
+    homes = _homes(corpus.buckets).withColumn("settled", F.lit(None).cast("long"))
+    linked = corpus.links(_tiles(corpus.buckets, homes, block_texts))
     outcome = (
-        texts.join(linked.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
-        .join(classes, "first_id", "left")
-        .selectExpr("digest", "coalesce(class_id, first_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
+        corpus.texts.join(linked.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
+        .join(_leaders(linked), "holder", "left")
+        .selectExpr("digest", "coalesce(leader, holder) AS leader", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    return lookup(signed.select("doc_id", "digest"), outcome, ["digest"]).selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
+    return lookup(corpus.signed.select("doc_id", "digest"), outcome, ["digest"]).selectExpr(
+        "doc_id", "coalesce(leader.doc_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """``docs``, with all their columns, reduced to the document with the lowest id in each class.
+def drop_near_duplicates(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    tolerance: float = TOLERANCE,
+    block_texts: int = BLOCK_TEXTS,
+) -> DataFrame:
+    """``docs``, with all their columns, reduced to the document with the lowest id in each class of ``jaccard_join``.
+
+    The work for a large group of mutual near copies grows with its size, not with its pairs.
 
-    Of a repeated row one copy stays. Rows with a null id and texts without words are never removed as duplicates of
-    other documents.
+    Of a repeated row one copy stays, and rows that share only an id are each judged by their own text. Rows with a
+    null id and texts without words are never removed as duplicates of other documents.
     """
-    classes = jaccard_join(docs, threshold, width)
-    leads = F.bool_or(F.col("doc_id") == F.col("class_id")).alias("leads")
-    ids = classes.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
-    ids = save(ids.where("NOT leads OR rows > 1"), "copies")
-    kept = without_documents(docs, ids)
-    repeated = ids.where("leads").select("doc_id")
+    corpus = _Corpus(docs, Criteria.derive(threshold, width, tolerance))
+    leading = corpus.texts.join(_followers(corpus, block_texts), "holder", "left_anti").select("holder.*")
+    rows = flag_matching(corpus.signed.groupBy(*_ROW, "shingles").count(), leading, _ROW, "leads")
+    rows = save(rows.withColumn("stays", F.expr("leads OR shingles = 0")).where("NOT stays OR count > 1"), "copies")
+    kept, repeated = without_documents(docs, rows), rows.where("stays")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(
-        docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+    return kept.unionByName(only_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
+
+
+class _Corpus:
+    """The saved signatures of documents (``signed``), their distinct ``texts`` and the ``buckets`` that those share."""
+
+    def __init__(self, docs: DataFrame, criteria: Criteria) -> None:
+        prepare_tasks(docs.sparkSession)
+        docs = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_text(), text_checksum())
+        self._docs, self._criteria = docs, criteria
+        schema = "doc_id long, checksum long, digest binary, shingles long, signature binary"
+        self.signed = save(docs.mapInArrow(partial(_sign, criteria.width), schema), "signatures")
+        self.texts = save(_distinct_texts(self.signed), "texts")
+        self.buckets = _shared_buckets(self.texts, criteria)
+
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """Prune and verify ``tiles``: per tile and linked text, its ``links`` and its lowest ``neighbour``."""
+        criteria = self._criteria
+        seats = self.texts.select("key", "signature").join(tiles, "key")
+        seats = spread(seats.select("key", "signature", F.inline("tiles")), *_TILE)
+        schema = "key long, low_block long, high_block long, is_low boolean"
+        survivors = save(seats.groupBy(*_TILE).applyInArrow(lambda tile: _prune(tile, criteria), schema), "survivors")
+
+        seats = spread(_with_texts(survivors, self.texts, self._docs), *_TILE)
+        schema = f"key long, holder {_ROW_TYPE}, neighbour {_ROW_TYPE}, links long"
+        return save(seats.groupBy(*_TILE).applyInArrow(lambda tile: _verify(tile, criteria), schema), "links")
+
+
+def _leaders(*linked: DataFrame) -> DataFrame:
+    """The ``leader`` of each text's class, by ``holder``. A leader itself gets no row."""
+    edges = union_all(links.select("holder", "neighbour") for links in linked)
+    return connected_components(edges.distinct()).toDF("holder", "leader")
+
+
+def _followers(corpus: _Corpus, block_texts: int) -> DataFrame:
+    """The texts that do not lead their class, found without comparing those already known to share a large one."""
+    homes = _homes(corpus.buckets)
+    crowded = corpus.buckets.where(F.col("members") > _CROWDED_BLOCKS * block_texts)
+    if crowded.isEmpty():
+        homes = homes.withColumn("settled", F.lit(None).cast("long"))
+        return _leaders(corpus.links(_tiles(corpus.buckets, homes, block_texts)))
+    known = _leaders(corpus.links(_trial_tiles(crowded, block_texts)))
+    members = corpus.texts.select("key", "holder").join(known, "holder")
+    classes = members.groupBy("leader").agg(F.min("key").alias("settled"), F.count("*").alias("size"))
+    settled = lookup(members, classes.where(F.col("size") > block_texts), ["leader"], "inner").select("key", "settled")
+    homes = homes.join(settled, "key", "left").withColumn("home", F.coalesce("settled", "home"))
+    return _leaders(corpus.links(_tiles(corpus.buckets, homes, block_texts)), known.toDF("holder", "neighbour"))
 
 
 def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +207,10 @@ def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
-    """One row per text that has words, with a short ``key`` that is stable once the rows are saved."""
-    firsts = [F.min_by(name, "doc_id").alias(name) for name in ("checksum", "shingles", "signature")]
+    """One row per text that has words, with its first ``holder`` and a short ``key`` that is stable once saved."""
+    firsts = [F.min_by(name, "doc_id").alias(name) for name in ("shingles", "signature")]
     texts = signed.where("shingles > 0").groupBy("digest")
-    texts = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *firsts)
+    texts = texts.agg(F.min(F.struct(*_ROW)).alias("holder"), F.count("*").alias("copies"), *firsts)
     return texts.withColumn("key", F.monotonically_increasing_id())
 
 
@@ -168,23 +225,39 @@ def _shared_buckets(texts: DataFrame, criteria: Criteria) -> DataFrame:
     return save(bands.join(broadcast_if_small(shared), "bucket"), "buckets")
 
 
-def _tiles(texts: DataFrame, criteria: Criteria, block_texts: int) -> DataFrame:
-    """Each candidate's ``tiles``: its own block paired with every block that one of its buckets touches.
+def _homes(buckets: DataFrame) -> DataFrame:
+    """Each candidate's largest bucket. Blocks are made within a ``home``, so that similar texts meet in few tiles."""
+    return buckets.groupBy("key", "shingles").agg(F.max(F.struct("members", "bucket"))["bucket"].alias("home"))
 
-    Blocks are made from texts whose largest bucket is the same, so that similar texts meet in few tiles.
-    """
-    buckets = _shared_buckets(texts, criteria)
-    homes = buckets.groupBy("key", "shingles").agg(F.max(F.struct("members", "bucket"))["bucket"].alias("home"))
+
+def _with_blocks(homes: DataFrame, block_texts: int) -> DataFrame:
+    """Add a ``block`` of about ``block_texts`` texts of one home, or fewer where they are long."""
     load = F.greatest(F.count("*"), F.sum("shingles") / _SHINGLES_PER_TEXT)
     splits = homes.groupBy("home").agg(F.ceil(load / block_texts).alias("splits"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), "splits")).alias("block")
-    blocks = lookup(homes, splits, ["home"], "inner").select("key", block)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("key", "home"), "splits"))
+    return lookup(homes, splits, ["home"], "inner").withColumn("block", block)
 
+
+def _trial_tiles(crowded: DataFrame, block_texts: int) -> DataFrame:
+    """A few ``tiles`` per text, each one block of a randomly drawn bucket. Their overlaps chain a group together."""
+    trials = crowded.withColumn("trial", F.explode(F.lit(list(range(_TRIALS_PER_TEXT)))))
+    home = F.xxhash64("trial", F.max_by("bucket", F.xxhash64("key", "bucket", "trial"))).alias("home")
+    blocks = _with_blocks(trials.groupBy("key", "shingles", "trial").agg(home), block_texts)
+    return blocks.selectExpr("key", "array(struct(block AS low_block, block AS high_block, true AS is_low)) AS tiles")
+
+
+def _tiles(buckets: DataFrame, homes: DataFrame, block_texts: int) -> DataFrame:
+    """Each candidate's ``tiles``: its own block paired with every block that one of its buckets touches.
+
+    Texts of the same ``settled`` class give each other no tile.
+    """
+    blocks = _with_blocks(homes, block_texts).select("key", "block", "settled")
     placed = save(buckets.select("key", "bucket").join(blocks, "key"), "blocks")
-    touched = placed.groupBy("bucket").agg(F.collect_set("block").alias("others"))
+    touched = placed.groupBy("bucket", F.col("settled").alias("theirs")).agg(F.collect_set("block").alias("others"))
     others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
     return (
         lookup(placed, touched, ["bucket"], "inner")
+        .where("(settled = theirs) IS NOT TRUE")
         .groupBy("key", "block")
         .agg(others)
         .selectExpr(
@@ -200,10 +273,8 @@ def _with_texts(survivors: DataFrame, texts: DataFrame, docs: DataFrame) -> Data
     """Give each seat in a tile its text, which is read from the first document that holds it."""
     tiles = survivors.groupBy("key").agg(F.collect_list(F.struct(*_TILE, "is_low")).alias("tiles"))
     wanted = save(texts.drop("digest", "shingles").join(tiles, "key"), "wanted")
-    holder = ["first_id", "checksum"]
-    holders = broadcast_if_small(wanted.select(*holder))
-    found = docs.withColumnRenamed("doc_id", "first_id").join(holders, holder, "left_semi").distinct()
-    return wanted.join(found, holder).select("key", "first_id", "copies", "signature", "text", F.inline("tiles"))
+    found = only_documents(docs, wanted.select("holder.*")).select(F.struct(*_ROW).alias("holder"), "text").distinct()
+    return wanted.join(found, "holder").select("key", "holder", "copies", "signature", "text", F.inline("tiles"))
 
 
 def surviving_pairs(
@@ -237,7 +308,7 @@ def _prune(tile: pa.Table, criteria: Criteria) -> pa.Table:
 
 def _verify(tile: pa.Table, criteria: Criteria) -> pa.Table:
     """For each text with links in this tile: the documents at their other ends, and the lowest id they lead to."""
-    tile = tile.sort_by("first_id")
+    tile = tile.take(np.argsort(tile["holder"].combine_chunks().field("doc_id").to_numpy()))
     left, right = _candidates(tile, criteria)
     sets = Words.between_spaces(tile["text"].combine_chunks()).shingle_sets(criteria.width)
     sizes, shared = np.array([len(shingles) for shingles in sets]), _intersections(sets)[left, right]
@@ -249,8 +320,8 @@ def _verify(tile: pa.Table, criteria: Criteria) -> pa.Table:
     while (lowest[one] != lowest[other]).any():
         np.minimum.at(lowest, one, lowest[other])
         lowest = lowest[lowest]
-    ids = tile["first_id"]
-    found = pa.table({"key": tile["key"], "first_id": ids, "neighbour_id": ids.take(lowest), "links": links})
+    holders = tile["holder"]
+    found = pa.table({"key": tile["key"], "holder": holders, "neighbour": holders.take(lowest), "links": links})
     return found.filter(links > 0)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tallydock.llm import decontamination, queries, statements
 from tests.llm.support import assert_matches_statement, documents, edited, prose, shingles, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 
 def items_of(spark, rows):
@@ -55,6 +55,28 @@ def test_the_report_and_the_filter_agree_and_ties_go_to_the_lowest_item(spark):
     assert_same_rows(decontamination.decontaminate(docs, items), docs.where("doc_id > 1"))
 
 
+@pytest.mark.parametrize("block_bytes", [1_500, decontamination.BLOCK_BYTES])
+def test_clean_rows_stay_although_they_share_an_id_with_contaminated_ones(shuffling, block_bytes):
+    random = Random(10)
+    items = [(number, prose(random, 15)) for number in range(8)]
+    ids = [None, *range(7)]
+    clean = [*((doc_id, prose(random, 40)) for doc_id in ids), (0, None), (1, "")]
+    leaked = [(doc_id, f"{prose(random, 30)} {text}") for doc_id, (_, text) in zip(ids, items, strict=True)]
+    docs = documents(shuffling, clean + leaked * 2)
+    kept = decontamination.decontaminate(docs, items_of(shuffling, items), block_bytes=block_bytes)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_the_filter_reads_the_corpus_once_and_removes_what_the_report_flags(shuffling, folders):
+    docs, items = (queries.read_table(shuffling, folders["medium"], name) for name in ("documents", "benchmark"))
+    kept = decontamination.decontaminate(docs, items)
+    plan = final_plan(kept)
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    report = queries.benchmark_contamination(shuffling, folders["medium"])
+    assert_same_rows(kept.select("doc_id"), report.where("NOT contaminated").select("doc_id"))
+
+
 def test_empty_tables(spark):
     one = [(1, "a b c d e f")]
     assert decontamination.decontaminate(documents(spark, one), items_of(spark, [])).count() == 1

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallydock.llm import jaccard, queries, statements
 from tests.llm.support import assert_matches_statement, documents, edited, prose, shingles
@@ -59,6 +61,30 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     assert_same_rows(kept.select("doc_id"), zip([1, 3, None, 4, 5]))
 
 
+@pytest.mark.parametrize("block_texts", [4, 512])
+def test_the_lowest_id_of_each_class_stays(shuffling, corpus, block_texts):
+    kept = jaccard.drop_near_duplicates(documents(shuffling, corpus), block_texts=block_texts)
+    assert_same_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _ in brute_force(corpus, 0.8)})
+
+
+def test_a_large_group_of_near_copies_is_removed_in_linear_work(spark):
+    random = Random(4)
+    base = prose(random, 150)
+    docs = documents(spark, [(number, edited(random, base, 1)) for number in range(3_000)])
+    with mock.patch.object(jaccard._Corpus, "links", autospec=True, side_effect=jaccard._Corpus.links) as links:
+        assert jaccard.drop_near_duplicates(docs, block_texts=16).select("doc_id").collect() == [(0,)]
+    seats = sum(call.args[1].select(F.explode("tiles")).count() for call in links.call_args_list)
+    assert seats <= 4 * 3_000
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    random = Random(5)
+    one, other, third = (prose(random, 100) for _ in range(3))
+    docs = documents(spark, [(1, one), (2, edited(random, one, 1)), (2, other), (3, other), (3, third)])
+    assert_same_rows(jaccard.jaccard_join(docs), [(1, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1), (3, 3, 0)])
+    assert_same_rows(jaccard.drop_near_duplicates(docs).select("doc_id", "text"), [(1, one), (2, other), (3, third)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).collect() == []
 
