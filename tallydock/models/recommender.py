@@ -33,9 +33,17 @@ _AVERAGE_MEMBERS = 5
 _RANKS_PER_ROW = 50_000
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Have the join with ``rows`` broadcast neither of its sides, as both grow with the customers or the products.
+
+    Spark would go by the size of their compressed files, and does not see that an explode multiplies rows.
+    """
+    return rows.hint("merge")
+
+
 def first_purchases(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The day on which each customer first bought each product."""
-    return sales(order_items, orders).groupBy(*_PAIR).agg(F.min("order_date").alias("first_day"))
+    return sales(order_items, _shuffled(orders)).groupBy(*_PAIR).agg(F.min("order_date").alias("first_day"))
 
 
 def tastes(history: DataFrame, rounds: int = 2) -> DataFrame:
@@ -44,7 +52,8 @@ def tastes(history: DataFrame, rounds: int = 2) -> DataFrame:
     def pooled(vectors: DataFrame, source: str, target: str) -> DataFrame:
         # Whole billionths add up to the same in any order.
         sums = [F.expr(f"sum(bigint({axis} * 1e9)) / 1e9 AS {axis}") for axis in _AXES]
-        summed = lookup(history, vectors, [source], "inner").groupBy(target).agg(F.count("*").alias("owned"), *sums)
+        paired = lookup(history, _shuffled(vectors), [source], "inner")
+        summed = paired.groupBy(target).agg(F.count("*").alias("owned"), *sums)
         length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}), 1e-9)"
         return summed.withColumn("length", F.expr(length)).selectExpr(
             target, "owned", *(f"{axis} / length AS {axis}" for axis in _AXES)
@@ -98,7 +107,7 @@ class Recommender:
         rank = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, owned + {size}))) AS rank"
         ranks = spread(stretches, "customer_id", "start").selectExpr("customer_id", "ranking", rank)
         new = (
-            lookup(ranks, self.rankings, ["ranking", "rank"], "inner")
+            lookup(ranks, _shuffled(self.rankings), ["ranking", "rank"], "inner")
             .unionByName(self.history.select(*_PAIR, F.lit(True).alias("is_owned")), allowMissingColumns=True)
             .groupBy(*_PAIR)
             .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
@@ -111,8 +120,9 @@ class Recommender:
 def _rank_products(history: DataFrame, customers: DataFrame, total: int) -> DataFrame:
     """Each group's products in order of their smoothed number of buyers. Everyone's ranking scores all the others."""
     overall = history.groupBy("product_id").agg((F.count("*") * _AVERAGE_MEMBERS / max(total, 1)).alias("expected"))
-    in_groups = lookup(history, customers, ["customer_id"], "inner").groupBy("taste_group", "product_id").count()
-    scored = lookup(in_groups, overall, ["product_id"], "inner").selectExpr(
+    bought = lookup(history, _shuffled(customers), ["customer_id"], "inner")
+    in_groups = bought.groupBy("taste_group", "product_id").count()
+    scored = lookup(in_groups, _shuffled(overall), ["product_id"], "inner").selectExpr(
         "taste_group AS ranking", "-(count + expected) AS shortfall", "product_id"
     )
     numbered = number_rows(scored.union(overall.selectExpr(str(_EVERYONE), "-expected", "product_id")), "number")
@@ -132,6 +142,6 @@ def hit_rates(later: DataFrame, **suggestions: DataFrame) -> dict[str, float | N
     """For each named set of suggestions, the share of the customers in ``later`` who bought one of theirs."""
     offered = union_all(rows.select(*_PAIR, F.lit(name).alias("source")) for name, rows in suggestions.items())
     hits = [F.bool_or(F.col("source").eqNullSafe(name)).alias(name) for name in suggestions]
-    customers = later.join(offered, _PAIR, "left").groupBy("customer_id").agg(*hits)
+    customers = later.join(_shuffled(offered), _PAIR, "left").groupBy("customer_id").agg(*hits)
     rates = [F.avg(F.col(name).cast("int")).alias(f"{name}_hit_rate") for name in suggestions]
     return customers.agg(F.count("*").alias("customers"), *rates).first().asDict()

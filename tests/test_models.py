@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -18,7 +19,7 @@ from tallydock.freight.tables import CUSTOMERS, ORDERS, SHIPMENTS, WAREHOUSES, r
 from tallydock.models import completion, demand, lateness, recommender, segments, uplift
 from tallydock.plans import predictions
 from tallydock.plans.registry import expected_sql
-from tests.support import assert_same_rows, frame, open_duckdb, reopened
+from tests.support import assert_same_rows, final_plan, frame, open_duckdb, reopened
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -146,6 +147,13 @@ def test_a_very_large_history_is_used_whole(spark):
     assert [row.product_id for row in suggestions] == [500_000, 500_001, 0, 1, 119_999, 0]
 
 
+def test_neither_the_customers_candidates_nor_the_rankings_are_broadcast(spark):
+    history = spark.range(60).selectExpr("id % 20 AS customer_id", "id % 30 AS product_id")
+    model = recommender.Recommender.fit(history)
+    for suggestions in (model.suggest(), model.suggest_popular()):
+        assert re.findall(r"(\w+Join)\S* \[.*\brank#", final_plan(suggestions)) == ["SortMergeJoin"]
+
+
 def test_loyalty_segments(spark, folders, data, store):
     found = predictions.loyalty_segments(spark, folders[data], store.root)
     kinds = ("transaction", "offer viewed", "offer completed")
