@@ -16,9 +16,13 @@ from tallydock.functions.numbers import count_sum, percentage
 from tallydock.operators.cleaning import count_copies, data_columns, text_columns
 from tallydock.operators.joins import flag_matching, matching, union_all
 from tallydock.operators.ordering import sorted_head, top_per_group
-from tallydock.runtime import materialize, side_by_side
+from tallydock.runtime import ROWS_PER_TASK, deal, materialize
 from tallydock.schema import LINE_NO
 
+_ID = ("key_index", "key_value")
+# From so many rows per id on average, reducing them before the shuffle pays.
+_FREQUENT_ROWS = 8
+
 
 def _row_per_column(names: Sequence[str], measures: Callable[[str], str], label: str = "column_name") -> Column:
     """Turn a wide row into one row per name, holding the name and the SQL select list ``measures(name)``."""
@@ -156,31 +160,48 @@ def _collision_free_seed(rows: DataFrame) -> int:
     return next(filter(is_free, itertools.count()))
 
 
+def _row_per_id(rows: DataFrame, ids: Sequence[str], *columns: str) -> DataFrame:
+    return rows.select(F.posexplode(F.array(*ids)).alias(*_ID), *columns).where(F.isnotnull("key_value"))
+
+
+def _rare_ids(keyed: DataFrame) -> tuple[Column, int]:
+    """A filter for the id columns whose values seldom repeat, less their hot values, and the rows that it keeps."""
+    counts = keyed.groupBy(*_ID).count().withColumn("is_hot", F.col("count") > ROWS_PER_TASK)
+    census = counts.groupBy("key_index").agg(
+        F.expr("collect_list(xxhash64(key_value)) FILTER (WHERE is_hot)"),
+        F.expr("count_if(NOT is_hot)"),
+        F.expr("sum(if(is_hot, 0, count))"),
+    )
+    is_rare, rare_rows = F.lit(False), 0
+    for index, hot, values, size in census.collect():
+        if size < _FREQUENT_ROWS * values:
+            is_rare |= (F.col("key_index") == index) & ~F.xxhash64("key_value").isin(hot)
+            rare_rows += size
+    return is_rare, rare_rows
+
+
 def dependencies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """For each id column and every other column, how many ids occur with more than one non-null value.
 
     An id has several values exactly when its least and greatest differ, which needs constant space per id. Texts take
-    part as fingerprints that are first proved to be free of collisions, which is exact and spares a sort. An id that
-    occurs once cannot conflict, so where most do they are removed before the wide shuffle.
+    part as fingerprints that are first proved to be free of collisions, which is exact and spares a sort. Frequent ids
+    are reduced before the shuffle. Rare ones would only fill the memory there and spill, so they are reduced after it.
     """
-    columns, key, contested = data_columns(rows), ["key_index", "key_value"], [F.col(name) for name in ids]
-    keys = rows.select(F.posexplode(F.array(*ids)).alias(*key)).dropna()
-    seed, counts = side_by_side(
-        rows.sparkSession, lambda: _collision_free_seed(rows), lambda: materialize(keys.groupBy(*key).count(), "keys")
-    )
+    columns, seed = data_columns(rows), _collision_free_seed(rows)
     coded = rows.withColumns({name: F.expr(_fingerprint(name, seed)) for name in text_columns(rows)})
-    census = counts.groupBy("key_index").agg(F.expr("2 * count_if(count = 1) > sum(count) AS is_mostly_single"))
-    for (index,) in census.where("is_mostly_single").select("key_index").collect():
-        repeated = counts.where(f"key_index = {index} AND count > 1").selectExpr(f"key_value AS {ids[index]}")
-        coded = flag_matching(coded, repeated, [ids[index]], f"repeats_{index}")
-        contested[index] = F.when(F.col(f"repeats_{index}"), contested[index])
-
-    keyed = coded.select(F.posexplode(F.array(*contested)).alias(*key), *columns).where(F.isnotnull("key_value"))
-    per_key = keyed.groupBy(*key).agg(*(F.expr(f"min({name}) != max({name}) AS {name}") for name in columns))
+    keyed = _row_per_id(coded, ids, *columns)
+    is_rare, rare_rows = _rare_ids(keyed)
+
+    def tally(part: DataFrame) -> DataFrame:
+        per_key = part.groupBy(*_ID).agg(*(F.expr(f"min({name}) != max({name}) AS {name}") for name in columns))
+        conflicting = [F.expr(f"count_if({name}) AS {name}") for name in columns]
+        return per_key.groupBy("key_index").agg(F.count("*").alias("key_count"), *conflicting)
+
     totals = (
-        per_key.unionByName(counts, allowMissingColumns=True)
+        materialize(tally(keyed.where(~is_rare)), "frequent-ids")
+        .unionByName(tally(deal(keyed.where(is_rare), rare_rows, *_ID)))
         .groupBy(F.get(F.lit(list(ids)), "key_index").alias("key_column"))
-        .agg(F.count("count").alias("key_count"), *(F.expr(f"count_if({name}) AS {name}") for name in columns))
+        .agg(*(F.sum(name).alias(name) for name in ("key_count", *columns)))
     )
     pairs = _with_zeros(totals, ids, "key_column").select(
         "key_column", "key_count", _row_per_column(columns, lambda name: f"{name} AS conflicting_keys")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import threading
@@ -21,6 +22,10 @@ Result = TypeVar("Result")
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SETTINGS_LOCK = threading.Lock()
 
+ROWS_PER_TASK = 200_000
+# Up to so many partitions Spark streams a shuffle's rows to disk; beyond, it first sorts them in memory.
+_STREAMED_PARTITIONS = 200
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -63,6 +68,18 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(partitions, *(columns or rows.columns))
 
 
+def deal(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """Hash ``size`` rows by ``columns`` into tasks of about ``ROWS_PER_TASK``, to be grouped by those columns.
+
+    For wide rows in small groups: Spark would otherwise group them before the shuffle too, which merges few and holds
+    a whole input split in memory, decompressed. Beyond 200 tasks, the session's shuffle partitions are the limit.
+    """
+    spark = rows.sparkSession
+    most = max(_STREAMED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
+    return rows.repartition(min(tasks, most), *columns)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from the lineage."""

@@ -131,3 +131,8 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed, after adaptive replanning."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def groups_before_shuffling(rows: DataFrame) -> bool:
+    """Whether the tasks that read the plan's last input also aggregate it, and so hold their groups in memory."""
+    return "Aggregate" in final_plan(rows).rpartition("Exchange")[2]

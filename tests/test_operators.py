@@ -17,7 +17,7 @@ from tallydock.operators.itemsets import frequent_itemsets
 from tallydock.operators.joins import interval_join, left_join_many, lookup
 from tallydock.operators.ordering import first_per_key, number_rows, with_neighbours
 from tallydock.operators.similarity import pairs_within_two_edits
-from tests.support import assert_same_rows, export_line, export_of, final_plan, frame
+from tests.support import assert_same_rows, export_line, export_of, final_plan, frame, groups_before_shuffling
 
 
 def skewed(session, size: int = 60_000):
@@ -158,3 +158,18 @@ def test_dependencies_stay_exact_when_fingerprints_collide(spark, monkeypatch):
     monkeypatch.setattr(profiling, "_fingerprint", lambda name, seed: sound(name, seed) if seed else f"length({name})")
     rows = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (2, None)], "id long, name string")
     assert profiling.dependencies(rows, ["id"]).collect() == [("id", "name", 2, 1, False)]
+
+
+def test_dependencies_shuffle_rare_ids_once_and_count_hot_and_frequent_ones_too(shuffling, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 50, raising=False)
+    names = ["item", "order_id", "hub", "note"]
+    lines = [(max(n, 3), min(n // 2, 100), n % 10 or None, f"note {n // 3}" if n % 5 else None) for n in range(300)]
+    found = profiling.dependencies(frame(shuffling, lines, "item long, order_id long, hub int, note string"), names[:3])
+
+    def expected(key: int, column: int) -> tuple:
+        pairs = {(line[key], line[column]) for line in lines if line[key] is not None}
+        conflicting = sum(count > 1 for count in Counter(own for own, value in pairs if value is not None).values())
+        return names[key], names[column], len(dict(pairs)), conflicting, not conflicting
+
+    assert_same_rows(found, [expected(key, column) for key in range(3) for column in range(4) if key != column])
+    assert not groups_before_shuffling(found) and "Join [item" not in final_plan(found)
