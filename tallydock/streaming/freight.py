@@ -40,11 +40,26 @@ def _combine_statuses(statuses: DataFrame) -> DataFrame:
     )
 
 
+def _moves(extreme: str, column: str) -> str:
+    """SQL that says whether an arriving row moves the ``least`` or ``greatest`` value of a column."""
+    return f"{extreme}({column}, new_{column}) IS DISTINCT FROM {column}"
+
+
 LANDED_ROWS = LiveTable("landed_rows")
 REJECTED_LINES = LiveTable("landed_rejects")
-SHIPMENT_STATUS = KeyedTable("shipment_status", "shipment_id", combine=_combine_statuses)
+SHIPMENT_STATUS = KeyedTable(
+    "shipment_status",
+    "shipment_id",
+    combine=_combine_statuses,
+    changed_if=f"{_moves('least', 'first_line_no')} OR {_moves('greatest', 'last_line_no')}",
+)
 ENTITIES = {
-    spec.name: KeyedTable(f"live_{spec.name}", spec.id, combine=partial(first_per_key, key=[spec.id], order=LINE_NO))
+    spec.name: KeyedTable(
+        f"live_{spec.name}",
+        spec.id,
+        combine=partial(first_per_key, key=[spec.id], order=LINE_NO),
+        changed_if=_moves("least", LINE_NO),
+    )
     for spec in TABLES
 }
 

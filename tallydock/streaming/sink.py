@@ -6,10 +6,10 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydock.operators.joins import matching
+from tallydock.operators.joins import lookup, matching, not_matching
 from tallydock.operators.ranges import covering_filters
 from tallydock.runtime import default_settings, persisted
 from tallydock.sources.files import Folder
@@ -65,26 +65,48 @@ class KeyedTable(LiveTable):
 
     ``combine`` merges the rows of each key. ``order`` is a non-null integer part of the key, of which each file holds
     a range, and a batch rewrites only the files in which it changes a row.
+
+    Where ``order`` is the whole key, ``changed_if`` may state in SQL when a held row is changed by one that arrives,
+    whose columns are called ``new_<name>``. Only the columns that it names are then shuffled to find those files.
     """
 
     combine: Callable[[DataFrame], DataFrame]
+    changed_if: str | None = None
 
     def stage(self, store: TableStore, rows: DataFrame) -> TableVersion:
         """The table with ``rows`` merged in, unpublished."""
         key = [self.order]
-        with persisted(self.combine(rows)) as arrived:
+        # Rows in key order compress better, in the cache and in the shuffles.
+        with persisted(self.combine(rows).sortWithinPartitions(*key)) as arrived:
             table = self._published(store, arrived)
             if not table.paths:
                 return self._add(store, table, arrived)
             within = covering_filters(arrived, key)[self.order]
+            if self.changed_if:
+                return self._merge_by_condition(store, table, arrived, within)
             held = matching(store.scan(table).where(within), arrived, key)
             with persisted(self.combine(held.unionByName(arrived)).subtract(held).select(*key)) as changed:
                 untouched, touched = store.split(table, lambda stored: matching(stored.where(within), changed, key))
-                merged = self.combine(store.scan(touched).unionByName(matching(arrived, changed, key)))
-                return self._add(store, untouched, merged)
+                return self._add(store, untouched, store.scan(touched).unionByName(matching(arrived, changed, key)))
+
+    def _merge_by_condition(
+        self, store: TableStore, table: TableVersion, arrived: DataFrame, within: Column
+    ) -> TableVersion:
+        key = [self.order]
+        new = arrived.withColumnsRenamed({name: f"new_{name}" for name in arrived.columns if name not in key})
+
+        def outdated(stored: DataFrame) -> DataFrame:
+            # Sorted keys compress so well that Spark would take millions of them for small enough to broadcast.
+            return lookup(stored.where(within), new.hint("merge"), key, "inner").where(self.changed_if)
+
+        untouched, touched = store.split(table, outdated)
+        if untouched.paths:
+            arrived = not_matching(arrived.hint("merge"), store.scan(untouched).where(within), key)
+        return self._add(store, untouched, store.scan(touched).unionByName(arrived))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(self.order).sortWithinPartitions(self.order)
+        # A range holds all rows of its keys, so one shuffle serves both the merge and the layout.
+        return self.combine(rows.repartitionByRange(self.order)).sortWithinPartitions(self.order)
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:

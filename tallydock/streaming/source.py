@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallydock.operators.constraints import IntegrityError
 from tallydock.operators.profiling import content_digest
-from tallydock.runtime import side_by_side
+from tallydock.runtime import default_settings, side_by_side
 from tallydock.sources import csv
 from tallydock.sources.csv import ARRIVAL
 from tallydock.sources.files import Folder
@@ -45,7 +45,9 @@ def replay_table(rows: DataFrame, job: Job, store: TableStore, *static: DataFram
     dealt = rows.withColumn(ARRIVAL, _deal(F.monotonically_increasing_id(), arrivals))
 
     def write(folder: str) -> None:
-        dealt.write.partitionBy(ARRIVAL).parquet(folder)
+        # With a file open for each delivery, a task need not sort its rows by delivery, which would spill them.
+        with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(arrivals + 1)}):
+            dealt.write.partitionBy(ARRIVAL).parquet(folder, compression="zstd")
 
     def write_nothing(folder: str) -> None:
         rows.limit(0).write.parquet(folder)

@@ -14,7 +14,7 @@ from tallydock.sources.store import TableStore
 from tallydock.streaming import campaign, freight
 from tallydock.streaming.sink import KeyedTable, LiveTable
 from tallydock.streaming.source import parquet_stream
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, dying_at_commit, frame, reopened
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, dying_at_commit, final_plan, frame, reopened
 
 LOWEST = KeyedTable("lowest", "key", combine=partial(first_per_key, key=["key"], order="line"))
 
@@ -109,3 +109,32 @@ def test_a_batch_rewrites_only_the_files_in_which_it_changes_a_row(shuffling, tm
     store.commit(LOWEST.stage(store, shuffling.range(800).selectExpr("id AS key", "if(id = 400, 4, 6) AS line")))
     assert len(before) == 8 and len(before - set(LOWEST.read(store).inputFiles())) == 1
     assert_same_rows(LOWEST.read(store), [(key, 4 if key == 400 else 5) for key in range(800)])
+
+
+def order_lines(session, size: int, line_no: str, status: str):
+    return session.range(size).selectExpr("id AS order_id", f"'{status}' AS order_status", f"{line_no} AS line_no")
+
+
+def test_merging_records_shuffles_them_once(shuffling, tmp_path):
+    store, table, plans = TableStore(shuffling, str(tmp_path)), freight.ENTITIES["orders"], []
+    store.commit(table.stage(store, order_lines(shuffling, 800, "5", "Processing")))
+    stage = store.stage
+
+    def look_and_stage(name, rows):
+        plans.append(final_plan(rows).split("InMemoryRelation")[0])
+        return stage(name, rows)
+
+    with mock.patch.object(store, "stage", look_and_stage):
+        store.commit(table.stage(store, order_lines(shuffling, 900, "4", "Completed")))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert_same_rows(table.read(store), [(key, "Completed", 4) for key in range(900)])
+
+
+def test_line_numbers_alone_tell_which_files_of_records_to_rewrite(shuffling, tmp_path):
+    store, table = TableStore(shuffling, str(tmp_path)), freight.ENTITIES["orders"]
+    store.commit(table.stage(store, order_lines(shuffling, 800, "5", "Processing")))
+    before = set(table.read(store).inputFiles())
+    store.commit(table.stage(store, order_lines(shuffling, 801, "if(id = 400, 4, 6)", "Completed")))
+    assert len(before) == 8 and len(before - set(table.read(store).inputFiles())) == 1
+    kept = [(key, "Processing", 5) for key in range(800) if key != 400]
+    assert_same_rows(table.read(store), [*kept, (400, "Completed", 4), (800, "Completed", 6)])
