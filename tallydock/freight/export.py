@@ -32,9 +32,12 @@ NO_EMAIL = "Not Given"
 STANDARD_RULES = TextRules(title_cased=("customer_city",), filled={"email": NO_EMAIL})
 
 
-def clean(export: DataFrame, rules: TextRules = STANDARD_RULES) -> DataFrame:
-    """Drop exact duplicate rows, then clean the text. Rows that become equal only through cleaning all stay."""
-    return rules.apply(drop_duplicate_rows(export))
+def clean(export: DataFrame, rules: TextRules = STANDARD_RULES, narrow: bool = False) -> DataFrame:
+    """Drop exact duplicate rows, then clean the text. Rows that become equal only through cleaning all stay.
+
+    ``narrow`` is for a few of the export's columns; see ``count_copies``.
+    """
+    return rules.apply(drop_duplicate_rows(export, narrow))
 
 
 def records(
@@ -89,7 +92,8 @@ def preview(export: DataFrame, size: int = 5, hubs: int = 15) -> DataFrame:
 
 def discarded_values(export: DataFrame, rules: TextRules = STANDARD_RULES) -> DataFrame:
     """What keeping first lines throws away: each record and column on which later lines disagree after cleaning."""
-    return profiling.conflicts({spec.name: clean(export.select(*spec.columns, LINE_NO), rules) for spec in TABLES})
+    parts = {spec.name: clean(export.select(*spec.columns, LINE_NO), rules, narrow=True) for spec in TABLES}
+    return profiling.conflicts(parts)
 
 
 def reconcile(export: DataFrame, order_items: DataFrame) -> DataFrame:

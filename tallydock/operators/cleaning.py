@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallydock.functions import text
+from tallydock.runtime import ROWS_PER_TASK, deal
 from tallydock.schema import LINE_NO, TableSpec
 
 
@@ -22,14 +23,31 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct combination of data columns, with its first ``line_no`` and its number of ``copies``."""
-    return rows.groupBy(*data_columns(rows)).agg(F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("copies"))
+def count_copies(rows: DataFrame, narrow: bool = False) -> DataFrame:
+    """One row per distinct combination of data columns, with its first ``line_no`` and its number of ``copies``.
+
+    Rows are dealt into tasks of a bounded size and compared there, on all their values. Only those whose copies would
+    overfill a task, which a count of row hashes finds, are merged before the shuffle. All are, without that count, if
+    they are ``narrow``: so few columns that a task can hold the distinct rows of an input split.
+    """
+    columns = data_columns(rows)
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*columns).agg(F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("copies"))
+
+    if narrow:
+        return merged(rows)
+    row_hash = F.xxhash64(*columns)
+    counts = rows.groupBy(row_hash.alias("hash")).count().withColumn("is_hot", F.col("count") > ROWS_PER_TASK)
+    census = counts.selectExpr("collect_list(hash) FILTER (WHERE is_hot)", "zeroifnull(sum(if(is_hot, 0, count)))")
+    hot, size = census.first()
+    others = merged(deal(rows.where(~row_hash.isin(hot)), size, *columns))
+    return others.unionByName(merged(rows.where(row_hash.isin(hot)))) if hot else others
 
 
-def drop_duplicate_rows(rows: DataFrame) -> DataFrame:
+def drop_duplicate_rows(rows: DataFrame, narrow: bool = False) -> DataFrame:
     """Keep the first of the rows that are equal in all data columns. Null equals null."""
-    return count_copies(rows).select(*rows.columns)
+    return count_copies(rows, narrow).select(*rows.columns)
 
 
 def strip_text(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
