@@ -35,3 +35,10 @@ def test_tasks_grow_neither_with_the_rows_nor_with_the_copies_of_one(spark, monk
     tasks = counted.selectExpr("spark_partition_id() AS task", "copies").toPandas().groupby("task").copies
     assert tasks.count().max() < 150
     assert tasks.sum().max() == size
+
+
+def test_an_export_is_cleaned_without_holding_an_input_split(lines):
+    cleaned = export.clean(lines)
+    assert not groups_before_shuffling(cleaned)
+    expected = [(1, "Acre", "a@mail.example"), (2, "Acre", "a@mail.example"), (4, "", "Not Given"), (5, None, "")]
+    assert_same_rows(cleaned, expected)
