@@ -42,3 +42,9 @@ def test_an_export_is_cleaned_without_holding_an_input_split(lines):
     assert not groups_before_shuffling(cleaned)
     expected = [(1, "Acre", "a@mail.example"), (2, "Acre", "a@mail.example"), (4, "", "Not Given"), (5, None, "")]
     assert_same_rows(cleaned, expected)
+
+
+def test_duplicates_are_counted_without_holding_an_input_split(lines):
+    histogram = profiling.duplicate_histogram(lines)
+    assert not groups_before_shuffling(histogram)
+    assert_same_rows(histogram, [(1, 2, 0), (2, 2, 2)])
