@@ -48,3 +48,9 @@ def test_duplicates_are_counted_without_holding_an_input_split(lines):
     histogram = profiling.duplicate_histogram(lines)
     assert not groups_before_shuffling(histogram)
     assert_same_rows(histogram, [(1, 2, 0), (2, 2, 2)])
+
+
+def test_missing_values_are_counted_without_holding_an_input_split(lines):
+    quality = profiling.column_quality(lines)
+    assert not groups_before_shuffling(quality)
+    assert_same_rows(quality, [("customer_city", 2, 1, 2, 1), ("email", 1, 2, 0, 1)])
