@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,6 +13,9 @@ from tallydock.functions import text
 from tallydock.runtime import ROWS_PER_TASK, deal
 from tallydock.schema import LINE_NO, TableSpec
 
+# Rows are first counted per hash bucket, so a task holds at most so many counters, however many rows it reads.
+_BUCKETS = 2**16
+
 
 def data_columns(rows: DataFrame) -> list[str]:
     """All columns except the source line number."""
@@ -23,12 +26,22 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
 
 
+def _hot_buckets(rows: DataFrame, bucket: Column) -> tuple[list[int], int]:
+    """The buckets that exceed an even share by more rows than a task takes, and the number of rows in the others."""
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    large, total = counts.selectExpr(
+        f"collect_list(struct(bucket, count)) FILTER (WHERE count > {ROWS_PER_TASK})", "zeroifnull(sum(count))"
+    ).first()
+    hot = {number: count for number, count in large if count > total // _BUCKETS + ROWS_PER_TASK}
+    return list(hot), total - sum(hot.values())
+
+
 def count_copies(rows: DataFrame, narrow: bool = False) -> DataFrame:
     """One row per distinct combination of data columns, with its first ``line_no`` and its number of ``copies``.
 
-    Rows are dealt into tasks of a bounded size and compared there, on all their values. Only those whose copies would
-    overfill a task, which a count of row hashes finds, are merged before the shuffle. All are, without that count, if
-    they are ``narrow``: so few columns that a task can hold the distinct rows of an input split.
+    Rows are dealt into tasks of a bounded size and compared there, on all their values. A first pass finds the hash
+    buckets with copies that would overfill a task, and only their rows are merged before the shuffle. All are, without
+    that pass, if they are ``narrow``: so few columns that a task can hold the distinct rows of an input split.
     """
     columns = data_columns(rows)
 
@@ -37,12 +50,10 @@ def count_copies(rows: DataFrame, narrow: bool = False) -> DataFrame:
 
     if narrow:
         return merged(rows)
-    row_hash = F.xxhash64(*columns)
-    counts = rows.groupBy(row_hash.alias("hash")).count().withColumn("is_hot", F.col("count") > ROWS_PER_TASK)
-    census = counts.selectExpr("collect_list(hash) FILTER (WHERE is_hot)", "zeroifnull(sum(if(is_hot, 0, count)))")
-    hot, size = census.first()
-    others = merged(deal(rows.where(~row_hash.isin(hot)), size, *columns))
-    return others.unionByName(merged(rows.where(row_hash.isin(hot)))) if hot else others
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS))
+    hot, size = _hot_buckets(rows, bucket)
+    others = merged(deal(rows.where(~bucket.isin(hot)), size, *columns))
+    return others.unionByName(merged(rows.where(bucket.isin(hot)))) if hot else others
 
 
 def drop_duplicate_rows(rows: DataFrame, narrow: bool = False) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tallydock import runtime
 from tallydock.freight import export
@@ -19,6 +23,20 @@ def lines(spark):
     return frame(spark, [*rows, (4, "", None), (5, None, ""), (6, None, "")], SCHEMA)
 
 
+def shuffled_rows(collected: DataFrame) -> Iterator[int]:
+    """The number of rows in each shuffle of an executed query that has one input."""
+    stage = collected._jdf.queryExecution().executedPlan().executedPlan()
+    while (stage := stage.plan().collectLeaves().head()).nodeName() == "ShuffleQueryStage":
+        yield stage.shuffle().metrics().apply("shuffleRecordsWritten").value()
+
+
+def with_first_pass(step: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
+    """The result of a step, not yet computed, and the most groups that the step has shuffled to prepare it."""
+    with mock.patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect) as collect:
+        result = step(rows)
+    return result, max(count for call in collect.call_args_list for count in shuffled_rows(*call.args))
+
+
 def test_duplicates_are_dropped_without_holding_an_input_split(lines):
     kept = cleaning.drop_duplicate_rows(lines)
     assert not groups_before_shuffling(kept)
@@ -54,3 +72,13 @@ def test_missing_values_are_counted_without_holding_an_input_split(lines):
     quality = profiling.column_quality(lines)
     assert not groups_before_shuffling(quality)
     assert_same_rows(quality, [("customer_city", 2, 1, 2, 1), ("email", 1, 2, 0, 1)])
+
+
+def test_cleaning_twice_the_rows_holds_no_more_groups_in_the_first_pass(spark):
+    def groups(size: int) -> float:
+        rows = spark.range(size, numPartitions=2).selectExpr("id AS line_no", "string(id) AS customer_name")
+        cleaned, held = with_first_pass(export.clean, rows)
+        assert cleaned.count() == size
+        return held
+
+    assert groups(1_000_000) < 1.1 * groups(500_000)
