@@ -82,3 +82,13 @@ def test_cleaning_twice_the_rows_holds_no_more_groups_in_the_first_pass(spark):
         return held
 
     assert groups(1_000_000) < 1.1 * groups(500_000)
+
+
+def test_duplicates_are_counted_exactly_when_many_rows_share_the_bucket_of_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(cleaning, "_BUCKETS", 8, raising=False)
+    values = "CASE WHEN id < 800 THEN id WHEN id < 1000 THEN id - id % 2 END AS value"
+    rows = spark.range(3_000, numPartitions=2).selectExpr("id AS line_no", values)
+    histogram, held = with_first_pass(profiling.duplicate_histogram, rows)
+    assert_same_rows(histogram, [(1, 800, 0), (2, 100, 100), (2_000, 1, 1_999)])
+    assert held <= 2 * 8
