@@ -92,3 +92,13 @@ def test_duplicates_are_counted_exactly_when_many_rows_share_the_bucket_of_a_hot
     histogram, held = with_first_pass(profiling.duplicate_histogram, rows)
     assert_same_rows(histogram, [(1, 800, 0), (2, 100, 100), (2_000, 1, 1_999)])
     assert held <= 2 * 8
+
+
+def test_missing_values_are_counted_without_holding_an_input_split_when_every_bucket_is_large(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(cleaning, "_BUCKETS", 8, raising=False)
+    columns = "id AS line_no", "id % 2000 AS item", "if(id % 4 = 0, NULL, ' text') AS note"
+    quality, held = with_first_pass(profiling.column_quality, spark.range(2_400, numPartitions=2).selectExpr(*columns))
+    assert not groups_before_shuffling(quality)
+    assert_same_rows(quality, [("item", 0, 0, 0, 0), ("note", 600, 0, 1_800, 500)])
+    assert held == 2 * 8
